@@ -62,7 +62,7 @@ def count_posts(change: Transaction, candidates: DataFrame, compounding: bool) -
 
 def rescore(change: Transaction, touched: DataFrame, headlines: DataFrame) -> None:
     """Write new scores for the `headlines` whose totals were `touched`."""
-    steps = change.read(TOTALS, among=touched.select(*_HEADLINE)).where(F.col("posts") > 0)
+    steps = change.read(TOTALS, among=touched.select(*_HEADLINE))
     opening = headlines.select(
         F.col("_id").alias("headline_key"), "revision", F.col("score").alias("opening_score")
     )

@@ -54,7 +54,7 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 current_key, score = key, opening
             exact = score
             if score is not None:
-                exact = score * (posts if compounding else 1) + gain
+                exact = score * (posts if compounding and posts else 1) + gain
                 score = max(MIN_BIGINT, min(exact, MAX_BIGINT))
             scores.append(score)
             clamped.append(score != exact)

@@ -269,12 +269,10 @@ def _score_carried(candidates: DataFrame, pair: Sequence[str]) -> DataFrame:
 
 def _score_joined(candidates: DataFrame, pair: Sequence[str], vectors: DataFrame) -> DataFrame:
     """The `dot` product of each pair, by looking the shorter vector's terms up in the longer."""
-    a_shorter = F.col("a_size") <= F.col("b_size")
+    sized = [F.struct(F.col(f"{end}_size").alias("size"), F.col(f"{end}_uid").alias("uid")) for end in "ab"]
     pairs = candidates.groupBy(
-        *[name for name in pair if name != "bound"],
-        F.when(a_shorter, F.col("a_uid")).otherwise(F.col("b_uid")).alias("shorter"),
-        F.when(a_shorter, F.col("b_uid")).otherwise(F.col("a_uid")).alias("longer"),
-    ).agg(F.max("bound").alias("bound"))
+        F.least(*sized)["uid"].alias("shorter"), F.greatest(*sized)["uid"].alias("longer")
+    ).agg(F.max_by(F.struct(*pair), "bound").alias("pair"))
     terms = F.inline(F.arrays_zip("term_ids", "weights"))
     shorter = vectors.select(F.col("uid").alias("shorter"), "term_ids", "weights")
     longer = vectors.where(F.col("size") > MAX_CARRIED_TERMS).select(
@@ -285,4 +283,4 @@ def _score_joined(candidates: DataFrame, pair: Sequence[str], vectors: DataFrame
     )
     shared = lookup(probes, longer, ["longer", "term_id"])
     dot = F.sum(F.col("weight") * F.col("other_weight"))
-    return shared.groupBy(*pairs.columns).agg(dot.alias("dot")).select(*pair, "dot")
+    return shared.groupBy(*pairs.columns).agg(dot.alias("dot")).select("pair.*", "dot")
