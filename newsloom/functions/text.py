@@ -17,7 +17,7 @@ _NOISE = (
     ("#", ""),
     ("RT", ""),
     ("[.!?-]", " "),
-    ("[^a-z A-Z0-9']+", ""),
+    (r"[^\p{Alnum} ']", ""),
 )
 
 # English stop words in their order of removal, for deployments without a list of their own.

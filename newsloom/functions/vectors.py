@@ -1,57 +1,69 @@
-"""Term vectors.
+"""Term vectors: arrays of (term, weight).
 
 A text's *bag* is its tokens, sorted and joined by spaces. Texts with the same term counts have
 the same bag, so grouping by bag folds copies together before any of them is compared.
 """
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.evaluation import let
-from newsloom.functions.text import tokens
-
 
 def bag_of(words: Column) -> Column:
     """The bag of an array of tokens."""
-    return F.array_join(F.sort_array(words), " ")
+    return F.concat_ws(" ", F.sort_array(words))
+
 
+def digest(text: Column | str) -> Column:
+    """A 128-bit key for a string, so that joins need not carry and compare the string."""
+    return F.unhex(F.md5(text))
 
-def term_counts(bag: Column | str) -> Column:
-    """A bag as an array of (term, weight), where the weight is the term's count."""
-    return let(tokens(bag), _run_lengths)
+
+def term_counts(bag: str) -> Column:
+    """The term vector of a bag. A term's weight is its count, the length of its run in the bag."""
+    return F.expr(
+        rf"""transform(
+            regexp_extract_all({bag} || ' ', r'([^ ]+ )\1*+', 0),
+            run -> struct(
+                substring_index(run, ' ', 1) AS term, length(run) / instr(run, ' ') AS weight
+            )
+        )"""
+    )
 
 
-def squared_length(terms: Column | str) -> Column:
+def squared_length(terms: str) -> Column:
     """The sum of the squared weights of a term vector."""
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term.weight * term.weight)
+    return F.expr(f"aggregate({terms}.weight, 0D, (total, weight) -> total + weight * weight)")
 
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """The cosine of two non-empty term vectors."""
-    products = F.map_zip_with(
-        F.map_from_entries(left), F.map_from_entries(right), lambda _, a, b: F.zeroifnull(a * b)
+def dot_product(left: str, right: str) -> Column:
+    """The sum of the products of the weights that two term vectors give to the same term.
+
+    Most short texts repeat no word, and for those it is enough to count the shared terms.
+    """
+    weights = f"concat({left}.weight, {right}.weight)"
+    products = f"""map_zip_with(
+        map_from_entries({left}), map_from_entries({right}), (term, x, y) -> coalesce(x * y, 0D)
+    )"""
+    return F.expr(
+        f"""CASE WHEN array_min({weights}) = 1 AND array_max({weights}) = 1
+            THEN size(array_intersect({left}.term, {right}.term))
+            ELSE aggregate(map_values({products}), 0D, (total, product) -> total + product)
+        END"""
     )
-    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    return F.sqrt(F.pow(dot, 2) / (squared_length(left) * squared_length(right)))
 
 
-def digest(*values: Column | str) -> Column:
-    """A 128-bit key for strings, so that joins need not carry and compare the strings."""
-    return F.substring(F.unhex(F.sha2(F.to_json(F.array(*values)), 256)), 1, 16)
+def cosine(dot: Column, left_squared_length: Column, right_squared_length: Column) -> Column:
+    """The cosine of two non-empty vectors, as the root of a single division.
 
+    For term counts both sides of the division are whole numbers, so cosines that are
+    mathematically equal give equal doubles.
+    """
+    return F.sqrt(F.pow(dot, 2) / (left_squared_length * right_squared_length))
 
-def _run_lengths(words: Column) -> Column:
-    """(term, count) for each run of equal values in a sorted array, in linear time."""
-    run_ends = F.transform(
-        words, lambda word, index: F.when(~word.eqNullSafe(F.get(words, index + 1)), index + 1)
-    )
-    return let(
-        F.array_compact(run_ends),
-        lambda ends: F.transform(
-            ends,
-            lambda end, run: F.struct(
-                F.element_at(words, end).alias("term"),
-                (end - F.zeroifnull(F.get(ends, run - 1))).cast("double").alias("weight"),
-            ),
-        ),
-    )
+
+def exceeds(similarity: Column, threshold: float) -> Column:
+    """Whether a result of `cosine` is mathematically above the decimal `threshold`."""
+    return similarity > math.sqrt(Fraction(str(threshold)) ** 2)

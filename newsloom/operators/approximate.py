@@ -39,11 +39,11 @@ def most_matches(
 ) -> Matches:
     """About `recall` of the matching pairs, and all with a cosine of `certain_from` or more."""
     bags, stats = materialize_measured(bags, rows=F.count("*"))
-    index = TermIndex.build(wordings(bags), party="source")
+    index = TermIndex(wordings(bags), None, threshold, party="source")
     drawn, weight = _pilot_sample(stats["rows"])
-    pilot = index.pairs(threshold, only=drawn).withColumn("weight", weight * F.col("b.copies"))
+    pilot = index.pairs(only=drawn).withColumn("weight", weight * F.col("b.copies"))
     min_bound = min(_affordable_bound(pilot, recall), certain_from)
-    return Matches(bags, index.pairs(threshold, min_bound=min_bound).drop("bound"))
+    return Matches(bags, index.pairs(min_bound=min_bound).drop("bound"))
 
 
 def close_post_matches(
@@ -60,15 +60,15 @@ def close_post_matches(
     )
     headlines = stored_bags(stored)
     vectors = distinct_vectors(pieces, copies=F.count_distinct("post_id"))
-    index = TermIndex.build(vectors, stored_vectors(headlines))
+    index = TermIndex(vectors, stored_vectors(headlines), threshold)
 
     drawn, weight = _pilot_sample(stats["posts"])
-    pilot = index.pairs(threshold, only=drawn)
+    pilot = index.pairs(only=drawn)
     pilot = pilot.select("a.vector", weight.alias("weight"), "similarity", "bound")
     best = pilot.groupBy("vector").agg(F.max("similarity").alias("best"))
     close = lookup(pilot, best, ["vector"]).where(F.col("best") - F.col("similarity") < tolerance)
     easiest = close.groupBy("vector", "weight").agg(F.max("bound").alias("bound"))
-    links = index.pairs(threshold, min_bound=_affordable_bound(easiest, recall))
+    links = index.pairs(min_bound=_affordable_bound(easiest, recall))
     return PostMatches(pieces, headlines, links.drop("bound"))
 
 

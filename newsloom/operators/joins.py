@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from newsloom.workspace import materialize_measured, shuffle_partitions
 
 TILE_ROWS = 512
-_MAX_BROADCAST_HOT_KEYS = 100_000
+MAX_BROADCAST_ENTRIES = 500_000
+
+
+def sized(table: DataFrame, entries: int) -> DataFrame:
+    """Mark `table` to be broadcast if its counted `entries` are few, and to be shuffled if not.
+
+    An entry is a narrow row or an element of an array. Spark's own estimates do not see through
+    `explode`, and would sometimes have it broadcast the other, larger side.
+    """
+    return table.hint("broadcast" if entries <= MAX_BROADCAST_ENTRIES else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,48 +25,52 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a skewed partition only if both sides were shuffled for the join
     and nothing after it relies on its partitioning. A table that was just aggregated by `keys`
-    breaks the first condition, and a later aggregation by `keys` the second. Joining on a
-    throw-away struct of the keys meets both, and still lets Spark broadcast a small table.
+    breaks the first condition, and a later aggregation by `keys` the second. A null-safe join is
+    partitioned in a way of its own, so it meets both, and Spark may still broadcast a small table.
     """
-    key = F.struct(*keys)
-    keyed_table = table.withColumn("_key", key).drop(*keys)
-    return rows.withColumn("_key", key).join(keyed_table, "_key", how).drop("_key")
+    theirs = {key: f"_table_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], largest_group: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    largest_group: int | None = None,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
     The work for such a key is the product of its sides, which Spark does not see from their
-    sizes. Every key with more than `TILE_ROWS` rows on a side is therefore salted into a grid of
+    sizes. Every key with more than `tile_rows` rows on a side is therefore salted into a grid of
     tiles: a left row goes to one line of the grid and a right row to one column, so that each
     pair meets in exactly one tile and the tiles spread over all tasks.
 
     Both sides are read twice, to count and to join, unless `largest_group`, a known bound on the
     rows per key and side, shows that no key is hot.
     """
-    if largest_group is None or largest_group > TILE_ROWS:
-        tasks = shuffle_partitions(left.sparkSession)
-        grids, stats = materialize_measured(_grids(left, right, keys, tasks), keys=F.count("*"))
+    tasks = shuffle_partitions(left.sparkSession)
+    tile = list(keys)
+    if largest_group is None or largest_group > tile_rows:
+        grids = _grids(left, right, keys, tile_rows, tasks)
+        grids, stats = materialize_measured(grids, keys=F.count("*"))
         if stats["keys"]:
-            if stats["keys"] <= _MAX_BROADCAST_HOT_KEYS:
-                grids = F.broadcast(grids)
-            tile = [*keys, "_line", "_column"]
+            grids = sized(grids, stats["keys"])
+            tile += ["_line", "_column"]
             left = _salted(left, grids, keys, "_line", "_column").repartition(tasks, *tile)
             right = _salted(right, grids, keys, "_column", "_line").repartition(tasks, *tile)
-            return left.join(right.hint("merge"), tile).drop("_line", "_column")
-    return left.join(right.hint("merge"), list(keys))
+    return left.join(right.hint("merge"), tile).drop("_line", "_column")
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+def _grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, tasks: int
+) -> DataFrame:
     """The number of lines and columns of each hot key's grid."""
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     grids = sides.groupBy(*keys).agg(
-        F.least(F.ceil(F.count_if(F.col("_left")) / TILE_ROWS), F.lit(tasks)).alias("_line"),
-        F.least(F.ceil(F.count_if(~F.col("_left")) / TILE_ROWS), F.lit(tasks)).alias("_column"),
+        F.least(F.ceil(F.count_if(F.col("_left")) / tile_rows), F.lit(tasks)).alias("_line"),
+        F.least(F.ceil(F.count_if(~F.col("_left")) / tile_rows), F.lit(tasks)).alias("_column"),
     )
     return grids.where(F.greatest("_line", "_column") > 1)
 
@@ -70,7 +83,7 @@ def _salted(
     The salt is a hash of the row, not a random number, so that a retried task repeats it.
     """
     extent = {axis: F.greatest(axis, F.lit(1)) for axis in (picked, repeated)}
-    return rows.join(grids, list(keys), "left").select(
+    return lookup(rows, grids, keys, "left").select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns), extent[picked]).alias(picked),
         F.explode(F.sequence(F.lit(0), extent[repeated] - 1)).alias(repeated),

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import floor_div, sum_or_zero
 from newsloom.functions.times import SECOND, to_micros
-from newsloom.functions.vectors import digest
+from newsloom.functions.vectors import digest, exceeds
 from newsloom.operators.corroboration import HEADLINE_THRESHOLD
 from newsloom.operators.joins import lookup, tiled_join
 from newsloom.operators.matches import WORDING, Matches
 from newsloom.operators.ordered import running_sum, with_preceding
 from newsloom.operators.ranking import top_per_group
-from newsloom.operators.similarity import both_ways, exceeds, similar_within
+from newsloom.operators.similarity import both_ways, similar_within
 from newsloom.operators.terms import distinct_vectors
 from newsloom.workspace import materialize
 

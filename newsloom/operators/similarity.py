@@ -1,46 +1,44 @@
 """Exact cosine similarity joins over sparse term vectors with positive weights.
 
-Two vectors can only be similar if they share a term, so the join is an equi-join on terms. Its
-cost is kept near the size of its result as follows.
-
-* Terms that cannot bring two rows together are dropped, and the rest are ordered from rare to
-  common. A vector's *reach* at a term is the share of its squared length from that term on.
-* If two vectors first agree at some term, their squared cosine is at most the product of their
-  reaches there (Cauchy-Schwarz; see Anastasiu and Karypis, "L2AP", ICDE 2014). Common terms come
-  last, where the reach is small, so that most of their pairs fail this bound.
-* For crowded terms the reach is cut into bands that join the key, so that those failing pairs
-  are never formed. What is still hot is tiled over all tasks.
-* A pair is scored only at its first shared term, from the rest of the two vectors, which travel
-  with the postings. Candidates are thus neither shuffled nor deduplicated. Very long vectors
-  would make the postings heavy; their candidates are scored by a join instead.
+Two vectors can only be similar if they share a term, so the join is an equi-join of *postings*,
+one narrow row per vector and term. Three filters, none of which can lose a match, keep its cost
+near the size of its result.
+
+1. Terms are ordered from rare to common, and a posting's *reach* is the share of the vector's
+   squared length from its term on. If two vectors first agree at some term, their squared cosine
+   is at most the product of their reaches there (Anastasiu and Karypis, "L2AP", ICDE 2014).
+   Common terms come last, where the reach is small, so most of their pairs fail this bound.
+2. For crowded terms the reach is cut into bands that are part of the join key, so that those
+   failing pairs are never formed. What is still hot is tiled over all tasks.
+3. A posting carries a 64-bit signature of its remaining terms. Each bit that the other side lacks
+   proves a term that is not shared, and lowers the reach (Sandes et al., "Bitmap Filter", 2017).
+
+The few pairs that are left fetch their vectors and are scored on the terms themselves.
 
 Inputs have a column `terms`, an array of (term, weight), and optionally `scope` columns; rows of
 different scopes never meet. All other columns come back in the structs `a` and `b`. Fold copies
-into one row first (see `functions.vectors`).
-
-`similarity` is the root of one division, dot product squared by squared lengths. For term counts
-both are whole numbers, so equal cosines give equal doubles, and a pair that is exactly at the
-threshold is out.
+into one row first (see `operators.terms.distinct_vectors`).
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.evaluation import once
-from newsloom.functions.vectors import squared_length
-from newsloom.operators.joins import lookup, tiled_join
-from newsloom.workspace import materialize, materialize_measured
+from newsloom.functions.numbers import sum_or_zero
+from newsloom.functions.vectors import cosine, dot_product, exceeds, squared_length
+from newsloom.operators.joins import lookup, sized, tiled_join
+from newsloom.workspace import materialize, materialize_measured, shuffle_partitions
 
 CROWDED_TERM_PAIRS = 16_384
-MAX_CARRIED_TERMS = 256
+POSTINGS_PER_TILE = 4_096
 _BANDS = 4
 # Bounds are loosened by this factor, so that floating-point error cannot prune a true pair.
 _SLACK = 1 - 1e-9
+_BOUND_FIELDS = ("uid", "party", "reach", "signature", "lightest", "heaviest", "total")
 
 
 def similar_within(
@@ -50,7 +48,7 @@ def similar_within(
 
     If `party` names a column, only rows that differ in it are paired.
     """
-    return TermIndex.build(rows, party=party, scope=scope).pairs(threshold).drop("bound")
+    return TermIndex(rows, None, threshold, party=party, scope=scope).pairs().drop("bound")
 
 
 def similar_between(
@@ -62,225 +60,182 @@ def similar_between(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Like `similar_within`, with `a` from `left` and `b` from `right`."""
-    return TermIndex.build(left, right, party=party, scope=scope).pairs(threshold).drop("bound")
+    return TermIndex(left, right, threshold, party=party, scope=scope).pairs().drop("bound")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair as (a, b) and as (b, a)."""
-    swapped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    others = pairs.drop("a", "b").columns
-    return pairs.select(*others, F.inline(F.array(F.struct("a", "b"), swapped)))
-
-
-def exceeds(similarity: Column, threshold: float) -> Column:
-    """Whether a `similarity` of this module is mathematically above the decimal `threshold`."""
-    return similarity > math.sqrt(Fraction(str(threshold)) ** 2)
+    others = [name for name in pairs.columns if name not in ("a", "b")]
+    return pairs.selectExpr(*others, "inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
-@dataclass(frozen=True)
 class TermIndex:
-    """Checkpointed vectors with their terms in join order, ready to be searched repeatedly."""
+    """Checkpointed vectors and their postings, ready to be searched repeatedly.
 
-    vectors: DataFrame
-    scope: Sequence[str]
-    two_sided: bool
-    busiest_term: int
-    longest_vector: int
+    `left` is matched with `right`, or with itself if that is None.
+    """
 
-    @classmethod
-    def build(
-        cls,
+    def __init__(
+        self,
         left: DataFrame,
-        right: DataFrame | None = None,
+        right: DataFrame | None,
+        threshold: float,
         *,
         party: str | None = None,
         scope: Sequence[str] = (),
-    ) -> "TermIndex":
-        """Index `left` to be matched with `right`, or with itself if there is none."""
-        entries = _entries(left, right, party, scope)
+    ) -> None:
+        if not 0 < threshold < 1:
+            raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
+        self._threshold = threshold
+        self._scope = scope
+        self._two_sided = right is not None
+        self._vectors, self._terms_per_end = materialize_measured(
+            _numbered(left, right, party, scope),
+            a=sum_or_zero(F.when(F.col("is_left"), F.size("terms"))),
+            b=sum_or_zero(F.when(F.col("is_right"), F.size("terms"))),
+        )
+        entries = _entries(self._vectors, scope)
         vocabulary, usage = materialize_measured(
-            _shared_terms(entries, scope), busiest=F.max("holders")
+            _shared_terms(entries), terms=F.count("*"), busiest=F.zeroifnull(F.max("holders"))
         )
-        shared = lookup(entries, vocabulary.drop("holders"), [*scope, "term"]).drop("term")
-        vectors, sizes = materialize_measured(_in_join_order(shared), longest=F.max("size"))
-        return cls(vectors, scope, right is not None, usage["busiest"] or 0, sizes["longest"] or 0)
-
-    def pairs(
-        self, threshold: float, *, min_bound: float = 0.0, only: Column | None = None
-    ) -> DataFrame:
-        """The pairs above `threshold`: scope, a, b, similarity, bound.
-
-        `bound` is the highest cosine that the pair's first shared term allowed. A `min_bound`
-        above the threshold skips the pairs with a lower one. That saves work, and loses only
-        pairs whose cosine is below `min_bound`. `only`, a condition on `a`, searches for those
-        rows alone.
+        self._busiest_term = usage["busiest"]
+        postings = _postings(lookup(entries, sized(vocabulary, usage["terms"]), ["term"]))
+        self._postings = materialize(postings.where(F.col("reach") > threshold**2 * _SLACK))
+
+    def pairs(self, *, min_bound: float = 0.0, only: Column | None = None) -> DataFrame:
+        """The pairs above the threshold: scope, a, b, similarity, bound.
+
+        `bound` is the highest cosine that the reaches at the pair's first shared term allowed. A
+        `min_bound` above the threshold skips the pairs with a lower one. That saves work, and
+        loses only pairs whose cosine is below `min_bound`. `only`, a condition on `a`, searches
+        for those rows alone.
         """
-        if not 0 < threshold < 1:
-            raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
-        candidates = self._candidates(threshold, max(threshold, min_bound), only)
-        carried = F.greatest("a_size", "b_size") <= MAX_CARRIED_TERMS
-        pair = [*self.scope, "a", "b", "bound", "a_norm", "b_norm"]
-        scored = _score_carried(candidates.where(carried), pair)
-        if self.longest_vector > MAX_CARRIED_TERMS:
-            scored = scored.unionByName(_score_joined(candidates.where(~carried), pair, self.vectors))
-        cosine = F.sqrt(F.col("dot") * F.col("dot") / (F.col("a_norm") * F.col("b_norm")))
-        pairs = scored.select(*self.scope, "a", "b", cosine.alias("similarity"), "bound")
-        return pairs.where(exceeds(F.col("similarity"), threshold))
-
-    def _candidates(self, threshold: float, min_bound: float, only: Column | None) -> DataFrame:
-        """One row per pair and shared term at which the pair could still reach `min_bound`."""
+        pairs = self._candidates(max(self._threshold, min_bound), only)
+        pairs = lookup(pairs, self._vectors_as("a"), ["a_uid"])
+        pairs = lookup(pairs, self._vectors_as("b"), ["b_uid", *self._scope])
+        similarity = cosine(dot_product("a_terms", "b_terms"), F.col("a_norm"), F.col("b_norm"))
+        scored = pairs.select(*self._scope, "a", "b", once(similarity).alias("similarity"), "bound")
+        return scored.where(exceeds(F.col("similarity"), self._threshold))
+
+    def _vectors_as(self, end: str) -> DataFrame:
+        """The vectors that can be the `end` of a pair, with their columns named after it."""
+        own = end if self._two_sided else "a"
+        vectors = self._vectors.where(F.isnotnull(own)).selectExpr(
+            *self._scope, f"{own} AS {end}", *_prefixed(end, ["uid", "terms", "norm"])
+        )
+        return sized(vectors, self._terms_per_end[end])
+
+    def _candidates(self, min_bound: float, only: Column | None) -> DataFrame:
+        """The pairs that no bound rules out, each once: a_uid, b_uid, bound."""
         floor = min_bound**2 * _SLACK
-        left = self.vectors.where("is_left")
-        left = _postings(left if only is None else left.where(only), floor)
-        right = _postings(self.vectors.where("is_right"), floor)
-        first_band, in_order = F.lit(0), F.lit(True)
-        if not self.two_sided:
-            # The row with the greater reach plays `a`, so that each pair is formed once.
-            left = left.where(F.col("reach") > math.sqrt(floor))
-            right = right.withColumnRenamed("a", "b")
-            first_band = F.col("band")
-            in_order = (F.col("a_reach") > F.col("b_reach")) | (
-                (F.col("a_reach") == F.col("b_reach")) & (F.col("a_uid") < F.col("b_uid"))
-            )
-        last_band = F.when(F.col("crowded"), _BANDS - 1 - F.col("band")).otherwise(0)
-        probed_bands = F.sequence(first_band, F.greatest(first_band, last_band))
-        met = tiled_join(
-            left.select("term_id", F.explode(probed_bands).alias("band"), *self.scope, *_side("a")),
-            right.select("term_id", "band", *_side("b")),
-            ["term_id", "band"],
-            largest_group=self.busiest_term,
+        possible = self._meetings(floor, only).where(
+            f"""a_party != b_party AND a_reach * b_reach > {floor}D
+            AND (a_reach - a_lightest * bit_count(a_signature & ~b_signature))
+                * (b_reach - b_lightest * bit_count(b_signature & ~a_signature))
+                > {self._threshold**2 * _SLACK}D"""
+        )
+        # Hoelder's bound rules out most pairs with a long text, whose signature is all ones.
+        possible = possible.where(
+            f"least(a_heaviest * b_total, b_heaviest * a_total) > {self._threshold * _SLACK}D"
         )
-        reach = F.col("a_reach") * F.col("b_reach")
-        # Hoelder's bound, which rules out most pairs of a long and a short text.
-        ceiling = F.least(F.col("a_peak") * F.col("b_total"), F.col("b_peak") * F.col("a_total"))
-        return met.where(
-            (F.col("a_party") != F.col("b_party"))
-            & (reach > floor)
-            & in_order
-            & (ceiling > threshold * _SLACK)
-        ).withColumn("bound", F.sqrt(reach))
-
-
-def _entries(
+        ends = ["a_uid", "b_uid"]
+        if not self._two_sided:
+            possible = possible.withColumns({"a_uid": F.least(*ends), "b_uid": F.greatest(*ends)})
+        # Scoring costs far more than these rows weigh, so Spark must not merge their partitions.
+        spread = possible.repartition(shuffle_partitions(possible.sparkSession), *ends)
+        return spread.groupBy(*ends).agg(F.expr("sqrt(max(a_reach * b_reach)) AS bound"))
+
+    def _meetings(self, floor: float, only: Column | None) -> DataFrame:
+        """The postings of one term, paired wherever their bands allow reaches above `floor`.
+
+        Bands divide the logarithm of the reach evenly, so two reaches whose product is above
+        `floor` lie in bands whose numbers add up to less than `_BANDS`.
+        """
+        band = f"if(crowded, int(ln(reach) * {_BANDS / math.log(floor)}D), 0)"
+        last_band = f"if(crowded, {_BANDS - 1} - band, 0)"
+        postings = self._postings.where(F.col("reach") > floor).withColumn("band", F.expr(band))
+        left, right = postings.where("is_left"), postings.where("is_right")
+        if only is not None:
+            left = left.join(self._vectors.where(only), "uid", "left_semi")
+        probed, in_order = f"sequence(0, greatest(0, {last_band}))", "true"
+        if not self._two_sided:
+            # The posting with the greater reach plays `a`, so that each pair is formed once.
+            left = left.where(F.col("reach") > math.sqrt(floor))
+            probed = f"sequence(band, greatest(band, {last_band}))"
+            in_order = "a_reach > b_reach OR (a_reach = b_reach AND a_uid < b_uid)"
+        left = left.selectExpr("term", f"explode({probed}) AS band", *_prefixed("a", _BOUND_FIELDS))
+        right = right.selectExpr("term", "band", *_prefixed("b", _BOUND_FIELDS))
+        met = tiled_join(left, right, ["term", "band"], self._busiest_term, POSTINGS_PER_TILE)
+        return met.where(in_order)
+
+
+def _numbered(
     left: DataFrame, right: DataFrame | None, party: str | None, scope: Sequence[str]
 ) -> DataFrame:
-    """One row per input row and term, with the row's `uid` and squared length `norm`."""
+    """The rows of both sides with their squared length `norm`, and a `uid` to be checkpointed."""
 
-    def tagged(rows: DataFrame, name: str) -> DataFrame:
+    def tagged(rows: DataFrame, end: str) -> DataFrame:
+        others = [name for name in rows.columns if name not in ("terms", *scope)]
         return rows.select(
             *scope,
-            F.struct(*rows.drop("terms", *scope).columns).alias(name),
+            F.struct(*others).alias(end),
             (F.xxhash64(party) if party else F.lit(None).cast("bigint")).alias("party"),
-            F.lit(name == "a").alias("is_left"),
-            F.lit(name == "b" or right is None).alias("is_right"),
+            F.lit(end == "a").alias("is_left"),
+            F.lit(end == "b" or right is None).alias("is_right"),
             "terms",
         )
 
     rows = tagged(left, "a")
     if right is not None:
         rows = rows.unionByName(tagged(right, "b"), allowMissingColumns=True)
-    # Generated ids are only stable once they are written.
-    rows = materialize(rows.withColumn("uid", F.monotonically_increasing_id()))
-    rows = rows.withColumns({"party": F.coalesce("party", "uid"), "norm": squared_length("terms")})
-    return rows.select("*", F.inline("terms")).drop("terms")
+    return rows.withColumns(
+        {"uid": F.monotonically_increasing_id(), "norm": squared_length("terms")}
+    )
 
 
-def _shared_terms(entries: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The terms that could bring two rows together, with the number of pairs that hold each."""
-    usage = entries.groupBy(*scope, "term").agg(
-        F.count_if("is_left").alias("lefts"),
-        F.count_if("is_right").alias("rights"),
-        (F.min("party") != F.max("party")).alias("mixed"),
-    )
-    return usage.where(F.col("mixed") & (F.least("lefts", "rights") > 0)).select(
-        *scope,
-        "term",
-        F.monotonically_increasing_id().alias("term_id"),
-        (F.col("lefts").cast("double") * F.col("rights")).alias("term_pairs"),
-        F.greatest("lefts", "rights").alias("holders"),
+def _entries(vectors: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """One row per vector and term, with the term's weight in the unit vector.
+
+    Terms are hashed here. A collision can only add a candidate, which scoring then rejects.
+    """
+    return vectors.select("*", F.inline("terms")).select(
+        "uid",
+        "is_left",
+        "is_right",
+        F.coalesce("party", "uid").alias("party"),
+        F.xxhash64(*scope, "term").alias("term"),
+        F.expr("weight / sqrt(norm) AS weight"),
     )
 
 
-def _in_join_order(entries: DataFrame) -> DataFrame:
-    """Gather each vector's shared terms from rare to common, with the reach at each."""
-    row_columns = entries.drop("term_id", "term_pairs", "weight").columns
-    from_here_on = (
-        Window.partitionBy("uid")
-        .orderBy(F.desc("term_pairs"), F.desc("term_id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _shared_terms(entries: DataFrame) -> DataFrame:
+    """The terms that could bring two rows together, with the number of pairs that hold each."""
+    usage = entries.groupBy("term").agg(
+        F.count_if("is_left").alias("lefts"),
+        F.count_if("is_right").alias("rights"),
+        F.expr("min(party) != max(party) AS mixed"),
     )
-    weight = F.col("weight")
-    reaching = entries.withColumn("reach", F.sum(weight * weight).over(from_here_on) / F.col("norm"))
-    term = F.struct("term_pairs", "term_id", "weight", "reach")
-    vectors = reaching.groupBy("uid").agg(
-        *[F.first(name).alias(name) for name in row_columns if name != "uid"],
-        F.sort_array(F.collect_list(term)).alias("terms"),
-        F.count("*").alias("size"),
-        F.count_if(F.col("term_pairs") <= CROWDED_TERM_PAIRS).alias("quiet_terms"),
-        F.max(weight / F.sqrt("norm")).alias("peak"),
-        F.sum(weight / F.sqrt("norm")).alias("total"),
+    return usage.where("mixed AND lefts > 0 AND rights > 0").selectExpr(
+        "term", "double(lefts) * rights AS term_pairs", "greatest(lefts, rights) AS holders"
     )
-    arrays = {"term_ids": "terms.term_id", "weights": "terms.weight", "reaches": "terms.reach"}
-    return vectors.withColumns({name: F.col(field) for name, field in arrays.items()}).drop("terms")
-
 
-def _postings(vectors: DataFrame, floor: float) -> DataFrame:
-    """One row per vector and term whose reach is above `floor`.
 
-    Bands divide the logarithm of the reach evenly, so two reaches whose product is above `floor`
-    lie in bands whose numbers add up to less than `_BANDS`.
-    """
-    postings = vectors.select("*", F.posexplode("reaches").alias("place", "reach"))
-    place, size = F.col("place"), F.col("size").cast("int")
-    crowded = place >= F.col("quiet_terms")
-    band = F.floor(F.log("reach") * (_BANDS / math.log(floor))).cast("int")
-    carried = size <= MAX_CARRIED_TERMS
-    return postings.where(F.col("reach") > floor).withColumns(
-        {
-            "term_id": F.get("term_ids", place),
-            "crowded": crowded,
-            "band": F.when(crowded, F.greatest(band, F.lit(0))).otherwise(0),
-            "earlier_ids": F.when(carried, F.slice("term_ids", 1, place)),
-            "later_ids": F.when(carried, F.slice("term_ids", place + 1, size)),
-            "later_weights": F.when(carried, F.slice("weights", place + 1, size)),
-        }
+def _postings(entries: DataFrame) -> DataFrame:
+    """Each entry with a summary of its vector from its own term on to the most common one."""
+    from_here_on = Window.partitionBy("uid").orderBy(F.desc("term_pairs"), "term")
+    summary = {
+        "reach": "sum(weight * weight)",
+        "signature": "bit_or(shiftleft(1L, int(term & 63)))",
+        "lightest": "min(weight * weight)",
+        "heaviest": "max(weight)",
+        "total": "sum(weight)",
+    }
+    return entries.select(
+        *("uid", "is_left", "is_right", "party", "term"),
+        (F.col("term_pairs") > CROWDED_TERM_PAIRS).alias("crowded"),
+        *[F.expr(each).over(from_here_on).alias(name) for name, each in summary.items()],
     )
 
 
-def _side(name: str) -> list[Column]:
-    """The columns of a posting, prefixed for one side of the join."""
-    fields = ["uid", "party", "norm", "size", "peak", "total", "reach"]
-    fields += ["earlier_ids", "later_ids", "later_weights"]
-    return [F.col(name), *[F.col(field).alias(f"{name}_{field}") for field in fields]]
-
-
-def _score_carried(candidates: DataFrame, pair: Sequence[str]) -> DataFrame:
-    """The `dot` product of each pair, taken where the pair meets first."""
-    products = F.zip_with(
-        "a_later_ids",
-        "a_later_weights",
-        lambda term, weight: weight
-        * F.get("b_later_weights", F.array_position("b_later_ids", term).cast("int") - 1),
-    )
-    dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + F.zeroifnull(product))
-    first_meetings = candidates.where(~F.arrays_overlap("a_earlier_ids", "b_earlier_ids"))
-    return first_meetings.select(*pair, once(dot).alias("dot"))
-
-
-def _score_joined(candidates: DataFrame, pair: Sequence[str], vectors: DataFrame) -> DataFrame:
-    """The `dot` product of each pair, by looking the shorter vector's terms up in the longer."""
-    sized = [F.struct(F.col(f"{end}_size").alias("size"), F.col(f"{end}_uid").alias("uid")) for end in "ab"]
-    pairs = candidates.groupBy(
-        F.least(*sized)["uid"].alias("shorter"), F.greatest(*sized)["uid"].alias("longer")
-    ).agg(F.max_by(F.struct(*pair), "bound").alias("pair"))
-    terms = F.inline(F.arrays_zip("term_ids", "weights"))
-    shorter = vectors.select(F.col("uid").alias("shorter"), "term_ids", "weights")
-    longer = vectors.where(F.col("size") > MAX_CARRIED_TERMS).select(
-        F.col("uid").alias("longer"), terms.alias("term_id", "other_weight")
-    )
-    probes = lookup(pairs, shorter, ["shorter"]).select(
-        *pairs.columns, terms.alias("term_id", "weight")
-    )
-    shared = lookup(probes, longer, ["longer", "term_id"])
-    dot = F.sum(F.col("weight") * F.col("other_weight"))
-    return shared.groupBy(*pairs.columns).agg(dot.alias("dot")).select("pair.*", "dot")
+def _prefixed(end: str, fields: Sequence[str]) -> list[str]:
+    return [f"{field} AS {end}_{field}" for field in fields]

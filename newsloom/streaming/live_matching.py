@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsloom.functions.json_text import to_document
 from newsloom.functions.text import TextCleaner
 from newsloom.functions.times import DAY, HOUR, from_micros, to_micros
 from newsloom.functions.vectors import digest
@@ -84,7 +85,8 @@ def _record_headlines(change: Transaction, messages: DataFrame, cleaner: TextCle
     """Save and return the headlines that are new, or that were sent earlier than known so far."""
     identity = ["_id", "source", "text"]
     firsts = decode_headlines(messages).groupBy(*identity)
-    firsts = firsts.agg(digest(*identity).alias("key"), F.min(to_micros("sent_at")).alias("at"))
+    key = digest(to_document(*identity))
+    firsts = firsts.agg(key.alias("key"), F.min(to_micros("sent_at")).alias("at"))
     known = change.read(_HEADLINES, among=firsts.select("key"))
     compared = firsts.join(known.select("key", F.col("at").alias("known_at")), "key", "left")
     news = compared.where(F.isnull("known_at") | (F.col("at") < F.col("known_at")))
