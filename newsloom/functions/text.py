@@ -1,24 +1,24 @@
 """Cleaning of headline and post texts, entirely in built-in expressions."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.evaluation import let
-
 SEGMENT_MARKER = "t_end"
 
-# What cleaning replaces, in order. The order matters: deleting "#" can bring "R" and "T" together.
-_NOISE = (
-    (r"http\S+", ""),
-    (r"@\w+", ""),
-    ("#", ""),
-    ("RT", ""),
-    ("[.!?-]", " "),
-    (r"[^\p{Alnum} ']", ""),
-)
+# Cleaning deletes links, then mentions, then "#", then "RT", then all other symbols. One pattern
+# does it in a single scan: a mention stops where a link begins, and "RT" may enclose what would
+# have been deleted before it.
+_LINK = r"http\S+"
+_MENTION = rf"@(?:(?!{_LINK})\w)++"
+_REPOST_MARK = rf"R(?:{_MENTION}|#)*+T"
+_WORD_BREAKS = " .!?-"
+_NOISE = "|".join([_LINK, _MENTION, _REPOST_MARK, rf"[^\p{{Alnum}}'{_WORD_BREAKS}]"])
+
+_CLEAN_TEXT = re.compile("[A-Za-z0-9' ]*")
 
 # English stop words in their order of removal, for deployments without a list of their own.
 DEFAULT_STOP_WORDS = tuple(
@@ -59,69 +59,63 @@ class TextCleaner:
     """Cuts texts at the segment marker and strips links, mentions, punctuation and stop words.
 
     Stop words go one after the other, each in one pass, and only between two spaces: the first
-    and last word of a piece stay, and so does every second one of a repeated stop word. Nothing
-    is trimmed or lower-cased. Stored texts were cleaned this way, so matching relies on it.
+    and last word of a piece stay, and so does every second one of a repeated stop word. Runs of
+    spaces then collapse. Nothing is trimmed or lower-cased. Stored texts were cleaned this way,
+    so matching relies on it.
     """
 
     stop_words: Sequence[str] = DEFAULT_STOP_WORDS
 
-    def clean(self, piece: Column) -> Column:
-        """Clean one piece of text."""
-        for pattern, replacement in _NOISE:
-            piece = F.regexp_replace(piece, pattern, replacement)
-        if self.stop_words:
-            piece = let(piece, self._remove_stop_words)
-        return F.regexp_replace(piece, "  +", " ")
-
     def pieces(self, text: Column | str) -> Column:
         """The non-empty pieces as an array of (segment, text); numbering counts empty ones too."""
-        numbered = F.transform(
-            F.split(text, SEGMENT_MARKER),
-            lambda piece, index: F.when(
-                piece != "", F.struct((index + 1).alias("segment"), self.clean(piece).alias("text"))
-            ),
-        )
-        return F.array_compact(numbered)
+        numbered = "(text, index) -> if(text IS NULL, NULL, struct(index + 1 AS segment, text))"
+        pieces = F.array_compact(_transform(self._cleaned(text), numbered))
+        return pieces.cast("array<struct<segment int, text string>>")
 
     def last_piece(self, text: Column | str) -> Column:
         """The last non-empty piece, cleaned: the form in which the store keeps a headline."""
-        pieces = F.array_remove(F.split(text, SEGMENT_MARKER), "")
-        return self.clean(F.try_element_at(pieces, F.lit(-1)))
+        return F.try_element_at(F.array_compact(self._cleaned(text)), F.lit(-1))
 
     def tokens(self, text: Column | str) -> Column:
         """The tokens of all cleaned pieces together."""
-        return tokens(F.array_join(F.transform(F.split(text, SEGMENT_MARKER), self.clean), " "))
+        return tokens(F.array_join(self._cleaned(text), " "))
 
     def content_words(self, words: Column) -> Column:
-        """`words` without any stop word, wherever it stands."""
-        listed = _word_array([word for word in self.stop_words if " " not in word])
+        """The tokens `words` without any stop word, wherever it stands."""
+        listed = F.split(F.lit(" ".join(word for word in self.stop_words if " " not in word)), " ")
         return F.filter(words, lambda word: ~F.array_contains(listed, word))
 
-    def _remove_stop_words(self, piece: Column) -> Column:
-        """Run only the passes whose word occurs in the piece, which is a handful of the list."""
-        words = F.split(piece, " ")
-        passes = [
-            F.array(F.lit(run[0])) if " " in run[0] else F.array_intersect(_word_array(run), words)
-            for run in _distinct_runs(self.stop_words)
-        ]
-        space = F.lit(" ")
-        return F.aggregate(
-            F.concat(*passes),
-            piece,
-            lambda text, word: F.replace(text, F.concat(space, word, space), space),
-        )
-
-
-def _word_array(words: Sequence[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
-
-
-def _distinct_runs(words: Sequence[str]) -> Iterator[list[str]]:
-    """Cut a stop list into runs without repeats; an entry of several words is a run of its own."""
-    run: list[str] = []
-    for word in words:
-        if run and (word in run or " " in word or " " in run[0]):
-            yield run
-            run = []
-        run.append(word)
-    yield run
+    def _cleaned(self, text: Column | str) -> Column:
+        """Each piece of `text`, cleaned; null for those that were empty to begin with."""
+        words = f"""split(regexp_replace(piece, r"{_NOISE}", ''), '[{_WORD_BREAKS}]')"""
+        pieces = _transform(F.split(text, SEGMENT_MARKER), f"piece -> if(piece = '', NULL, {words})")
+        return _transform(pieces, f"words -> {self._joined_without_stop_words()}")
+
+    def _joined_without_stop_words(self) -> str:
+        """SQL for the cleaned text of the array `words`, in which a double space is an empty word.
+
+        The passes only interfere with each other if a stop word occurs twice or the list holds
+        phrases. Everywhere else one filter over the words does their work.
+        """
+        entries = [word for word in self.stop_words if _CLEAN_TEXT.fullmatch(word)]
+        listed = ", ".join(f'r"{word}"' for word in [*entries, ""])
+        pass_by_pass = f"""aggregate(
+            filter(array({listed}), word -> contains(word, ' ') OR array_contains(words, word)),
+            array_join(words, ' '),
+            (rest, word) -> replace(rest, ' ' || word || ' ', ' '),
+            rest -> regexp_replace(rest, '  +', ' ')
+        )"""
+        if any(" " in word for word in entries):
+            return pass_by_pass
+        found = f"filter(words, word -> word != '' AND word IN ({listed}))"
+        is_kept = f"(word, index) -> index IN (0, size(words) - 1) OR word NOT IN ({listed})"
+        return f"""if(
+            exists(array({found}), found -> size(array_distinct(found)) < size(found)),
+            {pass_by_pass},
+            array_join(filter(words, {is_kept}), ' ')
+        )"""
+
+
+def _transform(items: Column, function: str) -> Column:
+    """`F.transform` with a function written in SQL, which takes a long word list in one call."""
+    return F.call_function("transform", items, F.expr(function))

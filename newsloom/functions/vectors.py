@@ -1,4 +1,4 @@
-"""Term vectors: arrays of (term, weight).
+"""Term vectors: maps from term to weight.
 
 A text's *bag* is its tokens, sorted and joined by spaces. Texts with the same term counts have
 the same bag, so grouping by bag folds copies together before any of them is compared.
@@ -23,19 +23,31 @@ def digest(text: Column | str) -> Column:
 
 def term_counts(bag: str) -> Column:
     """The term vector of a bag. A term's weight is its count, the length of its run in the bag."""
+    words = f"array_remove(split({bag}, ' '), '')"
     return F.expr(
-        rf"""transform(
-            regexp_extract_all({bag} || ' ', r'([^ ]+ )\1*+', 0),
-            run -> struct(
-                substring_index(run, ' ', 1) AS term, length(run) / instr(run, ' ') AS weight
-            )
-        )"""
+        rf"""CASE WHEN size(array_distinct({words})) = size({words})
+            THEN map_from_arrays({words}, array_repeat(1D, size({words})))
+            ELSE map_from_entries(transform(
+                regexp_extract_all({bag} || ' ', r'([^ ]+ )\1*+', 0),
+                run -> struct(substring_index(run, ' ', 1), length(run) / instr(run, ' '))
+            ))
+        END"""
     )
 
 
+def collect_terms(term: Column | str, weight: Column | str) -> Column:
+    """The aggregate that turns one text's rows of distinct terms into its term vector."""
+    return F.map_from_entries(F.sort_array(F.collect_list(F.struct(term, weight))))
+
+
+def explode_terms(terms: str) -> Column:
+    """The generator of one row (term, weight) per entry of a term vector."""
+    return F.explode(terms).alias("term", "weight")
+
+
 def squared_length(terms: str) -> Column:
     """The sum of the squared weights of a term vector."""
-    return F.expr(f"aggregate({terms}.weight, 0D, (total, weight) -> total + weight * weight)")
+    return F.expr(f"aggregate(map_values({terms}), 0D, (total, x) -> total + x * x)")
 
 
 def dot_product(left: str, right: str) -> Column:
@@ -43,13 +55,11 @@ def dot_product(left: str, right: str) -> Column:
 
     Most short texts repeat no word, and for those it is enough to count the shared terms.
     """
-    weights = f"concat({left}.weight, {right}.weight)"
-    products = f"""map_zip_with(
-        map_from_entries({left}), map_from_entries({right}), (term, x, y) -> coalesce(x * y, 0D)
-    )"""
+    all_ones = [f"size(array_remove(map_values({side}), 1D)) = 0" for side in (left, right)]
+    products = f"map_zip_with({left}, {right}, (term, x, y) -> coalesce(x * y, 0D))"
     return F.expr(
-        f"""CASE WHEN array_min({weights}) = 1 AND array_max({weights}) = 1
-            THEN size(array_intersect({left}.term, {right}.term))
+        f"""CASE WHEN {" AND ".join(all_ones)}
+            THEN size(array_intersect(map_keys({left}), map_keys({right})))
             ELSE aggregate(map_values({products}), 0D, (total, product) -> total + product)
         END"""
     )

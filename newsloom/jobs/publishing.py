@@ -13,11 +13,13 @@ from newsloom.operators.ordered import running_sum, with_preceding
 from newsloom.operators.posts import followed_posts
 from newsloom.sources.captures import extract_headlines, extract_trends
 from newsloom.sources.messages import headline_value, post_value
+from newsloom.sources.table_set import Table, TableSet
 from newsloom.sources.tables import MESSAGE_SCHEMA
 from newsloom.sources.topics import FolderTopic
 from newsloom.workspace import materialize_measured
 
 PUBLISHED_HEADLINES = f"{MESSAGE_SCHEMA}, poll_id bigint, fetch_id bigint, publisher string"
+POLL_REPORT = Table("polls", "poll_id bigint, messages bigint, from_search bigint", key=("poll_id",))
 
 _log = logging.getLogger(__name__)
 
@@ -52,16 +54,12 @@ def publish_headlines(pages: DataFrame, responses: DataFrame, topic: FolderTopic
     topic.deliver(compose)
 
 
-def messages_per_poll(topic: FolderTopic) -> DataFrame:
-    """How many headline `messages` each poll published, and how many came `from_search`."""
-    return (
-        topic.read(PUBLISHED_HEADLINES)
-        .groupBy("poll_id")
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("publisher") == "search").alias("from_search"),
-        )
-    )
+def report_polls(topic: FolderTopic, tables: TableSet) -> None:
+    """Write `POLL_REPORT`: each poll's headline `messages`, and how many came `from_search`."""
+    from_search = F.count_if(F.col("publisher") == "search").alias("from_search")
+    polls = topic.read(PUBLISHED_HEADLINES).groupBy("poll_id")
+    report = polls.agg(F.count("*").alias("messages"), from_search)
+    tables.commit(lambda change: change.replace(POLL_REPORT, report))
 
 
 def publish_posts(trend_responses: DataFrame, results: DataFrame, topic: FolderTopic) -> None:

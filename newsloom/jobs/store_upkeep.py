@@ -1,6 +1,8 @@
 """Bulk changes to the headline store, and its backup."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import TextCleaner
@@ -45,7 +47,7 @@ def add_backlog(
     headlines = store.content.read(HEADLINES)
     assigned = PostMatches.find(decode_posts(messages), headlines, cleaner).assigned()
     step = {
-        "period": messages.agg(F.max("sent_at")).scalar(),
+        "period": messages.agg(to_micros(F.max("sent_at"))).scalar(),
         "job": F.lit(job),
         "compounding": F.lit(True),
     }
@@ -69,10 +71,18 @@ def expire(store: HeadlineStore, days: int = 30) -> None:
     store.content.commit(move)
 
 
+def read_documents(
+    spark: SparkSession, path: str | None, connector: str = "json", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Stored headlines from any Spark data source. A damaged document is an error."""
+    reader = spark.read.format(connector).schema(STORED_SCHEMA).option("mode", "FAILFAST")
+    return reader.options(**(options or {})).load(path)
+
+
 def export_documents(headlines: DataFrame, folder: str) -> DataFrame:
     """Write one JSON document per line to the new `folder`; verify and return it as read back."""
     headlines.select(*STORED_COLUMNS).write.json(folder, ignoreNullFields=False)
-    restored = headlines.sparkSession.read.json(folder, schema=STORED_SCHEMA, mode="FAILFAST")
+    restored = read_documents(headlines.sparkSession, folder)
     ids = headlines.select("_id", F.lit(1).alias("balance")).union(restored.select("_id", F.lit(-1)))
     unbalanced = ids.groupBy("_id").agg(F.sum("balance").alias("balance")).where("balance != 0")
     if not unbalanced.isEmpty():

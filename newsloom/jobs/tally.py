@@ -2,7 +2,7 @@
 
 Several jobs may feed one store. Each keeps its own periods in `TOTALS`, and a headline's score is
 its publisher score taken through the periods of all jobs in time order. A late or resent message
-corrects its period, and the score is replayed.
+corrects its period, and the score is replayed. A period is named by its start in microseconds.
 """
 
 from pyspark.sql import DataFrame
@@ -14,17 +14,17 @@ from newsloom.operators.ranking import first_per_group
 from newsloom.operators.scoring import replay_steps
 from newsloom.sources.headline_store import SCORES
 from newsloom.sources.table_set import Table, Transaction
-from newsloom.workspace import materialize
+from newsloom.workspace import materialize, materialize_measured
 
 ASSIGNED = Table(
     "assigned",
-    """job string, period timestamp_ntz, post_id string, headline_key string, revision bigint,
+    """job string, period bigint, post_id string, headline_key string, revision bigint,
     similarity double, msg_offset bigint, score bigint""",
     key=("job", "period", "post_id"),
 )
 TOTALS = Table(
     "totals",
-    """headline_key string, revision bigint, period timestamp_ntz, job string, posts bigint,
+    """headline_key string, revision bigint, period bigint, job string, posts bigint,
     engagement bigint, compounding boolean""",
     key=("headline_key", "revision", "period", "job"),
 )
@@ -45,8 +45,10 @@ def count_posts(change: Transaction, candidates: DataFrame, compounding: bool) -
     """
     contenders = candidates.select(*ASSIGNED.fields.names)
     if change.has(ASSIGNED):
-        contenders = materialize(contenders)
-        held = materialize(change.read(ASSIGNED, among=contenders.select(*ASSIGNED.key)))
+        contenders, span = materialize_measured(contenders, first=F.min("period"), last=F.max("period"))
+        # A literal range lets Parquet skip the rest of the history.
+        in_span = F.col("period").between(span["first"], span["last"])
+        held = materialize(change.read(ASSIGNED, among=contenders.select(*ASSIGNED.key)).where(in_span))
         contenders = first_per_group(contenders.unionByName(held), ASSIGNED.key, preference())
     else:
         held = change.read(ASSIGNED)

@@ -15,9 +15,8 @@ from newsloom.operators.terms import term_weights
 from newsloom.workspace import materialize, materialize_measured
 
 # Weights are whole multiples of 1 / _SCALE, so that no sum depends on the order of the rows.
-_SCALE = 2**24
-_SETTLED_SHARE = 0.01
-_NEGLIGIBLE_GAIN = 2e-4
+_SCALE = 2**20
+_NEAREST = "int(array_position(distances, array_min(distances)) - 1) AS topic"
 
 
 @dataclass(frozen=True)
@@ -28,29 +27,36 @@ class TopicModel:
     lengths: tuple[int | None, ...]
 
     @classmethod
-    def fit(cls, bags: DataFrame, topics: int = 12, max_iterations: int = 30) -> "TopicModel":
-        """Iterate until hardly any headline would gain by changing its topic."""
+    def fit(
+        cls,
+        bags: DataFrame,
+        topics: int = 12,
+        restless_share: float = 0.01,
+        tolerance: float = 2e-4,
+        max_iterations: int = 30,
+    ) -> "TopicModel":
+        """Iterate until at most `restless_share` of the headlines have a nearer topic.
+
+        A topic is nearer if it lowers the squared distance by more than `tolerance`.
+        """
+        sizes = _per_topic(topics, "sum(if(topic = {topic}, copies, NULL))")
+        restless = F.expr(f"zeroifnull(sum(if(gain > {tolerance * _SCALE**2}D, copies, 0)))")
         entries = materialize(_entries(bags))
-        members, stats = materialize_measured(_first_topics(entries, topics), **_sizes(topics))
+        members, stats = materialize_measured(_first_topics(entries, topics), sizes=sizes)
         for _ in range(max_iterations):
-            sizes = [stats[f"size_{topic}"] or 0 for topic in range(topics)]
             labelled = entries.join(members.select("vector", "topic"), "vector")
-            model = cls._of_members(labelled, sizes)
-            distances = model._distances(labelled, "copies", "topic")
-            gain = F.get("distances", "topic") - F.array_min("distances")
-            members, stats = materialize_measured(
-                distances.select("vector", "copies", _nearest(), gain.alias("gain")),
-                restless=F.sum(F.when(F.col("gain") > _NEGLIGIBLE_GAIN * _SCALE**2, F.col("copies"))),
-                **_sizes(topics),
+            model = cls._of_members(labelled, stats["sizes"])
+            moved = model._distances(labelled, "copies", "topic").selectExpr(
+                "vector", "copies", _NEAREST, "get(distances, topic) - array_min(distances) AS gain"
             )
-            if (stats["restless"] or 0) <= _SETTLED_SHARE * sum(sizes):
+            members, stats = materialize_measured(moved, sizes=sizes, restless=restless)
+            if stats["restless"] <= restless_share * sum(filter(None, stats["sizes"])):
                 break
         return model
 
     def save(self, folder: str) -> None:
         self.centres.write.parquet(f"{folder}/centres")
-        lengths = F.lit(list(self.lengths)).cast("array<bigint>").alias("lengths")
-        summary = self.centres.sparkSession.range(1, numPartitions=1).select(lengths)
+        summary = self.centres.sparkSession.sql(f"SELECT {_literal(self.lengths)} AS lengths")
         summary.write.parquet(f"{folder}/lengths")
 
     @classmethod
@@ -61,30 +67,25 @@ class TopicModel:
 
     def assign(self, bags: DataFrame) -> DataFrame:
         """The rows of `bags` that have a term, with their nearest `topic`."""
-        nearest = self._distances(_entries(bags)).select("vector", _nearest())
+        nearest = self._distances(_entries(bags)).selectExpr("vector", _NEAREST)
         return lookup(bags, nearest, ["vector"])
 
     @classmethod
-    def _of_members(cls, entries: DataFrame, sizes: list[int]) -> "TopicModel":
-        """The mean vectors of the entries' topics; an empty topic has none."""
-        mass = F.col("weight").cast("decimal(20,0)") * F.col("copies")
-        sums = [F.sum(F.when(F.col("topic") == topic, mass)) for topic in range(len(sizes))]
-        means = [F.try_divide(F.zeroifnull(total), F.lit(size)) for total, size in zip(sums, sizes)]
-        centres, lengths = materialize_measured(
-            entries.groupBy("term").agg(F.array(*means).cast("array<bigint>").alias("means")),
-            **{str(t): F.sum(F.col("means")[t] * F.col("means")[t]) for t in range(len(sizes))},
+    def _of_members(cls, entries: DataFrame, sizes: list[int | None]) -> "TopicModel":
+        """The mean vectors of the entries' topics; an empty topic has a null size and no mean."""
+        mean = f"sum(if(topic = {{topic}}, weight * copies, 0)) div {_literal(sizes)}[{{topic}}]"
+        centres, stats = materialize_measured(
+            entries.groupBy("term").agg(_per_topic(len(sizes), mean).alias("means")),
+            lengths=_per_topic(len(sizes), "sum(means[{topic}] * means[{topic}])"),
         )
-        return cls(centres, tuple(lengths[str(topic)] for topic in range(len(sizes))))
+        return cls(centres, tuple(stats["lengths"]))
 
     def _distances(self, entries: DataFrame, *kept: str) -> DataFrame:
         """Each vector's squared `distances` to the topics, less its own squared length."""
-        distances = [
-            F.lit(length).cast("bigint")
-            - 2 * F.zeroifnull(F.sum(F.col("weight") * F.col("means")[topic]))
-            for topic, length in enumerate(self.lengths)
-        ]
+        dot = "sum(coalesce(weight * means[{topic}], 0))"
+        distances = _per_topic(len(self.lengths), f"{_literal(self.lengths)}[{{topic}}] - 2 * {dot}")
         vectors = lookup(entries, self.centres, ["term"], "left").groupBy("vector", *kept)
-        return vectors.agg(F.array(*distances).alias("distances"))
+        return vectors.agg(distances.alias("distances"))
 
 
 def _entries(bags: DataFrame) -> DataFrame:
@@ -104,9 +105,11 @@ def _first_topics(entries: DataFrame, topics: int) -> DataFrame:
     return vectors.agg(F.pmod(F.hash(F.max("fit")["term"]), topics).alias("topic"))
 
 
-def _nearest() -> Column:
-    return (F.array_position("distances", F.array_min("distances")) - 1).cast("int").alias("topic")
+def _per_topic(topics: int, expression: str) -> Column:
+    """An array of the SQL `expression`, with each topic's number in place of `{topic}`."""
+    return F.expr(f"array({', '.join(expression.format(topic=topic) for topic in range(topics))})")
 
 
-def _sizes(topics: int) -> dict[str, Column]:
-    return {f"size_{t}": F.sum(F.when(F.col("topic") == t, F.col("copies"))) for t in range(topics)}
+def _literal(numbers: tuple[int | None, ...] | list[int | None]) -> str:
+    items = ", ".join("NULL" if number is None else str(number) for number in numbers)
+    return f"CAST(array({items}) AS array<bigint>)"

@@ -23,6 +23,12 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1).drop("rank")
 
 
+def ties_for_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows of each group that no other comes before."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+
 def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows, with their `rank` from 1. Only those rows meet in one task."""
     leaders = rows.orderBy(*order).limit(limit)

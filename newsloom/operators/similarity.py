@@ -15,7 +15,7 @@ near the size of its result.
 
 The few pairs that are left fetch their vectors and are scored on the terms themselves.
 
-Inputs have a column `terms`, an array of (term, weight), and optionally `scope` columns; rows of
+Inputs have a column `terms`, a map from term to weight, and optionally `scope` columns; rows of
 different scopes never meet. All other columns come back in the structs `a` and `b`. Fold copies
 into one row first (see `operators.terms.distinct_vectors`).
 """
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.evaluation import once
 from newsloom.functions.numbers import sum_or_zero
-from newsloom.functions.vectors import cosine, dot_product, exceeds, squared_length
+from newsloom.functions.vectors import cosine, dot_product, exceeds, explode_terms, squared_length
 from newsloom.operators.joins import lookup, sized, tiled_join
 from newsloom.workspace import materialize, materialize_measured, shuffle_partitions
 
@@ -114,7 +114,8 @@ class TermIndex:
         pairs = lookup(pairs, self._vectors_as("a"), ["a_uid"])
         pairs = lookup(pairs, self._vectors_as("b"), ["b_uid", *self._scope])
         similarity = cosine(dot_product("a_terms", "b_terms"), F.col("a_norm"), F.col("b_norm"))
-        scored = pairs.select(*self._scope, "a", "b", once(similarity).alias("similarity"), "bound")
+        scored = pairs.select(*self._scope, "a", "b", similarity.alias("similarity"), "bound")
+        scored = scored.withColumn("similarity", once(F.col("similarity")))
         return scored.where(exceeds(F.col("similarity"), self._threshold))
 
     def _vectors_as(self, end: str) -> DataFrame:
@@ -198,7 +199,7 @@ def _entries(vectors: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Terms are hashed here. A collision can only add a candidate, which scoring then rejects.
     """
-    return vectors.select("*", F.inline("terms")).select(
+    return vectors.select("*", explode_terms("terms")).select(
         "uid",
         "is_left",
         "is_right",

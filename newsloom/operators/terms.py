@@ -48,9 +48,9 @@ def distinct_vectors(bags: DataFrame, keys: Sequence[str] = (), **facts: Column)
 
 def term_weights(bags: DataFrame) -> DataFrame:
     """One row per row and `term`, with its count `tf` and its `weight` in the unit vector."""
-    vectors = bags.withColumn("terms", once(term_counts("bag")))
+    vectors = bags.withColumn("terms", term_counts("bag")).withColumn("terms", once(F.col("terms")))
     vectors = vectors.withColumn("length", F.sqrt(squared_length("terms")))
-    return vectors.select("*", F.inline("terms").alias("term", "tf")).select(
+    return vectors.select("*", F.explode("terms").alias("term", "tf")).select(
         *bags.columns,
         "term",
         F.col("tf").cast("bigint"),
@@ -59,7 +59,21 @@ def term_weights(bags: DataFrame) -> DataFrame:
 
 
 def hashed_weights(bags: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
-    """One row per row and hash `bucket`, with its `weight` in the unit vector.
+    """One row per row and hash `bucket`, with its `weight` in the unit vector."""
+    vectors = _with_hashed_counts(bags, buckets).withColumn("length", F.sqrt(squared_length("cells")))
+    return vectors.select("*", F.explode("cells").alias("bucket", "weight")).select(
+        *bags.columns, "bucket", (F.col("weight") / F.col("length")).alias("weight")
+    )
+
+
+def hashed_bags(bags: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
+    """The same rows, with each token of their bags replaced by the number of its hash bucket."""
+    runs = F.expr("transform(map_entries(cells), cell -> array_repeat(string(cell.key), int(cell.value)))")
+    return with_bag(_with_hashed_counts(bags, buckets), F.flatten(runs)).select(*bags.columns)
+
+
+def _with_hashed_counts(bags: DataFrame, buckets: int) -> DataFrame:
+    """Add `cells`, the term vector over hash buckets.
 
     The bucket of the empty token is left out, so that the vectors equal those of untrimmed text
     that was split on single spaces and whose empty tokens were given no weight.
@@ -67,14 +81,9 @@ def hashed_weights(bags: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets)
     empty_bucket = hashing.indexOf("")
     counts = F.unwrap_udt("counts")
-    cells = F.arrays_zip(counts["indices"].alias("bucket"), counts["values"].alias("weight"))
-    vectors = hashing.transform(bags.withColumn("words", tokens("bag"))).withColumn(
-        "cells", once(F.filter(cells, lambda cell: cell.bucket != empty_bucket))
-    )
-    vectors = vectors.withColumn("length", F.sqrt(squared_length("cells")))
-    return vectors.select("*", F.inline("cells")).select(
-        *bags.columns, "bucket", (F.col("weight") / F.col("length")).alias("weight")
-    )
+    cells = F.map_from_arrays(counts["indices"], counts["values"])
+    hashed = hashing.transform(bags.withColumn("words", tokens("bag")))
+    return hashed.withColumn("cells", once(F.map_filter(cells, lambda bucket, _: bucket != empty_bucket)))
 
 
 def bucket_collisions(bags: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:

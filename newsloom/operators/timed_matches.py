@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.numbers import MIN_BIGINT, floor_div
 from newsloom.operators.joins import lookup, tiled_join
 from newsloom.operators.ordered import as_of, running_min, running_sum
-from newsloom.operators.ranking import first_per_group
+from newsloom.operators.ranking import first_per_group, ties_for_first
 from newsloom.operators.similarity import similar_between
 from newsloom.operators.terms import distinct_vectors
 from newsloom.workspace import materialize
@@ -30,24 +30,34 @@ def closest_preceding(
     """For each post `id`, the most similar headline of the `span` before it, the latest on a tie.
 
     Adds headline_id, similarity and the `delay` in microseconds; other posts give no row.
+
+    Whether a headline vector was seen in that span follows from two of its times: its last in the
+    slot before and its first in the post's own. Only the vectors that tie for a post's best
+    similarity are then looked up on the time line.
     """
     posts = materialize(_in_slots(posts, span))
     headlines = materialize(headlines.select("headline_id", "at", "vector", "bag"))
+    at = F.col("at")
+    is_earlier = floor_div(at, span) < F.col("slot")
     sightings = distinct_vectors(
-        _in_slots(headlines, span, (0, 1)), ["slot"], first=F.min("at"), last=F.max("at")
+        _in_slots(headlines, span, (0, 1)),
+        ["slot"],
+        last_earlier=F.max(F.when(is_earlier, at)),
+        first_inside=F.min(F.when(~is_earlier, at)),
     )
     links = similar_between(distinct_vectors(posts, ["slot"]), sightings, threshold, scope=["slot"])
     links = materialize(links.select("slot", "a.vector", "b", "similarity"))
 
     probes = tiled_join(posts.drop("bag"), links, ["slot", "vector"])
-    probes = probes.where(F.col("at").between(F.col("b.first"), F.col("b.last") + span))
+    probes = probes.where((at <= F.col("b.last_earlier") + span) | (at >= F.col("b.first_inside")))
     probes = probes.withColumn("vector", F.col("b.vector")).drop("slot", "b")
-    sighting = F.struct((-F.col("at")).alias("negated_at"), "headline_id").alias("sighting")
+    probes = ties_for_first(probes, ["id"], [F.desc("similarity")])
+    sighting = F.struct((-at).alias("negated_at"), "headline_id").alias("sighting")
     events = headlines.select("vector", "at", sighting)
     found = as_of(probes, events, ["vector"], ["at"], latest=running_min("sighting")).select(
         *probes.drop("vector").columns,
         "latest.headline_id",
-        (F.col("at") + F.col("latest.negated_at")).alias("delay"),
+        (at + F.col("latest.negated_at")).alias("delay"),
     )
     order = [F.desc("similarity"), "delay", "headline_id"]
     return first_per_group(found.where(F.col("delay") <= span), ["id"], order)

@@ -49,10 +49,15 @@ def poll_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_headline_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Publish every captured headline as a JSON message, and return the topic as read back."""
+    """Publish every captured headline as a JSON message, and return the topic as read back.
+
+    The number of messages per poll is reported in a table beside the topic.
+    """
     tables = Tables(spark, data_dir)
-    topic = FolderTopic(spark, work_dir or scratch_folder(spark, "headline-topic"))
+    folder = work_dir or scratch_folder(spark, "headline-topic")
+    topic = FolderTopic(spark, f"{folder}/topic")
     publishing.publish_headlines(tables.spread("category_pages"), tables.read("api_responses"), topic)
+    publishing.report_polls(topic, TableSet(spark, f"{folder}/report"))
     published = messages.check_headlines(topic.read(publishing.PUBLISHED_HEADLINES))
     return published.select("poll_id", "_id", "text", "source", F.col("value").cast("string"))
 

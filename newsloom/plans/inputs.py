@@ -8,10 +8,18 @@ from newsloom.operators.assignment import POST_THRESHOLD, PostMatches
 from newsloom.operators.posts import latest_sightings
 from newsloom.operators.terms import headline_bags, with_bag
 from newsloom.operators.timed_matches import closest_preceding
+from newsloom.sources.headline_store import HeadlineStore
 from newsloom.sources.messages import decode_posts
 from newsloom.sources.tables import Tables
 
 
+def seeded_store(tables: Tables, folder: str) -> HeadlineStore:
+    """The store in `folder`, which starts as the table stored_headlines if it is new."""
+    store = HeadlineStore(tables.spark, folder)
+    store.seed(tables.read("stored_headlines"))
+    return store
+
+
 def archive_bags(tables: Tables, *columns: str) -> DataFrame:
     """The usable archived headlines: headline_id, source, bag, vector and `columns`."""
     bags = headline_bags(tables.spread("headline_archive"), tables.cleaner)

@@ -7,6 +7,7 @@ from newsloom.operators import match_reports
 from newsloom.operators.approximate import most_matches
 from newsloom.operators.corroboration import Corroboration, with_batch
 from newsloom.operators.matches import Matches
+from newsloom.operators.terms import hashed_bags
 from newsloom.plans.inputs import archive_bags
 from newsloom.sources.messages import decode_headlines
 from newsloom.sources.tables import Tables
@@ -45,6 +46,12 @@ def tfidf_similarity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return IdfWeights.fit(bags).matches(bags).pairs().select("id_a", "id_b", "similarity")
 
 
+def hashed_similarity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `publisher_similarity_pairs` on hashed vectors, in which different terms may count as one."""
+    hashed = hashed_bags(archive_bags(Tables(spark, data_dir)))
+    return Matches.find(hashed).pairs().select("id_a", "id_b", "similarity")
+
+
 def approx_similarity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most of `publisher_similarity_pairs`, and all from a cosine of 0.6, for less work."""
     pairs = most_matches(archive_bags(Tables(spark, data_dir))).pairs()

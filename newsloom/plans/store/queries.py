@@ -8,6 +8,7 @@ from newsloom.jobs import audit, store_upkeep
 from newsloom.jobs.rebuild import rebuild_store
 from newsloom.operators import headline_history
 from newsloom.operators.corroboration import Corroboration, with_batch
+from newsloom.plans.inputs import seeded_store
 from newsloom.sources.headline_store import STORED_COLUMNS, HeadlineStore
 from newsloom.sources.messages import decode_headlines
 from newsloom.sources.tables import Tables
@@ -92,5 +93,4 @@ def headline_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seeded_store(tables: Tables, folder: str | None) -> HeadlineStore:
-    store = HeadlineStore(tables.spark, folder or scratch_folder(tables.spark, "store"))
-    return store.seed(tables.read("stored_headlines"))
+    return seeded_store(tables, folder or scratch_folder(tables.spark, "store"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators.corroboration import Corroboration
+from newsloom.plans.inputs import seeded_store
 from newsloom.sources.headline_store import STORED_COLUMNS, HeadlineStore
 from newsloom.sources.table_set import TableSet
 from newsloom.sources.tables import Tables
@@ -32,16 +33,15 @@ class _Job:
         return StreamRun(f"{self.folder}/checkpoints/{name}")
 
     def store(self) -> HeadlineStore:
-        store = HeadlineStore(self.inputs.spark, f"{self.folder}/store")
-        return store.seed(self.inputs.read("stored_headlines"))
+        return seeded_store(self.inputs, f"{self.folder}/store")
 
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.inputs.spark, f"{self.folder}/topics/{name}")
 
     def halves(self, name: str) -> list[DataFrame]:
         """The messages of a table up to its middle offset, and those after it."""
-        messages = self.inputs.read(name)
-        first, last = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        messages = self.inputs.spread(name)
+        first, last = self.inputs.read(name).agg(F.min("msg_offset"), F.max("msg_offset")).first()
         is_early = F.col("msg_offset") <= (0 if first is None else (first + last) // 2)
         return [messages.where(is_early), messages.where(~is_early)]
 
@@ -59,7 +59,7 @@ def headline_stream_to_store(
 def post_stream_to_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The store after the post job has compounded its scores with the post topic."""
     job = _Job(spark, data_dir, work_dir)
-    store, messages = job.store(), job.inputs.stream("post_messages")
+    store, messages = job.store(), job.inputs.spread_stream("post_messages")
     await_all(start_post_job(messages, store, job.inputs.cleaner, job.run()))
     return store.read()
 
@@ -98,7 +98,7 @@ def concurrent_streams_one_store(
     """
     job = _Job(spark, data_dir, work_dir)
     store, cleaner = job.store(), job.inputs.cleaner
-    headlines, posts = job.inputs.stream("headline_messages"), job.inputs.stream("post_messages")
+    headlines, posts = job.inputs.stream("headline_messages"), job.inputs.spread_stream("post_messages")
     await_all(
         start_headline_job(headlines, store, Corroboration(cleaner), job.run("headlines")),
         start_post_job(posts, store, cleaner, job.run("posts")),
@@ -109,7 +109,7 @@ def concurrent_streams_one_store(
 def stream_clean_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The post topic, decoded and cleaned into a table that other jobs can read."""
     job = _Job(spark, data_dir, work_dir)
-    messages = job.inputs.stream("post_messages")
+    messages = job.inputs.spread_stream("post_messages")
     await_all(relays.start_post_cleaning(messages, job.inputs.cleaner, job.output, job.run()))
     return relays.read_clean_posts(spark, job.output)
 
@@ -171,7 +171,7 @@ def stream_hourly_top_headlines(
 ) -> DataFrame:
     """Each hour's ten stored headlines with the most post engagement."""
     job = _Job(spark, data_dir, work_dir)
-    messages, stored = job.inputs.stream("post_messages"), job.inputs.read("stored_headlines")
+    messages, stored = job.inputs.spread_stream("post_messages"), job.inputs.read("stored_headlines")
     await_all(start_hourly_top(messages, stored, job.inputs.cleaner, job.tables, job.run()))
     return job.tables.read(HOURLY_TOP)
 
@@ -191,7 +191,7 @@ def stream_headline_post_join(
 ) -> DataFrame:
     """The posts about each distinct headline in the twelve hours before and after it."""
     job = _Job(spark, data_dir, work_dir)
-    topics = job.inputs.stream("headline_messages"), job.inputs.stream("post_messages")
+    topics = job.inputs.stream("headline_messages"), job.inputs.spread_stream("post_messages")
     await_all(
         live_matching.start_headline_post_join(*topics, job.inputs.cleaner, job.tables, job.run())
     )

@@ -8,6 +8,11 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The monitors accept rows however late they come, so their state must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams checkpoint intermediate results at every trigger; let Spark collect the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A trigger runs more stages than the default cache holds, and would compile them each time.
@@ -20,4 +25,12 @@ _DEFAULTS = {
 
 def build_session(name: str = "newsloom", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with this library's defaults, overridden by `conf`."""
-    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+    settings = {**_DEFAULTS, **(conf or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def connector_options(spark: SparkSession, connector: str) -> dict[str, str]:
+    """The settings `spark.newsloom.<connector>.<option>`, where addresses and credentials belong."""
+    prefix = f"spark.newsloom.{connector}."
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}

@@ -32,15 +32,15 @@ class HeadlineStore:
         self.content = TableSet(spark, f"{path}/content")
         self.engagement = TableSet(spark, f"{path}/engagement")
 
-    def seed(self, headlines: DataFrame) -> "HeadlineStore":
-        """Fill a new store with `headlines`. A store that was written before is left alone."""
+    def seed(self, headlines: DataFrame) -> bool:
+        """Fill a new store with `headlines`; False, and no change, if it was written before."""
 
         def fill(change: Transaction) -> None:
-            if not change.has(HEADLINES):
-                change.upsert(HEADLINES, with_revision(headlines, F.lit("seed")))
+            if change.has(HEADLINES):
+                raise RuntimeError("Another job wrote to the store while it was being filled")
+            change.upsert(HEADLINES, with_revision(headlines, F.lit("seed")))
 
-        self.content.commit(fill, writer="seed")
-        return self
+        return self.content.version() == 0 and self.content.commit(fill, writer="seed")
 
     def seeded(self) -> DataFrame:
         """The rows of `HEADLINES` that the store began with."""

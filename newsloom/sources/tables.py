@@ -44,16 +44,13 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table_spread(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Like `read_table`, for text-heavy work: a table of a few small files uses all cores."""
-    rows = read_table(spark, name, path)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    _, size = Location(spark, path).footprint()
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Spread `rows` over all cores if their `path` has too few bytes for Spark to do so itself."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = Location(rows.sparkSession, path).footprint()
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    is_small = size < cores * _SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(tasks) if tasks > 1 and is_small else rows
+    is_small = files < cores and size < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(tasks) if is_small and tasks > 1 else rows
 
 
 def stream_files(spark: SparkSession, schema: str, path: str, **options: str) -> DataFrame:
@@ -87,11 +84,15 @@ class Tables:
         return read_table(self.spark, name, self.path(name))
 
     def spread(self, name: str) -> DataFrame:
-        return read_table_spread(self.spark, name, self.path(name))
+        """Like `read`, for work that costs far more per row than reading it."""
+        return spread_if_small(self.read(name), self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         return stream_files(self.spark, SCHEMAS[name], self.path(name))
 
+    def spread_stream(self, name: str) -> DataFrame:
+        return spread_if_small(self.stream(name), self.path(name))
+
     @cached_property
     def cleaner(self) -> TextCleaner:
         return read_cleaner(self.spark, self.path("stop_words"))

@@ -19,10 +19,9 @@ _MAX_KAFKA_PARTITIONS = 2**16
 class FolderTopic:
     """A topic of Parquet files. Writers add numbered deliveries, each of which appears whole."""
 
-    def __init__(self, spark: SparkSession, path: str, **stream_options: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._location = Location(spark, path)
         self._deliveries = NumberedFolders(self._location, "delivery")
-        self._stream_options = stream_options
 
     def deliveries(self) -> int:
         """The number of deliveries so far."""
@@ -33,15 +32,12 @@ class FolderTopic:
         reader = self._location.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._location.path)
 
-    def stream(self, start_offset: int | str | None = None) -> DataFrame:
-        """The messages as a stream, from the offset `start_offset` or else from the first."""
-        messages = stream_files(
-            self._location.spark,
-            MESSAGE_SCHEMA,
-            self._location.path,
-            recursiveFileLookup="true",
-            **self._stream_options,
-        )
+    def stream(self, start_offset: int | str | None = None, max_per_trigger: int | None = None) -> DataFrame:
+        """The messages from `start_offset` on, by default all, in `max_per_trigger` files at a time."""
+        options = {"recursiveFileLookup": "true"}
+        if max_per_trigger:
+            options["maxFilesPerTrigger"] = str(max_per_trigger)
+        messages = stream_files(self._location.spark, MESSAGE_SCHEMA, self._location.path, **options)
         if start_offset in (None, "earliest"):
             return messages
         return messages.where(F.col("msg_offset") >= int(start_offset))
@@ -69,10 +65,12 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(repr=False)
 
-    def stream(self, start_offset: str | None = None) -> DataFrame:
-        """The messages as a stream; `start_offset` is "latest", "earliest" or JSON offsets."""
+    def stream(self, start_offset: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
+        """The messages from "latest", "earliest" or JSON offsets on, `max_per_trigger` at a time."""
         reader = self.spark.readStream.format("kafka").options(**self.options)
         reader = reader.options(subscribe=self.name, startingOffsets=start_offset or "latest")
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return from_kafka_records(reader.load())
 
 

@@ -8,7 +8,7 @@ set to the write of the highest batch that still has one.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,11 +49,13 @@ def start_headline_job(
 
 def apply_messages(rules: Corroboration, change: Transaction, messages: DataFrame) -> None:
     """Bring the store's content up to date with `messages`; repeated ones change nothing."""
-    arrived = change.upsert(_MESSAGES, with_batch(check_headlines(_distinct(messages))))
-    batches = arrived.select("batch")
-    old_writes = change.before.read(_WRITES, among=batches)
+    arrived, in_span = _record_messages(change, messages)
 
-    headlines = change.read(_MESSAGES, among=batches).where(F.isnull("reason"))
+    def of_batches(tables: Snapshot, table: Table) -> DataFrame:
+        return tables.read(table, among=arrived.select("batch")).where(in_span)
+
+    old_writes = of_batches(change.before, _WRITES)
+    headlines = of_batches(change, _MESSAGES).where(F.isnull("reason"))
     writes = materialize(with_revision(rules.writes(headlines), "batch"))
     ids = writes.select("_id").union(old_writes.select("_id"))
     found = change.read(HEADLINES, among=ids).withColumn("batch", F.lit(_FOUND))
@@ -67,7 +69,7 @@ def apply_messages(rules: Corroboration, change: Transaction, messages: DataFram
     change.upsert(HEADLINES, rows, delete=changed.where(F.isnull("now")))
 
     entries = [
-        _message_entries(arrived.join(_seen(change, batches), "msg_offset", "left_anti")),
+        _message_entries(arrived.join(of_batches(change.before, _MESSAGES), "msg_offset", "left_anti")),
         writes.select("batch", F.lit(1).alias("written")),
         old_writes.select("batch", F.lit(-1).alias("written")),
         moves.select(F.col("now.first_batch").alias("batch"), F.lit(1).alias("inserted")),
@@ -76,12 +78,13 @@ def apply_messages(rules: Corroboration, change: Transaction, messages: DataFram
     _post_to_ledger(change, entries)
 
 
-def _distinct(messages: DataFrame) -> DataFrame:
-    return messages.select("msg_offset", "value").distinct()
-
-
-def _seen(change: Transaction, batches: DataFrame) -> DataFrame:
-    return change.before.read(_MESSAGES, among=batches)
+def _record_messages(change: Transaction, messages: DataFrame) -> tuple[DataFrame, Column]:
+    """Save and return the checked messages, and a range of batches by which Parquet skips the rest."""
+    checked = with_batch(check_headlines(messages.select("msg_offset", "value").distinct()))
+    span = Observation()
+    checked = checked.observe(span, F.min("batch").alias("first"), F.max("batch").alias("last"))
+    arrived = change.upsert(_MESSAGES, checked)
+    return arrived, F.col("batch").between(span.get["first"], span.get["last"])
 
 
 def _outcomes(tables: Snapshot, ids: DataFrame, name: str) -> DataFrame:

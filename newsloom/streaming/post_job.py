@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.functions.text import TextCleaner
-from newsloom.functions.times import HOUR, epoch, period_start
+from newsloom.functions.times import HOUR, from_micros, period_start, to_micros
 from newsloom.jobs.tally import TOTALS, count_posts, rescore, with_headline_revision
 from newsloom.operators.assignment import PostMatches
 from newsloom.operators.ranking import top_per_group
@@ -36,7 +36,7 @@ class Counting:
 
     def assigned(self, messages: DataFrame, stored: DataFrame, cleaner: TextCleaner) -> DataFrame:
         """The winning message of each post and `period`, labelled with the `job`."""
-        period = epoch() if self.period is None else period_start("sent_at", self.period)
+        period = F.lit(0) if self.period is None else to_micros(period_start("sent_at", self.period))
         posts = decode_posts(messages).withColumn("period", period)
         assigned = PostMatches.find(posts, stored, cleaner).assigned(within=["period"])
         return assigned.withColumn("job", F.lit(self.job))
@@ -81,7 +81,8 @@ def start_hourly_top(
         hours = count_posts(change, assigned, _HOURLY.compounding).select("period")
         totals = change.read(TOTALS, among=hours).where(F.col("posts") > 0)
         ranking = top_per_group(totals, ["period"], [F.desc("engagement"), "headline_key"], limit)
-        outdated = change.read(HOURLY_TOP, among=hours.toDF("hour_start"))
-        change.upsert(HOURLY_TOP, ranking.withColumnRenamed("period", "hour_start"), outdated)
+        hour_start = from_micros(F.col("period")).alias("hour_start")
+        outdated = change.read(HOURLY_TOP, among=hours.select(hour_start))
+        change.upsert(HOURLY_TOP, ranking.select("*", hour_start), delete=outdated)
 
     return run.start_commits(messages, tables, apply)
