@@ -4,7 +4,8 @@ Most of the exact join's work goes into pairs that agree only on common terms, a
 match. Raising the join's `min_bound` skips them. How far it can be raised depends on the data, so
 an exact pilot search for a sample of the rows measures that first; every row then takes part in
 the search itself. What is returned is always a true match with its exact similarity, and samples
-are drawn by hash, so the same input gives the same rows.
+are drawn by hash, so the same input gives the same rows. Without common terms there is no work
+to save, and the exact result is returned.
 """
 
 import math
@@ -23,7 +24,7 @@ from newsloom.operators.assignment import (
 from newsloom.operators.corroboration import HEADLINE_THRESHOLD
 from newsloom.operators.joins import lookup
 from newsloom.operators.matches import Matches, wordings
-from newsloom.operators.similarity import TermIndex
+from newsloom.operators.similarity import SimilarityJoin
 from newsloom.operators.terms import distinct_vectors
 from newsloom.workspace import materialize_measured
 
@@ -39,11 +40,14 @@ def most_matches(
 ) -> Matches:
     """About `recall` of the matching pairs, and all with a cosine of `certain_from` or more."""
     bags, stats = materialize_measured(bags, rows=F.count("*"))
-    index = TermIndex(wordings(bags), None, threshold, party="source")
+    join = SimilarityJoin(wordings(bags), None, threshold, party="source")
+    if join.is_sparse:
+        return Matches(bags, join.pairs())
+
     drawn, weight = _pilot_sample(stats["rows"])
-    pilot = index.pairs(only=drawn).withColumn("weight", weight * F.col("b.copies"))
+    pilot = join.pruned_pairs(only=drawn).withColumn("weight", weight * F.col("b.copies"))
     min_bound = min(_affordable_bound(pilot, recall), certain_from)
-    return Matches(bags, index.pairs(min_bound=min_bound).drop("bound"))
+    return Matches(bags, join.pruned_pairs(min_bound=min_bound).drop("bound"))
 
 
 def close_post_matches(
@@ -60,15 +64,17 @@ def close_post_matches(
     )
     headlines = stored_bags(stored)
     vectors = distinct_vectors(pieces, copies=F.count_distinct("post_id"))
-    index = TermIndex(vectors, stored_vectors(headlines), threshold)
+    join = SimilarityJoin(vectors, stored_vectors(headlines), threshold)
+    if join.is_sparse:
+        return PostMatches(pieces, headlines, join.pairs())
 
     drawn, weight = _pilot_sample(stats["posts"])
-    pilot = index.pairs(only=drawn)
+    pilot = join.pruned_pairs(only=drawn)
     pilot = pilot.select("a.vector", weight.alias("weight"), "similarity", "bound")
     best = pilot.groupBy("vector").agg(F.max("similarity").alias("best"))
     close = lookup(pilot, best, ["vector"]).where(F.col("best") - F.col("similarity") < tolerance)
     easiest = close.groupBy("vector", "weight").agg(F.max("bound").alias("bound"))
-    links = index.pairs(min_bound=_affordable_bound(easiest, recall))
+    links = join.pruned_pairs(min_bound=_affordable_bound(easiest, recall))
     return PostMatches(pieces, headlines, links.drop("bound"))
 
 

@@ -11,13 +11,18 @@ TILE_ROWS = 512
 MAX_BROADCAST_ENTRIES = 500_000
 
 
+def fits_broadcast(entries: int) -> bool:
+    """Whether this many counted entries, narrow rows or elements of a map, may be broadcast."""
+    return entries <= MAX_BROADCAST_ENTRIES
+
+
 def sized(table: DataFrame, entries: int) -> DataFrame:
     """Mark `table` to be broadcast if its counted `entries` are few, and to be shuffled if not.
 
-    An entry is a narrow row or an element of an array. Spark's own estimates do not see through
-    `explode`, and would sometimes have it broadcast the other, larger side.
+    Spark's own estimates do not see through `explode`, and would sometimes have it broadcast the
+    other, larger side.
     """
-    return table.hint("broadcast" if entries <= MAX_BROADCAST_ENTRIES else "merge")
+    return table.hint("broadcast" if fits_broadcast(entries) else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,7 +43,7 @@ def tiled_join(
     right: DataFrame,
     keys: Sequence[str],
     largest_group: int | None = None,
-    tile_rows: int = TILE_ROWS,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
@@ -51,7 +56,7 @@ def tiled_join(
     rows per key and side, shows that no key is hot.
     """
     tasks = shuffle_partitions(left.sparkSession)
-    tile = list(keys)
+    tile, tile_rows = list(keys), tile_rows or TILE_ROWS
     if largest_group is None or largest_group > tile_rows:
         grids = _grids(left, right, keys, tile_rows, tasks)
         grids, stats = materialize_measured(grids, keys=F.count("*"))

@@ -1,44 +1,34 @@
 """Exact cosine similarity joins over sparse term vectors with positive weights.
 
-Two vectors can only be similar if they share a term, so the join is an equi-join of *postings*,
-one narrow row per vector and term. Three filters, none of which can lose a match, keep its cost
-near the size of its result.
+Two vectors can only be similar if they share a term, so the join is an equi-join on terms. How
+often vectors would meet in it is counted first, and decides between two plans with one result:
 
-1. Terms are ordered from rare to common, and a posting's *reach* is the share of the vector's
-   squared length from its term on. If two vectors first agree at some term, their squared cosine
-   is at most the product of their reaches there (Anastasiu and Karypis, "L2AP", ICDE 2014).
-   Common terms come last, where the reach is small, so most of their pairs fail this bound.
-2. For crowded terms the reach is cut into bands that are part of the join key, so that those
-   failing pairs are never formed. What is still hot is tiled over all tasks.
-3. A posting carries a 64-bit signature of its remaining terms. Each bit that the other side lacks
-   proves a term that is not shared, and lowers the reach (Sandes et al., "Bitmap Filter", 2017).
-
-The few pairs that are left fetch their vectors and are scored on the terms themselves.
+- If they meet only a few times per term, as within a batch or between a micro-batch and the
+  store, the products of their weights are simply summed per pair.
+- If common terms would pair too many of them, `operators.pruning` rules out most pairs before they
+  are formed. The few that are left fetch their vectors and are scored.
 
 Inputs have a column `terms`, a map from term to weight, and optionally `scope` columns; rows of
 different scopes never meet. All other columns come back in the structs `a` and `b`. Fold copies
 into one row first (see `operators.terms.distinct_vectors`).
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.evaluation import once
 from newsloom.functions.numbers import sum_or_zero
 from newsloom.functions.vectors import cosine, dot_product, exceeds, explode_terms, squared_length
-from newsloom.operators.joins import lookup, sized, tiled_join
+from newsloom.operators import pruning
+from newsloom.operators.joins import fits_broadcast, lookup, sized, tiled_join
 from newsloom.workspace import materialize, materialize_measured, shuffle_partitions
 
-CROWDED_TERM_PAIRS = 16_384
-POSTINGS_PER_TILE = 4_096
-_BANDS = 4
-# Bounds are loosened by this factor, so that floating-point error cannot prune a true pair.
-_SLACK = 1 - 1e-9
-_BOUND_FIELDS = ("uid", "party", "reach", "signature", "lightest", "heaviest", "total")
+# Summing is cheaper than pruning up to this many meetings per entry of a vector, or per task.
+MEETINGS_PER_ENTRY = 8
+MEETINGS_PER_TASK = 250_000
 
 
 def similar_within(
@@ -48,7 +38,7 @@ def similar_within(
 
     If `party` names a column, only rows that differ in it are paired.
     """
-    return TermIndex(rows, None, threshold, party=party, scope=scope).pairs().drop("bound")
+    return SimilarityJoin(rows, None, threshold, party=party, scope=scope).pairs()
 
 
 def similar_between(
@@ -60,7 +50,7 @@ def similar_between(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Like `similar_within`, with `a` from `left` and `b` from `right`."""
-    return TermIndex(left, right, threshold, party=party, scope=scope).pairs().drop("bound")
+    return SimilarityJoin(left, right, threshold, party=party, scope=scope).pairs()
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -69,10 +59,10 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(*others, "inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
-class TermIndex:
-    """Checkpointed vectors and their postings, ready to be searched repeatedly.
+class SimilarityJoin:
+    """The join of `left` with `right`, or with itself if that is None.
 
-    `left` is matched with `right`, or with itself if that is None.
+    Creating it checkpoints the vectors and counts their terms.
     """
 
     def __init__(
@@ -89,90 +79,93 @@ class TermIndex:
         self._threshold = threshold
         self._scope = scope
         self._two_sided = right is not None
-        self._vectors, self._terms_per_end = materialize_measured(
+        self._tasks = shuffle_partitions(left.sparkSession)
+        self._vectors, self._entries = materialize_measured(
             _numbered(left, right, party, scope),
             a=sum_or_zero(F.when(F.col("is_left"), F.size("terms"))),
             b=sum_or_zero(F.when(F.col("is_right"), F.size("terms"))),
         )
-        entries = _entries(self._vectors, scope)
-        vocabulary, usage = materialize_measured(
-            _shared_terms(entries), terms=F.count("*"), busiest=F.zeroifnull(F.max("holders"))
+        self._vocabulary, self._usage = materialize_measured(
+            _shared_terms(self._unit_entries()),
+            terms=F.count("*"),
+            meetings=sum_or_zero("meetings"),
+            busiest=F.zeroifnull(F.max("holders")),
         )
-        self._busiest_term = usage["busiest"]
-        postings = _postings(lookup(entries, sized(vocabulary, usage["terms"]), ["term"]))
-        self._postings = materialize(postings.where(F.col("reach") > threshold**2 * _SLACK))
 
-    def pairs(self, *, min_bound: float = 0.0, only: Column | None = None) -> DataFrame:
-        """The pairs above the threshold: scope, a, b, similarity, bound.
+    @property
+    def is_sparse(self) -> bool:
+        """Whether the vectors meet so rarely that pruning would cost more than it saves."""
+        budget = max(MEETINGS_PER_ENTRY * sum(self._entries.values()), MEETINGS_PER_TASK * self._tasks)
+        return self._usage["meetings"] <= budget
+
+    def pairs(self) -> DataFrame:
+        """The pairs above the threshold: scope, a, b, similarity."""
+        return self._summed_pairs() if self.is_sparse else self.pruned_pairs().drop("bound")
 
-        `bound` is the highest cosine that the reaches at the pair's first shared term allowed. A
-        `min_bound` above the threshold skips the pairs with a lower one. That saves work, and
+    def pruned_pairs(self, *, min_bound: float = 0.0, only: Column | None = None) -> DataFrame:
+        """Like `pairs`, always by pruning, and with the `bound` that pruning put on each cosine.
+
+        A `min_bound` above the threshold skips the pairs with a lower bound. That saves work, and
         loses only pairs whose cosine is below `min_bound`. `only`, a condition on `a`, searches
         for those rows alone.
         """
-        pairs = self._candidates(max(self._threshold, min_bound), only)
-        pairs = lookup(pairs, self._vectors_as("a"), ["a_uid"])
-        pairs = lookup(pairs, self._vectors_as("b"), ["b_uid", *self._scope])
-        similarity = cosine(dot_product("a_terms", "b_terms"), F.col("a_norm"), F.col("b_norm"))
-        scored = pairs.select(*self._scope, "a", "b", similarity.alias("similarity"), "bound")
-        scored = scored.withColumn("similarity", once(F.col("similarity")))
+        left = right = self._postings
+        if only is not None:
+            left = left.join(self._vectors.where(only), "uid", "left_semi")
+        search = pruning.Search(self._threshold, min_bound, self._two_sided, self._usage["busiest"])
+        pairs = search.candidates(left.where("is_left"), right.where("is_right"))
+        pairs = lookup(pairs, sized(self._vectors_as("a"), self._entries["a"]), ["a_uid"])
+        pairs = lookup(pairs, sized(self._vectors_as("b"), self._entries["b"]), ["b_uid", *self._scope])
+        scored = pairs.withColumn("dot", dot_product("a_terms", "b_terms"))
+        return self._above_threshold(scored.withColumn("dot", once(F.col("dot"))), "bound")
+
+    def _summed_pairs(self) -> DataFrame:
+        def exploded(vectors: DataFrame, end: str) -> DataFrame:
+            entry = F.explode(f"{end}_terms").alias("term", f"{end}_weight")
+            return vectors.select("*", entry).drop(f"{end}_terms")
+
+        small, large = sorted(self._entries, key=self._entries.get)
+        few, many = exploded(self._vectors_as(small), small), self._vectors_as(large)
+        term = [*self._scope, "term"]
+        if fits_broadcast(self._entries[small]):
+            # All pairs of a vector are then formed and summed in its own task, without a shuffle.
+            many = many.repartition(self._tasks, f"{large}_uid")
+            met = exploded(many, large).join(F.broadcast(few), term)
+        else:
+            met = tiled_join(exploded(many, large), few, term, self._usage["busiest"])
+        met = met.where("a_party != b_party" if self._two_sided else "a_party < b_party")
+        pairs = met.groupBy("a_uid", "b_uid", *self._scope, "a", "b", "a_norm", "b_norm")
+        return self._above_threshold(pairs.agg(F.expr("sum(a_weight * b_weight) AS dot")))
+
+    def _above_threshold(self, pairs: DataFrame, *kept: str) -> DataFrame:
+        similarity = cosine(F.col("dot"), F.col("a_norm"), F.col("b_norm")).alias("similarity")
+        scored = pairs.select(*self._scope, "a", "b", similarity, *kept)
         return scored.where(exceeds(F.col("similarity"), self._threshold))
 
     def _vectors_as(self, end: str) -> DataFrame:
         """The vectors that can be the `end` of a pair, with their columns named after it."""
         own = end if self._two_sided else "a"
-        vectors = self._vectors.where(F.isnotnull(own)).selectExpr(
-            *self._scope, f"{own} AS {end}", *_prefixed(end, ["uid", "terms", "norm"])
-        )
-        return sized(vectors, self._terms_per_end[end])
-
-    def _candidates(self, min_bound: float, only: Column | None) -> DataFrame:
-        """The pairs that no bound rules out, each once: a_uid, b_uid, bound."""
-        floor = min_bound**2 * _SLACK
-        possible = self._meetings(floor, only).where(
-            f"""a_party != b_party AND a_reach * b_reach > {floor}D
-            AND (a_reach - a_lightest * bit_count(a_signature & ~b_signature))
-                * (b_reach - b_lightest * bit_count(b_signature & ~a_signature))
-                > {self._threshold**2 * _SLACK}D"""
-        )
-        # Hoelder's bound rules out most pairs with a long text, whose signature is all ones.
-        possible = possible.where(
-            f"least(a_heaviest * b_total, b_heaviest * a_total) > {self._threshold * _SLACK}D"
-        )
-        ends = ["a_uid", "b_uid"]
-        if not self._two_sided:
-            possible = possible.withColumns({"a_uid": F.least(*ends), "b_uid": F.greatest(*ends)})
-        # Scoring costs far more than these rows weigh, so Spark must not merge their partitions.
-        spread = possible.repartition(shuffle_partitions(possible.sparkSession), *ends)
-        return spread.groupBy(*ends).agg(F.expr("sqrt(max(a_reach * b_reach)) AS bound"))
-
-    def _meetings(self, floor: float, only: Column | None) -> DataFrame:
-        """The postings of one term, paired wherever their bands allow reaches above `floor`.
-
-        Bands divide the logarithm of the reach evenly, so two reaches whose product is above
-        `floor` lie in bands whose numbers add up to less than `_BANDS`.
+        columns = pruning.prefixed(end, ["uid", "party", "terms", "norm"])
+        return self._vectors.where(F.isnotnull(own)).selectExpr(*self._scope, f"{own} AS {end}", *columns)
+
+    def _unit_entries(self) -> DataFrame:
+        """One narrow row per vector and term, with the term's weight in the unit vector.
+
+        Terms are hashed here. A collision can only add a candidate, which scoring then rejects.
         """
-        band = f"if(crowded, int(ln(reach) * {_BANDS / math.log(floor)}D), 0)"
-        last_band = f"if(crowded, {_BANDS - 1} - band, 0)"
-        postings = self._postings.where(F.col("reach") > floor).withColumn("band", F.expr(band))
-        left, right = postings.where("is_left"), postings.where("is_right")
-        if only is not None:
-            left = left.join(self._vectors.where(only), "uid", "left_semi")
-        probed, in_order = f"sequence(0, greatest(0, {last_band}))", "true"
-        if not self._two_sided:
-            # The posting with the greater reach plays `a`, so that each pair is formed once.
-            left = left.where(F.col("reach") > math.sqrt(floor))
-            probed = f"sequence(band, greatest(band, {last_band}))"
-            in_order = "a_reach > b_reach OR (a_reach = b_reach AND a_uid < b_uid)"
-        left = left.selectExpr("term", f"explode({probed}) AS band", *_prefixed("a", _BOUND_FIELDS))
-        right = right.selectExpr("term", "band", *_prefixed("b", _BOUND_FIELDS))
-        met = tiled_join(left, right, ["term", "band"], self._busiest_term, POSTINGS_PER_TILE)
-        return met.where(in_order)
-
-
-def _numbered(
-    left: DataFrame, right: DataFrame | None, party: str | None, scope: Sequence[str]
-) -> DataFrame:
+        return self._vectors.select("*", explode_terms("terms")).select(
+            *("uid", "is_left", "is_right", "party"),
+            F.xxhash64(*self._scope, "term").alias("term"),
+            F.expr("weight / sqrt(norm) AS weight"),
+        )
+
+    @cached_property
+    def _postings(self) -> DataFrame:
+        entries = lookup(self._unit_entries(), sized(self._vocabulary, self._usage["terms"]), ["term"])
+        return materialize(pruning.postings(entries, self._threshold))
+
+
+def _numbered(left: DataFrame, right: DataFrame | None, party: str | None, scope: Sequence[str]) -> DataFrame:
     """The rows of both sides with their squared length `norm`, and a `uid` to be checkpointed."""
 
     def tagged(rows: DataFrame, end: str) -> DataFrame:
@@ -189,54 +182,17 @@ def _numbered(
     rows = tagged(left, "a")
     if right is not None:
         rows = rows.unionByName(tagged(right, "b"), allowMissingColumns=True)
-    return rows.withColumns(
-        {"uid": F.monotonically_increasing_id(), "norm": squared_length("terms")}
-    )
-
-
-def _entries(vectors: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One row per vector and term, with the term's weight in the unit vector.
-
-    Terms are hashed here. A collision can only add a candidate, which scoring then rejects.
-    """
-    return vectors.select("*", explode_terms("terms")).select(
-        "uid",
-        "is_left",
-        "is_right",
-        F.coalesce("party", "uid").alias("party"),
-        F.xxhash64(*scope, "term").alias("term"),
-        F.expr("weight / sqrt(norm) AS weight"),
-    )
+    rows = rows.withColumn("uid", F.monotonically_increasing_id())
+    return rows.withColumns({"party": F.coalesce("party", "uid"), "norm": squared_length("terms")})
 
 
 def _shared_terms(entries: DataFrame) -> DataFrame:
-    """The terms that could bring two rows together, with the number of pairs that hold each."""
+    """The terms that could bring two rows together, with the number of `meetings` at each."""
     usage = entries.groupBy("term").agg(
         F.count_if("is_left").alias("lefts"),
         F.count_if("is_right").alias("rights"),
         F.expr("min(party) != max(party) AS mixed"),
     )
     return usage.where("mixed AND lefts > 0 AND rights > 0").selectExpr(
-        "term", "double(lefts) * rights AS term_pairs", "greatest(lefts, rights) AS holders"
+        "term", "double(lefts) * rights AS meetings", "greatest(lefts, rights) AS holders"
     )
-
-
-def _postings(entries: DataFrame) -> DataFrame:
-    """Each entry with a summary of its vector from its own term on to the most common one."""
-    from_here_on = Window.partitionBy("uid").orderBy(F.desc("term_pairs"), "term")
-    summary = {
-        "reach": "sum(weight * weight)",
-        "signature": "bit_or(shiftleft(1L, int(term & 63)))",
-        "lightest": "min(weight * weight)",
-        "heaviest": "max(weight)",
-        "total": "sum(weight)",
-    }
-    return entries.select(
-        *("uid", "is_left", "is_right", "party", "term"),
-        (F.col("term_pairs") > CROWDED_TERM_PAIRS).alias("crowded"),
-        *[F.expr(each).over(from_here_on).alias(name) for name, each in summary.items()],
-    )
-
-
-def _prefixed(end: str, fields: Sequence[str]) -> list[str]:
-    return [f"{field} AS {end}_{field}" for field in fields]

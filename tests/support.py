@@ -3,14 +3,18 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,13 +41,22 @@ def message(offset: int, sent_at: datetime = START, **fields: object) -> tuple:
     return offset, sent_at, json.dumps(fields).encode()
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of `rows` with the DDL `schema`."""
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, column: str, values: Iterable) -> list:
+    """The results of `expression` when the DDL `column` takes each of `values`."""
+    rows = frame(spark, column, [(value,) for value in values])
+    return [result for (result,) in rows.select(expression).collect()]
+
+
 def add_rows(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file with `rows` to an input table in `folder`."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, files / f"part-{len(list(files.iterdir()))}.parquet")
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -89,6 +102,39 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
     assert_same_rows(rows_of(result), cursor.fetchall())
 
 
+def assert_no_cross_join_or_row_udf(result: DataFrame) -> None:
+    """Check the physical plan of `result` for operators that do not scale."""
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+def cosine_of(left: Counter, right: Counter) -> float:
+    """The cosine of two term counts; 0 if either is empty."""
+    dot = sum(count * right[term] for term, count in left.items())
+    lengths = math.prod(sum(count**2 for count in side.values()) for side in (left, right))
+    return math.sqrt(dot**2 / lengths) if dot else 0.0
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start `run(name)` for the parameter `name` of each selected test that uses this fixture.
+
+    On a few hundred rows a query is mostly planning, which keeps only one core busy.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in users)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
 def _sort_key(row: Sequence) -> list[str]:
     return [repr(value) for value in row if not isinstance(value, float)]
 
