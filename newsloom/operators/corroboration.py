@@ -67,12 +67,14 @@ class Corroboration:
         pieces = materialize(pieces.agg(F.count("*").alias("copies")))
         links = materialize(self._links(pieces))
 
-        scored = pieces.drop("bag").withColumn("score", F.lit(PUBLISHER_SCORE).cast("bigint"))
-        first, *others = self.publishers
-        merged = scored.where(F.col("source") == first)
-        for publisher in others:
-            newcomers = scored.where(F.col("source") == publisher)
-            merged = self._merge(merged.unionByName(newcomers), publisher, links)
+        merged = pieces.drop("bag").withColumn("score", F.lit(PUBLISHER_SCORE).cast("bigint"))
+        for count, publisher in enumerate(self.publishers[1:], start=1):
+            is_earlier = F.col("source").isin(*self.publishers[:count])
+            live = links.where(is_earlier & (F.col("partner.source") == publisher))
+            if count > 1:
+                # Rows that an earlier merge has dropped no longer match anything.
+                live = lookup(live, merged.select(*_WORDING).distinct(), _WORDING)
+            merged = self._merge(merged, publisher, live)
         return merged.groupBy(*_ROW, "score").agg(F.sum("copies").alias("copies"))
 
     def _links(self, pieces: DataFrame) -> DataFrame:
@@ -82,21 +84,19 @@ class Corroboration:
         return both_ways(pairs).select("batch", "a.source", "a.vector", F.col("b").alias("partner"))
 
     def _merge(self, rows: DataFrame, publisher: str, links: DataFrame) -> DataFrame:
-        """Merge the rows of `publisher` into the other `rows`."""
+        """Merge the `rows` of `publisher` into those of the publishers before it, along `links`."""
         is_new = F.col("source") == publisher
-        live = links.where(F.col("partner.source") == publisher)
-        live = lookup(live, rows.select(*_WORDING).distinct(), _WORDING)
+        is_waiting = ~F.col("source").isin(*self.publishers[: self.publishers.index(publisher)])
+        side = F.when(is_new, "new").when(is_waiting, "waiting").otherwise("merged")
         ends = F.array(F.struct("source", "vector", "partner.copies"), F.col("partner"))
-        hits = live.select("batch", F.inline(ends)).groupBy(*_WORDING)
+        hits = links.select("batch", F.inline(ends)).groupBy(*_WORDING)
         rows = lookup(rows, hits.agg(F.sum("copies").alias("matches")), _WORDING, "left")
-        rows = materialize(rows.withColumn("is_new", is_new))
+        rows = materialize(rows.withColumn("side", side))
 
         matched = F.col("matches").isNotNull()
-        side_and_id = ["batch", "is_new", "_id"]
+        side_and_id = ["batch", "side", "_id"]
         taken = rows.where(matched).select(*side_and_id, F.lit(True).alias("taken")).distinct()
-        kept = lookup(rows, taken, side_and_id, "left").where(
-            F.col("taken").isNull() | (matched & ~is_new)
-        )
+        kept = lookup(rows, taken, side_and_id, "left").where(F.isnull("taken") | (matched & ~is_new))
         repeats = F.least(F.coalesce("matches", F.lit(1)), F.lit(self.cap))
         return kept.select(
             *_ROW,

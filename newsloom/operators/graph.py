@@ -1,37 +1,20 @@
-"""Iterative graph algorithms. Every iteration ends in a reliable checkpoint."""
+"""Iterative graph algorithms. Their lineage is cut by reliable checkpoints."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import lookup
+from newsloom.functions.numbers import sum_or_zero
+from newsloom.operators.joins import lookup, sized
 from newsloom.workspace import materialize, materialize_measured
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
-    """For a forest of (node, parent) rows, each node's `root` and its `depth` below it.
-
-    Every iteration doubles the length of the paths that are known (pointer jumping).
-    """
-    paths = materialize(
-        parents.select(
-            "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done")
-        )
-    )
-    while True:
-        onward = paths.select(F.col("node").alias("root"), F.struct("*").alias("onward"))
-        extended = lookup(paths.where(~F.col("done")), onward, ["root"], "left").select(
-            "node",
-            F.coalesce("onward.root", "root").alias("root"),
-            (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
-            F.coalesce("onward.done", F.lit(True)).alias("done"),
-        )
-        paths, stats = materialize_measured(
-            extended.unionByName(paths.where("done")), unfinished=F.count_if(~F.col("done"))
-        )
-        if not stats["unfinished"]:
-            return paths.drop("done")
+    """For a forest of (node, parent) rows, each node's `root` and its `depth` below it."""
+    return _Paths.to_roots(parents).rows.drop("done")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,25 +27,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions = []
     edges = materialize(_oriented(edges))
     while True:
-        parents = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        roots = follow_to_roots(parents).drop("depth")
-        contractions.append(roots)
-        contracted = _oriented(_to_root(_to_root(edges, "a", roots), "b", roots)).distinct()
+        paths = _Paths.to_roots(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
+        contractions.append(paths)
+        contracted = _oriented(paths.advance(paths.advance(edges, "a"), "b")).distinct()
         edges, stats = materialize_measured(contracted, edges=F.count("*"))
         if not stats["edges"]:
             break
 
-    members = contractions.pop()
-    for roots in reversed(contractions):
-        members = materialize(_to_root(roots, "root", members).unionByName(members))
-    own_roots = members.select(F.col("root").alias("node"), "root").distinct()
-    return members.unionByName(own_roots).withColumnRenamed("root", "component")
+    whole = contractions.pop()
+    for paths in reversed(contractions):
+        whole = _Paths.of(whole.advance(paths.rows, "root").unionByName(whole.rows))
+    own_roots = whole.rows.select("root", "root").distinct()
+    return whole.rows.select("node", "root").union(own_roots).toDF("node", "component")
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(edges: DataFrame, nodes: int, iterations: int, damping: float) -> DataFrame:
     """Each `node`'s `value` when every edge passes `share` of its `origin`'s value to its `node`.
 
-    All values start at 1. Every origin must itself have an incoming edge.
+    All values start at 1. `nodes` is the number of nodes, each of which needs an incoming edge.
     """
     edges = materialize(edges)
     inflow = edges.withColumn("value", F.lit(1.0))
@@ -71,17 +53,52 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         values = inflow.groupBy("node").agg(value).withColumnRenamed("node", "origin")
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             values = materialize(values)
-        inflow = lookup(edges, values, ["origin"])
+        inflow = lookup(edges, sized(values, nodes), ["origin"])
     return inflow.groupBy("node").agg(value)
 
 
-def _oriented(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+@dataclass(frozen=True)
+class _Paths:
+    """A checkpointed path per `node`: the `root` it has reached, its `depth`, and if it is `done`."""
+
+    rows: DataFrame
+    count: int
+    text_bytes: int
+    unfinished: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Paths":
+        rows, stats = materialize_measured(
+            rows,
+            count=F.count("*"),
+            text_bytes=sum_or_zero(F.expr("octet_length(string(node) || string(root))")),
+            unfinished=F.expr("count_if(NOT done)"),
+        )
+        return cls(rows, **stats)
+
+    @classmethod
+    def to_roots(cls, parents: DataFrame) -> "_Paths":
+        """Every iteration doubles the length of the unfinished paths (pointer jumping)."""
+        paths = cls.of(parents.selectExpr("node", "parent AS root", "1 AS depth", "false AS done"))
+        while paths.unfinished:
+            extended = paths._with_onward(paths.rows.where("NOT done"), "root").selectExpr(
+                "node",
+                "coalesce(onward.root, root) AS root",
+                "depth + zeroifnull(onward.depth) AS depth",
+                "coalesce(onward.done, true) AS done",
+            )
+            paths = cls.of(extended.unionByName(paths.rows.where("done")))
+        return paths
+
+    def advance(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the node in `column` by the root of its path, if it has one."""
+        advanced = self._with_onward(rows, column).withColumn(column, F.coalesce("onward.root", column))
+        return advanced.drop("onward")
+
+    def _with_onward(self, rows: DataFrame, column: str) -> DataFrame:
+        onward = self.rows.selectExpr(f"node AS {column}", "struct(root, depth, done) AS onward")
+        return lookup(rows, sized(onward, self.count, self.text_bytes), [column], "left")
 
 
-def _to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the node in `column` by its root, if it has one."""
-    renaming = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    renamed = lookup(rows, renaming, [column], "left")
-    return renamed.withColumn(column, F.coalesce("_root", column)).drop("_root")
+def _oriented(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")

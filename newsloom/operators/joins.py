@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from newsloom.workspace import materialize_measured, shuffle_partitions
 
 TILE_ROWS = 512
-MAX_BROADCAST_ENTRIES = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 96
 
 
-def fits_broadcast(entries: int) -> bool:
-    """Whether this many counted entries, narrow rows or elements of a map, may be broadcast."""
-    return entries <= MAX_BROADCAST_ENTRIES
+def fits_broadcast(rows: int, text_bytes: int = 0) -> bool:
+    """Whether this many counted `rows` of a few columns, plus their text, may be broadcast."""
+    return rows * _BYTES_PER_ROW + text_bytes <= MAX_BROADCAST_BYTES
 
 
-def sized(table: DataFrame, entries: int) -> DataFrame:
-    """Mark `table` to be broadcast if its counted `entries` are few, and to be shuffled if not.
+def sized(table: DataFrame, rows: int, text_bytes: int = 0) -> DataFrame:
+    """Mark `table` to be broadcast if its measured size allows that, and to be shuffled if not.
 
-    Spark's own estimates do not see through `explode`, and would sometimes have it broadcast the
-    other, larger side.
+    Spark's own estimates do not see through `explode` or a checkpoint, and would sometimes have it
+    broadcast the other, larger side.
     """
-    return table.hint("broadcast" if fits_broadcast(entries) else "merge")
+    return table.hint("broadcast" if fits_broadcast(rows, text_bytes) else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -14,22 +14,25 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     For limits up to 1000 Spark cuts each group down before the shuffle as well as after it, so a
     hot group sends at most `limit` rows per input partition to its task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return _up_to(rows, keys, order, F.row_number(), limit).withColumnRenamed("_rank", "rank")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
-    return top_per_group(rows, keys, order, 1).drop("rank")
+    return _up_to(rows, keys, order, F.row_number(), 1).drop("_rank")
 
 
 def ties_for_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The rows of each group that no other comes before."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+    return _up_to(rows, keys, order, F.rank(), 1).drop("_rank")
 
 
 def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows, with their `rank` from 1. Only those rows meet in one task."""
     leaders = rows.orderBy(*order).limit(limit)
     return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def _up_to(rows: DataFrame, keys: Sequence[str], order: Order, rank: Column, limit: int) -> DataFrame:
+    ranked = rows.withColumn("_rank", rank.over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("_rank") <= limit)

@@ -80,10 +80,8 @@ class SimilarityJoin:
         self._scope = scope
         self._two_sided = right is not None
         self._tasks = shuffle_partitions(left.sparkSession)
-        self._vectors, self._entries = materialize_measured(
-            _numbered(left, right, party, scope),
-            a=sum_or_zero(F.when(F.col("is_left"), F.size("terms"))),
-            b=sum_or_zero(F.when(F.col("is_right"), F.size("terms"))),
+        self._vectors, self._sizes = materialize_measured(
+            _numbered(left, right, party, scope), a=_size("a"), b=_size("b" if self._two_sided else "a")
         )
         self._vocabulary, self._usage = materialize_measured(
             _shared_terms(self._unit_entries()),
@@ -95,8 +93,8 @@ class SimilarityJoin:
     @property
     def is_sparse(self) -> bool:
         """Whether the vectors meet so rarely that pruning would cost more than it saves."""
-        budget = max(MEETINGS_PER_ENTRY * sum(self._entries.values()), MEETINGS_PER_TASK * self._tasks)
-        return self._usage["meetings"] <= budget
+        entries = sum(entries for entries, _ in self._sizes.values())
+        return self._usage["meetings"] <= max(MEETINGS_PER_ENTRY * entries, MEETINGS_PER_TASK * self._tasks)
 
     def pairs(self) -> DataFrame:
         """The pairs above the threshold: scope, a, b, similarity."""
@@ -114,8 +112,8 @@ class SimilarityJoin:
             left = left.join(self._vectors.where(only), "uid", "left_semi")
         search = pruning.Search(self._threshold, min_bound, self._two_sided, self._usage["busiest"])
         pairs = search.candidates(left.where("is_left"), right.where("is_right"))
-        pairs = lookup(pairs, sized(self._vectors_as("a"), self._entries["a"]), ["a_uid"])
-        pairs = lookup(pairs, sized(self._vectors_as("b"), self._entries["b"]), ["b_uid", *self._scope])
+        pairs = lookup(pairs, sized(self._vectors_as("a"), *self._sizes["a"]), ["a_uid"])
+        pairs = lookup(pairs, sized(self._vectors_as("b"), *self._sizes["b"]), ["b_uid", *self._scope])
         scored = pairs.withColumn("dot", dot_product("a_terms", "b_terms"))
         return self._above_threshold(scored.withColumn("dot", once(F.col("dot"))), "bound")
 
@@ -124,10 +122,10 @@ class SimilarityJoin:
             entry = F.explode(f"{end}_terms").alias("term", f"{end}_weight")
             return vectors.select("*", entry).drop(f"{end}_terms")
 
-        small, large = sorted(self._entries, key=self._entries.get)
+        small, large = sorted(self._sizes, key=self._sizes.get)
         few, many = exploded(self._vectors_as(small), small), self._vectors_as(large)
         term = [*self._scope, "term"]
-        if fits_broadcast(self._entries[small]):
+        if fits_broadcast(*self._sizes[small]):
             # All pairs of a vector are then formed and summed in its own task, without a shuffle.
             many = many.repartition(self._tasks, f"{large}_uid")
             met = exploded(many, large).join(F.broadcast(few), term)
@@ -186,6 +184,14 @@ def _numbered(left: DataFrame, right: DataFrame | None, party: str | None, scope
     return rows.withColumns({"party": F.coalesce("party", "uid"), "norm": squared_length("terms")})
 
 
+def _size(end: str) -> Column:
+    """The aggregate number of entries of one side's vectors, and their bytes with one row for each."""
+    own_terms = f"if({end} IS NULL, array(), map_keys(terms))"
+    carried = f"bigint(size(terms)) * octet_length(to_json({end}))"
+    text_bytes = f"octet_length(concat_ws('', {own_terms})) + {carried}"
+    return F.array(sum_or_zero(F.expr(f"size({own_terms})")), sum_or_zero(F.expr(text_bytes)))
+
+
 def _shared_terms(entries: DataFrame) -> DataFrame:
     """The terms that could bring two rows together, with the number of `meetings` at each."""
     usage = entries.groupBy("term").agg(

@@ -12,7 +12,7 @@ from newsloom.operators.ordered import as_of, running_min
 from newsloom.operators.similarity import both_ways, similar_between
 from newsloom.operators.terms import distinct_vectors
 from newsloom.sources.messages import PUBLISHER_SCORE
-from newsloom.workspace import materialize
+from newsloom.workspace import materialize, materialize_measured
 
 
 def with_story(bags: DataFrame) -> DataFrame:
@@ -130,13 +130,14 @@ def centrality(bags: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     matches = Matches.find(bags).materialized()
     weight = F.col("similarity") * F.col("b.copies")
     nodes = matches.partners().groupBy(*WORDING, F.col("a.first_id").alias("node"))
-    nodes = materialize(nodes.agg(F.sum("b.copies").alias("partners"), F.sum(weight).alias("total")))
+    nodes = nodes.agg(F.sum("b.copies").alias("partners"), F.sum(weight).alias("total"))
+    nodes, stats = materialize_measured(nodes, nodes=F.count("*"))
     edges = matches.partners().select("a.first_id", "b.first_id", weight)
     totals = nodes.select(F.col("node").alias("origin"), "total")
     edges = lookup(edges.toDF("node", "origin", "weight"), totals, ["origin"]).select(
         "node", "origin", (F.col("weight") / F.col("total")).alias("share")
     )
-    ranked = nodes.join(page_rank(edges, iterations, damping), "node")
+    ranked = nodes.join(page_rank(edges, stats["nodes"], iterations, damping), "node")
     return matches.attach(ranked, "inner").select(
         "headline_id", "partners", F.col("value").alias("centrality")
     )

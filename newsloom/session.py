@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session and its settings."""
 
 from collections.abc import Mapping
 
@@ -29,6 +29,15 @@ def build_session(name: str = "newsloom", conf: Mapping[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def shuffle_after_unions(spark: SparkSession) -> None:
+    """Keep Spark from relying on how a union is partitioned: the one setting that the library forces.
+
+    Spark 4.1 may leave out the shuffle after a union of equally partitioned inputs, and then run
+    the union without that partitioning. Joins after it fail, and groups could be split.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def connector_options(spark: SparkSession, connector: str) -> dict[str, str]:
     """The settings `spark.newsloom.<connector>.<option>`, where addresses and credentials belong."""
     prefix = f"spark.newsloom.{connector}."

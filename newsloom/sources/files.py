@@ -28,10 +28,12 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
-    def footprint(self) -> tuple[int, int]:
-        """The number of files at or below this location, and their size in bytes."""
-        summary = self._system.getContentSummary(self._handle)
-        return summary.getFileCount(), summary.getLength()
+    def file_sizes(self, limit: int) -> list[int]:
+        """The sizes in bytes of up to `limit` files at or below this location."""
+        files, sizes = self._system.listFiles(self._handle, True), []
+        while len(sizes) < limit and files.hasNext():
+            sizes.append(files.next().getLen())
+        return sizes
 
     def read_text(self) -> str:
         stream = self._system.open(self._handle)

@@ -10,14 +10,16 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.operators.joins import lookup
 from newsloom.operators.ranking import first_per_group
+from newsloom.session import shuffle_after_unions
 from newsloom.sources.files import Location, NumberedFolders
 
 PARTS_PER_MERGE = 8
@@ -33,15 +35,16 @@ class Table:
     schema: str
     key: tuple[str, ...]
 
-    @property
+    @cached_property
     def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
 
 class _Part(NamedTuple):
-    """A folder of changed rows, and how often these rows have been merged."""
+    """A folder of changed rows, the number of its last write, and how often it has been merged."""
 
     folder: str
+    write: int
     merges: int
 
 
@@ -68,23 +71,21 @@ class Snapshot:
 
     def _newest(self, table: Table, parts: list[_Part], among: DataFrame | None = None) -> DataFrame:
         """The last change of each key in `parts`, deletions included."""
-        oldest, *newer = [
-            self._scan(table, part).withColumn("_age", F.lit(-index))
-            for index, part in enumerate(parts)
-        ]
+        if among is None and len(parts) > 1:
+            # The oldest part is the largest; it need not be shuffled while the changes are few.
+            oldest, changes = self._scan(table, parts[:1]), self._last_writes(table, parts[1:])
+            return oldest.join(changes, list(table.key), "left_anti").unionByName(changes)
+        return self._last_writes(table, parts, among)
+
+    def _last_writes(self, table: Table, parts: list[_Part], among: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(table, parts)
         if among is not None:
-            rows = reduce(DataFrame.unionByName, newer, oldest)
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
-            return first_per_group(rows, table.key, ["_age"]) if newer else rows
-        if not newer:
-            return oldest
-        # The oldest part is the largest; it need not be shuffled while the changes are few.
-        changes = first_per_group(reduce(DataFrame.unionByName, newer), table.key, ["_age"])
-        return oldest.join(changes, list(table.key), "left_anti").unionByName(changes)
+            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
+        return first_per_group(rows, table.key, [F.desc("_write")]) if len(parts) > 1 else rows
 
-    def _scan(self, table: Table, part: _Part) -> DataFrame:
-        reader = self._root.spark.read.schema(f"{table.schema}, _deleted boolean")
-        return reader.parquet(f"{self._root.path}/{part.folder}")
+    def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
+        reader = self._root.spark.read.schema(f"{table.schema}, _deleted boolean, _write bigint")
+        return reader.parquet(*[f"{self._root.path}/{part.folder}" for part in parts])
 
 
 class Transaction(Snapshot):
@@ -104,9 +105,10 @@ class Transaction(Snapshot):
             deletions = delete.select(*table.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
             changes = first_per_group(changes, table.key, ["_deleted"])
-        part = self._write(table, changes, merges=0)
-        self._parts[table.name] = self._merged(table, [*self._parts.get(table.name, []), part])
-        return _present(table, self._scan(table, part))
+        parts = self._parts.get(table.name, [])
+        part = self._write(table, changes, parts[-1].write + 1 if parts else 0, merges=0)
+        self._parts[table.name] = self._merged(table, [*parts, part])
+        return _present(table, self._scan(table, [part]))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows`, one per key, the whole table, and return them as read back."""
@@ -121,19 +123,21 @@ class Transaction(Snapshot):
         """The JSON that describes the resulting version."""
         return json.dumps({"tables": self._parts, "progress": progress})
 
-    def _write(self, table: Table, changes: DataFrame, merges: int) -> _Part:
+    def _write(self, table: Table, changes: DataFrame, write: int, merges: int) -> _Part:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        changes.select(*table.fields.names, "_deleted").write.parquet(f"{self._root.path}/{folder}")
-        return _Part(folder, merges)
+        number = F.lit(write).cast("bigint").alias("_write")
+        changes.select(*table.fields.names, "_deleted", number).write.parquet(f"{self._root.path}/{folder}")
+        return _Part(folder, write, merges)
 
     def _merged(self, table: Table, parts: list[_Part]) -> list[_Part]:
         """Merge equally often merged parts, which keeps both reads and rewrites logarithmic."""
         while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE].merges == parts[-1].merges:
             older, newest = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
-            changes = self._newest(table, newest)
+            changes, last = self._newest(table, newest), newest[-1]
             if not older:
                 changes = changes.where(~F.col("_deleted"))
-            parts = [*older, self._write(table, changes.hint("rebalance"), newest[0].merges + 1)]
+            # In key order, so that reading a range of keys skips most of the merged files.
+            parts = [*older, self._write(table, changes.orderBy(*table.key), last.write, last.merges + 1)]
         return parts
 
 
@@ -141,6 +145,7 @@ class TableSet:
     """A folder of tables with one history."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        shuffle_after_unions(spark)
         self._root = Location(spark, path)
         self._versions = NumberedFolders(self._root / "versions", "version")
 

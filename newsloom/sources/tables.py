@@ -47,9 +47,9 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Spread `rows` over all cores if their `path` has too few bytes for Spark to do so itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = Location(rows.sparkSession, path).footprint()
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    is_small = files < cores and size < cores * _SMALL_INPUT_BYTES_PER_CORE
+    sizes = Location(rows.sparkSession, path).file_sizes(limit=cores)
+    tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
+    is_small = len(sizes) < cores and sum(sizes) < cores * _SMALL_INPUT_BYTES_PER_CORE
     return rows.repartition(tasks) if is_small and tasks > 1 else rows
 
 

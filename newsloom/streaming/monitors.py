@@ -16,6 +16,7 @@ from newsloom.operators.corroboration import PUBLISHERS
 from newsloom.operators.joins import lookup
 from newsloom.sources.messages import decode_headlines
 from newsloom.sources.table_set import Table, TableSet, Transaction
+from newsloom.streaming.repeats import without_repeats
 from newsloom.streaming.runner import StreamRun
 from newsloom.workspace import materialize
 
@@ -72,7 +73,7 @@ def start_trend_activity(results: DataFrame, tables: TableSet, run: StreamRun) -
     """Keep `TREND_ACTIVITY`: each trend's sightings in an hour that slides by quarters."""
     sightings = results.select("result_id", "trend", "polled_at", post_score().alias("score"))
     activity = (
-        sightings.dropDuplicates(["result_id"])
+        without_repeats(sightings, "result_id")
         .groupBy(F.window("polled_at", "1 hour", "15 minutes"), "trend")
         .agg(F.count("*").alias("sightings"), F.max("score").alias("max_score"))
     )
@@ -117,8 +118,7 @@ def start_trend_sessions(
     whole slots, and only those that a trigger touched are counted again.
     """
     post_slots = (
-        results.select("result_id", "trend", "id", "polled_at")
-        .dropDuplicates(["result_id"])
+        without_repeats(results.select("result_id", "trend", "id", "polled_at"), "result_id")
         .groupBy("trend", period_start("polled_at", gap).alias("slot"), "id")
         .agg(
             F.count("*").alias("sightings"),

@@ -10,6 +10,7 @@ from newsloom.operators.terms import clean_pieces
 from newsloom.sources.messages import decode_posts
 from newsloom.sources.tables import SCHEMAS
 from newsloom.sources.topics import KafkaTopic
+from newsloom.streaming.repeats import without_repeats
 from newsloom.streaming.runner import StreamRun
 
 _CLEAN_POSTS_SCHEMA = """
@@ -38,7 +39,7 @@ def start_post_routing(
     age = F.col("age_seconds")
     route = F.when(age > max_age // SECOND, "stale").when(age >= 0, "fresh").otherwise("undated")
     routed = (
-        results.dropDuplicates(["result_id"])
+        without_repeats(results, "result_id")
         .withColumn("age_seconds", seconds_between("created_at", "polled_at"))
         .withColumn("route", route)
     )

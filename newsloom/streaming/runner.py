@@ -1,9 +1,10 @@
 """Triggers, checkpoints and exactly-once writes, as all streaming jobs use them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsloom.sources.table_set import Table, TableSet, Transaction
@@ -37,7 +38,9 @@ class StreamRun:
 
         def write(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if not tables.commit(lambda change: apply(change, rows), writer=stream_id, step=number):
+            with _adaptive_execution(rows.sparkSession):
+                applied = tables.commit(lambda change: apply(change, rows), writer=stream_id, step=number)
+            if not applied:
                 # Stateful operators only save their state if the micro-batch is read to its end.
                 rows.write.format("noop").mode("append").save()
 
@@ -57,3 +60,15 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Let batch work split its skewed joins; a stream with state turns that off in its own session."""
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from newsloom.session import shuffle_after_unions
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,6 +32,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, into a reliable checkpoint."""
     shared_folder(rows.sparkSession)
+    shuffle_after_unions(rows.sparkSession)
     return rows.checkpoint()
 
 

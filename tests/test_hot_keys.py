@@ -38,7 +38,8 @@ def test_spark_can_split_the_hot_key_of_a_lookup_between_two_aggregations(wide):
     wide.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     wide.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = wide.range(0, 20_000, 1, 4).selectExpr("if(id % 100 = 0, id, 1) AS key", "id")
-    totals = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum("id"), F.max("count"))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    totals = joined.groupBy("key").agg(F.sum("id"), F.max("count"))
 
     assert len(totals.collect()) == 201
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
@@ -73,7 +74,7 @@ def test_as_of_includes_events_at_the_same_place(wide):
 
 def test_copies_are_counted_without_being_paired(spark, tmp_path):
     sources = ("cards", "wire", "search")
-    archive = [(number, "k", "mayor opens tunnel", sources[number % 3], None, START) for number in range(90_000)]
+    archive = [(n, "k", "mayor opens tunnel", sources[n % 3], None, START) for n in range(90_000)]
     scored = corroborate_stories(spark, write_tables(tmp_path, headline_archive=archive))
     assert rows_of(scored.groupBy("source", "matches", "score", "best_match_id").count()) == [
         ("cards", 60_000, 3000, 1, 30_000),

@@ -22,7 +22,7 @@ def every_plan(request, monkeypatch):
         monkeypatch.setattr(similarity, "MEETINGS_PER_ENTRY", 0)
         monkeypatch.setattr(similarity, "MEETINGS_PER_TASK", 0)
     if "tiles" in request.param:
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ENTRIES", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "TILE_ROWS", 8)
         monkeypatch.setattr(pruning, "POSTINGS_PER_TILE", 8)
         monkeypatch.setattr(pruning, "CROWDED_MEETINGS", 50)
@@ -32,10 +32,10 @@ def random_vectors(seed: int, count: int) -> list[tuple]:
     """Vectors of very different lengths over a vocabulary with a few very common terms."""
     chance = random.Random(seed)
     terms, odds = [f"t{rank}" for rank in range(300)], [1 / rank for rank in range(1, 301)]
-    lengths = [0, 1, 4, 8, 10, 10, 16, 200]
+    lengths = chance.choices([0, 1, 4, 8, 10, 10, 16, 200], k=count)
     return [
-        (number, chance.choice("xyz"), number % 2, Counter(chance.choices(terms, odds, k=chance.choice(lengths))))
-        for number in range(count)
+        (number, chance.choice("xyz"), number % 2, Counter(chance.choices(terms, odds, k=length)))
+        for number, length in enumerate(lengths)
     ]
 
 
