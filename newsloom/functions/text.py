@@ -99,21 +99,28 @@ class TextCleaner:
         """
         entries = [word for word in self.stop_words if _CLEAN_TEXT.fullmatch(word)]
         listed = ", ".join(f'r"{word}"' for word in [*entries, ""])
-        pass_by_pass = f"""aggregate(
-            filter(array({listed}), word -> contains(word, ' ') OR array_contains(words, word)),
-            array_join(words, ' '),
-            (rest, word) -> replace(rest, ' ' || word || ' ', ' '),
-            rest -> regexp_replace(rest, '  +', ' ')
-        )"""
         if any(" " in word for word in entries):
-            return pass_by_pass
-        found = f"filter(words, word -> word != '' AND word IN ({listed}))"
-        is_kept = f"(word, index) -> index IN (0, size(words) - 1) OR word NOT IN ({listed})"
-        return f"""if(
-            exists(array({found}), found -> size(array_distinct(found)) < size(found)),
-            {pass_by_pass},
-            array_join(filter(words, {is_kept}), ' ')
-        )"""
+            return _pass_by_pass(f"array({listed})")
+        passes = f"filter(array({listed}), word -> array_contains(found, word))"
+        is_kept = f"(word, index) -> word NOT IN ({listed}) OR index IN (0, size(words) - 1)"
+        return f"""transform(
+            array(filter(words, word -> word IN ({listed}) AND word != '')),
+            found -> if(
+                size(found) > 1 AND size(array_distinct(found)) < size(found),
+                {_pass_by_pass(passes)},
+                array_join(filter(words, {is_kept}), ' ')
+            )
+        )[0]"""
+
+
+def _pass_by_pass(stop_words: str) -> str:
+    """SQL that joins the array `words` and removes the array `stop_words` from it one by one."""
+    return f"""aggregate(
+        {stop_words},
+        array_join(words, ' '),
+        (rest, word) -> replace(rest, ' ' || word || ' ', ' '),
+        rest -> regexp_replace(rest, '  +', ' ')
+    )"""
 
 
 def _transform(items: Column, function: str) -> Column:

@@ -17,8 +17,8 @@ def bag_of(words: Column) -> Column:
 
 
 def digest(text: Column | str) -> Column:
-    """A 128-bit key for a string, so that joins need not carry and compare the string."""
-    return F.unhex(F.md5(text))
+    """A 128-bit key that joins carry in place of a string. Unlike with MD5, nobody can forge a twin."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
 def term_counts(bag: str) -> Column:

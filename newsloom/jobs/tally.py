@@ -44,20 +44,20 @@ def count_posts(change: Transaction, candidates: DataFrame, compounding: bool) -
     Returns the rows of `TOTALS` that this touched. Candidates seen before change nothing.
     """
     contenders = candidates.select(*ASSIGNED.fields.names)
+    held, earlier = change.read(ASSIGNED), change.read(TOTALS)
     if change.has(ASSIGNED):
         contenders, span = materialize_measured(contenders, first=F.min("period"), last=F.max("period"))
         # A literal range lets Parquet skip the rest of the history.
         in_span = F.col("period").between(span["first"], span["last"])
         held = materialize(change.read(ASSIGNED, among=contenders.select(*ASSIGNED.key)).where(in_span))
-        contenders = first_per_group(contenders.unionByName(held), ASSIGNED.key, preference())
-    else:
-        held = change.read(ASSIGNED)
+        contenders = contenders.unionByName(held)
+        earlier = change.read(TOTALS, among=contenders.select(*TOTALS.key)).where(in_span)
+        contenders = first_per_group(contenders, ASSIGNED.key, preference())
     winners = change.upsert(ASSIGNED, contenders)
 
-    gained = winners.select(*TOTALS.key, F.lit(1).alias("posts"), F.col("score").alias("engagement"))
-    deltas = gained.union(held.select(*TOTALS.key, F.lit(-1), -F.col("score")))
-    earlier = change.read(TOTALS, among=deltas.select(*TOTALS.key)).drop("compounding")
-    totals = deltas.unionByName(earlier).groupBy(*TOTALS.key)
+    gained = winners.selectExpr(*TOTALS.key, "1 AS posts", "score AS engagement")
+    lost = held.selectExpr(*TOTALS.key, "-1 AS posts", "-score AS engagement")
+    totals = gained.union(lost).unionByName(earlier.drop("compounding")).groupBy(*TOTALS.key)
     totals = totals.agg(F.sum("posts").alias("posts"), F.sum("engagement").alias("engagement"))
     return change.upsert(TOTALS, totals.withColumn("compounding", F.lit(compounding)))
 

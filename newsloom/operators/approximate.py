@@ -4,8 +4,8 @@ Most of the exact join's work goes into pairs that agree only on common terms, a
 match. Raising the join's `min_bound` skips them. How far it can be raised depends on the data, so
 an exact pilot search for a sample of the rows measures that first; every row then takes part in
 the search itself. What is returned is always a true match with its exact similarity, and samples
-are drawn by hash, so the same input gives the same rows. Without common terms there is no work
-to save, and the exact result is returned.
+are drawn by hash, so the same input gives the same rows. A join that is light anyway has no
+work to save, and gives its exact result.
 """
 
 import math
@@ -41,7 +41,7 @@ def most_matches(
     """About `recall` of the matching pairs, and all with a cosine of `certain_from` or more."""
     bags, stats = materialize_measured(bags, rows=F.count("*"))
     join = SimilarityJoin(wordings(bags), None, threshold, party="source")
-    if join.is_sparse:
+    if join.is_light:
         return Matches(bags, join.pairs())
 
     drawn, weight = _pilot_sample(stats["rows"])
@@ -65,7 +65,7 @@ def close_post_matches(
     headlines = stored_bags(stored)
     vectors = distinct_vectors(pieces, copies=F.count_distinct("post_id"))
     join = SimilarityJoin(vectors, stored_vectors(headlines), threshold)
-    if join.is_sparse:
+    if join.is_light:
         return PostMatches(pieces, headlines, join.pairs())
 
     drawn, weight = _pilot_sample(stats["posts"])

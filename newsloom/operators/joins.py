@@ -44,7 +44,7 @@ def tiled_join(
     right: DataFrame,
     keys: Sequence[str],
     largest_group: int | None = None,
-    tile_rows: int | None = None,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
@@ -57,7 +57,7 @@ def tiled_join(
     rows per key and side, shows that no key is hot.
     """
     tasks = shuffle_partitions(left.sparkSession)
-    tile, tile_rows = list(keys), tile_rows or TILE_ROWS
+    tile = list(keys)
     if largest_group is None or largest_group > tile_rows:
         grids = _grids(left, right, keys, tile_rows, tasks)
         grids, stats = materialize_measured(grids, keys=F.count("*"))

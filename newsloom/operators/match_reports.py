@@ -12,7 +12,7 @@ from newsloom.operators.corroboration import HEADLINE_THRESHOLD
 from newsloom.operators.joins import lookup, tiled_join
 from newsloom.operators.matches import WORDING, Matches
 from newsloom.operators.ordered import running_sum, with_preceding
-from newsloom.operators.ranking import top_per_group
+from newsloom.operators.ranking import first_per_group, top_per_group
 from newsloom.operators.similarity import both_ways, similar_within
 from newsloom.operators.terms import distinct_vectors
 from newsloom.workspace import materialize
@@ -134,7 +134,7 @@ def front_pages(bags: DataFrame, limit: int = 10) -> DataFrame:
     rivals = tiled_join(matches.partners().select(*WORDING, "b"), materialize(leaders), WORDING)
     rivals = rivals.groupBy("b.source", "b.vector", "day").agg(best.alias("rival"))
 
-    originals = top_per_group(headlines, ["day", "text"], ["standing"], 1)
+    originals = first_per_group(headlines, ["day", "text"], ["standing"])
     unbeaten = lookup(originals, rivals, [*WORDING, "day"], "left").where(
         F.col("rival").isNull() | (F.col("standing") < F.col("rival"))
     )

@@ -14,7 +14,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     For limits up to 1000 Spark cuts each group down before the shuffle as well as after it, so a
     hot group sends at most `limit` rows per input partition to its task.
     """
-    return _up_to(rows, keys, order, F.row_number(), limit).withColumnRenamed("_rank", "rank")
+    return _up_to(rows, keys, order, F.row_number(), limit).withColumn("rank", F.col("_rank")).drop("_rank")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -1,18 +1,19 @@
 """Exact cosine similarity joins over sparse term vectors with positive weights.
 
-Two vectors can only be similar if they share a term, so the join is an equi-join on terms. How
-often vectors would meet in it is counted first, and decides between two plans with one result:
+Two vectors can only be similar if they share a term, so the join is an equi-join on terms. The
+sides and their terms are measured first, which decides between two plans with one result:
 
-- If they meet only a few times per term, as within a batch or between a micro-batch and the
-  store, the products of their weights are simply summed per pair.
-- If common terms would pair too many of them, `operators.pruning` rules out most pairs before they
-  are formed. The few that are left fetch their vectors and are scored.
+- If one side is small, as a micro-batch is, and no term is too common, that side is broadcast and
+  the products of the weights are simply summed per pair.
+- Otherwise `operators.pruning` rules out most pairs before they are formed. The few that are left
+  fetch their vectors and are scored.
 
 Inputs have a column `terms`, a map from term to weight, and optionally `scope` columns; rows of
 different scopes never meet. All other columns come back in the structs `a` and `b`. Fold copies
 into one row first (see `operators.terms.distinct_vectors`).
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -23,12 +24,13 @@ from newsloom.functions.evaluation import once
 from newsloom.functions.numbers import sum_or_zero
 from newsloom.functions.vectors import cosine, dot_product, exceeds, explode_terms, squared_length
 from newsloom.operators import pruning
-from newsloom.operators.joins import fits_broadcast, lookup, sized, tiled_join
+from newsloom.operators.joins import fits_broadcast, lookup, sized
 from newsloom.workspace import materialize, materialize_measured, shuffle_partitions
 
 # Summing is cheaper than pruning up to this many meetings per entry of a vector, or per task.
 MEETINGS_PER_ENTRY = 8
 MEETINGS_PER_TASK = 250_000
+_MIN_ROWS_PER_TASK = 50_000
 
 
 def similar_within(
@@ -91,14 +93,15 @@ class SimilarityJoin:
         )
 
     @property
-    def is_sparse(self) -> bool:
-        """Whether the vectors meet so rarely that pruning would cost more than it saves."""
+    def is_light(self) -> bool:
+        """Whether a side can be broadcast, and meets the other too rarely for pruning to pay."""
         entries = sum(entries for entries, _ in self._sizes.values())
-        return self._usage["meetings"] <= max(MEETINGS_PER_ENTRY * entries, MEETINGS_PER_TASK * self._tasks)
+        budget = max(MEETINGS_PER_ENTRY * entries, MEETINGS_PER_TASK * self._tasks)
+        return self._usage["meetings"] <= budget and fits_broadcast(*min(self._sizes.values()))
 
     def pairs(self) -> DataFrame:
         """The pairs above the threshold: scope, a, b, similarity."""
-        return self._summed_pairs() if self.is_sparse else self.pruned_pairs().drop("bound")
+        return self._summed_pairs() if self.is_light else self.pruned_pairs().drop("bound")
 
     def pruned_pairs(self, *, min_bound: float = 0.0, only: Column | None = None) -> DataFrame:
         """Like `pairs`, always by pruning, and with the `bound` that pruning put on each cosine.
@@ -123,14 +126,12 @@ class SimilarityJoin:
             return vectors.select("*", entry).drop(f"{end}_terms")
 
         small, large = sorted(self._sizes, key=self._sizes.get)
-        few, many = exploded(self._vectors_as(small), small), self._vectors_as(large)
-        term = [*self._scope, "term"]
-        if fits_broadcast(*self._sizes[small]):
-            # All pairs of a vector are then formed and summed in its own task, without a shuffle.
-            many = many.repartition(self._tasks, f"{large}_uid")
-            met = exploded(many, large).join(F.broadcast(few), term)
-        else:
-            met = tiled_join(exploded(many, large), few, term, self._usage["busiest"])
+        few = F.broadcast(exploded(self._vectors_as(small), small))
+        rows = self._sizes[large][0] + self._usage["meetings"]
+        tasks = min(math.floor(rows / _MIN_ROWS_PER_TASK) + 1, self._tasks)
+        # All pairs of a vector are formed and summed in its own task, so no pair is shuffled.
+        many = exploded(self._vectors_as(large).repartition(tasks, f"{large}_uid"), large)
+        met = many.join(few, [*self._scope, "term"])
         met = met.where("a_party != b_party" if self._two_sided else "a_party < b_party")
         pairs = met.groupBy("a_uid", "b_uid", *self._scope, "a", "b", "a_norm", "b_norm")
         return self._above_threshold(pairs.agg(F.expr("sum(a_weight * b_weight) AS dot")))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.functions.numbers import MIN_BIGINT, sum_or_zero
 from newsloom.operators.corroboration import Corroboration, with_batch
+from newsloom.operators.joins import lookup
 from newsloom.sources.headline_store import HEADLINES, HeadlineStore, with_revision
 from newsloom.sources.messages import check_headlines
 from newsloom.sources.table_set import Snapshot, Table, Transaction
@@ -50,30 +51,28 @@ def start_headline_job(
 def apply_messages(rules: Corroboration, change: Transaction, messages: DataFrame) -> None:
     """Bring the store's content up to date with `messages`; repeated ones change nothing."""
     arrived, in_span = _record_messages(change, messages)
+    batches = arrived.select("batch")
 
     def of_batches(tables: Snapshot, table: Table) -> DataFrame:
-        return tables.read(table, among=arrived.select("batch")).where(in_span)
+        return tables.read(table, among=batches).where(in_span)
 
-    old_writes = of_batches(change.before, _WRITES)
     headlines = of_batches(change, _MESSAGES).where(F.isnull("reason"))
     writes = materialize(with_revision(rules.writes(headlines), "batch"))
-    ids = writes.select("_id").union(old_writes.select("_id"))
-    found = change.read(HEADLINES, among=ids).withColumn("batch", F.lit(_FOUND))
-    known = change.before.read(_WRITES, among=ids).select("_id").distinct()
-    change.upsert(_WRITES, writes.unionByName(found.join(known, "_id", "left_anti")), old_writes)
+    old_writes = of_batches(change.before, _WRITES)
+    moves = materialize(_moves(change.before, batches, writes, old_writes))
 
-    moves = _outcomes(change.before, ids, "was").join(_outcomes(change, ids, "now"), "_id", "full")
-    moves = materialize(moves)
-    changed = moves.where(~F.col("now.row").eqNullSafe(F.col("was.row")))
-    rows = changed.where(F.isnotnull("now")).select("now.row.*")
-    change.upsert(HEADLINES, rows, delete=changed.where(F.isnull("now")))
+    found = moves.where(F.isnotnull("found")).select(F.lit(_FOUND).alias("batch"), "found.*")
+    change.upsert(_WRITES, writes.unionByName(found), delete=old_writes)
+    changed = moves.where(~F.equal_null("row", "old_row"))
+    rows = changed.where(F.isnotnull("row")).select("row.*")
+    change.upsert(HEADLINES, rows, delete=changed.where(F.isnull("row")))
 
     entries = [
         _message_entries(arrived.join(of_batches(change.before, _MESSAGES), "msg_offset", "left_anti")),
-        writes.select("batch", F.lit(1).alias("written")),
-        old_writes.select("batch", F.lit(-1).alias("written")),
-        moves.select(F.col("now.first_batch").alias("batch"), F.lit(1).alias("inserted")),
-        moves.select(F.col("was.first_batch").alias("batch"), F.lit(-1).alias("inserted")),
+        writes.selectExpr("batch", "1 AS written"),
+        old_writes.selectExpr("batch", "-1 AS written"),
+        moves.selectExpr("first_batch AS batch", "int(found IS NULL) AS inserted"),
+        moves.selectExpr("old_first_batch AS batch", "-1 AS inserted"),
     ]
     _post_to_ledger(change, entries)
 
@@ -87,13 +86,28 @@ def _record_messages(change: Transaction, messages: DataFrame) -> tuple[DataFram
     return arrived, F.col("batch").between(span.get["first"], span.get["last"])
 
 
-def _outcomes(tables: Snapshot, ids: DataFrame, name: str) -> DataFrame:
-    """Per `_id`, a struct `name` with the batch that wrote it first and the `row` written last."""
-    outcome = F.struct(
-        F.min("batch").alias("first_batch"),
-        F.max_by(F.struct(*HEADLINES.fields.names), "batch").alias("row"),
+def _moves(before: Snapshot, batches: DataFrame, writes: DataFrame, old_writes: DataFrame) -> DataFrame:
+    """What happens to each `_id` when `writes` take the place of the `old_writes` of `batches`.
+
+    Gives the `first_batch` to write it and the `row` written last, the same before the change, and
+    the row that is `found` in the store if the job has never written this `_id`.
+    """
+    ids = writes.select("_id").union(old_writes.select("_id"))
+    redone = batches.distinct().withColumn("state", F.lit("redone"))
+    history = lookup(before.read(_WRITES, among=ids), redone, ["batch"], "left").fillna({"state": "kept"})
+    stored = before.read(HEADLINES, among=ids).withColumns({"batch": F.lit(_FOUND), "state": F.lit("stored")})
+    versions = history.unionByName(stored).unionByName(writes.withColumn("state", F.lit("new")))
+
+    row = f"struct({', '.join(HEADLINES.fields.names)})"
+    now, earlier = "FILTER (WHERE state IN ('kept', 'new'))", "FILTER (WHERE state IN ('kept', 'redone'))"
+    moves = versions.groupBy("_id").agg(
+        F.expr(f"min(batch) {now} AS first_batch"),
+        F.expr(f"min(batch) {earlier} AS old_first_batch"),
+        F.expr(f"max_by({row}, batch) {now} AS row"),
+        F.expr(f"max_by({row}, batch) {earlier} AS old_row"),
+        F.expr(f"max({row}) FILTER (WHERE state = 'stored') AS found"),
     )
-    return tables.read(_WRITES, among=ids).groupBy("_id").agg(outcome.alias(name))
+    return moves.withColumn("found", F.when(F.isnull("old_row"), F.col("found")))
 
 
 def _message_entries(messages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.support import assert_no_cross_join_or_row_udf, assert_same_rows, cos
 _SCHEMA = "id int, source string, batch int, terms map<string, double>"
 
 
-@pytest.fixture(params=["summed", "summed in tiles", "pruned", "pruned in bands and tiles"])
+@pytest.fixture(params=["summed", "pruned", "pruned in bands and tiles"])
 def every_plan(request, monkeypatch):
     """Lower the limits, so that small inputs take the plans that are meant for large ones."""
     if "pruned" in request.param:
@@ -23,7 +23,6 @@ def every_plan(request, monkeypatch):
         monkeypatch.setattr(similarity, "MEETINGS_PER_TASK", 0)
     if "tiles" in request.param:
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-        monkeypatch.setattr(joins, "TILE_ROWS", 8)
         monkeypatch.setattr(pruning, "POSTINGS_PER_TILE", 8)
         monkeypatch.setattr(pruning, "CROWDED_MEETINGS", 50)
 
@@ -76,7 +75,7 @@ def test_a_term_in_every_row_pairs_nothing(spark):
     words = "concat(array('breaking'), transform(sequence(1, 7), n -> concat(id div 2, '-', n)))"
     rows = spark.range(20_000).selectExpr("id", f"map_from_arrays({words}, array_repeat(1D, 8)) AS terms")
     join = SimilarityJoin(rows, None, 0.3)
-    assert not join.is_sparse
+    assert not join.is_light
     assert join.pairs().count() == 10_000
 
 

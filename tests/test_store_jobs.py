@@ -15,6 +15,7 @@ from newsloom.sources.tables import MESSAGE_SCHEMA, STORED_SCHEMA
 from newsloom.sources.topics import FolderTopic
 from tests.support import START, at, frame, message, rows_of, write_tables
 
+# All headlines and posts in this file are made up.
 OLD = ("2025-01-01T00:00:00Z", "Storm hits coast", "storm hits coast", 1000, "wire")
 NEW = ("2025-03-01T00:00:00Z", "Bank cuts rate", "bank cuts rate", 2000, "wire")
 INCOMPLETE = ("007", None, "", 2**63 - 1, None)

@@ -12,9 +12,18 @@ from tests.awkward import awkward_tables
 from tests.support import add_rows, assert_matches_sql, side_by_side, write_tables
 
 _STREAMED = ("headline_messages", "post_messages", "post_results")
-_DELIVERIES = 3
 # These two split their input and restart in between by themselves.
 _SELF_RESTARTING = ("headline_stream_resume", "post_stream_count_once")
+# These two count every message. The others must not mind if their input is delivered again.
+_COUNTING_MESSAGES = ("stream_clean_posts", "stream_source_counts")
+
+
+def deliveries_for(name: str) -> list[slice]:
+    """The share of the shuffled rows that arrives before each start of the stream."""
+    thirds, everything = [slice(start, None, 3) for start in range(3)], slice(None)
+    if name in _SELF_RESTARTING:
+        return [everything]
+    return thirds if name in _COUNTING_MESSAGES else [*thirds[:2], everything]
 
 
 def forget_last_commit(work_dir: Path) -> None:
@@ -27,21 +36,21 @@ def forget_last_commit(work_dir: Path) -> None:
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, tmp_path_factory):
     tables, root = awkward_tables(seed=2), tmp_path_factory.mktemp("streams")
+    complete = write_tables(root / "complete", **tables)
 
     def run(name: str) -> None:
         inputs, work_dir = root / name / "inputs", root / name / "work"
         folder = write_tables(inputs, **{table: tables[table] for table in tables if table not in _STREAMED})
-        deliveries = 1 if name in _SELF_RESTARTING else _DELIVERIES
-        for delivery in range(deliveries):
+        for number, share in enumerate(deliveries_for(name)):
             for table in _STREAMED:
-                add_rows(inputs, table, tables[table][delivery::deliveries])
-            if delivery == 1:
+                add_rows(inputs, table, tables[table][share])
+            if number == 1:
                 forget_last_commit(work_dir)
             result = catalog.queries()[name](spark, folder, str(work_dir))
-        assert_matches_sql(result, folder, name)
+        assert_matches_sql(result, complete, name)
         if name == "headline_stream_to_store":
             ledger = HeadlineStore(spark, f"{work_dir}/store").content.read(LEDGER)
-            assert_matches_sql(ledger, folder, "headline_stream_resume")
+            assert_matches_sql(ledger, complete, "headline_stream_resume")
 
     with side_by_side(request, run) as outcomes:
         yield outcomes
