@@ -94,12 +94,12 @@ class TextCleaner:
     def _joined_without_stop_words(self) -> str:
         """SQL for the cleaned text of the array `words`, in which a double space is an empty word.
 
-        The passes only interfere with each other if a stop word occurs twice or the list holds
-        phrases. Everywhere else one filter over the words does their work.
+        The passes only interfere with each other if a stop word occurs twice or an entry of the
+        list is no single word. Everywhere else one filter over the words does their work.
         """
         entries = [word for word in self.stop_words if _CLEAN_TEXT.fullmatch(word)]
         listed = ", ".join(f'r"{word}"' for word in [*entries, ""])
-        if any(" " in word for word in entries):
+        if any(" " in word or not word for word in entries):
             return _pass_by_pass(f"array({listed})")
         passes = f"filter(array({listed}), word -> array_contains(found, word))"
         is_kept = f"(word, index) -> word NOT IN ({listed}) OR index IN (0, size(words) - 1)"

@@ -7,9 +7,7 @@ from newsloom.operators.stories import extend_stories, story_changes, with_story
 from newsloom.sources.table_set import Table, TableSet, Transaction
 
 STORY_MEMBERS = Table(
-    "story_members",
-    "headline_id bigint, source string, vector binary, bag string, story_id bigint",
-    key=("headline_id",),
+    "story_members", "headline_id bigint, source string, bag string, story_id bigint", key=("headline_id",)
 )
 
 
@@ -19,7 +17,7 @@ def add_to_stories(tables: TableSet, bags: DataFrame) -> DataFrame:
     Only the new headlines are matched, and only they and the members of merged stories are written.
     """
     before = tables.read(STORY_MEMBERS)
-    offered = bags.select(*before.drop("story_id").columns)
+    offered = bags.select("headline_id", "source", "bag", "vector")
 
     def add(change: Transaction) -> None:
         if not change.has(STORY_MEMBERS):

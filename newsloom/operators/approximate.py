@@ -24,6 +24,7 @@ from newsloom.operators.assignment import (
 from newsloom.operators.corroboration import HEADLINE_THRESHOLD
 from newsloom.operators.joins import lookup
 from newsloom.operators.matches import Matches, wordings
+from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.similarity import SimilarityJoin
 from newsloom.operators.terms import distinct_vectors
 from newsloom.workspace import materialize_measured
@@ -40,8 +41,8 @@ def most_matches(
 ) -> Matches:
     """About `recall` of the matching pairs, and all with a cosine of `certain_from` or more."""
     bags, stats = materialize_measured(bags, rows=F.count("*"))
-    join = SimilarityJoin(wordings(bags), None, threshold, party="source")
-    if join.is_light:
+    join = SimilarityJoin(wordings(bags), threshold=threshold, party="source")
+    if join.is_light():
         return Matches(bags, join.pairs())
 
     drawn, weight = _pilot_sample(stats["rows"])
@@ -59,13 +60,15 @@ def close_post_matches(
     tolerance: float = 0.05,
 ) -> PostMatches:
     """Matches that give about `recall` of the posts a headline within `tolerance` of their best."""
-    pieces, stats = materialize_measured(
-        post_pieces(posts, cleaner), posts=F.approx_count_distinct("post_id")
-    )
-    headlines = stored_bags(stored)
-    vectors = distinct_vectors(pieces, copies=F.count_distinct("post_id"))
-    join = SimilarityJoin(vectors, stored_vectors(headlines), threshold)
-    if join.is_light:
+
+    def join_of(pieces: DataFrame, headlines: DataFrame) -> SimilarityJoin:
+        vectors = distinct_vectors(pieces, copies=F.count_distinct("post_id"))
+        return SimilarityJoin(vectors, stored_vectors(headlines), threshold=threshold)
+
+    pieces = post_pieces(posts, cleaner)
+    pieces, stats = materialize_measured(pieces, posts=F.approx_count_distinct("post_id"))
+    join, (pieces, headlines) = fold_if_crowded(join_of, pieces, stored_bags(stored))
+    if join.is_light():
         return PostMatches(pieces, headlines, join.pairs())
 
     drawn, weight = _pilot_sample(stats["posts"])

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import TextCleaner, tokens
 from newsloom.operators.joins import lookup, tiled_join
+from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.ranking import first_per_group
-from newsloom.operators.similarity import similar_between
+from newsloom.operators.similarity import SimilarityJoin
 from newsloom.operators.terms import distinct_vectors, with_bag
 from newsloom.workspace import materialize
 
@@ -69,10 +70,13 @@ class PostMatches:
         tokenizer: Tokenizer = tokens,
     ) -> "PostMatches":
         """Match `posts` (_id, msg_offset, text and any other columns) with the store's rows."""
+
+        def join_of(pieces: DataFrame, headlines: DataFrame) -> SimilarityJoin:
+            return SimilarityJoin(distinct_vectors(pieces), stored_vectors(headlines), threshold=threshold)
+
         pieces = materialize(post_pieces(posts, cleaner, tokenizer))
-        headlines = stored_bags(stored, tokenizer)
-        links = similar_between(distinct_vectors(pieces), stored_vectors(headlines), threshold)
-        return cls(pieces, headlines, links)
+        join, (pieces, headlines) = fold_if_crowded(join_of, pieces, stored_bags(stored, tokenizer))
+        return cls(pieces, headlines, join.pairs())
 
     def materialized(self) -> "PostMatches":
         """The same matches, computed now, for plans that read the links more than once."""

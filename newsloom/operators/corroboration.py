@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from newsloom.functions.numbers import floor_div
 from newsloom.functions.text import TextCleaner, tokens
 from newsloom.operators.joins import lookup
+from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.ranking import first_per_group, top_per_group
-from newsloom.operators.similarity import both_ways, similar_within
+from newsloom.operators.similarity import SimilarityJoin, both_ways
 from newsloom.operators.terms import clean_pieces, distinct_vectors, with_bag
 from newsloom.sources.messages import PUBLISHER_SCORE
 from newsloom.sources.topics import BATCH_OFFSETS
@@ -65,7 +66,9 @@ class Corroboration:
         pieces = clean_pieces(headlines.where(F.col("source").isin(*self.publishers)), self.cleaner)
         pieces = with_bag(pieces, tokens("text")).groupBy(*_ROW, "vector", "bag")
         pieces = materialize(pieces.agg(F.count("*").alias("copies")))
-        links = materialize(self._links(pieces))
+        join, (pieces,) = fold_if_crowded(self._join_of, pieces)
+        links = both_ways(materialize(join.pairs()))
+        links = links.select("batch", "a.source", "a.vector", F.col("b").alias("partner"))
 
         merged = pieces.drop("bag").withColumn("score", F.lit(PUBLISHER_SCORE).cast("bigint"))
         for count, publisher in enumerate(self.publishers[1:], start=1):
@@ -77,11 +80,10 @@ class Corroboration:
             merged = self._merge(merged, publisher, live)
         return merged.groupBy(*_ROW, "score").agg(F.sum("copies").alias("copies"))
 
-    def _links(self, pieces: DataFrame) -> DataFrame:
-        """Each wording's matches in its batch, with the number of rows behind each `partner`."""
+    def _join_of(self, pieces: DataFrame) -> SimilarityJoin:
+        """The join of each batch's wordings, which know the number of `copies` behind them."""
         wordings = distinct_vectors(pieces, ["batch", "source"], copies=F.sum("copies"))
-        pairs = similar_within(wordings, self.threshold, party="source", scope=["batch"])
-        return both_ways(pairs).select("batch", "a.source", "a.vector", F.col("b").alias("partner"))
+        return SimilarityJoin(wordings, threshold=self.threshold, party="source", scope=["batch"])
 
     def _merge(self, rows: DataFrame, publisher: str, links: DataFrame) -> DataFrame:
         """Merge the `rows` of `publisher` into those of the publishers before it, along `links`."""

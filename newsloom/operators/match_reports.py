@@ -13,7 +13,7 @@ from newsloom.operators.joins import lookup, tiled_join
 from newsloom.operators.matches import WORDING, Matches
 from newsloom.operators.ordered import running_sum, with_preceding
 from newsloom.operators.ranking import first_per_group, top_per_group
-from newsloom.operators.similarity import both_ways, similar_within
+from newsloom.operators.similarity import SimilarityJoin, both_ways
 from newsloom.operators.terms import distinct_vectors
 from newsloom.workspace import materialize
 
@@ -41,7 +41,8 @@ def related(bags: DataFrame, limit: int = 5, threshold: float = HEADLINE_THRESHO
     offer = F.struct(F.col("headline_id").alias("related_id"), "text_key")
     vectors = materialize(distinct_vectors(offered, offers=F.sort_array(F.collect_list(offer))))
 
-    links = both_ways(similar_within(vectors, threshold)).select("a.vector", "b.offers", "similarity")
+    pairs = SimilarityJoin(vectors, threshold=threshold).pairs()
+    links = both_ways(pairs).select("a.vector", "b.offers", "similarity")
     links = links.unionByName(vectors.select("vector", "offers", F.lit(1.0).alias("similarity")))
     candidates = links.select("vector", "similarity", F.inline("offers"))
     ranked = top_per_group(candidates, ["vector"], [F.desc("similarity"), "related_id"], 2 * limit)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from newsloom.functions.numbers import sum_or_zero
 from newsloom.operators.corroboration import HEADLINE_THRESHOLD
 from newsloom.operators.joins import lookup, tiled_join
-from newsloom.operators.similarity import both_ways, similar_within
+from newsloom.operators.near_copies import fold_if_crowded
+from newsloom.operators.similarity import SimilarityJoin, both_ways
 from newsloom.operators.terms import distinct_vectors
 from newsloom.sources.messages import PUBLISHER_SCORE
 from newsloom.workspace import materialize, materialize_measured
@@ -40,9 +41,12 @@ class Matches:
         cls, bags: DataFrame, threshold: float = HEADLINE_THRESHOLD, **facts: Column
     ) -> "Matches":
         """Match the result of `headline_bags` across sources; `facts` describe each wording."""
-        bags = materialize(bags)
-        links = similar_within(wordings(bags, **facts), threshold, party="source")
-        return cls(bags, links)
+
+        def join_of(headlines: DataFrame) -> SimilarityJoin:
+            return SimilarityJoin(wordings(headlines, **facts), threshold=threshold, party="source")
+
+        join, (headlines,) = fold_if_crowded(join_of, materialize(bags))
+        return cls(headlines, join.pairs())
 
     def materialized(self) -> "Matches":
         """The same matches, computed now, for plans that read the links more than once."""

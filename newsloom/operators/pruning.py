@@ -7,7 +7,7 @@ filters, none of which can lose a match, keep its cost near the size of the resu
    squared length from its term on. If two vectors first agree at some term, their squared cosine
    is at most the product of their reaches there (Anastasiu and Karypis, "L2AP", ICDE 2014).
    Common terms come last, where the reach is small, so most of their pairs fail this bound.
-2. For crowded terms the reach is cut into bands that are part of the join key, so that those
+2. For common terms the reach is cut into bands that are part of the join key, so that those
    failing pairs are never formed. What is still hot is tiled over all tasks.
 3. A posting carries a 64-bit signature of its remaining terms. Each bit that the other side lacks
    proves a term that is not shared, and lowers the reach (Sandes et al., "Bitmap Filter", 2017).
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from newsloom.operators.joins import tiled_join
 from newsloom.workspace import shuffle_partitions
 
-CROWDED_MEETINGS = 16_384
+COMMON_TERM_MEETINGS = 16_384
 POSTINGS_PER_TILE = 4_096
 _BANDS = 4
 # Bounds are loosened by this factor, so that floating-point error cannot prune a true pair.
@@ -45,7 +45,7 @@ def postings(entries: DataFrame, threshold: float) -> DataFrame:
     from_here_on = Window.partitionBy("uid").orderBy(F.desc("meetings"), "term")
     summarised = entries.select(
         *entries.drop("weight", "meetings", "holders").columns,
-        (F.col("meetings") > CROWDED_MEETINGS).alias("crowded"),
+        (F.col("meetings") > COMMON_TERM_MEETINGS).alias("is_common"),
         *[F.expr(each).over(from_here_on).alias(name) for name, each in _SUMMARY.items()],
     )
     return summarised.where(F.col("reach") > threshold**2 * _SLACK)
@@ -95,8 +95,8 @@ class Search:
         Bands divide the logarithm of the reach evenly, so two reaches whose product is above
         `floor` lie in bands whose numbers add up to less than `_BANDS`.
         """
-        band = F.expr(f"if(crowded, int(ln(reach) * {_BANDS / math.log(floor)}D), 0)")
-        last_band = f"if(crowded, {_BANDS - 1} - band, 0)"
+        band = F.expr(f"if(is_common, int(ln(reach) * {_BANDS / math.log(floor)}D), 0)")
+        last_band = f"if(is_common, {_BANDS - 1} - band, 0)"
         left, right = (side.where(F.col("reach") > floor).withColumn("band", band) for side in (left, right))
         probed, in_order = f"sequence(0, greatest(0, {last_band}))", "true"
         if not self.two_sided:

@@ -10,7 +10,7 @@ sides and their terms are measured first, which decides between two plans with o
 
 Inputs have a column `terms`, a map from term to weight, and optionally `scope` columns; rows of
 different scopes never meet. All other columns come back in the structs `a` and `b`. Fold copies
-into one row first (see `operators.terms.distinct_vectors`).
+into one row first (see `operators.terms.distinct_vectors` and `operators.near_copies`).
 """
 
 import math
@@ -30,31 +30,11 @@ from newsloom.workspace import materialize, materialize_measured, shuffle_partit
 # Summing is cheaper than pruning up to this many meetings per entry of a vector, or per task.
 MEETINGS_PER_ENTRY = 8
 MEETINGS_PER_TASK = 250_000
+# From this many meetings per entry that pruning cannot prevent, a join is crowded.
+CROWDED_MEETINGS_PER_ENTRY = 32
 _MIN_ROWS_PER_TASK = 50_000
 
 
-def similar_within(
-    rows: DataFrame, threshold: float, *, party: str | None = None, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Each unordered pair of rows with a cosine above `threshold`: scope, a, b, similarity.
-
-    If `party` names a column, only rows that differ in it are paired.
-    """
-    return SimilarityJoin(rows, None, threshold, party=party, scope=scope).pairs()
-
-
-def similar_between(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: float,
-    *,
-    party: str | None = None,
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    """Like `similar_within`, with `a` from `left` and `b` from `right`."""
-    return SimilarityJoin(left, right, threshold, party=party, scope=scope).pairs()
-
-
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair as (a, b) and as (b, a)."""
     others = [name for name in pairs.columns if name not in ("a", "b")]
@@ -62,22 +42,24 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 class SimilarityJoin:
-    """The join of `left` with `right`, or with itself if that is None.
+    """The pairs with a cosine above `threshold`: `a` from `left` and `b` from `right`.
 
-    Creating it checkpoints the vectors and counts their terms.
+    Without `right`, each unordered pair of rows of `left`. If `party` names a column, only rows that
+    differ in it are paired. Creating the join checkpoints the vectors and counts their terms.
     """
 
     def __init__(
         self,
         left: DataFrame,
-        right: DataFrame | None,
-        threshold: float,
+        right: DataFrame | None = None,
         *,
+        threshold: float,
         party: str | None = None,
         scope: Sequence[str] = (),
     ) -> None:
         if not 0 < threshold < 1:
             raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
+        self.party = party
         self._threshold = threshold
         self._scope = scope
         self._two_sided = right is not None
@@ -85,6 +67,7 @@ class SimilarityJoin:
         self._vectors, self._sizes = materialize_measured(
             _numbered(left, right, party, scope), a=_size("a"), b=_size("b" if self._two_sided else "a")
         )
+        self._entries = sum(entries for entries, _ in self._sizes.values())
         self._vocabulary, self._usage = materialize_measured(
             _shared_terms(self._unit_entries()),
             terms=F.count("*"),
@@ -92,16 +75,22 @@ class SimilarityJoin:
             busiest=F.zeroifnull(F.max("holders")),
         )
 
-    @property
     def is_light(self) -> bool:
         """Whether a side can be broadcast, and meets the other too rarely for pruning to pay."""
-        entries = sum(entries for entries, _ in self._sizes.values())
-        budget = max(MEETINGS_PER_ENTRY * entries, MEETINGS_PER_TASK * self._tasks)
+        budget = max(MEETINGS_PER_ENTRY * self._entries, MEETINGS_PER_TASK * self._tasks)
         return self._usage["meetings"] <= budget and fits_broadcast(*min(self._sizes.values()))
 
+    def is_crowded(self) -> bool:
+        """Whether large groups of vectors share so many terms that pruning cannot keep them apart."""
+        limit = CROWDED_MEETINGS_PER_ENTRY * self._entries
+        if self.is_light() or self._usage["meetings"] <= limit:
+            return False
+        unavoidable = _shared_terms(self._postings.where(F.col("reach") > self._threshold))
+        return unavoidable.agg(sum_or_zero("meetings")).first()[0] > limit
+
     def pairs(self) -> DataFrame:
         """The pairs above the threshold: scope, a, b, similarity."""
-        return self._summed_pairs() if self.is_light else self.pruned_pairs().drop("bound")
+        return self._summed_pairs() if self.is_light() else self.pruned_pairs().drop("bound")
 
     def pruned_pairs(self, *, min_bound: float = 0.0, only: Column | None = None) -> DataFrame:
         """Like `pairs`, always by pruning, and with the `bound` that pruning put on each cosine.

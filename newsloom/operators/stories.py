@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import sum_or_zero
+from newsloom.functions.vectors import digest
 from newsloom.operators.corroboration import HEADLINE_THRESHOLD
 from newsloom.operators.graph import connected_components, follow_to_roots, page_rank
 from newsloom.operators.joins import lookup
 from newsloom.operators.matches import WORDING, Matches
+from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.ordered import as_of, running_min
-from newsloom.operators.similarity import both_ways, similar_between
+from newsloom.operators.similarity import SimilarityJoin, both_ways
 from newsloom.operators.terms import distinct_vectors
 from newsloom.sources.messages import PUBLISHER_SCORE
 from newsloom.workspace import materialize, materialize_measured
@@ -40,18 +42,21 @@ def extend_stories(
 ) -> DataFrame:
     """Add `arrivals` to `saved` stories, without matching saved headlines with each other again.
 
-    Both inputs have headline_id, source, vector and bag, `saved` also story_id. Returns all
+    Both inputs have headline_id, source and bag, `saved` also story_id. Returns all
     headlines with their new `story_id` and their `old_story_id`, which is null for arrivals.
     """
+
+    def join_of(members: DataFrame) -> SimilarityJoin:
+        arrived = F.bool_or(F.isnull("old_story_id"))
+        wordings = materialize(distinct_vectors(members, ["source"], node=F.min("node"), arrived=arrived))
+        return SimilarityJoin(wordings.where("arrived"), wordings, threshold=threshold, party="source")
+
     saved = saved.withColumnRenamed("story_id", "old_story_id")
-    members = saved.unionByName(arrivals, allowMissingColumns=True)
-    members = members.withColumn("node", F.coalesce("old_story_id", "headline_id"))
-    wordings = distinct_vectors(
-        members, ["source"], node=F.min("node"), arrived=F.bool_or(F.isnull("old_story_id"))
+    members = saved.unionByName(arrivals, allowMissingColumns=True).withColumns(
+        {"vector": digest("bag"), "node": F.coalesce("old_story_id", "headline_id")}
     )
-    wordings = materialize(wordings)
-    links = similar_between(wordings.where("arrived"), wordings, threshold, party="source")
-    links = materialize(links)
+    join, (members,) = fold_if_crowded(join_of, members)
+    links = materialize(join.pairs())
 
     # A link joins two wordings, and through them all of their copies.
     linked = both_ways(links).select("a.source", "a.vector", F.col("a.node").alias("hub")).distinct()

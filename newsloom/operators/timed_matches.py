@@ -9,15 +9,18 @@ Inputs carry `bag` and `vector` (see `operators.terms`) and `at`, their time in
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import MIN_BIGINT, floor_div
+from newsloom.functions.vectors import digest
 from newsloom.operators.joins import lookup, tiled_join
+from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.ordered import as_of, running_min, running_sum
 from newsloom.operators.ranking import first_per_group, ties_for_first
-from newsloom.operators.similarity import similar_between
+from newsloom.operators.similarity import SimilarityJoin
 from newsloom.operators.terms import distinct_vectors
 from newsloom.workspace import materialize
 
@@ -35,18 +38,22 @@ def closest_preceding(
     slot before and its first in the post's own. Only the vectors that tie for a post's best
     similarity are then looked up on the time line.
     """
-    posts = materialize(_in_slots(posts, span))
-    headlines = materialize(headlines.select("headline_id", "at", "vector", "bag"))
     at = F.col("at")
     is_earlier = floor_div(at, span) < F.col("slot")
-    sightings = distinct_vectors(
-        _in_slots(headlines, span, (0, 1)),
-        ["slot"],
-        last_earlier=F.max(F.when(is_earlier, at)),
-        first_inside=F.min(F.when(~is_earlier, at)),
-    )
-    links = similar_between(distinct_vectors(posts, ["slot"]), sightings, threshold, scope=["slot"])
-    links = materialize(links.select("slot", "a.vector", "b", "similarity"))
+
+    def join_of(posts: DataFrame, headlines: DataFrame) -> SimilarityJoin:
+        seen = distinct_vectors(
+            _in_slots(headlines, span, (0, 1)),
+            ["slot"],
+            last_earlier=F.max(F.when(is_earlier, at)),
+            first_inside=F.min(F.when(~is_earlier, at)),
+        )
+        return SimilarityJoin(distinct_vectors(posts, ["slot"]), seen, threshold=threshold, scope=["slot"])
+
+    posts = materialize(_in_slots(posts, span))
+    headlines = materialize(headlines.select("headline_id", "at", "vector", "bag"))
+    join, (posts, headlines) = fold_if_crowded(join_of, posts, headlines)
+    links = materialize(join.pairs().select("slot", "a.vector", "b", "similarity"))
 
     probes = tiled_join(posts.drop("bag"), links, ["slot", "vector"])
     probes = probes.where((at <= F.col("b.last_earlier") + span) | (at >= F.col("b.first_inside")))
@@ -69,15 +76,9 @@ def count_partners(subjects: DataFrame, others: DataFrame, threshold: float, spa
     Subjects without a partner give no row. Both inputs are read several times.
     """
     wording = ["slot", "source", "vector"]
-    subjects = _in_slots(subjects, span)
-    links = similar_between(
-        distinct_vectors(subjects, wording[:2]),
-        distinct_vectors(_in_slots(others, span, _AROUND), wording[:2]),
-        threshold,
-        party="source",
-        scope=["slot"],
-    )
-    links = materialize(links.select("slot", "a.source", "a.vector", "b"))
+    join_of = partial(_join_with_neighbours, threshold=threshold, span=span, party="source")
+    join, (subjects, others) = fold_if_crowded(join_of, _in_slots(subjects, span), others)
+    links = materialize(join.pairs().select("slot", "a.source", "a.vector", "b"))
 
     # The partners in a range are those up to its end less those before its start.
     ends = F.stack(F.lit(2), F.col("at") + span, F.lit(1), F.col("at") - span - 1, F.lit(-1))
@@ -102,19 +103,14 @@ def count_posts_around(
     `posts_after`, which each headline reads at its own time. Both inputs are read twice.
     """
     wording = ["slot", "vector"]
-    headlines, messages = _in_slots(headlines, span), _in_slots(messages, span, _AROUND)
-    links = similar_between(
-        distinct_vectors(messages, ["slot"]),
-        distinct_vectors(headlines, ["slot"]),
-        threshold,
-        scope=["slot"],
-    )
-    links = materialize(links.select("slot", "a.vector", "b"))
+    join_of = partial(_join_with_neighbours, threshold=threshold, span=span)
+    join, (headlines, messages) = fold_if_crowded(join_of, _in_slots(headlines, span), messages)
+    links = materialize(join.pairs().select("slot", "b.vector", "a"))
 
     at = F.col("at")
     side = floor_div(at, span) - F.col("slot")
-    matched = tiled_join(messages.select("post_id", "at", *wording), links, wording)
-    posts = matched.groupBy("slot", "b.vector", "post_id").agg(
+    matched = tiled_join(_in_slots(messages, span, _AROUND).select("post_id", "at", *wording), links, wording)
+    posts = matched.groupBy("slot", "a.vector", "post_id").agg(
         F.max(F.when(side < 0, at)).alias("last_earlier"),
         F.min(F.when(side == 0, at)).alias("first_inside"),
         F.max(F.when(side == 0, at)).alias("last_inside"),
@@ -132,15 +128,19 @@ def count_posts_around(
 
 def possibly_matching(rows: DataFrame, others: DataFrame, threshold: float, span: int) -> DataFrame:
     """The `rows` that resemble one of `others` in their own or a neighbouring slot."""
-    rows = _in_slots(rows, span)
-    links = similar_between(
-        distinct_vectors(_in_slots(others, span, _AROUND), ["slot"]),
-        distinct_vectors(rows, ["slot"]),
-        threshold,
-        scope=["slot"],
-    )
-    reached = links.select("slot", "b.vector").distinct()
-    return lookup(rows, reached, ["slot", "vector"]).drop("slot")
+    join_of = partial(_join_with_neighbours, threshold=threshold, span=span)
+    join, (rows, _) = fold_if_crowded(join_of, _in_slots(rows, span), others)
+    reached = join.pairs().select("slot", "a.vector").distinct()
+    return lookup(rows, reached, ["slot", "vector"]).withColumn("vector", digest("bag")).drop("slot")
+
+
+def _join_with_neighbours(
+    slotted: DataFrame, others: DataFrame, threshold: float, span: int, party: str | None = None
+) -> SimilarityJoin:
+    """The join of `slotted` rows with the `others` of the same slot and the two next to it."""
+    keys = ["slot", party] if party else ["slot"]
+    sides = [distinct_vectors(rows, keys) for rows in (slotted, _in_slots(others, span, _AROUND))]
+    return SimilarityJoin(*sides, threshold=threshold, party=party, scope=["slot"])
 
 
 def _in_slots(rows: DataFrame, span: int, shifts: Sequence[int] = (0,)) -> DataFrame:

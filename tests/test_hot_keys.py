@@ -72,9 +72,10 @@ def test_as_of_includes_events_at_the_same_place(wide):
     )
 
 
-def test_copies_are_counted_without_being_paired(spark, tmp_path):
+@pytest.mark.parametrize("text", ["mayor opens tunnel", "mayor opens tunnel {}"], ids=["exact", "near"])
+def test_copies_are_counted_without_being_paired(spark, tmp_path, text):
     sources = ("cards", "wire", "search")
-    archive = [(n, "k", "mayor opens tunnel", sources[n % 3], None, START) for n in range(90_000)]
+    archive = [(n, "k", text.format(n), sources[n % 3], None, START) for n in range(90_000)]
     scored = corroborate_stories(spark, write_tables(tmp_path, headline_archive=archive))
     assert rows_of(scored.groupBy("source", "matches", "score", "best_match_id").count()) == [
         ("cards", 60_000, 3000, 1, 30_000),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import joins, pruning, similarity
-from newsloom.operators.similarity import SimilarityJoin, similar_between, similar_within
+from newsloom.operators.similarity import SimilarityJoin
 from tests.support import assert_no_cross_join_or_row_udf, assert_same_rows, cosine_of, frame, rows_of
 
 _SCHEMA = "id int, source string, batch int, terms map<string, double>"
@@ -24,7 +24,7 @@ def every_plan(request, monkeypatch):
     if "tiles" in request.param:
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(pruning, "POSTINGS_PER_TILE", 8)
-        monkeypatch.setattr(pruning, "CROWDED_MEETINGS", 50)
+        monkeypatch.setattr(pruning, "COMMON_TERM_MEETINGS", 50)
 
 
 def random_vectors(seed: int, count: int) -> list[tuple]:
@@ -56,7 +56,7 @@ def test_pairs_within_one_table_across_sources(spark, every_plan):
     ]
     expected = brute_force(((a, b) for a, b in combinations(rows, 2) if a[1] != b[1]), "0.3")
 
-    pairs = similar_within(frame(spark, _SCHEMA, rows), 0.3, party="source")
+    pairs = SimilarityJoin(frame(spark, _SCHEMA, rows), threshold=0.3, party="source").pairs()
     found = rows_of(pairs.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"), "similarity"))
 
     assert_no_cross_join_or_row_udf(pairs)
@@ -67,18 +67,19 @@ def test_pairs_within_one_table_across_sources(spark, every_plan):
 def test_pairs_between_two_tables_within_a_scope(spark, every_plan):
     left, right = random_vectors(seed=2, count=60), random_vectors(seed=3, count=150)
     expected = brute_force(((a, b) for a, b in product(left, right) if a[2] == b[2]), "0.25")
-    pairs = similar_between(frame(spark, _SCHEMA, left), frame(spark, _SCHEMA, right), 0.25, scope=["batch"])
+    sides = [frame(spark, _SCHEMA, rows) for rows in (left, right)]
+    pairs = SimilarityJoin(*sides, threshold=0.25, scope=["batch"]).pairs()
     assert_same_rows(rows_of(pairs.select("a.id", "b.id", "similarity")), expected)
 
 
 def test_a_term_in_every_row_pairs_nothing(spark):
     words = "concat(array('breaking'), transform(sequence(1, 7), n -> concat(id div 2, '-', n)))"
     rows = spark.range(20_000).selectExpr("id", f"map_from_arrays({words}, array_repeat(1D, 8)) AS terms")
-    join = SimilarityJoin(rows, None, 0.3)
-    assert not join.is_light
+    join = SimilarityJoin(rows, threshold=0.3)
+    assert not join.is_light() and not join.is_crowded()
     assert join.pairs().count() == 10_000
 
 
 def test_a_threshold_that_needs_no_shared_term_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
-        similar_within(frame(spark, _SCHEMA, []), 0)
+        SimilarityJoin(frame(spark, _SCHEMA, []), threshold=0)
