@@ -44,7 +44,7 @@ def postings(entries: DataFrame, threshold: float) -> DataFrame:
     """
     from_here_on = Window.partitionBy("uid").orderBy(F.desc("meetings"), "term")
     summarised = entries.select(
-        *entries.drop("weight", "meetings", "holders").columns,
+        *entries.drop("weight", "meetings").columns,
         (F.col("meetings") > COMMON_TERM_MEETINGS).alias("is_common"),
         *[F.expr(each).over(from_here_on).alias(name) for name, each in _SUMMARY.items()],
     )

@@ -1,7 +1,8 @@
 """Exact cosine similarity joins over sparse term vectors with positive weights.
 
-Two vectors can only be similar if they share a term, so the join is an equi-join on terms. The
-sides and their terms are measured first, which decides between two plans with one result:
+Two vectors can only be similar if they share a term, so the join is an equi-join of their *entries*,
+one per vector and term. The entries, and how often they would *meet* in that join, are counted
+first. That decides between two plans with one result:
 
 - If one side is small, as a micro-batch is, and no term is too common, that side is broadcast and
   the products of the weights are simply summed per pair.
@@ -16,6 +17,7 @@ into one row first (see `operators.terms.distinct_vectors` and `operators.near_c
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,13 @@ CROWDED_MEETINGS_PER_ENTRY = 32
 _MIN_ROWS_PER_TASK = 50_000
 
 
+class _Size(NamedTuple):
+    """The entries of one side's vectors, and the bytes of text in one row per entry."""
+
+    entries: int
+    text_bytes: int
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair as (a, b) and as (b, a)."""
     others = [name for name in pairs.columns if name not in ("a", "b")]
@@ -64,15 +73,16 @@ class SimilarityJoin:
         self._scope = scope
         self._two_sided = right is not None
         self._tasks = shuffle_partitions(left.sparkSession)
-        self._vectors, self._sizes = materialize_measured(
+        self._vectors, sizes = materialize_measured(
             _numbered(left, right, party, scope), a=_size("a"), b=_size("b" if self._two_sided else "a")
         )
-        self._entries = sum(entries for entries, _ in self._sizes.values())
+        self._sizes = {end: _Size(*size) for end, size in sizes.items()}
+        self._entries = sum(size.entries for size in self._sizes.values())
         self._vocabulary, self._usage = materialize_measured(
             _shared_terms(self._unit_entries()),
-            terms=F.count("*"),
             meetings=sum_or_zero("meetings"),
-            busiest=F.zeroifnull(F.max("holders")),
+            mixed_terms=F.count_if("is_mixed"),
+            busiest=F.zeroifnull(F.max(F.when(F.col("is_mixed"), F.col("holders")))),
         )
 
     def is_light(self) -> bool:
@@ -86,7 +96,7 @@ class SimilarityJoin:
         if self.is_light() or self._usage["meetings"] <= limit:
             return False
         unavoidable = _shared_terms(self._postings.where(F.col("reach") > self._threshold))
-        return unavoidable.agg(sum_or_zero("meetings")).first()[0] > limit
+        return unavoidable.where("is_mixed").agg(sum_or_zero("meetings")).first()[0] > limit
 
     def pairs(self) -> DataFrame:
         """The pairs above the threshold: scope, a, b, similarity."""
@@ -116,7 +126,7 @@ class SimilarityJoin:
 
         small, large = sorted(self._sizes, key=self._sizes.get)
         few = F.broadcast(exploded(self._vectors_as(small), small))
-        rows = self._sizes[large][0] + self._usage["meetings"]
+        rows = self._sizes[large].entries + self._usage["meetings"]
         tasks = min(math.floor(rows / _MIN_ROWS_PER_TASK) + 1, self._tasks)
         # All pairs of a vector are formed and summed in its own task, so no pair is shuffled.
         many = exploded(self._vectors_as(large).repartition(tasks, f"{large}_uid"), large)
@@ -149,7 +159,8 @@ class SimilarityJoin:
 
     @cached_property
     def _postings(self) -> DataFrame:
-        entries = lookup(self._unit_entries(), sized(self._vocabulary, self._usage["terms"]), ["term"])
+        mixed = self._vocabulary.where("is_mixed").select("term", "meetings")
+        entries = lookup(self._unit_entries(), sized(mixed, self._usage["mixed_terms"]), ["term"])
         return materialize(pruning.postings(entries, self._threshold))
 
 
@@ -175,7 +186,7 @@ def _numbered(left: DataFrame, right: DataFrame | None, party: str | None, scope
 
 
 def _size(end: str) -> Column:
-    """The aggregate number of entries of one side's vectors, and their bytes with one row for each."""
+    """The aggregate that measures the `_Size` of one side."""
     own_terms = f"if({end} IS NULL, array(), map_keys(terms))"
     carried = f"bigint(size(terms)) * octet_length(to_json({end}))"
     text_bytes = f"octet_length(concat_ws('', {own_terms})) + {carried}"
@@ -183,12 +194,13 @@ def _size(end: str) -> Column:
 
 
 def _shared_terms(entries: DataFrame) -> DataFrame:
-    """The terms that could bring two rows together, with the number of `meetings` at each."""
+    """The terms at which vectors meet, how often, and whether any are of different parties."""
     usage = entries.groupBy("term").agg(
+        F.count("*").alias("vectors"),
         F.count_if("is_left").alias("lefts"),
         F.count_if("is_right").alias("rights"),
-        F.expr("min(party) != max(party) AS mixed"),
+        F.expr("min(party) != max(party) AS is_mixed"),
     )
-    return usage.where("mixed AND lefts > 0 AND rights > 0").selectExpr(
-        "term", "double(lefts) * rights AS meetings", "greatest(lefts, rights) AS holders"
+    return usage.where("vectors > 1 AND lefts > 0 AND rights > 0").selectExpr(
+        "term", "is_mixed", "double(lefts) * rights AS meetings", "greatest(lefts, rights) AS holders"
     )

@@ -72,10 +72,12 @@ def test_pairs_between_two_tables_within_a_scope(spark, every_plan):
     assert_same_rows(rows_of(pairs.select("a.id", "b.id", "similarity")), expected)
 
 
-def test_a_term_in_every_row_pairs_nothing(spark):
-    words = "concat(array('breaking'), transform(sequence(1, 7), n -> concat(id div 2, '-', n)))"
-    rows = spark.range(20_000).selectExpr("id", f"map_from_arrays({words}, array_repeat(1D, 8)) AS terms")
-    join = SimilarityJoin(rows, threshold=0.3)
+@pytest.mark.parametrize("term", ["'breaking'", "'by ' || id % 2"], ids=["all sources", "one source each"])
+def test_a_term_in_every_row_of_a_source_is_pruned(spark, term):
+    words = f"concat(array({term}), transform(sequence(1, 7), n -> concat(id div 2, '-', n)))"
+    terms = f"map_from_arrays({words}, array_repeat(1D, 8)) AS terms"
+    rows = spark.range(20_000).selectExpr("id", "id % 2 AS source", terms)
+    join = SimilarityJoin(rows, threshold=0.3, party="source")
     assert not join.is_light() and not join.is_crowded()
     assert join.pairs().count() == 10_000
 

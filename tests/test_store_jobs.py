@@ -8,12 +8,15 @@ from newsloom.cli import build_parser, main
 from newsloom.jobs import audit
 from newsloom.jobs.store_upkeep import EXPIRED
 from newsloom.operators.headline_history import apply_changes, change_feed
+from newsloom.plans.ingest.queries import publish_headline_messages
+from newsloom.plans.store.queries import captures_to_scored_store
 from newsloom.plans.streams.queries import concurrent_streams_one_store
 from newsloom.session import connector_options
 from newsloom.sources.headline_store import HeadlineStore
 from newsloom.sources.tables import MESSAGE_SCHEMA, STORED_SCHEMA
 from newsloom.sources.topics import FolderTopic
-from tests.support import START, at, frame, message, rows_of, write_tables
+from tests.awkward import STOP_WORDS
+from tests.support import START, assert_same_rows, at, frame, message, rows_of, sql_rows, write_tables
 
 # All headlines and posts in this file are made up.
 OLD = ("2025-01-01T00:00:00Z", "Storm hits coast", "storm hits coast", 1000, "wire")
@@ -135,6 +138,21 @@ def test_side_by_side_neither_job_loses_an_update(spark, tmp_path):
     ]
 
 
+def test_a_rebuild_equals_the_sql_of_its_stages(spark, awkward_dir, tmp_path):
+    def stage(name: str, **tables: list[tuple]) -> list[tuple]:
+        return sql_rows(write_tables(tmp_path / name, stop_words=enumerate(STOP_WORDS), **tables), name)
+
+    published = rows_of(publish_headline_messages(spark, awkward_dir))
+    by_poll = [(poll * 500 + n, START, value.encode()) for n, (poll, *_, value) in enumerate(published)]
+    followed = sql_rows(awkward_dir, "followed_posts")
+    posts = [post(result_id, post_id, text, score) for result_id, post_id, _, text, score in followed]
+    stored = stage("headline_stream_to_store", headline_messages=by_poll)
+    scored = stage("rescore_store_once", stored_headlines=stored, post_messages=posts)
+
+    assert any(row[-1] for row in scored)
+    assert_same_rows(rows_of(captures_to_scored_store(spark, awkward_dir)), [row[:-1] for row in scored])
+
+
 def test_a_rebuild_that_stopped_after_publishing_can_be_run_again(spark, tmp_path):
     def response(fetch_id: int, poll_id: int, feed: str, key: str, title: str) -> tuple:
         items = [{"id": key, "publishedAt": key, "title": title}, {"title": "no key"}]
