@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import saturating_add, sum_or_zero
 from newsloom.functions.times import HOUR, to_micros
-from newsloom.operators.assignment import PostMatches
+from newsloom.operators.assignment import PostMatches, preference
 from newsloom.operators.joins import lookup
-from newsloom.operators.ranking import top_overall
+from newsloom.operators.ranking import first_per_group, top_overall
 from newsloom.operators.scoring import engagement_totals
+from newsloom.workspace import materialize
 
 
 def without_posts(stored: DataFrame, matches: PostMatches) -> DataFrame:
@@ -53,6 +54,14 @@ def hottest(
     )
 
 
+def resend_inflation(matches: PostMatches, period: str) -> DataFrame:
+    """Each headline's posts and engagement when a post counts once, and once per value of `period`."""
+    per_period = materialize(matches.assigned(within=[period]))
+    once = engagement_totals(first_per_group(per_period, ["post_id"], preference()))
+    repeated = engagement_totals(per_period).toDF("headline_key", "counted_posts", "counted_engagement")
+    return once.join(repeated, "headline_key", "right").fillna(0, ["posts", "engagement"])
+
+
 def trend_coverage(posts: DataFrame, assigned: DataFrame) -> DataFrame:
     """Per trend of `posts` (post_id, trend, score), how many found a headline, and which."""
     placed = posts.join(assigned.select("post_id", "headline_key"), "post_id", "left")

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import MIN_BIGINT
+from newsloom.operators.joins import lookup
 from newsloom.operators.ordered import running_max, running_min, running_sum, with_preceding
 from newsloom.operators.ranking import first_per_group
+from newsloom.workspace import materialize
 
 _VALUES = ["original_text", "text", "score", "source"]
 
@@ -42,6 +44,30 @@ def revisions(headlines: DataFrame) -> DataFrame:
     return ended.drop("backwards")
 
 
+def fates(headlines: DataFrame, writes: DataFrame) -> DataFrame:
+    """Each distinct headline's `messages`, the `batches` whose `writes` hold it, and its `fate`.
+
+    That is "stored", "overwritten" by another headline with its _id, or "unwritten": merged into
+    another publisher's headline, hidden by a shared _id, cut by the cap or from an unknown source.
+    """
+    identity = ["_id", "source", "text"]
+    written = writes.selectExpr("_id", "source", "original_text AS text", "batch")
+    events = headlines.select(*identity).unionByName(written, allowMissingColumns=True)
+    counted = events.groupBy(*identity).agg(
+        F.count_if(F.isnull("batch")).alias("messages"),
+        F.count("batch").alias("batches"),
+        F.max("batch").alias("last_batch"),
+    )
+    counted = materialize(counted)
+    keys = counted.groupBy("_id").agg(F.max("last_batch").alias("winning_batch"))
+    fate = (
+        F.when(F.col("batches") == 0, "unwritten")
+        .when(F.col("last_batch") < F.col("winning_batch"), "overwritten")
+        .otherwise("stored")
+    )
+    return lookup(counted, keys, ["_id"]).select(*identity, "messages", "batches", fate.alias("fate"))
+
+
 def change_feed(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The `writes` of successive batches that changed the store, with what they replaced."""
     rows = writes.unionByName(stored.withColumn("batch", F.lit(MIN_BIGINT)))

@@ -15,6 +15,8 @@ from newsloom.plans.inputs import archive_bags, recent_assignments, topic_matche
 from newsloom.sources.tables import Tables
 from newsloom.workspace import materialize
 
+_INTERVAL = "round_start"
+
 
 def headline_post_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post message with every stored headline that it is about."""
@@ -99,11 +101,19 @@ def category_engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_feedback_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the post job: each headline's score after every two seconds in which it got posts."""
     tables = Tables(spark, data_dir)
-    stored = tables.read("stored_headlines")
-    interval = "round_start"
-    posts = topic_posts(tables).withColumn(interval, period_start("sent_at", SCORING_INTERVAL))
-    assigned = PostMatches.find(posts, stored, tables.cleaner).assigned(within=[interval])
-    opening = stored.select("_id", "score").toDF("headline_key", "opening_score")
-    steps = lookup(engagement_totals(assigned, within=[interval]), opening, ["headline_key"])
-    history = replay_steps(steps.withColumn("compounding", F.lit(True)), order=[interval])
-    return history.select("headline_key", interval, "posts", "engagement", "score", "clamped")
+    assigned = _matches_per_interval(tables).assigned(within=[_INTERVAL])
+    opening = tables.read("stored_headlines").select("_id", "score").toDF("headline_key", "opening_score")
+    steps = lookup(engagement_totals(assigned, within=[_INTERVAL]), opening, ["headline_key"])
+    history = replay_steps(steps.withColumn("compounding", F.lit(True)), order=[_INTERVAL])
+    return history.select("headline_key", _INTERVAL, "posts", "engagement", "score", "clamped")
+
+
+def resent_post_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each headline's true posts and engagement, beside what the post job counts with resent posts."""
+    return engagement_reports.resend_inflation(_matches_per_interval(Tables(spark, data_dir)), _INTERVAL)
+
+
+def _matches_per_interval(tables: Tables) -> PostMatches:
+    """Like `topic_matches`, with the start of the post job's scoring interval on each post."""
+    posts = topic_posts(tables).withColumn(_INTERVAL, period_start("sent_at", SCORING_INTERVAL))
+    return PostMatches.find(posts, tables.read("stored_headlines"), tables.cleaner)

@@ -86,6 +86,13 @@ def headline_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline_history.key_collisions(headlines)
 
 
+def headline_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the headline job stores, overwrites or never writes each distinct headline."""
+    tables = Tables(spark, data_dir)
+    headlines = with_batch(decode_headlines(tables.spread("headline_messages")))
+    return headline_history.fates(headlines, Corroboration(tables.cleaner).writes(headlines))
+
+
 def headline_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wording history of the search API's articles, the only ones with an id of their own."""
     headlines = decode_headlines(Tables(spark, data_dir).spread("headline_messages"))
