@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.models import categories, growth
-from newsloom.models.concepts import Concepts, subject_words
+from newsloom.models.concepts import Concepts, Meanings, subject_words
 from newsloom.models.topics import TopicModel
 from newsloom.operators.assignment import PostMatches
 from newsloom.operators.posts import scored_sightings
@@ -86,15 +86,15 @@ def semantic_headline_matches(
     """The pairs of headlines that tell one story in words too different to match.
 
     Word meanings are learned from the archive and the collected posts together. `similarity` is
-    the cosine of the two headlines' concepts; that of their words is at most 0.3.
+    the cosine of the two headlines' meanings; that of their words is at most 0.3.
     """
-    folder = work_dir or scratch_folder(spark, "concepts")
+    folder = work_dir or scratch_folder(spark, "meanings")
     tables = Tables(spark, data_dir)
     bags = materialize(archive_bags(tables, "text"))
     texts = bags.select("text").union(scored_sightings(tables.read("post_results")).select("text"))
     words = subject_words("text", tables.cleaner).alias("words")
-    Concepts.fit(texts.distinct().select(words)).save(folder)
-    return Concepts.load(spark, folder).reworded_matches(bags).pairs()
+    Meanings.fit(texts.distinct().select(words)).save(folder)
+    return Meanings.load(spark, folder).reworded_matches(bags).pairs()
 
 
 def _report_on_test_rows(rows: DataFrame, folder: str, **measures: Column) -> None:
