@@ -43,6 +43,14 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def as_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and readable column by column."""
+    folder = scratch_folder(rows.sparkSession, label)
+    shuffle_after_unions(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which to spread work that Spark cannot size by its input."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
