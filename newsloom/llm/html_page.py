@@ -9,10 +9,7 @@ import numpy as np
 from newsloom.llm.html_tree import BLOCK_TAGS, Element, parse_page
 
 # Elements whose content is not shown as text.
-_UNSHOWN_TAGS = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
-)
+_UNSHOWN_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # Tags, ARIA roles, and words in a class or id, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
@@ -50,7 +47,8 @@ class Page:
 
     def main_text(self, template: Collection[tuple[int, bool]]) -> str:
         """The text of the article, less the `subtrees` that are in `template`."""
-        recurring = self._within(compress(self._elements, (each in template for each in self.subtrees())))
+        subtrees = self.subtrees() if template else []
+        recurring = self._within(compress(self._elements, (subtree in template for subtree in subtrees)))
         if self._article.any():
             article = self._content & self._article
             kept = article & ~recurring

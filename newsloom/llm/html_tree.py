@@ -3,7 +3,8 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+from itertools import islice
 
 from xxhash import xxh3_64_intdigest
 
@@ -24,6 +25,15 @@ _ENDS_SIBLING = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+# Comments, elements of unparsed and unshown text, tags, and declarations. The page's end closes any.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+    | (script|style|textarea|title)[\s/>].*?(?:</\1\s*>|\Z)
+    | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+    | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -36,7 +46,7 @@ class Element:
     """
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     start: int
     stop: int = 0
     digest: int | None = None
@@ -48,66 +58,64 @@ def parse_page(html: str) -> tuple[list[str], list[Element]]:
     Elements come in page order, outer before inner. Character references are decoded, missing end
     tags are implied, and stray ones are ignored.
     """
-    parser = _Parser()
-    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    parser.close()
-    return parser.pieces, [element for element in parser.elements if element.digest is not None]
-
-
-class _Parser(HTMLParser):
+    tree = _Tree()
+    parts = iter(_MARKUP.split(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)))
+    for text in parts:
+        if text:
+            tree.add_text(unescape(text))
+        match tuple(islice(parts, _MARKUP.groups)):
+            case (None, "/", tag, _):
+                tree.end(tag.lower())
+            case (None, "", tag, attributes):
+                tree.start(tag.lower(), attributes)
+    tree.close_from(0)
+    return tree.pieces, [element for element in tree.elements if element.digest is not None]
+
+
+class _Tree:
     def __init__(self) -> None:
-        super().__init__()
         self.pieces: list[str] = []
         self.elements: list[Element] = []
         self._open: list[tuple[Element, list[str]]] = []
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._push("#page", {})
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _ENDS_SIBLING:
             sibling, container = (max(map(self._depth, tags)) for tags in _ENDS_SIBLING[tag])
             if sibling > container:
-                self._close_from(sibling)
+                self.close_from(sibling)
         if tag in BLOCK_TAGS:
-            self.handle_endtag("p")
+            self.end("p")
         elif tag == "br":
             self.pieces.append(" ")
-        if tag not in _VOID_TAGS:
-            self._push(tag, dict(attrs))
+        if tag not in _VOID_TAGS and not f" {attributes}".endswith((" /", '"/', "'/")):
+            self._push(tag, {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(attributes)})
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if depth := self._depth(tag):
-            self._close_from(depth)
+            self.close_from(depth)
         if tag in BLOCK_TAGS or tag == "br":
             self.pieces.append(" ")
 
-    def handle_data(self, data: str) -> None:
-        self.pieces.append(data)
-        if words := data.split():
-            self._open[-1][1].append(" ".join(words))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read `<![...>` as a comment, where the standard library may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        """A tag or comment that the end of the page cuts off is no text."""
-        if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
-            super().close()
-        self._close_from(0)
+    def add_text(self, text: str) -> None:
+        self.pieces.append(text)
+        if trimmed := text.strip():
+            self._open[-1][1].append(trimmed)
 
     def _depth(self, tag: str) -> int:
         """The depth of the innermost open `tag` element, 0 if there is none."""
         depths = self._depths.get(tag)
         return depths[-1] if depths else 0
 
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes, len(self.pieces))
         self.elements.append(element)
         self._depths[tag].append(len(self._open))
         self._open.append((element, []))
 
-    def _close_from(self, depth: int) -> None:
+    def close_from(self, depth: int) -> None:
+        """End the open elements from `depth` inwards, and hash each one into its parent."""
         while len(self._open) > depth:
             element, contents = self._open.pop()
             self._depths[element.tag].pop()
