@@ -1,103 +1,29 @@
 """Cheaper similarity joins that miss some weak matches.
 
 Most of the exact join's work goes into pairs that agree only on common terms, and few of those
-match. Raising the join's `min_bound` skips them. How far it can be raised depends on the data, so
-an exact pilot search for a sample of the rows measures that first; every row then takes part in
-the search itself. What is returned is always a true match with its exact similarity, and samples
-are drawn by hash, so the same input gives the same rows. A join that is light anyway has no
-work to save, and gives its exact result.
+match. Pruning puts an upper bound on each pair's cosine, and these joins skip the pairs whose bound
+stays below a fixed `min_bound`. They work alike at every size and use no sample. Every row takes
+part, every match with a cosine above `min_bound` is found, and what is returned is a true match with
+its exact similarity. The bound depends on the rows alone, so the same input gives the same result.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from newsloom.functions.text import TextCleaner
-from newsloom.operators.assignment import (
-    POST_THRESHOLD,
-    PostMatches,
-    post_pieces,
-    stored_bags,
-    stored_vectors,
-)
-from newsloom.operators.corroboration import HEADLINE_THRESHOLD
-from newsloom.operators.joins import lookup
-from newsloom.operators.matches import Matches, wordings
-from newsloom.operators.near_copies import fold_if_crowded
-from newsloom.operators.similarity import SimilarityJoin
-from newsloom.operators.terms import distinct_vectors
-from newsloom.workspace import materialize_measured
-
-PILOT_ROWS = 4_000
-_BOUND_STEPS = 100
+from newsloom.operators.assignment import PostMatches
+from newsloom.operators.matches import Matches
 
+HEADLINE_MIN_BOUND = 0.5
+POST_MIN_BOUND = 0.3
 
-def most_matches(
-    bags: DataFrame,
-    threshold: float = HEADLINE_THRESHOLD,
-    recall: float = 0.9,
-    certain_from: float = 0.6,
-) -> Matches:
-    """About `recall` of the matching pairs, and all with a cosine of `certain_from` or more."""
-    bags, stats = materialize_measured(bags, rows=F.count("*"))
-    join = SimilarityJoin(wordings(bags), threshold=threshold, party="source")
-    if join.is_light():
-        return Matches(bags, join.pairs())
 
-    drawn, weight = _pilot_sample(stats["rows"])
-    pilot = join.pruned_pairs(only=drawn).withColumn("weight", weight * F.col("b.copies"))
-    min_bound = min(_affordable_bound(pilot, recall), certain_from)
-    return Matches(bags, join.pruned_pairs(min_bound=min_bound).drop("bound"))
+def most_matches(bags: DataFrame, min_bound: float = HEADLINE_MIN_BOUND) -> Matches:
+    """Most of `Matches.find`, and all of its pairs with a cosine above `min_bound`."""
+    return Matches.find(bags, min_bound=min_bound)
 
 
 def close_post_matches(
-    posts: DataFrame,
-    stored: DataFrame,
-    cleaner: TextCleaner,
-    threshold: float = POST_THRESHOLD,
-    recall: float = 0.96,
-    tolerance: float = 0.05,
+    posts: DataFrame, stored: DataFrame, cleaner: TextCleaner, min_bound: float = POST_MIN_BOUND
 ) -> PostMatches:
-    """Matches that give about `recall` of the posts a headline within `tolerance` of their best."""
-
-    def join_of(pieces: DataFrame, headlines: DataFrame) -> SimilarityJoin:
-        vectors = distinct_vectors(pieces, copies=F.count_distinct("post_id"))
-        return SimilarityJoin(vectors, stored_vectors(headlines), threshold=threshold)
-
-    pieces = post_pieces(posts, cleaner)
-    pieces, stats = materialize_measured(pieces, posts=F.approx_count_distinct("post_id"))
-    join, (pieces, headlines) = fold_if_crowded(join_of, pieces, stored_bags(stored))
-    if join.is_light():
-        return PostMatches(pieces, headlines, join.pairs())
-
-    drawn, weight = _pilot_sample(stats["posts"])
-    pilot = join.pruned_pairs(only=drawn)
-    pilot = pilot.select("a.vector", weight.alias("weight"), "similarity", "bound")
-    best = pilot.groupBy("vector").agg(F.max("similarity").alias("best"))
-    close = lookup(pilot, best, ["vector"]).where(F.col("best") - F.col("similarity") < tolerance)
-    easiest = close.groupBy("vector", "weight").agg(F.max("bound").alias("bound"))
-    links = join.pruned_pairs(min_bound=_affordable_bound(easiest, recall))
-    return PostMatches(pieces, headlines, links.drop("bound"))
-
-
-def _pilot_sample(rows: int) -> tuple[Column, Column]:
-    """Whether the vector `a` is drawn, and for how many rows it then stands.
-
-    The chance grows with the vector's copies, so that a large group is never overlooked.
-    """
-    stride = max(math.ceil(rows / PILOT_ROWS), 1)
-    copies = F.col("a.copies")
-    return F.pmod(F.xxhash64("a"), stride) < copies, F.greatest(copies, F.lit(float(stride)))
-
-
-def _affordable_bound(pilot: DataFrame, recall: float) -> float:
-    """The highest `bound` that `recall` of the pilot's `weight` reaches."""
-    step = F.least(F.floor(F.col("bound") * _BOUND_STEPS), F.lit(_BOUND_STEPS - 1))
-    histogram = sorted(pilot.groupBy(step).agg(F.sum("weight")).collect(), reverse=True)
-    missing = recall * sum(weight for _, weight in histogram)
-    for step, weight in histogram:
-        missing -= weight
-        if missing <= 0:
-            return step / _BOUND_STEPS
-    return 0.0
+    """Most of `PostMatches.find`, and all of its pairs with a cosine above `min_bound`."""
+    return PostMatches.find(posts, stored, cleaner, min_bound=min_bound)

@@ -10,13 +10,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.numbers import sum_or_zero
 from newsloom.functions.text import TextCleaner, tokens
-from newsloom.operators.joins import lookup, tiled_join
+from newsloom.operators.joins import lookup, sized, tiled_join
 from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.ranking import first_per_group
 from newsloom.operators.similarity import SimilarityJoin
 from newsloom.operators.terms import distinct_vectors, with_bag
-from newsloom.workspace import materialize
+from newsloom.workspace import materialize, materialize_measured
 
 POST_THRESHOLD = 0.25
 
@@ -68,14 +69,30 @@ class PostMatches:
         cleaner: TextCleaner,
         threshold: float = POST_THRESHOLD,
         tokenizer: Tokenizer = tokens,
+        min_bound: float = 0.0,
     ) -> "PostMatches":
         """Match `posts` (_id, msg_offset, text and any other columns) with the store's rows."""
+        pieces = materialize(post_pieces(posts, cleaner, tokenizer))
+        return cls._between(pieces, stored_bags(stored, tokenizer), threshold=threshold, min_bound=min_bound)
+
+    @classmethod
+    def of_trigger(cls, posts: DataFrame, headlines: DataFrame, cleaner: TextCleaner) -> "PostMatches":
+        """Like `find` for `assigned`, given `stored_bags`. Headlines without a term of `posts` stay put."""
+        pieces, size = materialize_measured(
+            post_pieces(posts, cleaner),
+            rows=sum_or_zero(F.size(tokens("bag"))),
+            text_bytes=sum_or_zero(F.octet_length("bag")),
+        )
+        term = F.explode(tokens("bag")).alias("term")
+        touched = headlines.select("*", term).join(sized(pieces.select(term).distinct(), **size), "term", "semi")
+        return cls._between(pieces, touched.drop("term"), threshold=POST_THRESHOLD)
 
+    @classmethod
+    def _between(cls, pieces: DataFrame, headlines: DataFrame, **limits: float) -> "PostMatches":
         def join_of(pieces: DataFrame, headlines: DataFrame) -> SimilarityJoin:
-            return SimilarityJoin(distinct_vectors(pieces), stored_vectors(headlines), threshold=threshold)
+            return SimilarityJoin(distinct_vectors(pieces), stored_vectors(headlines), **limits)
 
-        pieces = materialize(post_pieces(posts, cleaner, tokenizer))
-        join, (pieces, headlines) = fold_if_crowded(join_of, pieces, stored_bags(stored, tokenizer))
+        join, (pieces, headlines) = fold_if_crowded(join_of, pieces, headlines)
         return cls(pieces, headlines, join.pairs())
 
     def materialized(self) -> "PostMatches":

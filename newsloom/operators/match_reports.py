@@ -9,6 +9,7 @@ from newsloom.functions.numbers import floor_div, sum_or_zero
 from newsloom.functions.times import SECOND, to_micros
 from newsloom.functions.vectors import digest, exceeds
 from newsloom.operators.corroboration import HEADLINE_THRESHOLD
+from newsloom.operators.crowds import crowd_members, crowd_partners, crowds_of
 from newsloom.operators.joins import lookup, tiled_join
 from newsloom.operators.matches import WORDING, Matches
 from newsloom.operators.ordered import running_sum, with_preceding
@@ -20,7 +21,7 @@ from newsloom.workspace import materialize
 
 def uncorroborated(bags: DataFrame) -> DataFrame:
     """The headlines without a match; `hidden_by_id` if a matched one has their _id and source."""
-    matches = Matches.find(bags)
+    matches = Matches.find(bags).spanning()
     matched = matches.partners().select(*WORDING, F.lit(True).alias("matched")).distinct()
     flagged = materialize(matches.attach(matched))
     keys = flagged.where("matched").select("_id", "source", F.lit(True).alias("hidden_by_id"))
@@ -41,10 +42,14 @@ def related(bags: DataFrame, limit: int = 5, threshold: float = HEADLINE_THRESHO
     offer = F.struct(F.col("headline_id").alias("related_id"), "text_key")
     vectors = materialize(distinct_vectors(offered, offers=F.sort_array(F.collect_list(offer))))
 
-    pairs = SimilarityJoin(vectors, threshold=threshold).pairs()
+    join = SimilarityJoin(vectors, threshold=threshold)
+    pairs = join.rare_term_pairs() if join.is_crowded() else join.pairs()
     links = both_ways(pairs).select("a.vector", "b.offers", "similarity")
     links = links.unionByName(vectors.select("vector", "offers", F.lit(1.0).alias("similarity")))
     candidates = links.select("vector", "similarity", F.inline("offers"))
+    if join.is_crowded():
+        candidates = candidates.unionByName(_offered_to_crowds(join, 2 * limit))
+        candidates = first_per_group(candidates, ["vector", "related_id"], [F.desc("similarity")])
     ranked = top_per_group(candidates, ["vector"], [F.desc("similarity"), "related_id"], 2 * limit)
     entry = F.struct("rank", "related_id", "text_key", "similarity")
     shortlists = ranked.groupBy("vector").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
@@ -58,6 +63,20 @@ def related(bags: DataFrame, limit: int = 5, threshold: float = HEADLINE_THRESHO
     )
 
 
+def _offered_to_crowds(join: SimilarityJoin, limit: int) -> DataFrame:
+    """For each vector, the best `limit` offers to its crowd. A shared rare term only makes one better."""
+    members = crowd_members(join)
+    firsts = top_per_group(members.select("crowd", F.inline("offers")), ["crowd"], ["related_id"], limit)
+    offers = firsts.groupBy("crowd").agg(F.collect_list(F.struct("related_id", "text_key")).alias("offers"))
+    crowds = materialize(crowds_of(members).join(offers, "crowd"))
+    own = crowds.selectExpr("crowd", "offers", "inner_similarity AS similarity")
+    links = crowd_partners(crowds, join).select("a.crowd", "b.offers", "similarity")
+    links = links.unionByName(own.where(exceeds(F.col("similarity"), join.threshold)))
+    candidates = links.select("crowd", "similarity", F.inline("offers"))
+    best = top_per_group(candidates, ["crowd"], [F.desc("similarity"), "related_id"], limit)
+    return lookup(members.select("vector", "crowd"), best, ["crowd"]).drop("crowd", "rank")
+
+
 def overlap(bags: DataFrame) -> DataFrame:
     """Per ordered pair of sources, how much of the one the other carries, and how much later."""
     matches = Matches.find(bags, first_seen_at=F.min("seen_at"))
@@ -88,7 +107,10 @@ def overlap(bags: DataFrame) -> DataFrame:
 
 
 def _source_matrix(headlines: DataFrame) -> DataFrame:
-    """The cells of the overlap report, one per row that it returns, built from source totals."""
+    """The cells of the overlap report: the cross product of the source totals, as large as the report.
+
+    It is written as a join on a constant only so that `tiled_join` can spread it over the tasks.
+    """
     sources = headlines.groupBy("source").agg(F.count("*").alias("headlines"))
     sources = materialize(sources.withColumn("report", F.lit(0)))
     columns = sources.select("report", F.col("source").alias("other_source"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import sum_or_zero
 from newsloom.operators.corroboration import HEADLINE_THRESHOLD
+from newsloom.operators.crowds import crowd_members, crowd_partners, crowds_of
 from newsloom.operators.joins import lookup, tiled_join
 from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.similarity import SimilarityJoin, both_ways
@@ -31,27 +32,46 @@ def wordings(headlines: DataFrame, **facts: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Matches:
-    """Headlines with their `vector`, and the `links` (a, b, similarity) between their wordings."""
+    """Headlines with their `vector`, and the `links` (a, b, similarity) between their wordings.
+
+    If the `join` behind the links is given and crowded, `support` and `spanning` avoid listing them.
+    """
 
     headlines: DataFrame
     links: DataFrame
+    join: SimilarityJoin | None = None
 
     @classmethod
     def find(
-        cls, bags: DataFrame, threshold: float = HEADLINE_THRESHOLD, **facts: Column
+        cls, bags: DataFrame, threshold: float = HEADLINE_THRESHOLD, min_bound: float = 0.0, **facts: Column
     ) -> "Matches":
         """Match the result of `headline_bags` across sources; `facts` describe each wording."""
 
         def join_of(headlines: DataFrame) -> SimilarityJoin:
-            return SimilarityJoin(wordings(headlines, **facts), threshold=threshold, party="source")
+            vectors = wordings(headlines, **facts)
+            return SimilarityJoin(vectors, threshold=threshold, party="source", min_bound=min_bound)
 
         join, (headlines,) = fold_if_crowded(join_of, materialize(bags))
-        return cls(headlines, join.pairs())
+        return cls(headlines, join.pairs(), join)
 
     def materialized(self) -> "Matches":
         """The same matches, computed now, for plans that read the links more than once."""
         return replace(self, links=materialize(self.links))
 
+    def spanning(self) -> "Matches":
+        """Links that connect the same wordings as all do. Their ends have first_id, source and vector."""
+        if not self._is_crowded():
+            return self
+        members, partners = self._crowds()
+        anchors = partners.groupBy("a.crowd").agg(F.min("b.first").alias("b"))
+        links = (
+            lookup(members, anchors, ["crowd"])
+            .select(_identity().alias("a"), "b")
+            .union(partners.select("a.first", "b.first"))
+            .union(self.join.rare_term_pairs().select(_identity("a."), _identity("b.")))
+        )
+        return Matches(self.headlines, links)
+
     def partners(self) -> DataFrame:
         """One row per wording `a`, also given as source and vector, and partner `b`."""
         return both_ways(self.links).select("a.source", "a.vector", "*")
@@ -80,11 +100,8 @@ class Matches:
 
     def support(self) -> DataFrame:
         """The headlines with their matches, publishers, score and best_match_id."""
-        per_source = self.partners().groupBy(*WORDING, F.col("b.source").alias("other_source"))
-        per_source = per_source.agg(
-            F.sum("b.copies").alias("matches"),
-            F.min(F.struct(-F.col("similarity"), "b.first_id")).alias("best"),
-        )
+        tallies = self._crowded_tallies() if self._is_crowded() else self.partners().select(*WORDING, *_tally())
+        per_source = _summed(tallies, *WORDING)
         per_wording = per_source.groupBy(*WORDING).agg(
             sum_or_zero("matches").alias("matches"),
             F.count("*").alias("others"),
@@ -97,3 +114,43 @@ class Matches:
             "score": publishers * PUBLISHER_SCORE,
         }
         return self.attach(per_wording).withColumns(counts).drop("others")
+
+    def _is_crowded(self) -> bool:
+        return self.join is not None and self.join.is_crowded()
+
+    def _crowds(self) -> tuple[DataFrame, DataFrame]:
+        """The wordings with their crowd, and the crowds' partners."""
+        members = crowd_members(self.join)
+        facts = {"copies": F.sum("copies"), "first_id": F.min("first_id"), "first": F.min(_identity())}
+        return members, materialize(crowd_partners(crowds_of(members, "source", **facts), self.join))
+
+    def _crowded_tallies(self) -> DataFrame:
+        """What each wording's crowd matches, and what the wording matches besides or more closely."""
+        members, partners = self._crowds()
+        per_crowd = _summed(partners.select("a.crowd", *_tally()), "crowd")
+        inherited = lookup(members.select(*WORDING, "crowd"), per_crowd, ["crowd"]).drop("crowd")
+
+        close = self.join.rare_term_pairs()
+        for end in ("a", "b"):
+            crowds = members.select("first_id", F.col("crowd").alias(f"{end}_crowd"))
+            close = lookup(close.withColumn("first_id", F.col(end).first_id), crowds, ["first_id"])
+        counted = partners.selectExpr("a.crowd AS a_crowd", "b.crowd AS b_crowd", "true AS is_counted")
+        close = both_ways(lookup(close, counted, ["a_crowd", "b_crowd"], "left"))
+        own = close.select("a.source", "a.vector", "is_counted", *_tally())
+        own = own.withColumn("matches", F.expr("if(is_counted, 0, matches)")).drop("is_counted")
+        return inherited.unionByName(own)
+
+
+def _identity(prefix: str = "") -> Column:
+    return F.struct(*[f"{prefix}{name}" for name in ("first_id", *WORDING)])
+
+
+def _tally() -> list[Column]:
+    """What the partner `b` adds: `matches` in its `other_source`, and its claim to be the `best`."""
+    best = F.struct((-F.col("similarity")).alias("distance"), "b.first_id").alias("best")
+    return [F.col("b.source").alias("other_source"), F.col("b.copies").alias("matches"), best]
+
+
+def _summed(tallies: DataFrame, *keys: str) -> DataFrame:
+    groups = tallies.groupBy(*keys, "other_source")
+    return groups.agg(F.sum("matches").alias("matches"), F.min("best").alias("best"))

@@ -55,6 +55,9 @@ class SimilarityJoin:
 
     Without `right`, each unordered pair of rows of `left`. If `party` names a column, only rows that
     differ in it are paired. Creating the join checkpoints the vectors and counts their terms.
+
+    A `min_bound` above the threshold makes the join approximate, at every size: it skips the pairs on
+    which pruning puts a lower bound. That saves work, and loses only cosines up to `min_bound`.
     """
 
     def __init__(
@@ -65,11 +68,13 @@ class SimilarityJoin:
         threshold: float,
         party: str | None = None,
         scope: Sequence[str] = (),
+        min_bound: float = 0.0,
     ) -> None:
         if not 0 < threshold < 1:
             raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
         self.party = party
-        self._threshold = threshold
+        self.threshold = threshold
+        self._min_bound = min_bound
         self._scope = scope
         self._two_sided = right is not None
         self._tasks = shuffle_partitions(left.sparkSession)
@@ -86,34 +91,49 @@ class SimilarityJoin:
         )
 
     def is_light(self) -> bool:
-        """Whether a side can be broadcast, and meets the other too rarely for pruning to pay."""
+        """Whether the join is exact, and a side to broadcast meets the other too rarely for pruning to pay."""
         budget = max(MEETINGS_PER_ENTRY * self._entries, MEETINGS_PER_TASK * self._tasks)
-        return self._usage["meetings"] <= budget and fits_broadcast(*min(self._sizes.values()))
+        is_small = self._usage["meetings"] <= budget and fits_broadcast(*min(self._sizes.values()))
+        return is_small and self._min_bound <= self.threshold
 
     def is_crowded(self) -> bool:
         """Whether large groups of vectors share so many terms that pruning cannot keep them apart."""
         limit = CROWDED_MEETINGS_PER_ENTRY * self._entries
-        if self.is_light() or self._usage["meetings"] <= limit:
-            return False
-        unavoidable = _shared_terms(self._postings.where(F.col("reach") > self._threshold))
-        return unavoidable.where("is_mixed").agg(sum_or_zero("meetings")).first()[0] > limit
+        return not self.is_light() and self._usage["meetings"] > limit and self._unavoidable_meetings > limit
 
     def pairs(self) -> DataFrame:
         """The pairs above the threshold: scope, a, b, similarity."""
         return self._summed_pairs() if self.is_light() else self.pruned_pairs().drop("bound")
 
-    def pruned_pairs(self, *, min_bound: float = 0.0, only: Column | None = None) -> DataFrame:
-        """Like `pairs`, always by pruning, and with the `bound` that pruning put on each cosine.
+    def pruned_pairs(self) -> DataFrame:
+        """Like `pairs`, always by pruning, and with the `bound` that pruning put on each cosine."""
+        return self._pairs_among(self._postings)
+
+    def rare_term_pairs(self) -> DataFrame:
+        """The `pairs` that share a term which is not common. Their number follows that of the vectors."""
+        return self._pairs_among(self._postings.where("NOT is_common")).drop("bound")
+
+    def split_vectors(self) -> DataFrame:
+        """The rows of `left` with their `norm`, sorted `common` entries, and the weights of the `rare` rest."""
+        is_common = F.col("is_mixed") & (F.col("meetings") > pruning.COMMON_TERM_MEETINGS)
+        common = self._vocabulary.where(is_common).selectExpr("term AS hashed", "true AS is_common")
+        entries = self._vectors.where("is_left").select("uid", "a", "norm", *self._scope, explode_terms("terms"))
+        entries = entries.withColumn("hashed", F.xxhash64(*self._scope, "term"))
+        marked = lookup(entries, sized(common, self._usage["mixed_terms"]), ["hashed"], "left")
+        split = marked.groupBy("uid", "a", "norm").agg(
+            F.expr("sort_array(collect_list(if(is_common, struct(term, weight), NULL))) AS common"),
+            F.expr("collect_list(if(is_common, NULL, weight)) AS rare"),
+        )
+        return split.select("a.*", "norm", "common", "rare")
 
-        A `min_bound` above the threshold skips the pairs with a lower bound. That saves work, and
-        loses only pairs whose cosine is below `min_bound`. `only`, a condition on `a`, searches
-        for those rows alone.
-        """
-        left = right = self._postings
-        if only is not None:
-            left = left.join(self._vectors.where(only), "uid", "left_semi")
-        search = pruning.Search(self._threshold, min_bound, self._two_sided, self._usage["busiest"])
-        pairs = search.candidates(left.where("is_left"), right.where("is_right"))
+    @cached_property
+    def _unavoidable_meetings(self) -> float:
+        shared = _shared_terms(self._postings.where(F.col("reach") > self.threshold))
+        return shared.where("is_mixed").agg(sum_or_zero("meetings")).first()[0]
+
+    def _pairs_among(self, postings: DataFrame) -> DataFrame:
+        search = pruning.Search(self.threshold, self._min_bound, self._two_sided, self._usage["busiest"])
+        pairs = search.candidates(postings.where("is_left"), postings.where("is_right"))
         pairs = lookup(pairs, sized(self._vectors_as("a"), *self._sizes["a"]), ["a_uid"])
         pairs = lookup(pairs, sized(self._vectors_as("b"), *self._sizes["b"]), ["b_uid", *self._scope])
         scored = pairs.withColumn("dot", dot_product("a_terms", "b_terms"))
@@ -138,7 +158,7 @@ class SimilarityJoin:
     def _above_threshold(self, pairs: DataFrame, *kept: str) -> DataFrame:
         similarity = cosine(F.col("dot"), F.col("a_norm"), F.col("b_norm")).alias("similarity")
         scored = pairs.select(*self._scope, "a", "b", similarity, *kept)
-        return scored.where(exceeds(F.col("similarity"), self._threshold))
+        return scored.where(exceeds(F.col("similarity"), self.threshold))
 
     def _vectors_as(self, end: str) -> DataFrame:
         """The vectors that can be the `end` of a pair, with their columns named after it."""
@@ -161,7 +181,7 @@ class SimilarityJoin:
     def _postings(self) -> DataFrame:
         mixed = self._vocabulary.where("is_mixed").select("term", "meetings")
         entries = lookup(self._unit_entries(), sized(mixed, self._usage["mixed_terms"]), ["term"])
-        return materialize(pruning.postings(entries, self._threshold))
+        return materialize(pruning.postings(entries, self.threshold))
 
 
 def _numbered(left: DataFrame, right: DataFrame | None, party: str | None, scope: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ def with_story(bags: DataFrame) -> DataFrame:
 
     Copies in one source do not match each other, so they only share a story through a partner.
     """
-    matches = Matches.find(bags).materialized()
+    matches = Matches.find(bags).spanning().materialized()
     edges = matches.links.select(F.col("a.first_id").alias("a"), F.col("b.first_id").alias("b"))
     nodes = matches.partners().select(*WORDING, F.col("a.first_id").alias("node")).distinct()
     stories = nodes.join(connected_components(edges), "node").drop("node")

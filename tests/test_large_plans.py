@@ -7,8 +7,12 @@ from newsloom.plans import catalog
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, side_by_side, write_tables
 
-# One query for each operator that folds near copies.
+# One query for each operator that folds near copies or works on crowds.
 _QUERIES = [
+    "related_headlines",
+    "corroborate_stories",
+    "story_clusters",
+    "uncorroborated_headlines",
     "update_story_clusters",
     "corroborate_batches",
     "daily_front_page",
