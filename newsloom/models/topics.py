@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import lookup
+from newsloom.operators.ordered import running_sum, with_preceding
 from newsloom.operators.terms import term_weights
 from newsloom.workspace import materialize, materialize_measured
 
@@ -33,11 +34,12 @@ class TopicModel:
         topics: int = 12,
         restless_share: float = 0.01,
         tolerance: float = 2e-4,
-        max_iterations: int = 30,
+        max_iterations: int = 300,
     ) -> "TopicModel":
         """Iterate until at most `restless_share` of the headlines have a nearer topic.
 
-        A topic is nearer if it lowers the squared distance by more than `tolerance`.
+        A topic is nearer if it lowers the squared distance by more than `tolerance`. Not getting
+        there in `max_iterations` is an error.
         """
         sizes = _per_topic(topics, "sum(if(topic = {topic}, copies, NULL))")
         restless = F.expr(f"zeroifnull(sum(if(gain > {tolerance * _SCALE**2}D, copies, 0)))")
@@ -51,8 +53,8 @@ class TopicModel:
             )
             members, stats = materialize_measured(moved, sizes=sizes, restless=restless)
             if stats["restless"] <= restless_share * sum(filter(None, stats["sizes"])):
-                break
-        return model
+                return model
+        raise RuntimeError(f"The topics have not settled after {max_iterations} iterations")
 
     def save(self, folder: str) -> None:
         self.centres.write.parquet(f"{folder}/centres")
@@ -96,13 +98,20 @@ def _entries(bags: DataFrame) -> DataFrame:
 
 
 def _first_topics(entries: DataFrame, topics: int) -> DataFrame:
-    """Group the vectors by their most common term that is not too common for a single topic."""
+    """Group the vectors by their most common term that is not too common for a single topic.
+
+    The groups are lined up by size and cut into topics of equal size. A term that is much rarer than
+    the others of its topic cannot hold its headlines, which would all drift into the vaguest topic.
+    """
     capacity = entries.agg(F.count_distinct("vector") / topics).scalar()
     holders = F.col("count")
     fit = F.when(holders <= capacity, holders).otherwise(-holders)
     terms = entries.groupBy("term").count().select("term", F.struct(fit, "term").alias("fit"))
     vectors = lookup(entries, terms, ["term"]).groupBy("vector", "copies")
-    return vectors.agg(F.pmod(F.hash(F.max("fit")["term"]), topics).alias("topic"))
+    vectors, stats = materialize_measured(vectors.agg(F.max("fit")["term"].alias("term")), rows=F.count("*"))
+    groups = with_preceding(vectors.groupBy("term").count(), [], ["count", "term"], smaller=running_sum("count"))
+    topic = F.expr(f"int((smaller + count div 2) * {topics} div {max(stats['rows'], 1)}) AS topic")
+    return lookup(vectors, groups.select("term", topic), ["term"]).drop("term")
 
 
 def _per_topic(topics: int, expression: str) -> Column:

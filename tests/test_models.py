@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from newsloom.plans.learning import queries as learning
-from tests.support import START, data_dir, message, rows_of, sql_rows, write_tables
+from tests.support import START, connect, data_dir, message, rows_of, sql_rows, write_tables
 
 _SUBJECTS = [[f"{subject}{letter}" for letter in "abcdefgh"] for subject in ("storm", "vote", "bank")]
 
@@ -56,6 +56,28 @@ def test_categories_are_those_of_naive_bayes_on_the_train_rows(spark, awkward_di
     assert report == {"test_rows": len(hits), "accuracy": pytest.approx(mean(hits))}
 
 
+def test_the_labels_of_test_rows_do_not_reach_the_classifier(spark, awkward_dir, tmp_path):
+    tables = connect(awkward_dir)
+    relabelled = "if(headline_id % 5 = 0 AND category != '', 'leaked', category) AS category"
+    changed = write_tables(
+        tmp_path,
+        headline_archive=tables.execute(f"SELECT * REPLACE ({relabelled}) FROM headline_archive").fetchall(),
+        stop_words=tables.execute("FROM stop_words").fetchall(),
+    )
+    before, after = (rows_of(learning.classify_headline_category(spark, each)) for each in (awkward_dir, changed))
+    assert before == after and any(role == "test" for _, role, _ in after)
+
+
+def test_later_counts_of_test_posts_do_not_reach_the_predictor(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    is_later = "id % 5 = 0 AND polled_at > min(polled_at) OVER (PARTITION BY id)"
+    inflated = f"SELECT * REPLACE (if({is_later}, 777777, retweet_count) AS retweet_count) FROM post_results"
+    changed = write_tables(tmp_path, post_results=connect(folder).execute(inflated).fetchall())
+    before, after = (sorted(learning.predict_post_engagement(spark, each).collect()) for each in (folder, changed))
+    assert [row.last_score for row in before] != [row.last_score for row in after]
+    assert [row.predicted for row in before] == pytest.approx([row.predicted for row in after])
+
+
 def test_headlines_are_nearest_to_the_mean_of_their_own_topic(spark):
     folder = data_dir("sf0.01")
     cells = pd.DataFrame(sql_rows(folder, "headline_term_weights"), columns=["id", "term", "tf", "weight"])
@@ -72,6 +94,7 @@ def test_headlines_are_nearest_to_the_mean_of_their_own_topic(spark):
     topics = dict(learning.cluster_headline_topics(spark, folder).collect())
 
     assert set(topics) == set(table.index) and set(topics.values()) == set(range(12))
+    assert max(Counter(topics.values()).values()) < len(topics) / 2
     own, nearest = distances(np.array([topics[headline] for headline in table.index]))
     assert np.mean(own - nearest <= 0.001) >= 0.95
     assert own.sum() < distances(table.index.to_numpy() % 12)[0].sum()
