@@ -13,6 +13,7 @@ from newsloom.operators.ranking import top_per_group
 from newsloom.sources.messages import has_text_fields
 
 HASH_BUCKETS = 2**18
+_SKETCHES_PER_MERGE = 1024
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -122,9 +123,12 @@ def frequent_terms(pieces: DataFrame, share: float = 0.001) -> DataFrame:
     terms = pieces.select(F.explode(tokens("text")).alias("term"))
     # The sketch's counts are off by at most 3.5 / tracked of all tokens.
     reported, tracked = int(2 / share), int(16 / share)
-    sketched = terms.agg(
-        F.call_function("approx_top_k", "term", F.lit(reported), F.lit(tracked)).alias("top"),
-        F.count("*").alias("tokens"),
+    # Sketches are merged in two levels, so that no task gets one from every partition.
+    groups = terms.withColumn("merge", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).groupBy("merge")
+    merged = groups.agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+    sketched = merged.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
+        F.sum("n").alias("tokens"),
     )
     counts = sketched.select("tokens", F.inline("top").alias("term", "occurrences"))
     return counts.where(F.col("occurrences") >= F.col("tokens") * (0.75 * share)).drop("tokens")

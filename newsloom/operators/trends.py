@@ -1,6 +1,6 @@
 """Trends: their time on the lists, their headlines and their reach."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import TextCleaner, split_camel_case, tokens
@@ -10,8 +10,9 @@ from newsloom.operators.ranking import first_per_group
 from newsloom.operators.terms import with_bag
 from newsloom.workspace import materialize
 
-# 2**14 registers: at most 16 KiB per sketch, for a standard error below 1%.
+# 2**14 registers per sketch give a standard error below 1%.
 _SKETCH_BITS = 14
+_REGISTERS = 2**_SKETCH_BITS
 
 
 def list_runs(trends: DataFrame) -> DataFrame:
@@ -85,16 +86,34 @@ def _containing(queries: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def daily_reach_sketches(results: DataFrame) -> DataFrame:
-    """Per trend and day, HyperLogLog sketches of its `posts` and its `users`."""
-    return results.groupBy("trend", F.col("polled_at").cast("date").alias("day")).agg(
-        F.hll_sketch_agg("id", _SKETCH_BITS).alias("posts"),
-        F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
+    """Per trend and day, the HyperLogLog `registers` (kind, register, rank) of its posts and users.
+
+    A register is a plain maximum over hashes. Unlike with Spark's own sketches, an estimate then
+    depends only on the set of ids, and not on repeats or on the order of merging.
+    """
+    ids = results.selectExpr(
+        "trend", "date(polled_at) AS day", "stack(2, 'posts', id, 'users', user_id) AS (kind, id)"
     )
+    rest = F.shiftrightunsigned(F.xxhash64("id"), _SKETCH_BITS)
+    register = F.pmod(F.xxhash64("id"), F.lit(_REGISTERS)).cast("smallint").alias("register")
+    ranks = ids.where("id IS NOT NULL").groupBy("trend", "day", "kind", register)
+    ranks = ranks.agg(F.max(F.bit_count(rest.bitwiseXOR(rest - 1))).cast("tinyint").alias("rank"))
+    return ranks.groupBy("trend", "day").agg(F.expr("collect_list(struct(kind, register, rank)) AS registers"))
 
 
 def total_reach(sketches: DataFrame) -> DataFrame:
     """Per trend, its `days` and the estimated distinct `posts` and `users` over all of them."""
-    return sketches.groupBy("trend").agg(
-        F.count("*").alias("days"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("posts", "users")],
-    )
+    registers = sketches.select("trend", F.inline("registers")).groupBy("trend", "kind", "register")
+    merged = registers.agg(F.max("rank").alias("rank")).groupBy("trend")
+    estimates = merged.agg(*[_distinct_estimate(kind).alias(kind) for kind in ("posts", "users")])
+    return sketches.groupBy("trend").agg(F.count("*").alias("days")).join(estimates, "trend")
+
+
+def _distinct_estimate(kind: str) -> Column:
+    """The estimator of Flajolet et al. (2007), with linear counting while many registers are empty."""
+    rank = F.when(F.col("kind") == kind, F.col("rank"))
+    empty = _REGISTERS - F.count(rank)
+    harmonic = empty + F.zeroifnull(F.sum(F.pow(0.5, rank)))
+    raw = 0.7213 / (1 + 1.079 / _REGISTERS) * _REGISTERS**2 / harmonic
+    linear = F.when((raw <= 2.5 * _REGISTERS) & (empty > 0), _REGISTERS * F.log(_REGISTERS / empty))
+    return F.round(F.coalesce(linear, raw)).cast("bigint")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from newsloom.operators import similarity
+from newsloom.operators.trends import daily_reach_sketches, total_reach
 from newsloom.plans.engagement.queries import approx_post_assignment
 from newsloom.plans.matching.queries import approx_similarity_pairs
 from newsloom.plans.social.queries import approx_engagement_quantiles, approx_trend_reach
@@ -18,14 +18,7 @@ def folder(request, awkward_dir):
     return awkward_dir if request.param == "awkward" else data_dir("sf0.01")
 
 
-@pytest.fixture
-def always_pruned(monkeypatch):
-    """Small inputs would otherwise be joined exactly."""
-    monkeypatch.setattr(similarity, "MEETINGS_PER_ENTRY", 0)
-    monkeypatch.setattr(similarity, "MEETINGS_PER_TASK", 0)
-
-
-def test_approximate_pairs_are_true_and_miss_only_weak_ones(spark, folder, always_pruned):
+def test_approximate_pairs_are_true_and_miss_only_weak_ones(spark, folder):
     exact = {(a, b): cosine for a, b, _, _, cosine in sql_rows(folder, "publisher_similarity_pairs")}
     rows = rows_of(approx_similarity_pairs(spark, folder))
     found = {(a, b): cosine for a, b, cosine in rows}
@@ -35,7 +28,7 @@ def test_approximate_pairs_are_true_and_miss_only_weak_ones(spark, folder, alway
     assert all(pair in found for pair, cosine in exact.items() if cosine >= 0.6)
 
 
-def test_most_posts_get_a_nearly_closest_headline(spark, folder, always_pruned):
+def test_most_posts_get_a_nearly_closest_headline(spark, folder):
     exact = sql_rows(folder, "headline_post_pairs")
     pairs = {(post, offset, key): cosine for offset, key, post, cosine in exact}
     best = {post: cosine for post, _, cosine, *_ in sql_rows(folder, "assign_posts_to_headlines")}
@@ -46,6 +39,29 @@ def test_most_posts_get_a_nearly_closest_headline(spark, folder, always_pruned):
     assert sum(cosine >= best[post] - 0.05 for post, _, _, cosine in rows) >= 0.9 * len(best)
 
 
+@pytest.mark.parametrize("query", [approx_similarity_pairs, approx_post_assignment])
+def test_the_missed_matches_do_not_depend_on_the_partitions(spark, query):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "11")
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert rows_of(query(wide, data_dir("sf0.01"))) == rows_of(query(spark, data_dir("sf0.01")))
+
+
+def test_reach_depends_only_on_the_set_of_ids(spark):
+    def reach(rows: int, partitions: int) -> list[tuple]:
+        sightings = spark.range(0, rows, 1, partitions).selectExpr(
+            "'storm' AS trend",
+            "TIMESTAMP_NTZ '2025-03-03' + make_dt_interval(int(id % 3)) AS polled_at",
+            "id % 20000 AS id",
+            "id % 60000 AS user_id",
+        )
+        return rows_of(total_reach(daily_reach_sketches(sightings)))
+
+    ((_, days, posts, users),) = once = reach(60_000, 1)
+    assert days == 3 and (posts, users) == pytest.approx((20_000, 60_000), rel=0.03)
+    assert reach(170_000, 5) == once
+
+
 def test_frequent_terms_are_found_and_rare_ones_are_not(spark, folder):
     counts = Counter(term for row in sql_rows(folder, "stream_clean_posts") for term in row[4].split())
     found, margin = dict(approx_frequent_terms(spark, folder).collect()), counts.total() * 0.0005
