@@ -14,16 +14,22 @@ def parse_document(text: Column, data_type: str) -> Column:
     `from_json` alone ignores whatever follows the first value, and cannot tell `{}` from cut-off
     text. So the text is parsed inside an envelope whose last field the parser only reaches
     if the text ends where its value does. Fields of the wrong type come back as null.
+
+    With a stray `]` a text could close the envelope's list and forge the rest. A text that holds
+    that character must therefore also parse as the value of a field, where a stray one is an error.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}')),
-        f"values array<{data_type}>, {_END} boolean",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
-    return let(
-        envelope,
-        lambda parsed: F.when(parsed[_END] & (F.size(parsed["values"]) == 1), parsed["values"][0]),
-    )
+    in_list = _parse_within('{"values":[', text, "]", f"values array<{data_type}>, {_END} boolean")
+    stays_inside = ~text.contains("]") | _parse_within('{"skipped":', text, "", f"{_END} boolean")[_END]
+
+    def only_value(parsed: Column) -> Column:
+        return F.when(parsed[_END] & (F.size(parsed["values"]) == 1) & stays_inside, parsed["values"][0])
+
+    return let(in_list, only_value)
+
+
+def _parse_within(opening: str, text: Column, closing: str, schema: str) -> Column:
+    envelope = F.concat(F.lit(opening), text, F.lit(f'{closing},"{_END}":true}}'))
+    return F.from_json(envelope, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def to_document(*fields: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import TextCleaner
 from newsloom.functions.times import DAY, publication_time, to_micros
-from newsloom.jobs.tally import TOTALS, rescore, with_headline_revision
+from newsloom.jobs.tally import TOTALS, Touched, rescore, retire, with_headline_revision
 from newsloom.operators.assignment import PostMatches
 from newsloom.operators.ranking import first_per_group
 from newsloom.operators.scoring import engagement_totals
@@ -22,7 +22,7 @@ from newsloom.sources.messages import decode_headlines, decode_posts
 from newsloom.sources.table_set import Table, Transaction
 from newsloom.sources.tables import STORED_SCHEMA
 
-EXPIRED = Table("expired", HEADLINES.schema, key=("_id", "revision"))
+EXPIRED = Table("expired", f"{STORED_SCHEMA}, revision bigint", key=("_id", "revision"))
 
 
 def bulk_load(store: HeadlineStore, messages: DataFrame, cleaner: TextCleaner) -> None:
@@ -52,11 +52,14 @@ def add_backlog(
         "compounding": F.lit(True),
     }
     totals = with_headline_revision(engagement_totals(assigned), headlines).withColumns(step)
-    rescore(change, change.upsert(TOTALS, totals), headlines)
+    rescore(change, Touched(change.upsert(TOTALS, totals)))
 
 
 def expire(store: HeadlineStore, days: int = 30) -> None:
-    """Move the headlines published more than `days` before the newest to the table `EXPIRED`."""
+    """Move the headlines published more than `days` before the newest to the table `EXPIRED`.
+
+    They take their final score along, and the accounts of their posts are closed.
+    """
     published = to_micros(publication_time(F.col("_id"), F.col("source")))
 
     def move(change: Transaction) -> None:
@@ -69,6 +72,7 @@ def expire(store: HeadlineStore, days: int = 30) -> None:
         change.replace(HEADLINES, headlines.where(~is_old))
 
     store.content.commit(move)
+    store.engagement.commit(lambda change: retire(change, store.content.read(HEADLINES)))
 
 
 def read_documents(

@@ -2,16 +2,20 @@
 
 Several jobs may feed one store. Each keeps its own periods in `TOTALS`, and a headline's score is
 its publisher score taken through the periods of all jobs in time order. A late or resent message
-corrects its period, and the score is replayed. A period is named by its start in microseconds.
+corrects its period, and the effect of that day is worked out again. Other days are not read.
+A period is named by its start in microseconds.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.times import DAY
 from newsloom.operators.assignment import preference
 from newsloom.operators.joins import lookup
 from newsloom.operators.ranking import first_per_group
-from newsloom.operators.scoring import replay_steps
+from newsloom.operators.scoring import daily_effects
 from newsloom.sources.headline_store import SCORES
 from newsloom.sources.table_set import Table, Transaction
 from newsloom.workspace import materialize, materialize_measured
@@ -21,37 +25,45 @@ ASSIGNED = Table(
     """job string, period bigint, post_id string, headline_key string, revision bigint,
     similarity double, msg_offset bigint, score bigint""",
     key=("job", "period", "post_id"),
+    slots=("period", DAY),
 )
 TOTALS = Table(
     "totals",
     """headline_key string, revision bigint, period bigint, job string, posts bigint,
     engagement bigint, compounding boolean""",
     key=("headline_key", "revision", "period", "job"),
+    slots=("period", DAY),
 )
 
 _HEADLINE = ["headline_key", "revision"]
 
 
+class Touched(NamedTuple):
+    """Changed rows of `TOTALS`, and the numbers of their `days`; None stands for all days."""
+
+    totals: DataFrame
+    days: list[int] | None = None
+
+
 def with_headline_revision(rows: DataFrame, headlines: DataFrame) -> DataFrame:
     """Add the `revision` that the store's `headlines` hold under each row's headline_key."""
     revisions = headlines.select(F.col("_id").alias("headline_key"), "revision")
     return lookup(rows, revisions, ["headline_key"])
 
 
-def count_posts(change: Transaction, candidates: DataFrame, compounding: bool) -> DataFrame:
+def count_posts(change: Transaction, candidates: DataFrame, compounding: bool) -> Touched:
     """Let `candidates` (rows of `ASSIGNED`) challenge what their posts counted for so far.
 
-    Returns the rows of `TOTALS` that this touched. Candidates seen before change nothing.
+    Candidates seen before change nothing.
     """
     contenders = candidates.select(*ASSIGNED.fields.names)
-    held, earlier = change.read(ASSIGNED), change.read(TOTALS)
+    held, earlier, days = change.read(ASSIGNED), change.read(TOTALS).limit(0), None
     if change.has(ASSIGNED):
-        contenders, span = materialize_measured(contenders, first=F.min("period"), last=F.max("period"))
-        # A literal range lets Parquet skip the rest of the history.
-        in_span = F.col("period").between(span["first"], span["last"])
-        held = materialize(change.read(ASSIGNED, among=contenders.select(*ASSIGNED.key)).where(in_span))
+        contenders, span = materialize_measured(contenders, days=F.collect_set(ASSIGNED.slot()))
+        days = span["days"]
+        held = materialize(change.within(days).read(ASSIGNED, among=contenders.select(*ASSIGNED.key)))
         contenders = contenders.unionByName(held)
-        earlier = change.read(TOTALS, among=contenders.select(*TOTALS.key)).where(in_span)
+        earlier = change.within(days).read(TOTALS, among=contenders.select(*TOTALS.key))
         contenders = first_per_group(contenders, ASSIGNED.key, preference())
     winners = change.upsert(ASSIGNED, contenders)
 
@@ -59,18 +71,23 @@ def count_posts(change: Transaction, candidates: DataFrame, compounding: bool) -
     lost = held.selectExpr(*TOTALS.key, "-1 AS posts", "-score AS engagement")
     totals = gained.union(lost).unionByName(earlier.drop("compounding")).groupBy(*TOTALS.key)
     totals = totals.agg(F.sum("posts").alias("posts"), F.sum("engagement").alias("engagement"))
-    return change.upsert(TOTALS, totals.withColumn("compounding", F.lit(compounding)))
-
-
-def rescore(change: Transaction, touched: DataFrame, headlines: DataFrame) -> None:
-    """Write new scores for the `headlines` whose totals were `touched`."""
-    steps = change.read(TOTALS, among=touched.select(*_HEADLINE))
-    opening = headlines.select(
-        F.col("_id").alias("headline_key"), "revision", F.col("score").alias("opening_score")
-    )
-    order = ["period", "job"]
-    replayed = replay_steps(lookup(steps, opening, _HEADLINE), order)
-    scores = replayed.groupBy(F.col("headline_key").alias("_id"), "revision").agg(
-        F.sum("posts").alias("posts"), F.max_by("score", F.struct(*order)).alias("score")
-    )
-    change.upsert(SCORES, scores)
+    return Touched(change.upsert(TOTALS, totals.withColumn("compounding", F.lit(compounding))), days)
+
+
+def rescore(change: Transaction, touched: Touched) -> None:
+    """Work out the `touched` days of the touched headlines again, and keep their other days."""
+    headlines = touched.totals.select(*_HEADLINE)
+    steps = change.within(touched.days).read(TOTALS, among=headlines)
+    days = daily_effects(steps.withColumnRenamed("headline_key", "_id"), SCORES.key, ties=["job"])
+    if touched.days is not None:
+        known = change.read(SCORES, among=headlines.toDF(*SCORES.key))
+        known = known.select(*SCORES.key, F.explode("days").alias("day"))
+        days = days.unionByName(known.where(~F.col("day.number").isin(touched.days)))
+    change.upsert(SCORES, days.groupBy(*SCORES.key).agg(F.sort_array(F.collect_list("day")).alias("days")))
+
+
+def retire(change: Transaction, headlines: DataFrame) -> None:
+    """Keep only the accounts of the `_id`s that are among `headlines`."""
+    for table, key in ((SCORES, "_id"), (TOTALS, "headline_key"), (ASSIGNED, "headline_key")):
+        if change.has(table):
+            change.replace(table, lookup(change.read(table), headlines.select("_id").toDF(key), [key], "semi"))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.functions.numbers import MAX_BIGINT, MIN_BIGINT
-from newsloom.functions.times import SECOND
+from newsloom.functions.effects import effect_of
+from newsloom.functions.numbers import MAX_BIGINT, MIN_BIGINT, floor_div
+from newsloom.functions.times import DAY, SECOND
 
 # Send this module's code with the task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +32,20 @@ def engagement_totals(assigned: DataFrame, within: Sequence[str] = ()) -> DataFr
     )
 
 
+def daily_effects(steps: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    """Per `keys` and day, the struct `day`: its `number`, its `posts`, and the `effect` of its steps.
+
+    `steps` have a period in microseconds, posts, engagement and compounding, and apply in the order
+    of period and `ties`. However many posts a headline draws, a day holds one step per interval and job.
+    """
+    factor = F.expr("if(compounding AND posts > 0, posts, 1)").alias("factor")
+    step = F.struct("period", *ties, factor, F.col("engagement").alias("gain"))
+    days = steps.groupBy(*keys, floor_div(F.col("period"), DAY).alias("number")).agg(
+        F.sum("posts").alias("posts"), F.sort_array(F.collect_list(step)).alias("steps")
+    )
+    return days.select(*keys, F.struct("number", "posts", effect_of("steps").alias("effect")).alias("day"))
+
+
 def replay_steps(steps: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add the `score` after each step, and whether it was `clamped`.
 

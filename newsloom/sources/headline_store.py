@@ -1,28 +1,42 @@
 """The headline store: one scored headline per `_id`.
 
 Two jobs write to the store, and each has a half of its own. Headline jobs write `content`, the
-headlines with their publisher score. Post jobs write `engagement`, the score that posts have made
-of one *revision* of a headline. Readers see the two joined. Neither job can therefore overwrite
-or block the other, and a headline that is replaced starts again from its publisher score.
+headlines with their publisher score. Post jobs write `engagement`, the effect that posts have on the
+score of one *revision* of a headline. Readers see that effect applied to the current publisher score.
+Neither job can therefore overwrite or block the other. A headline keeps its posts when the rest of
+its batch raises its score, and starts again from its publisher score when it is replaced.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.effects import EFFECT_TYPE, after_effects
+from newsloom.functions.text import tokens
+from newsloom.operators.terms import with_bag
 from newsloom.sources.table_set import Table, TableSet, Transaction
 from newsloom.sources.tables import STORED_SCHEMA
 
 STORED_COLUMNS = ("_id", "original_text", "text", "score", "source")
 
-HEADLINES = Table("headlines", f"{STORED_SCHEMA}, revision bigint", key=("_id",))
+HEADLINES = Table("headlines", f"{STORED_SCHEMA}, revision bigint, bag string, vector binary", key=("_id",))
 SCORES = Table(
-    "scores", "_id string, revision bigint, posts bigint, score bigint", key=("_id", "revision")
+    "scores",
+    f"_id string, revision bigint, days array<struct<number bigint, posts bigint, effect {EFFECT_TYPE}>>",
+    key=("_id", "revision"),
 )
 
 
 def with_revision(headlines: DataFrame, origin: Column | str) -> DataFrame:
-    """Stamp rows for the store. Writing the same row from the same `origin` is one revision."""
-    return headlines.withColumn("revision", F.xxhash64(origin, *STORED_COLUMNS))
+    """Stamp rows for the store, with the bag that posts are matched with.
+
+    One wording of an `_id` from one `origin` is one revision, whatever its score.
+    """
+    stamped = headlines.withColumn("revision", F.xxhash64(origin, "_id", "original_text"))
+    return with_bag(stamped, tokens("text"))
+
+
+def _posts() -> Column:
+    return F.zeroifnull(F.expr("aggregate(days.posts, 0L, (total, posts) -> total + posts)"))
 
 
 class HeadlineStore:
@@ -54,10 +68,14 @@ class HeadlineStore:
         """Like `read`, with the `revision`, its `publisher_score` and the `posts` it has won."""
         return self.with_engagement(self.content.read(HEADLINES))
 
+    def posts_ever(self) -> DataFrame:
+        """Per `_id`, the `posts_ever` assigned to it, including those of revisions that were replaced."""
+        return self.engagement.read(SCORES).groupBy("_id").agg(F.sum(_posts()).alias("posts_ever"))
+
     def with_engagement(self, headlines: DataFrame) -> DataFrame:
         """Bring rows of `HEADLINES` up to their current score, as in `read_detailed`."""
         published = headlines.withColumnRenamed("score", "publisher_score")
         joined = published.join(self.engagement.read(SCORES), list(SCORES.key), "left").withColumns(
-            {"score": F.coalesce("score", "publisher_score"), "posts": F.zeroifnull("posts")}
+            {"score": after_effects("publisher_score", "days.effect"), "posts": _posts()}
         )
         return joined.select(*STORED_COLUMNS, "revision", "publisher_score", "posts")

@@ -8,15 +8,16 @@ a failed change leaves no trace in the tables and every earlier version stays re
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.functions.numbers import floor_div
 from newsloom.operators.joins import lookup
 from newsloom.operators.ranking import first_per_group
 from newsloom.session import shuffle_after_unions
@@ -29,11 +30,21 @@ _MANIFEST = "manifest.json"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, DDL schema and key. Key columns are never null."""
+    """A table's name, DDL schema and key. Key columns are never null.
+
+    `slots` may name a bigint key column and a width. Spark then partitions the table by ranges of that
+    column, so that a read of a few slots leaves the others alone.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
+    slots: tuple[str, int] | None = None
+
+    def slot(self) -> Column:
+        """The number of a row's slot."""
+        column, width = self.slots
+        return floor_div(F.col(column), width)
 
     @cached_property
     def fields(self) -> StructType:
@@ -51,9 +62,18 @@ class _Part(NamedTuple):
 class Snapshot:
     """The tables as of one version."""
 
-    def __init__(self, root: Location, parts: dict[str, list[_Part]]) -> None:
+    def __init__(self, root: Location, parts: dict[str, list[_Part]], slots: list[int] | None = None) -> None:
         self._root = root
         self._parts = parts
+        self._slots = slots
+
+    def within(self, slots: Collection[int] | None) -> "Snapshot":
+        """A view in which the tables that have slots hold only these, or all for None."""
+        return Snapshot(self._root, self._parts, None if slots is None else sorted(slots))
+
+    def writes(self, table: Table) -> int:
+        """How often `table` has been written to."""
+        return self._parts[table.name][-1].write + 1 if self.has(table) else 0
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever written to `table`."""
@@ -84,8 +104,15 @@ class Snapshot:
         return first_per_group(rows, table.key, [F.desc("_write")]) if len(parts) > 1 else rows
 
     def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
-        reader = self._root.spark.read.schema(f"{table.schema}, _deleted boolean, _write bigint")
-        return reader.parquet(*[f"{self._root.path}/{part.folder}" for part in parts])
+        schema = f"{table.schema}, _deleted boolean, _write bigint"
+        folders = [f"{self._root.path}/{part.folder}" for part in parts]
+        if not table.slots:
+            return self._root.spark.read.schema(schema).parquet(*folders)
+        reader = self._root.spark.read.schema(f"{schema}, part string, slot bigint")
+        rows = reader.option("basePath", f"{self._root.path}/{table.name}").parquet(*folders)
+        if self._slots is not None:
+            rows = rows.where(F.col("slot").isin(self._slots))
+        return rows.drop("part", "slot")
 
 
 class Transaction(Snapshot):
@@ -105,9 +132,8 @@ class Transaction(Snapshot):
             deletions = delete.select(*table.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
             changes = first_per_group(changes, table.key, ["_deleted"])
-        parts = self._parts.get(table.name, [])
-        part = self._write(table, changes, parts[-1].write + 1 if parts else 0, merges=0)
-        self._parts[table.name] = self._merged(table, [*parts, part])
+        part = self._write(table, changes, self.writes(table), merges=0)
+        self._parts[table.name] = self._merged(table, [*self._parts.get(table.name, []), part])
         return _present(table, self._scan(table, [part]))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -124,9 +150,11 @@ class Transaction(Snapshot):
         return json.dumps({"tables": self._parts, "progress": progress})
 
     def _write(self, table: Table, changes: DataFrame, write: int, merges: int) -> _Part:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+        folder = f"{table.name}/{'part=' if table.slots else ''}{uuid.uuid4().hex}"
         number = F.lit(write).cast("bigint").alias("_write")
-        changes.select(*table.fields.names, "_deleted", number).write.parquet(f"{self._root.path}/{folder}")
+        rows = changes.select(*table.fields.names, "_deleted", number)
+        writer = rows.withColumn("slot", table.slot()).write.partitionBy("slot") if table.slots else rows.write
+        writer.parquet(f"{self._root.path}/{folder}")
         return _Part(folder, write, merges)
 
     def _merged(self, table: Table, parts: list[_Part]) -> list[_Part]:

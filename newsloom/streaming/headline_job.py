@@ -29,12 +29,14 @@ LEDGER = Table(
     written bigint, inserted bigint""",
     key=("batch",),
 )
+_BATCH_GROUPS = ("batch", 64)
 _MESSAGES = Table(
     "messages",
     "batch bigint, msg_offset bigint, _id string, text string, source string, reason string",
     key=("batch", "msg_offset"),
+    slots=_BATCH_GROUPS,
 )
-_WRITES = Table("writes", f"batch bigint, {HEADLINES.schema}", key=("batch", "_id"))
+_WRITES = Table("writes", f"batch bigint, {HEADLINES.schema}", key=("batch", "_id"), slots=_BATCH_GROUPS)
 
 # The row that the job found in the store is kept as the write of a batch before all others.
 _FOUND = MIN_BIGINT
@@ -50,11 +52,11 @@ def start_headline_job(
 
 def apply_messages(rules: Corroboration, change: Transaction, messages: DataFrame) -> None:
     """Bring the store's content up to date with `messages`; repeated ones change nothing."""
-    arrived, in_span = _record_messages(change, messages)
+    arrived, groups = _record_messages(change, messages)
     batches = arrived.select("batch")
 
     def of_batches(tables: Snapshot, table: Table) -> DataFrame:
-        return tables.read(table, among=batches).where(in_span)
+        return tables.within(groups).read(table, among=batches)
 
     headlines = of_batches(change, _MESSAGES).where(F.isnull("reason"))
     writes = materialize(with_revision(rules.writes(headlines), "batch"))
@@ -77,13 +79,12 @@ def apply_messages(rules: Corroboration, change: Transaction, messages: DataFram
     _post_to_ledger(change, entries)
 
 
-def _record_messages(change: Transaction, messages: DataFrame) -> tuple[DataFrame, Column]:
-    """Save and return the checked messages, and a range of batches by which Parquet skips the rest."""
+def _record_messages(change: Transaction, messages: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Save and return the checked messages, and the groups of batches that they belong to."""
     checked = with_batch(check_headlines(messages.select("msg_offset", "value").distinct()))
-    span = Observation()
-    checked = checked.observe(span, F.min("batch").alias("first"), F.max("batch").alias("last"))
-    arrived = change.upsert(_MESSAGES, checked)
-    return arrived, F.col("batch").between(span.get["first"], span.get["last"])
+    seen = Observation()
+    arrived = change.upsert(_MESSAGES, checked.observe(seen, F.collect_set(_MESSAGES.slot()).alias("groups")))
+    return arrived, seen.get["groups"]
 
 
 def _moves(before: Snapshot, batches: DataFrame, writes: DataFrame, old_writes: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 A stream-stream join cannot do this: it joins on equal keys only, and cannot take a result back
 when a late message moves a headline's first time. The rows seen so far are kept in tables
 instead. Each trigger works out which headlines it may have affected, and counts only those again,
-against the stretch of history around them.
+against the days around them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.functions.json_text import to_document
+from newsloom.functions.numbers import floor_div
 from newsloom.functions.text import TextCleaner
 from newsloom.functions.times import DAY, HOUR, from_micros, to_micros
 from newsloom.functions.vectors import digest
@@ -32,8 +33,9 @@ POSTS_AROUND = Table(
     f"{_HEADLINE}, first_sent_at timestamp_ntz, posts_before bigint, posts_after bigint",
     key=("key",),
 )
-_HEADLINES = Table("headlines", f"{_HEADLINE}, {_TIMED_BAG}", key=("key",))
-_POSTS = Table("posts", f"msg_offset bigint, post_id string, {_TIMED_BAG}", key=("at", "msg_offset"))
+_DAYS = ("at", DAY)
+_HEADLINES = Table("headlines", f"{_HEADLINE}, {_TIMED_BAG}", ("at", "key"), _DAYS)
+_POSTS = Table("posts", f"msg_offset bigint, post_id string, {_TIMED_BAG}", ("at", "msg_offset"), _DAYS)
 
 
 def start_cross_batch_corroboration(
@@ -42,10 +44,9 @@ def start_cross_batch_corroboration(
     """Keep `CORROBORATED`: each distinct headline, scored by its partners within `span`."""
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
-        news = _record_headlines(change, arrived, cleaner)
-        vacated = change.before.read(_HEADLINES, among=news.select("key"))
+        news, vacated = _record_headlines(change, arrived, cleaner)
         subjects = _with_neighbours(change, news, news.union(vacated), HEADLINE_THRESHOLD, span)
-        others = change.read(_HEADLINES).where(_near(subjects, span))
+        others = _near(change, _HEADLINES, subjects, span)
         counts = count_partners(subjects, others, HEADLINE_THRESHOLD, span)
         scores = {
             "matches": F.zeroifnull("matches"),
@@ -70,19 +71,21 @@ def start_headline_post_join(
     )
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
-        news = _record_headlines(change, arrived.where(~F.col("is_post")), cleaner)
+        news, _ = _record_headlines(change, arrived.where(~F.col("is_post")), cleaner)
         posts = with_bag(decode_posts(arrived.where("is_post")), cleaner.tokens("text"))
         posts = posts.withColumns({"post_id": F.col("_id"), "at": to_micros("sent_at")})
         subjects = _with_neighbours(change, news, change.upsert(_POSTS, posts), POST_THRESHOLD, span)
-        nearby = change.read(_POSTS).where(_near(subjects, span))
+        nearby = _near(change, _POSTS, subjects, span)
         counted = count_posts_around(subjects, nearby, POST_THRESHOLD, span)
         change.upsert(POSTS_AROUND, counted.withColumn("first_sent_at", from_micros(F.col("at"))))
 
     return run.start_commits(both, tables, apply)
 
 
-def _record_headlines(change: Transaction, messages: DataFrame, cleaner: TextCleaner) -> DataFrame:
-    """Save and return the headlines that are new, or that were sent earlier than known so far."""
+def _record_headlines(
+    change: Transaction, messages: DataFrame, cleaner: TextCleaner
+) -> tuple[DataFrame, DataFrame]:
+    """Save and return the headlines that are new or were sent earlier than known, and the rows they vacate."""
     identity = ["_id", "source", "text"]
     firsts = decode_headlines(messages).groupBy(*identity)
     key = digest(to_document(*identity))
@@ -90,7 +93,9 @@ def _record_headlines(change: Transaction, messages: DataFrame, cleaner: TextCle
     known = change.read(_HEADLINES, among=firsts.select("key"))
     compared = firsts.join(known.select("key", F.col("at").alias("known_at")), "key", "left")
     news = compared.where(F.isnull("known_at") | (F.col("at") < F.col("known_at")))
-    return change.upsert(_HEADLINES, with_bag(news, cleaner.tokens("text")))
+    news = materialize(with_bag(news, cleaner.tokens("text")))
+    vacated = news.where("known_at IS NOT NULL").withColumn("at", F.col("known_at"))
+    return change.upsert(_HEADLINES, news, delete=vacated), vacated.select(*_HEADLINES.fields.names)
 
 
 def _with_neighbours(
@@ -99,12 +104,14 @@ def _with_neighbours(
     """The headlines `news`, and the saved ones whose counts the rows `causes` may have changed."""
     if not change.before.has(_HEADLINES):
         return news
-    settled = change.read(_HEADLINES).where(_near(causes, span)).join(news, "key", "left_anti")
+    settled = _near(change, _HEADLINES, causes, span).join(news, "key", "left_anti")
     neighbours = possibly_matching(materialize(settled), causes, threshold, span)
     return materialize(news.unionByName(neighbours))
 
 
-def _near(rows: DataFrame, span: int) -> Column:
-    """A literal range of `at` around `rows`, by which Parquet skips the rest of the history."""
-    first, last = rows.agg(F.min("at"), F.max("at")).first()
-    return F.lit(False) if first is None else F.col("at").between(first - span, last + span)
+def _near(change: Transaction, table: Table, rows: DataFrame, span: int) -> DataFrame:
+    """The part of `table` that may lie within `span` of `rows`. Only the days around them are read."""
+    days = F.sequence(floor_div(F.col("at") - span, DAY), floor_div(F.col("at") + span, DAY))
+    near = rows.select("at", F.explode(days).alias("day"))
+    days, first, last = near.agg(F.collect_set("day"), F.min("at") - span, F.max("at") + span).first()
+    return change.within(days).read(table).where(F.col("at").between(F.lit(first), F.lit(last)))

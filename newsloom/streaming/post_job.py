@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from newsloom.functions.text import TextCleaner
 from newsloom.functions.times import HOUR, from_micros, period_start, to_micros
 from newsloom.jobs.tally import TOTALS, count_posts, rescore, with_headline_revision
-from newsloom.operators.assignment import PostMatches
+from newsloom.operators.assignment import PostMatches, stored_bags
 from newsloom.operators.ranking import top_per_group
 from newsloom.operators.scoring import SCORING_INTERVAL
 from newsloom.sources.headline_store import HEADLINES, HeadlineStore
 from newsloom.sources.messages import decode_posts
 from newsloom.sources.table_set import Table, TableSet, Transaction
 from newsloom.streaming.runner import StreamRun
+from newsloom.workspace import materialize
 
 DEFAULT_TRIGGER = "2 seconds"
 
@@ -34,11 +35,11 @@ class Counting:
     period: int | None
     compounding: bool
 
-    def assigned(self, messages: DataFrame, stored: DataFrame, cleaner: TextCleaner) -> DataFrame:
-        """The winning message of each post and `period`, labelled with the `job`."""
+    def assigned(self, messages: DataFrame, bags: DataFrame, cleaner: TextCleaner) -> DataFrame:
+        """The winning message of each post and `period` among `stored_bags`, labelled with the `job`."""
         period = F.lit(0) if self.period is None else to_micros(period_start("sent_at", self.period))
         posts = decode_posts(messages).withColumn("period", period)
-        assigned = PostMatches.find(posts, stored, cleaner).assigned(within=["period"])
+        assigned = PostMatches.of_trigger(posts, bags, cleaner).assigned(within=["period"])
         return assigned.withColumn("job", F.lit(self.job))
 
 
@@ -60,8 +61,9 @@ def start_post_job(
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
         headlines = store.content.read(HEADLINES)
-        assigned = with_headline_revision(counting.assigned(arrived, headlines, cleaner), headlines)
-        rescore(change, count_posts(change, assigned, counting.compounding), headlines)
+        bags = headlines.selectExpr("_id AS headline_key", "bag", "vector")
+        assigned = with_headline_revision(counting.assigned(arrived, bags, cleaner), headlines)
+        rescore(change, count_posts(change, assigned, counting.compounding))
 
     return run.start_commits(messages, store.engagement, apply)
 
@@ -75,11 +77,13 @@ def start_hourly_top(
     limit: int = 10,
 ) -> StreamingQuery:
     """Keep `HOURLY_TOP`, each hour's headlines with the most engagement, up to date."""
+    bags = materialize(stored_bags(stored))
 
     def apply(change: Transaction, arrived: DataFrame) -> None:
-        assigned = _HOURLY.assigned(arrived, stored, cleaner).withColumn("revision", F.lit(0))
-        hours = count_posts(change, assigned, _HOURLY.compounding).select("period")
-        totals = change.read(TOTALS, among=hours).where(F.col("posts") > 0)
+        assigned = _HOURLY.assigned(arrived, bags, cleaner).withColumn("revision", F.lit(0))
+        touched = count_posts(change, assigned, _HOURLY.compounding)
+        hours = touched.totals.select("period")
+        totals = change.within(touched.days).read(TOTALS, among=hours).where(F.col("posts") > 0)
         ranking = top_per_group(totals, ["period"], [F.desc("engagement"), "headline_key"], limit)
         hour_start = from_micros(F.col("period")).alias("hour_start")
         outdated = change.read(HOURLY_TOP, among=hours.select(hour_start))

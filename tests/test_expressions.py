@@ -1,10 +1,12 @@
 """JSON, integer, time and vector expressions at their edges."""
 
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.functions.effects import after_effects, effect_of
 from newsloom.functions.json_text import parse_document
 from newsloom.functions.numbers import MAX_BIGINT, MIN_BIGINT, floor_div, saturating_add
 from newsloom.functions.times import HOUR, period_start, publication_time
@@ -23,6 +25,10 @@ def test_only_one_complete_object_is_a_document(spark):
         '{"score": 7} x': None,
         '{"score": 7}, {"score": 8}': None,
         '[{"score": 7}]': None,
+        '{"score": 7}],"x":[1': None,
+        '{"score": 7}],"newsloom_end_of_document":true}': None,
+        '{"score": 7},"newsloom_end_of_document":true}': None,
+        '{"score": 7, "text": "]"}': (7,),
         "null": None,
         "": None,
     }
@@ -41,6 +47,27 @@ def test_sums_stop_at_the_ends_of_the_range(spark):
     assert evaluate(spark, doubled, "n bigint", values) == [MIN_BIGINT, 6, MAX_BIGINT, None]
 
 
+def test_an_effect_does_to_any_score_what_its_steps_would(spark):
+    chance, cases = random.Random(5), []
+    numbers = [0, 1, -1, 2, -3, 1000, -1000, 2**31, -(2**40), 2**62, MAX_BIGINT, MIN_BIGINT]
+    for _ in range(400):
+        pool, length = numbers[: chance.choice([3, 7, 12])], chance.choice([0, 1, 2, 5, 70])
+        steps = [(chance.choice([1, 1, 2, 3, 1000, 2**31]), chance.choice(pool)) for _ in range(length)]
+        # Steps that leave -7 where it is, while they send its neighbours to the ends of the range.
+        balanced = [(factor, 7 * (factor - 1)) for factor, _ in steps]
+        cases += [(chance.choice(pool), steps), (chance.choice([-8, -7, -6]), balanced)]
+
+    def stepped(score: int, steps: list[tuple[int, int]]) -> int:
+        for factor, gain in steps:
+            score = max(MIN_BIGINT, min(score * factor + gain, MAX_BIGINT))
+        return score
+
+    rows = frame(spark, "score bigint, steps array<struct<factor bigint, gain bigint>>", [*cases, (None, [])])
+    twice = rows.withColumn("effects", F.array_repeat(effect_of("steps"), 2))
+    results = [score for (score,) in twice.select(after_effects("score", "effects")).collect()]
+    assert results == [*(stepped(score, steps * 2) for score, steps in cases), None]
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
 def test_times_do_not_depend_on_the_session_zone(spark, zone):
     session = spark.newSession()

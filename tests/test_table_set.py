@@ -42,6 +42,20 @@ def test_the_newest_change_of_a_key_wins_also_after_merges(spark, tables, put, m
     assert rows_of(tables.snapshot(version=2).read(COUNTS)) == [("a", 1), ("b", 1), ("c", 2)]
 
 
+def test_a_read_of_some_slots_does_not_open_the_others(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "PARTS_PER_MERGE", 2)
+    timed = Table("timed", "at bigint, n int", key=("at",), slots=("at", 10))
+    for rows in ([(-1, 0), (5, 0), (50, 0)], [], [(5, 1), (55, 1), (100, 1)]):
+        tables.commit(lambda change, rows=rows: change.upsert(timed, frame(spark, timed.schema, rows)))
+    assert len(rows_of(tables.read(timed))) == 5
+
+    # The files between the two wanted slots are deliberately spoilt.
+    between = list(tmp_path.glob("timed/*/slot=5/*.parquet"))
+    for file in between:
+        file.write_bytes(b"not Parquet")
+    assert between and rows_of(tables.snapshot().within([0, 10]).read(timed)) == [(100, 1), (5, 1)]
+
+
 def test_a_failed_change_leaves_no_trace(tables, put):
     def fail_after_writing(change):
         put(a=2)(change)
