@@ -21,13 +21,16 @@ from newsloom.plans import catalog
 from newsloom.session import build_session, connector_options
 from newsloom.sources.headline_store import HeadlineStore
 from newsloom.sources.table_set import TableSet
-from newsloom.sources.tables import Tables, read_cleaner, read_table
-from newsloom.sources.topics import FolderTopic, KafkaTopic
+from newsloom.sources.tables import FILES_PER_TRIGGER, Tables, read_cleaner, read_table
+from newsloom.sources.topics import BATCH_OFFSETS, LATEST, FolderTopic, KafkaTopic
 from newsloom.streaming import headline_job, post_job
+from newsloom.streaming.archive import TopicArchive
 from newsloom.streaming.relays import start_kafka_relay
-from newsloom.streaming.runner import AVAILABLE_NOW, StreamRun, await_all
+from newsloom.streaming.runner import AVAILABLE_NOW, StreamRun, await_all, await_first_trigger, stopping
 
 _KAFKA = "kafka:"
+_TRIGGERS = {"headlines": headline_job.DEFAULT_TRIGGER, "posts": post_job.DEFAULT_TRIGGER}
+_OFFSETS_PER_TRIGGER = {"headlines": BATCH_OFFSETS, "posts": None}
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -69,17 +72,23 @@ def build_parser() -> argparse.ArgumentParser:
     add("publish-headlines", _publish_headlines, pages=pages, responses=responses, topic=topic, report=report)
     add("publish-posts", _publish_posts, trends="table of trend lists", results="table of posts", topic=topic)
     relay = add("relay", _relay, source=topic, to="name of the Kafka topic", checkpoint="folder of progress")
-    _add_stream_options(relay, headline_job.DEFAULT_TRIGGER)
+    _add_stream_options(relay, "headlines")
 
     headlines = add("headline-job", _headline_job, source=source, store=store)
-    _add_stream_options(headlines, headline_job.DEFAULT_TRIGGER)
+    _add_stream_options(headlines, "headlines")
     headlines.add_argument("--publishers", nargs="+", default=PUBLISHERS, help="sources, in merging order")
     posts = add("post-job", _post_job, source=source, store=store)
-    _add_stream_options(posts, post_job.DEFAULT_TRIGGER)
+    _add_stream_options(posts, "posts")
     posts.add_argument("--count-once", action="store_true", help="add each post once, without compounding")
     for job in (headlines, posts):
         job.add_argument("--checkpoint", help="folder of progress (default: inside the store)")
 
+    for kind, files in (("headlines", 1), ("posts", None)):
+        archive = add(f"archive-{kind}", _archive, source=source, archive="folder of the topic's archive")
+        _add_stream_options(archive, kind, files)
+        archive.add_argument("--checkpoint", help="folder of progress (default: inside the archive)")
+        archive.set_defaults(start_offset=LATEST)
+
     add("rebuild", _rebuild, data=data, into="folder for both topics and the store")
     load = add("load", _load, topic=topic, store=store)
     backlog = add("backlog", _backlog, topic=topic, store=store)
@@ -101,14 +110,28 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_stream_options(command: argparse.ArgumentParser, trigger: str) -> None:
+def rate_limit(options: Namespace) -> int | None:
+    """The most Kafka offsets, or files of a folder, that a trigger takes; None leaves it to the source."""
+    default = options.default_offsets if options.source.startswith(_KAFKA) else options.default_files
+    return default if options.max_per_trigger is None else options.max_per_trigger
+
+
+def _add_stream_options(command: argparse.ArgumentParser, kind: str, files: int | None = None) -> None:
+    offsets = _OFFSETS_PER_TRIGGER[kind]
+    command.set_defaults(default_offsets=offsets, default_files=files)
     command.add_argument(
-        "--trigger", default=trigger, help=f"an interval or {AVAILABLE_NOW} (default: %(default)s)"
+        "--trigger", default=_TRIGGERS[kind], help=f"an interval or {AVAILABLE_NOW} (default: %(default)s)"
     )
     command.add_argument(
-        "--start-offset", help="a folder's first msg_offset; for Kafka earliest, latest (default) or JSON"
+        "--start-offset",
+        help="earliest, latest, a folder's first msg_offset or Kafka's JSON offsets "
+        "(default: latest for Kafka and for archives, otherwise earliest)",
+    )
+    command.add_argument(
+        "--max-per-trigger",
+        type=int,
+        help=f"limit on files (default: {files or FILES_PER_TRIGGER}) or on Kafka offsets (default: {offsets})",
     )
-    command.add_argument("--max-per-trigger", type=int, help="limit on files, or on Kafka offsets")
 
 
 def _add_connector_options(command: argparse.ArgumentParser, default: str | None) -> None:
@@ -163,6 +186,17 @@ def _post_job(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Archive a running topic's raw messages, and backfill those from before the start."""
+    topic, archive = _topic(spark, options), TopicArchive(spark, options.archive)
+    run = StreamRun(options.checkpoint or f"{options.archive}/checkpoint", options.trigger)
+    stream = archive.start(topic.stream(options.start_offset, rate_limit(options), run.checkpoint), run)
+    with stopping(stream):
+        await_first_trigger(stream)
+        archive.backfill(topic.skipped(options.start_offset, run.checkpoint))
+        await_all(stream)
+
+
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the scored store from raw captures, through all stages."""
     rebuild_store(Tables(spark, options.data), options.into)
@@ -216,14 +250,16 @@ def _write(rows: DataFrame, options: Namespace) -> None:
 def _run_stream(
     spark: SparkSession, options: Namespace, start: Callable[[DataFrame, StreamRun], StreamingQuery]
 ) -> None:
-    if options.source.startswith(_KAFKA):
-        topic = KafkaTopic(spark, options.source.removeprefix(_KAFKA), connector_options(spark, "kafka"))
-    else:
-        topic = FolderTopic(spark, options.source)
     checkpoint = options.checkpoint or f"{options.store}/checkpoints/{options.command}"
-    messages = topic.stream(options.start_offset, options.max_per_trigger)
+    messages = _topic(spark, options).stream(options.start_offset, rate_limit(options), checkpoint)
     await_all(start(messages, StreamRun(checkpoint, options.trigger)))
 
 
+def _topic(spark: SparkSession, options: Namespace) -> FolderTopic | KafkaTopic:
+    if options.source.startswith(_KAFKA):
+        return KafkaTopic(spark, options.source.removeprefix(_KAFKA), connector_options(spark, "kafka"))
+    return FolderTopic(spark, options.source)
+
+
 def _cleaner(spark: SparkSession, options: Namespace) -> TextCleaner:
     return read_cleaner(spark, options.stop_words) if options.stop_words else TextCleaner()

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import publication_time
 from newsloom.jobs import audit, store_upkeep
 from newsloom.jobs.rebuild import rebuild_store
+from newsloom.jobs.replay import replay_topics
 from newsloom.operators import headline_history
 from newsloom.operators.corroboration import Corroboration, with_batch
 from newsloom.plans.inputs import seeded_store
 from newsloom.sources.headline_store import STORED_COLUMNS, HeadlineStore
 from newsloom.sources.messages import decode_headlines
 from newsloom.sources.tables import Tables
-from newsloom.workspace import scratch_folder
+from newsloom.workspace import materialize, scratch_folder
 
 
 def captures_to_scored_store(
@@ -22,6 +23,19 @@ def captures_to_scored_store(
     return rebuild_store(Tables(spark, data_dir), work_dir or scratch_folder(spark, "rebuild")).read()
 
 
+def replay_topics_in_time_order(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The store, recovered from both topics so that each post meets the headlines stored at its time.
+
+    The new store in `work_dir` appears whole or not at all, so a failed run can simply be repeated.
+    """
+    tables = Tables(spark, data_dir)
+    topics = tables.spread("headline_messages"), tables.spread("post_messages")
+    rows = materialize(replay_topics(tables.read("stored_headlines"), *topics, Corroboration(tables.cleaner)))
+    store = HeadlineStore(spark, work_dir or scratch_folder(spark, "store"))
+    store.seed(rows)
+    return store.read().join(rows.select("_id", "posts", "overwritten_posts"), "_id")
+
+
 def rescore_store_once(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The store after the whole post topic has been applied to it as one backlog."""
     tables = Tables(spark, data_dir)

@@ -4,21 +4,31 @@ Each job keeps its tables and its checkpoint in `work_dir`, by default a new fol
 with the same folder, it resumes, and reads only the files that were added to its input.
 """
 
+from contextlib import AbstractContextManager
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.operators.corroboration import Corroboration
 from newsloom.plans.inputs import seeded_store
 from newsloom.sources.headline_store import STORED_COLUMNS, HeadlineStore
 from newsloom.sources.table_set import TableSet
 from newsloom.sources.tables import Tables
-from newsloom.sources.topics import FolderTopic
+from newsloom.sources.topics import LATEST, FolderTopic
 from newsloom.streaming import live_matching, monitors, relays
+from newsloom.streaming.archive import TopicArchive
 from newsloom.streaming.headline_job import LEDGER, start_headline_job
 from newsloom.streaming.post_job import COUNT_ONCE, HOURLY_TOP, start_hourly_top, start_post_job
-from newsloom.streaming.runner import StreamRun, await_all
+from newsloom.streaming.runner import AVAILABLE_NOW, StreamRun, await_all, stopping
 from newsloom.workspace import scratch_folder
 
+# The timed trigger of the queries that feed a topic themselves and have nothing to wait for.
+_BRISK_TRIGGER = "200 milliseconds"
+# An archive joins its topic this many deliveries before the end, each the size of a poll.
+_LIVE_DELIVERIES, _DELIVERY_MESSAGES = 4, 300
+
 
 class _Job:
     """The inputs of a job and the places that it writes to."""
@@ -29,8 +39,8 @@ class _Job:
         self.output = f"{self.folder}/output"
         self.tables = TableSet(spark, self.output)
 
-    def run(self, name: str = "job") -> StreamRun:
-        return StreamRun(f"{self.folder}/checkpoints/{name}")
+    def run(self, name: str = "job", trigger: str = AVAILABLE_NOW) -> StreamRun:
+        return StreamRun(f"{self.folder}/checkpoints/{name}", trigger)
 
     def store(self) -> HeadlineStore:
         return seeded_store(self.inputs, f"{self.folder}/store")
@@ -45,6 +55,22 @@ class _Job:
         is_early = F.col("msg_offset") <= (0 if first is None else (first + last) // 2)
         return [messages.where(is_early), messages.where(~is_early)]
 
+    def backlog_and_deliveries(self, name: str) -> list[DataFrame]:
+        """All messages of a table in offset order: the backlog, and then each live delivery as one file."""
+        messages, parts = self.inputs.read(name), _LIVE_DELIVERIES + 1
+        newest = messages.select("msg_offset").orderBy(F.desc("msg_offset")).take(parts * _DELIVERY_MESSAGES)
+        offsets = sorted(offset for (offset,) in newest) or [0]
+        starts = [offsets[len(offsets) * number // parts] for number in range(1, parts)]
+        spans = [F.col("msg_offset").between(low, high - 1) for low, high in pairwise([*starts, offsets[-1] + 1])]
+        backlog = messages.where(F.col("msg_offset") < starts[0])
+        return [backlog, *[messages.where(span).repartition(1) for span in spans]]
+
+
+def _deliver(topic: FolderTopic, deliveries: list[DataFrame]) -> None:
+    """Add those of `deliveries` that an earlier run has not added."""
+    for messages in deliveries[topic.deliveries() :]:
+        topic.append(messages)
+
 
 def headline_stream_to_store(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -93,17 +119,63 @@ def concurrent_streams_one_store(
 ) -> DataFrame:
     """The store after the headline job and the post job have run side by side.
 
-    Each job has its own checkpoint. The texts and publisher scores are always those of the
-    headline job alone; which headlines the posts find depends on how far that job has come.
+    Both run on timed triggers while their topics arrive in halves, and each is restarted once while
+    the other runs on. The texts and publisher scores are always those of the headline job alone;
+    which headlines the posts find depends on how far that job has come. Every assigned post is
+    in its row's `posts` or, if a later batch has replaced the headline, in its `replaced_posts`.
     """
     job = _Job(spark, data_dir, work_dir)
     store, cleaner = job.store(), job.inputs.cleaner
-    headlines, posts = job.inputs.stream("headline_messages"), job.inputs.spread_stream("post_messages")
-    await_all(
-        start_headline_job(headlines, store, Corroboration(cleaner), job.run("headlines")),
-        start_post_job(posts, store, cleaner, job.run("posts")),
-    )
-    return store.read_detailed().select(*STORED_COLUMNS, "publisher_score", "posts")
+    headlines, headline_halves = job.topic("headlines"), job.halves("headline_messages")
+    posts, post_halves = job.topic("posts"), job.halves("post_messages")
+
+    def headline_job() -> AbstractContextManager[StreamingQuery]:
+        run = job.run("headlines", _BRISK_TRIGGER)
+        return stopping(start_headline_job(headlines.stream(), store, Corroboration(cleaner), run))
+
+    def post_job() -> AbstractContextManager[StreamingQuery]:
+        return stopping(start_post_job(posts.stream(), store, cleaner, job.run("posts", _BRISK_TRIGGER)))
+
+    _deliver(headlines, headline_halves[:1])
+    _deliver(posts, post_halves[:1])
+    with headline_job() as headline_stream:
+        headline_stream.processAllAvailable()
+        with post_job() as post_stream:
+            headline_stream.stop()
+            _deliver(headlines, headline_halves)
+            with headline_job() as restarted_headlines:
+                post_stream.processAllAvailable()
+                post_stream.stop()
+                _deliver(posts, post_halves)
+                restarted_headlines.processAllAvailable()
+                with post_job() as restarted_posts:
+                    restarted_posts.processAllAvailable()
+    replaced = (F.zeroifnull("posts_ever") - F.col("posts")).alias("replaced_posts")
+    detailed = store.read_detailed().join(store.posts_ever(), "_id", "left")
+    return detailed.select(*STORED_COLUMNS, "publisher_score", "posts", replaced)
+
+
+def archive_live_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every raw message of both topics, archived by streams that join them at their latest offsets.
+
+    The last messages of each table arrive while its stream runs, and during one stop. All earlier
+    ones are backfilled and have no `trigger_no`. A headline trigger takes one delivery at most.
+    """
+    job = _Job(spark, data_dir, work_dir)
+    headlines = _archive_topic(job, "headlines", "headline_messages", files_per_trigger=1)
+    return headlines.unionByName(_archive_topic(job, "posts", "post_messages"))
+
+
+def _archive_topic(job: _Job, name: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    topic, archive = job.topic(name), TopicArchive(job.inputs.spark, f"{job.output}/{name}")
+    deliveries, run = job.backlog_and_deliveries(table), job.run(name, _BRISK_TRIGGER)
+    for before_start, before_stop in ((1, 2), (len(deliveries) - 1, len(deliveries))):
+        _deliver(topic, deliveries[:before_start])
+        with stopping(archive.start(topic.stream(LATEST, files_per_trigger, run.checkpoint), run)) as stream:
+            _deliver(topic, deliveries[:before_stop])
+            archive.backfill(topic.skipped(LATEST, run.checkpoint))
+            stream.processAllAvailable()
+    return archive.read().select(F.lit(name).alias("topic"), "*")
 
 
 def stream_clean_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.models.idf import IdfWeights
+from newsloom.models.vectoriser import Vectoriser, vector_parts
 from newsloom.operators import terms
 from newsloom.operators.trends import search_headlines
 from newsloom.plans.inputs import archive_bags, topic_posts
 from newsloom.sources.captures import extract_trends
+from newsloom.sources.messages import decode_headlines
 from newsloom.sources.tables import Tables
 from newsloom.workspace import materialize, scratch_folder
 
@@ -42,6 +44,21 @@ def fit_idf_weights(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return IdfWeights.load(spark, folder).table.select("term", "df", "idf")
 
 
+def headline_feature_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each headline message as a hashed, idf-weighted unit vector, by a vectoriser fitted on the archive.
+
+    `work_dir` gets the saved vectoriser and the table `features`, whose vector column MLlib takes as
+    it is. The result is that table as read back, with the vectors spelt out.
+    """
+    tables, folder = Tables(spark, data_dir), work_dir or scratch_folder(spark, "features")
+    words = tables.cleaner.tokens("text")
+    Vectoriser.fit(terms.usable(tables.spread("headline_archive")), words).save(f"{folder}/vectoriser")
+    vectoriser = Vectoriser.load(spark, f"{folder}/vectoriser")
+    table = vectoriser.with_features(decode_headlines(tables.spread("headline_messages")), words)
+    table.select("msg_offset", "_id", "features").write.parquet(f"{folder}/features")
+    return spark.read.parquet(f"{folder}/features").select("msg_offset", "_id", *vector_parts("features"))
+
+
 def headline_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline's three most telling terms."""
     bags = materialize(archive_bags(Tables(spark, data_dir)).select("headline_id", "bag"))

@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def matches_any(self) -> bool:
+        """Whether anything matches this location, taken as a glob pattern."""
+        return bool(self._system.globStatus(self._handle))
+
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 
@@ -71,6 +75,12 @@ class NumberedFolders:
     def __getitem__(self, number: int) -> Location:
         return self._parent / f"{self._prefix}-{number:010d}"
 
+    def pattern_after(self, number: int) -> str:
+        """A glob pattern for the folders with a higher number, whether they exist yet or not."""
+        digits = f"{number:010d}"
+        higher = [f"{digits[:n]}[{int(digit) + 1}-9]*" for n, digit in enumerate(digits) if digit != "9"]
+        return f"{self._parent.path}/{self._prefix}-{{{','.join(higher)}}}"
+
     def last(self) -> int:
         """The highest number in use, 0 if none; found by bisection, without listing the parent."""
         present, absent = 0, 1

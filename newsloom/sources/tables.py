@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.text import TextCleaner
+from newsloom.session import connector_options
 from newsloom.sources.files import Location
 
 MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp_ntz, value binary"
@@ -34,6 +35,7 @@ SCHEMAS = {
 }
 
 MAX_STOP_WORDS = 100_000
+FILES_PER_TRIGGER = 1000
 # Below this much input per core, Spark would read a table with fewer tasks than there are cores.
 _SMALL_INPUT_BYTES_PER_CORE = 128 * 2**20
 _MIN_BYTES_PER_TASK = 128 * 2**10
@@ -54,7 +56,12 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, schema: str, path: str, **options: str) -> DataFrame:
-    """Read a Parquet file, or the files that arrive in a folder, as a stream."""
+    """Read a Parquet file, or the files that arrive in a folder, as a stream.
+
+    A backlog is taken `FILES_PER_TRIGGER` files at a time, unless `options` or the setting
+    `spark.newsloom.files.maxFilesPerTrigger` say otherwise.
+    """
+    options = {"maxFilesPerTrigger": str(FILES_PER_TRIGGER), **connector_options(spark, "files"), **options}
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only.
         folder, slash, name = path.rpartition("/")

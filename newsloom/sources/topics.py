@@ -13,6 +13,7 @@ from newsloom.sources.tables import MESSAGE_SCHEMA, stream_files
 
 # The headline job works on runs of this many offsets.
 BATCH_OFFSETS = 500
+LATEST = "latest"
 _MAX_KAFKA_PARTITIONS = 2**16
 
 
@@ -32,16 +33,34 @@ class FolderTopic:
         reader = self._location.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._location.path)
 
-    def stream(self, start_offset: int | str | None = None, max_per_trigger: int | None = None) -> DataFrame:
-        """The messages from `start_offset` on, by default all, in `max_per_trigger` files at a time."""
-        options = {"recursiveFileLookup": "true"}
+    def stream(
+        self, start_offset: int | str | None = None, max_per_trigger: int | None = None, checkpoint: str = ""
+    ) -> DataFrame:
+        """The messages from `start_offset` on, by default all, in `max_per_trigger` files at a time.
+
+        `LATEST` skips the deliveries that are there at the first start. That place is noted in the
+        stream's `checkpoint`, so a restart also gets what arrived while the stream was down.
+        """
+        options, path = {"recursiveFileLookup": "true"}, self._location.path
         if max_per_trigger:
             options["maxFilesPerTrigger"] = str(max_per_trigger)
-        messages = stream_files(self._location.spark, MESSAGE_SCHEMA, self._location.path, **options)
-        if start_offset in (None, "earliest"):
+        if start_offset == LATEST:
+            path = self._deliveries.pattern_after(self._joined_after(checkpoint))
+        messages = stream_files(self._location.spark, MESSAGE_SCHEMA, path, **options)
+        if start_offset in (None, "earliest", LATEST):
             return messages
         return messages.where(F.col("msg_offset") >= int(start_offset))
 
+    def skipped(self, start_offset: int | str | None, checkpoint: str) -> DataFrame:
+        """The messages that `stream` leaves out when it is given the same arguments."""
+        if start_offset in (None, "earliest"):
+            return self.read().limit(0)
+        if start_offset != LATEST:
+            return self.read().where(F.col("msg_offset") < int(start_offset))
+        last = self._joined_after(checkpoint)
+        delivery = F.regexp_extract("_metadata.file_path", r"/delivery-(\d+)/[^/]+$", 1)
+        return self.read().where(delivery.try_cast("bigint") <= last)
+
     def append(self, messages: DataFrame) -> None:
         """Add `messages` as one delivery."""
         self.deliver(lambda: messages)
@@ -56,6 +75,19 @@ class FolderTopic:
         if not self._deliveries.claim(number, lambda draft: compose().write.parquet(draft.path)):
             raise RuntimeError(f"Another writer is publishing to {self._location.path}")
 
+    def _joined_after(self, checkpoint: str) -> int:
+        """The number of deliveries when the stream with this `checkpoint` first started."""
+        if not checkpoint:
+            raise ValueError(f"A stream that starts at {LATEST} needs a checkpoint to remember where that was")
+        notes = NumberedFolders(Location(self._location.spark, checkpoint), "joined")
+        if not notes.last():
+            files = Location(self._location.spark, f"{self._location.path}/*.parquet")
+            if self._location.is_file() or files.matches_any():
+                raise ValueError(f"{self._location.path} is a plain table: start at an offset, not {LATEST}")
+            self._location.make_folder()
+            notes.claim(1, lambda draft: (draft / "deliveries").create_text(str(self.deliveries())))
+        return int((notes[1] / "deliveries").read_text())
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -65,13 +97,26 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(repr=False)
 
-    def stream(self, start_offset: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
-        """The messages from "latest", "earliest" or JSON offsets on, `max_per_trigger` at a time."""
-        reader = self.spark.readStream.format("kafka").options(**self.options)
-        reader = reader.options(subscribe=self.name, startingOffsets=start_offset or "latest")
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
-        return from_kafka_records(reader.load())
+    def stream(
+        self, start_offset: str | None = None, max_per_trigger: int | None = None, checkpoint: str = ""
+    ) -> DataFrame:
+        """The messages from "latest", "earliest" or JSON offsets on, `max_per_trigger` at a time.
+
+        Spark itself notes in the stream's `checkpoint` where it first started.
+        """
+        reader = self.spark.readStream.format("kafka")
+        return from_kafka_records(reader.options(**self.stream_options(start_offset, max_per_trigger)).load())
+
+    def skipped(self, start_offset: str | None, checkpoint: str) -> DataFrame:
+        """The messages before the place where the stream with `checkpoint` had its first trigger."""
+        noted = Location(self.spark, f"{checkpoint}/sources/0/0").read_text().splitlines()[-1]
+        reader = self.spark.read.format("kafka").options(**self.stream_options("earliest"))
+        return from_kafka_records(reader.option("endingOffsets", noted).load())
+
+    def stream_options(self, start_offset: str | None, max_per_trigger: int | None = None) -> dict[str, str]:
+        """The options of Spark's Kafka source for `stream`."""
+        limit = {"maxOffsetsPerTrigger": str(max_per_trigger)} if max_per_trigger else {}
+        return {**self.options, "subscribe": self.name, "startingOffsets": start_offset or LATEST, **limit}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

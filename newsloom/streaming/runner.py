@@ -62,6 +62,22 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def await_first_trigger(query: StreamingQuery) -> None:
+    """Wait until `query` has finished a trigger or has ended; its start is then fixed in its checkpoint."""
+    while query.lastProgress is None:
+        if query.awaitTermination(timeout=1):
+            return
+
+
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop `query` when the block ends, also after an error."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 @contextmanager
 def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
     """Let batch work split its skewed joins; a stream with state turns that off in its own session."""

@@ -4,8 +4,11 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+from pyspark.ml.linalg import SparseVector
+
 from newsloom.plans.matching.queries import hashed_similarity_pairs
-from newsloom.plans.text.queries import hash_bucket_collisions, hashed_term_vectors
+from newsloom.plans.text.queries import hash_bucket_collisions, hashed_term_vectors, headline_feature_table
 from tests.support import START, assert_same_rows, cosine_of, data_dir, rows_of, sql_rows, write_tables
 
 _WORD = 2**32
@@ -44,6 +47,25 @@ def test_hashed_vectors_are_unit_vectors_of_bucket_counts(spark):
     assert_same_rows(rows_of(hashed_term_vectors(spark, data_dir("sf0.01"))), expected)
 
 
+def test_features_are_unit_vectors_of_counts_times_the_archives_idf(spark, awkward_dir, tmp_path):
+    holders = {(bucket_of(term), row) for row, term, *_ in sql_rows(awkward_dir, "headline_term_weights")}
+    frequencies = Counter(bucket for bucket, _ in holders)
+    documents, counts = len(sql_rows(awkward_dir, "usable_headlines")), defaultdict(Counter)
+    for text, term, tf, *_ in sql_rows(awkward_dir, "text_terms"):
+        counts[text][bucket_of(term)] += tf
+    texts = {row[0]: row[3] for row in sql_rows(awkward_dir, "decode_headline_messages")}
+
+    rows = headline_feature_table(spark, awkward_dir, str(tmp_path)).collect()
+
+    assert sorted(row.msg_offset for row in rows) == sorted(texts)
+    for offset, _, size, buckets, weights in rows:
+        own = counts[texts[offset]]
+        raw = [own[bucket] * math.log((documents + 1) / (frequencies[bucket] + 1)) for bucket in buckets]
+        assert (size, buckets) == (2**18, sorted(own))
+        assert weights == pytest.approx([weight / math.hypot(*raw) for weight in raw])
+    assert isinstance(spark.read.parquet(str(tmp_path / "features")).first().features, SparseVector)
+
+
 def test_collisions_are_the_buckets_of_several_terms(spark):
     buckets = defaultdict(Counter)
     for _, term, tf, _ in sql_rows(data_dir("sf0.01"), "headline_term_weights"):

@@ -4,7 +4,7 @@ import pytest
 
 from newsloom.plans import catalog
 from newsloom.plans.streams import queries as streams
-from tests.support import assert_matches_sql, assert_no_cross_join_or_row_udf, side_by_side
+from tests.support import assert_matches_sql, assert_no_cross_join_or_row_udf, side_by_side, sql_rows
 
 STATED_IN_SQL = [name for name in catalog.queries() if catalog.has_sql(name) and not hasattr(streams, name)]
 
@@ -15,9 +15,20 @@ def comparisons(request, spark, awkward_dir):
         result = catalog.queries()[name](spark, awkward_dir)
         assert_no_cross_join_or_row_udf(result)
         assert_matches_sql(result, awkward_dir, name)
+        assert sql_rows(awkward_dir, name), "agreeing on no rows proves nothing"
 
-    with side_by_side(request, compare) as outcomes:
-        yield outcomes
+    # A checkpoint cuts everything before it out of the final plan.
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def checked_checkpoint(rows):
+        assert_no_cross_join_or_row_udf(rows)
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", checked_checkpoint)
+        with side_by_side(request, compare) as outcomes:
+            yield outcomes
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)

@@ -5,8 +5,10 @@ import json
 import pytest
 
 from newsloom.cli import build_parser, main
+from newsloom.functions.text import TextCleaner
 from newsloom.jobs import audit
 from newsloom.jobs.store_upkeep import EXPIRED
+from newsloom.jobs.tally import ASSIGNED, TOTALS
 from newsloom.operators.headline_history import apply_changes, change_feed
 from newsloom.plans.ingest.queries import publish_headline_messages
 from newsloom.plans.store.queries import captures_to_scored_store
@@ -15,6 +17,8 @@ from newsloom.session import connector_options
 from newsloom.sources.headline_store import HeadlineStore
 from newsloom.sources.tables import MESSAGE_SCHEMA, STORED_SCHEMA
 from newsloom.sources.topics import FolderTopic
+from newsloom.streaming.post_job import start_post_job
+from newsloom.streaming.runner import StreamRun, stopping
 from tests.awkward import STOP_WORDS
 from tests.support import START, assert_same_rows, at, frame, message, rows_of, sql_rows, write_tables
 
@@ -78,6 +82,40 @@ def test_a_replaced_headline_starts_again_from_its_publisher_score(spark, store_
     assert rows_of(HeadlineStore(spark, store_dir).read()) == [INCOMPLETE, replaced, NEW]
 
 
+def test_a_headline_keeps_its_posts_when_a_later_trigger_completes_its_batch(spark, store_dir, send):
+    def run(job: str, topic: str, *messages: tuple) -> int:
+        main([job, "--source", send(topic, *messages), "--store", store_dir, "--trigger=available-now"])
+        return scores(spark, store_dir)["1"]
+
+    assert run("headline-job", "headlines", message(0, _id="1", text="team wins final", source="cards")) == 1000
+    assert run("post-job", "posts", post(0, "a", "team wins", 500)) == 1500
+    assert run("headline-job", "headlines", message(1, _id="2", text="team wins cup", source="wire")) == 2500
+
+
+def test_timed_triggers_of_one_file_each_give_the_scores_of_one_catch_up(spark, store_dir, send, tmp_path):
+    day = 86_400
+    send("posts", post(0, "a", "storm", 1, seconds=10 * day))
+    topic = FolderTopic(spark, send("posts", post(1, "b", "storm", 2, seconds=10 * day + 1)))
+    store, run = HeadlineStore(spark, store_dir), StreamRun(str(tmp_path / "progress"), "100 milliseconds")
+    with stopping(start_post_job(topic.stream(max_per_trigger=1), store, TextCleaner(), run)) as stream:
+        stream.processAllAvailable()
+        send("posts", post(2, "late", "coast", 40))
+        stream.processAllAvailable()
+        assert stream.isActive and store.engagement.version() == 3
+    assert scores(spark, store_dir)[OLD[0]] == 2 * (1000 + 40) + 1 + 2
+
+
+def test_expiry_closes_the_accounts_of_its_headlines(spark, store_dir, send):
+    topic = send("posts", post(0, "a", "storm", 5), post(1, "b", "bank", 7))
+    main(["post-job", "--source", topic, "--store", store_dir, "--trigger=available-now"])
+    main(["expire", "--store", store_dir])
+    store = HeadlineStore(spark, store_dir)
+    assert store.content.read(EXPIRED).first().score == 1005 and scores(spark, store_dir)[NEW[0]] == 2007
+    for table in (ASSIGNED, TOTALS):
+        assert rows_of(store.engagement.read(table).select("headline_key")) == [(NEW[0],)]
+    assert rows_of(store.posts_ever()) == [(NEW[0], 1)]
+
+
 def test_a_backlog_applies_once(spark, store_dir, send):
     topic = send("posts", post(0, "a", "bank", 1), post(1, "b", "rate", 2, seconds=60))
     for _ in range(2):
@@ -125,17 +163,28 @@ def test_the_change_feed_rebuilds_an_earlier_store(spark, tmp_path):
 
 
 def test_side_by_side_neither_job_loses_an_update(spark, tmp_path):
+    # Each topic arrives in two halves, which cut the first batch of headlines in two.
     folder = write_tables(
         tmp_path,
         stored_headlines=[OLD, NEW],
-        headline_messages=[message(0, _id="1", text="Team wins final", source="cards"), (1, START, None)],
-        post_messages=[post(0, "a", "storm", 5), post(1, "b", "nothing alike", 9)],
+        headline_messages=[
+            message(0, _id="1", text="team wins final", source="cards"),
+            (1, START, None),
+            message(400, _id="2", text="team wins cup", source="wire"),
+            message(600, _id=NEW[0], text="bank cuts rate again", source="wire"),
+        ],
+        post_messages=[
+            post(0, "a", "storm", 5),
+            post(1, "b", "team wins", 500),
+            post(2, "c", "bank", 3),
+            post(3, "d", "nothing alike", 9),
+            post(9, "e", "final", 70, seconds=60),
+        ],
     )
-    assert rows_of(concurrent_streams_one_store(spark, folder).select("_id", "score", "posts")) == [
-        ("1", 1000, 0),
-        (OLD[0], 1005, 1),
-        (NEW[0], 2000, 0),
-    ]
+    rows = rows_of(concurrent_streams_one_store(spark, folder).select("_id", "score", "posts", "replaced_posts"))
+    assert rows[:2] == [("1", 2570, 2, 0), (OLD[0], 1005, 1, 0)]
+    # The post about the bank races with the batch that rewords its headline, and counts either way.
+    assert rows[2:] in ([(NEW[0], 1000, 0, 1)], [(NEW[0], 1003, 1, 0)])
 
 
 def test_a_rebuild_equals_the_sql_of_its_stages(spark, awkward_dir, tmp_path):
