@@ -137,7 +137,9 @@ def _rare_sums(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each `row`, how many of its rare words were seen in training, and their log10 smoothed counts."""
     uses = encoded.select("row", F.explode("rare_words").alias("word"))
     known = lookup(uses, vocabulary.select("word", "count").hint("merge"), ["word"])
-    return known.groupBy("row").agg(
+    # The join scatters a row's words over all tasks, so summing before the shuffle would save nothing.
+    by_row = known.select("row", "count").repartition("row").groupBy("row")
+    return by_row.agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + _SMOOTHING)).alias("log_rare_mass")
     )
 
