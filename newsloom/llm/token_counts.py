@@ -61,7 +61,8 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float], trie_nodes: int =
     doc_id is null. A trie that has outgrown `trie_nodes` is started anew, which changes no result.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(piece_endings(pieces))
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(
+    text = F.nullif(whole_text(), F.lit("")).alias("text")
+    return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(
         partial(_count, vocabulary=vocabulary, trie_nodes=trie_nodes),
         "doc_id bigint, n_pre_tokens bigint, n_tokens bigint, log_probability double",
     )
@@ -115,8 +116,7 @@ def _count(batches: Batches, vocabulary: Broadcast, trie_nodes: int) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         if trie is None or len(trie.counts) > trie_nodes:
             trie = PrefixTrie(vocabulary.value)
-        texts = pc.if_else(sizes(batch["text"]) > 0, batch["text"], None)
-        words = pc.split_pattern(pc.replace_substring(texts, WORD_START, " "), " ")
+        words = pc.split_pattern(pc.replace_substring(batch["text"], WORD_START, " "), " ")
         coded, rows = words.flatten().dictionary_encode(), owners(sizes(words))
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         terminals = [trie.insert(WORD_START + word) for word in distinct]

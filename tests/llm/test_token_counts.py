@@ -3,6 +3,7 @@
 import pytest
 from tokenizers.models import Unigram
 
+from newsloom.llm import token_counts
 from newsloom.llm.queries import PIECES_FILE
 from newsloom.llm.token_counts import PrefixTrie, count_tokens, load_pieces, piece_endings
 from tests.llm.corpus import DOCUMENTS, cluttered, document, odd_documents, tokenizer_path
@@ -12,7 +13,8 @@ PIECES = {"▁": -1.0, "a": -2.0, "b": -2.0, "c": -2.0, "▁a": -3.0, "ab": -1.0
 
 
 @pytest.mark.parametrize("trie_nodes", [1, 10**6])
-def test_counts_equal_those_of_a_unigram_model_with_the_same_pieces(spark, trie_nodes):
+def test_counts_equal_those_of_a_unigram_model_with_the_same_pieces(spark, trie_nodes, monkeypatch):
+    monkeypatch.setattr(token_counts, "_SLICE_BYTES", 5_000)
     pieces = load_pieces(tokenizer_path(PIECES_FILE))
     byte_pieces = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
     model = Unigram([("<unk>", 0.0), *byte_pieces, *pieces.items()], unk_id=0, byte_fallback=True)
