@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import sum_or_zero
-from newsloom.llm.batches import Batches, Words, as_lists, offsets, owners, ranges, sizes, slices, split_words
+from newsloom.llm.batches import Batches, as_lists, offsets, owners, ranges, sizes, slices, split_words
 from newsloom.llm.columns import whole_text
 from newsloom.llm.task_files import parquet_files
 from newsloom.llm.wand import BlockMaxWand
@@ -29,10 +29,11 @@ from newsloom.sources.files import Location
 from newsloom.workspace import as_table, materialize, materialize_measured, scratch_folder
 
 SHARD_BYTES = 2**24
-QUERY_BLOCK_TERMS = 2**20
+QUERY_BLOCK_TERMS = 2**18
 
 # Term scores are whole multiples of this unit. Their sums are exact in any order, so ties stay ties.
 _SCORE_UNIT = 2.0**-24
+_SLICE_BYTES = 2**21
 _FIRST_WAVE_SHARDS = 6
 _WAVE_GROWTH = 10
 _SHARD_SCHEMA = """
@@ -101,7 +102,8 @@ class SearchIndex:
         totals = self.shards.agg(F.count("*"), sum_or_zero("n_docs"), sum_or_zero("n_words"))
         n_shards, n_docs, n_words = totals.first()
         scoring = Bm25(k1, b, n_docs, n_words / max(n_docs, 1))
-        asked, size = materialize_measured(self._with_frequencies(queries), terms=sum_or_zero(F.size("terms")))
+        n_terms = sum_or_zero(F.size("terms"))
+        asked, size = materialize_measured(self._with_frequencies(queries), terms=n_terms)
 
         best = spark.range(0).selectExpr("id AS query_id", "id AS doc_id", "0D AS units", "0 AS rank")
         for low, high in _waves(n_shards):
@@ -133,41 +135,47 @@ def _waves(n_shards: int) -> Iterator[tuple[float, float]]:
         low, high = high, high * _WAVE_GROWTH
 
 
-def _terms(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), trim=string.punctuation)
-
-
-def _postings(words: Words, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (term, text) in that order, and how often each occurs."""
-    entries, counts = np.unique(words.codes.astype(np.int64) * n_texts + words.rows, return_counts=True)
-    return *np.divmod(entries, n_texts), counts
+def _postings(batch: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """Each distinct term and row of the texts in `batch`, with its count. A term's rows ascend."""
+    terms, rows, counts, first_row = [], [], [], 0
+    for part in slices([batch], "text", _SLICE_BYTES):
+        words = split_words(pc.utf8_lower(part["text"]), trim=string.punctuation)
+        entries, repeats = np.unique(words.codes.astype(np.int64) * len(part) + words.rows, return_counts=True)
+        terms.append(pa.DictionaryArray.from_arrays((entries // len(part)).astype(np.int32), words.distinct))
+        rows.append((first_row + entries % len(part)).astype(np.int32))
+        counts.append(repeats.astype(np.int32))
+        first_row += len(part)
+    unified = pa.chunked_array(terms).unify_dictionaries().combine_chunks()
+    return unified, np.concatenate(rows), np.concatenate(counts)
 
 
 def _query_terms(batches: Batches) -> Batches:
-    for batch in slices(batches, "text", SHARD_BYTES):
-        words = _terms(batch["text"])
-        terms, rows, _ = _postings(words, len(batch))
-        yield pa.record_batch({"query_id": batch["query_id"].take(rows), "term": words.distinct.take(terms)})
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        terms, rows, _ = _postings(batch)
+        yield pa.record_batch({"query_id": batch["query_id"].take(rows), "term": terms.dictionary_decode()})
 
 
 def _build_shards(batches: Batches, shard_bytes: int) -> Batches:
+    return map(_shard, slices(batches, "text", shard_bytes))
+
+
+def _shard(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Documents are numbered by falling length: those of one block then have similar scores."""
-    for batch in slices(batches, "text", shard_bytes):
-        batch = batch.take(np.argsort(-sizes(batch["text"]), kind="stable"))
-        words = _terms(batch["text"])
-        terms, docs, counts = _postings(words, len(batch))
-        lists = {
-            "doc_ids": batch["doc_id"],
-            "lengths": np.bincount(words.rows, minlength=len(batch)),
-            "terms": words.distinct,
-            "frequencies": np.bincount(terms),
-        }
-        postings = pa.compress(np.concatenate([docs, counts], dtype="<i4"), "zstd", asbytes=True)
-        yield pa.record_batch(
-            {"n_docs": [len(batch)], "n_words": [len(words.codes)]}
-            | {name: as_lists(items, [len(items)]) for name, items in lists.items()}
-            | {"postings": [postings]}
-        )
+    batch = batch.take(np.argsort(-sizes(batch["text"]), kind="stable"))
+    terms, docs, counts = _postings(batch)
+    by_term = np.argsort(terms.indices.to_numpy(), kind="stable")
+    postings = np.concatenate([docs[by_term], counts[by_term]], dtype="<i4")
+    lists = {
+        "doc_ids": batch["doc_id"],
+        "lengths": np.bincount(docs, counts, len(batch)).astype(np.int64),
+        "terms": terms.dictionary,
+        "frequencies": np.bincount(terms.indices.to_numpy()),
+    }
+    return pa.record_batch(
+        {"n_docs": [len(batch)], "n_words": [int(counts.sum())]}
+        | {name: as_lists(items, [len(items)]) for name, items in lists.items()}
+        | {"postings": [pa.compress(postings, "zstd", asbytes=True)]}
+    )
 
 
 def _search_shards(batches: Batches, blocks_uri: str, scoring: Bm25, k: int) -> Batches:
@@ -189,7 +197,8 @@ def _search_block(shard: pa.StructScalar, block: pa.Table, scoring: Bm25, k: int
     idf = scoring.idf(asked.field("frequency").to_numpy()[is_held][first_use])
     retriever = _retriever(shard, used, idf, scoring)
 
-    queries = zip(np.split(terms, offsets(is_held)[offsets(sizes(lists))][1:-1]), block["threshold"].to_numpy())
+    query_starts = offsets(is_held)[offsets(sizes(lists))]
+    queries = zip(np.split(terms, query_starts[1:-1]), block["threshold"].to_numpy())
     docs, units = zip(*(retriever.top(own_terms, k, threshold) for own_terms, threshold in queries))
     yield pa.record_batch(
         {

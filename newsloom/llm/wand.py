@@ -24,7 +24,9 @@ class BlockMaxWand:
     threshold rises to the k-th best score. Equal scores rank by the documents' `tie_order`.
     """
 
-    def __init__(self, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, tie_order: np.ndarray) -> None:
+    def __init__(
+        self, terms: np.ndarray, docs: np.ndarray, scores: np.ndarray, tie_order: np.ndarray
+    ) -> None:
         self._tie_order, self._n_docs = tie_order, len(tie_order)
         self._postings = _PostingLists(terms, docs, scores, self._n_docs)
         self._list_lengths = np.bincount(terms)
@@ -74,9 +76,9 @@ class _PostingLists:
     """Scored entries in the order of term and place, where a place is a document or a block of them."""
 
     def __init__(self, terms: np.ndarray, places: np.ndarray, scores: np.ndarray, n_places: int) -> None:
-        self._keys = np.append(terms.astype(np.int64) * n_places + places, np.iinfo(np.int64).max)
+        self._keys = terms.astype(np.int64) * n_places + places
         self._starts = offsets(np.bincount(terms))
-        self._places, self._scores, self._n_places = places, np.append(scores, 0.0), n_places
+        self._places, self._scores, self._n_places = places, scores, n_places
 
     def scan(self, terms: np.ndarray, low: int, high: int) -> np.ndarray:
         """The sum of the scores of `terms` at each place from `low` to just before `high`."""
@@ -90,7 +92,7 @@ class _PostingLists:
     def probe(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The same for a few `places`, skipping all entries between them."""
         wanted = terms[:, None] * self._n_places + places
-        entries = self._keys.searchsorted(wanted)
+        entries = self._keys[:-1].searchsorted(wanted)
         return (self._scores.take(entries) * (self._keys.take(entries) == wanted)).sum(axis=0)
 
 

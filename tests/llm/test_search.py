@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
+from newsloom.llm import search
 from newsloom.llm.search import SearchIndex
 from newsloom.llm.wand import BlockMaxWand
 from tests.llm.corpus import DOCUMENTS, cluttered, document, odd_documents
@@ -36,7 +37,8 @@ def exhaustive_top(rows: list[tuple], query: str, k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("shard_bytes, block_terms", [(2**24, 2**20), (2_000, 3_000)])
-def test_hits_equal_exhaustive_scoring_for_any_shards_and_query_blocks(spark, shard_bytes, block_terms):
+def test_hits_equal_exhaustive_scoring_however_the_work_is_cut(spark, shard_bytes, block_terms, monkeypatch):
+    monkeypatch.setattr(search, "_SLICE_BYTES", 10_000)
     rows = odd_documents()
     queries = {n: row[1] for n, row in enumerate(rows) if n % 4 == 0} | {900: "KA, unheard", 901: None, 902: "?"}
     index = SearchIndex.build(cluttered(spark, DOCUMENTS, rows), shard_bytes)
