@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.batches import Batches, offsets, owners, sizes, slices
 
-_SYMBOLS_AT_ONCE = 2**19
+_SYMBOLS_AT_ONCE = 2**18
 _INITIAL_STAY = 0.9
 _PRIOR_COUNT = 0.25
 

@@ -36,7 +36,7 @@ _ENDING_SYMBOLS = 512
 _ENDING_CHARS = 3
 _MIN_SYMBOL_COUNT = 5
 _LONGEST_FREQUENT_BYTES = 64
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 3 * 2**20
 _ENCODED_SCHEMA = """
     doc_id bigint, held_out boolean, n_tokens bigint, symbols array<int>, log_symbol_mass double,
     n_frequent bigint, log_frequent_mass double, rare_words array<string>"""
@@ -161,7 +161,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 
 def _tally(batches: Batches) -> Batches:
-    for batch in slices(batches, "text", 2 * _SLICE_BYTES):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         distinct, codes, _ = _tokens(batch["text"])
         yield pa.record_batch({"word": distinct, "ending": _endings(distinct), "count": np.bincount(codes)})
 

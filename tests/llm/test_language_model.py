@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.llm import hmm, language_model
 from newsloom.llm.hmm import Hmm, baum_welch
 from newsloom.llm.language_model import score_documents
 from tests.llm.corpus import DOCUMENTS, cluttered, document, odd_documents, prose
@@ -55,7 +56,9 @@ def test_training_finds_hidden_states_however_the_rows_are_partitioned(spark):
     assert -one.log10_likelihoods(pa.array(sequences)).mean() / 120 / math.log10(2) < 1.35
 
 
-def test_counts_equal_brute_force_wherever_they_are_kept_and_the_model_beats_them(spark):
+def test_counts_equal_brute_force_wherever_they_are_kept_and_the_model_beats_them(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_SLICE_BYTES", 20_000)
+    monkeypatch.setattr(hmm, "_SYMBOLS_AT_ONCE", 5_000)
     rng = random.Random(13)
     rows = odd_documents() + [document(500 + n, prose(rng, 400, ["aa", "bb"][n % 2])) for n in range(100)]
     is_held_out = [row[0] is not None and row[0] > 0 and row[0] % 5 == 1 for row in rows]
