@@ -9,16 +9,16 @@ each join is encoded again, over a window that widens until it agrees with the c
 import re
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import blake2b
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
@@ -36,6 +36,7 @@ _FIRST_REACH = 8
 _SLICE_SIZE = 2**19
 _REMEMBERED_WORDS = 2**19
 _LONGEST_REMEMBERED_WORD = 64
+_ENCODED_SCHEMA = "doc_id bigint, ids array<int>, n_chunks bigint, n_shared_chunks bigint"
 
 # A word ends where a space or line feed follows anything but white space. No token crosses that place.
 _WORD = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++")
@@ -60,12 +61,15 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, chunk_chars: int = CHUNK_CHARS, and_decode: bool = False
+) -> DataFrame:
     """For each row (doc_id, text): doc_id, `ids`, `n_chunks` and `n_shared_chunks`.
 
     The ids are those that `tokenizer` gives the whole text, however long, without adding special
     tokens. Chunks have about `chunk_chars` characters, which changes only the cost. Null and empty
     texts get no ids. Every input row gives one row, also if it is repeated or its doc_id is null.
+    `and_decode` adds the column that `decode` would, without a second Python worker in every task.
     """
     settings = {"tokenizer": docs.sparkSession.sparkContext.broadcast(tokenizer), "chunk_chars": chunk_chars}
     row = F.xxhash64("doc_id", "text").alias("row")
@@ -85,22 +89,22 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, chunk_chars: int = CHUNK_CHARS
         .groupBy("row")
         .agg(F.collect_set(F.struct("digest", "ids")).alias("shared"))
     )
-    return lookup(packed, received.hint("merge"), ["row"], "left").mapInArrow(
-        partial(_encode_documents, **settings),
-        "doc_id bigint, ids array<int>, n_chunks bigint, n_shared_chunks bigint",
-    )
+    documents = lookup(packed, received.hint("merge"), ["row"], "left")
+    to_ids = partial(_encode_documents, **settings)
+    if not and_decode:
+        return documents.mapInArrow(to_ids, _ENCODED_SCHEMA)
+    to_text = _decoding(docs.sparkSession, tokenizer)
+    return documents.mapInArrow(lambda batches: to_text(to_ids(batches)), f"{_ENCODED_SCHEMA}, decoded string")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace the column `ids` by the text `decoded`, special tokens included.
+    """Add the text `decoded` that the column `ids` spells, special tokens included.
 
     Null and empty lists give the empty text. An existing column `decoded` is replaced.
     """
-    spellings = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
-    shipped = encoded.sparkSession.sparkContext.broadcast(spellings)
-    schema = encoded.drop("ids", "decoded").withColumn("decoded", F.lit("")).schema.toNullable()
-    spell = partial(_decode, spellings=shipped, decoder=tokenizer.decoder)
-    return encoded.drop("decoded").mapInArrow(spell, schema)
+    rows = encoded.drop("decoded")
+    schema = rows.withColumn("decoded", F.lit("")).schema.toNullable()
+    return rows.mapInArrow(_decoding(encoded.sparkSession, tokenizer), schema)
 
 
 def content_chunks(text: str, chunk_chars: int = CHUNK_CHARS) -> list[str]:
@@ -142,6 +146,23 @@ class _ChunkEncoder(dict):
     def by_words(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
+    def all_by_words(self, texts: list[str]) -> list[bytes]:
+        """`by_words` of each text. Arrow folds the repeats, so each distinct word is looked up once."""
+        _, bounds, data = pa.array([*texts, "."], pa.string()).buffers()
+        bounds = np.frombuffer(bounds, np.int32, len(texts) + 1)
+        chars = np.frombuffer(data, np.uint8, bounds[-1] + 1)
+        # Cut after the characters that bytes easily show to be no space: printable ASCII, two-byte letters.
+        is_solid = (chars > 0x20) & (chars < 0x7F)
+        is_solid[1:] |= chars[:-1] >= 0xC3
+        is_cut = (chars == ord(" ")) | (chars == ord("\n"))
+        is_cut[1:] &= is_solid[:-1]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+        ids = pa.array([self[word] for word in words.dictionary.to_numpy(zero_copy_only=False)], pa.binary())
+        per_text = as_lists(ids.take(words.indices), np.diff(cuts.searchsorted(bounds)))
+        return pc.binary_join(per_text, b"").to_pylist()
+
     def stitch(self, text: str, chunks: list[str], parts: list[bytes]) -> bytearray:
         """The ids of `text`, from the ids that each of its chunks has on its own."""
         starts = [0, *accumulate(map(len, chunks))]
@@ -209,21 +230,34 @@ def _encode_shared(batches: Batches, tokenizer: Broadcast, chunk_chars: int) ->
 def _encode_documents(batches: Batches, tokenizer: Broadcast, chunk_chars: int) -> Batches:
     encoder = _ChunkEncoder(tokenizer.value)
     for batch in slices(batches, "packed", _SLICE_SIZE):
-        encoded, n_chunks, n_shared = [], [], []
-        for text, received in zip(_texts(batch), batch["shared"].to_pylist()):
-            shared = {entry["digest"]: entry["ids"] for entry in received or ()}
-            chunks = content_chunks(text, chunk_chars)
-            reused = [shared.get(_digest(chunk)) if shared else None for chunk in chunks]
-            parts = [encoder.by_words(chunk) if ids is None else ids for chunk, ids in zip(chunks, reused)]
-            encoded.append(np.frombuffer(encoder.stitch(text, chunks, parts), encoder.id_format))
-            n_chunks.append(len(chunks))
-            n_shared.append(len(chunks) - reused.count(None))
-        ids = as_lists(np.concatenate(encoded).astype(np.int32), [len(each) for each in encoded])
+        texts = list(_texts(batch))
+        chunks = [content_chunks(text, chunk_chars) for text in texts]
+        reused = list(map(_reused, chunks, batch["shared"].to_pylist()))
+        unshared = [chunk for chunk, ids in zip(chain(*chunks), chain(*reused)) if ids is None]
+        fresh = iter(encoder.all_by_words(unshared))
+        parts = [[next(fresh) if ids is None else ids for ids in own] for own in reused]
+        encoded = [np.frombuffer(ids, encoder.id_format) for ids in map(encoder.stitch, texts, chunks, parts)]
         yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "ids": ids, "n_chunks": n_chunks, "n_shared_chunks": n_shared}
+            {
+                "doc_id": batch["doc_id"],
+                "ids": as_lists(np.concatenate(encoded).astype(np.int32), [len(ids) for ids in encoded]),
+                "n_chunks": [len(own) for own in chunks],
+                "n_shared_chunks": [len(own) - own.count(None) for own in reused],
+            }
         )
 
 
+def _reused(chunks: list[str], received: list[dict] | None) -> list[bytes | None]:
+    """The ids that a document has `received` for each of its chunks, None for those of its own."""
+    shared = {entry["digest"]: entry["ids"] for entry in received or ()}
+    return [shared.get(_digest(chunk)) if shared else None for chunk in chunks]
+
+
+def _decoding(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Batches], Batches]:
+    spellings = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+    return partial(_decode, spellings=spark.sparkContext.broadcast(spellings), decoder=tokenizer.decoder)
+
+
 def _decode(batches: Batches, spellings: Broadcast, decoder: Decoder | None) -> Batches:
     for batch in slices(batches, "ids", _SLICE_SIZE):
         tokens = as_lists(spellings.value.take(batch["ids"].flatten()), sizes(batch["ids"]))
@@ -231,4 +265,4 @@ def _decode(batches: Batches, spellings: Broadcast, decoder: Decoder | None) ->
             decoded = pc.binary_join(tokens, " ")
         else:
             decoded = pa.array([decoder.decode(each) for each in tokens.to_pylist()], pa.string())
-        yield batch.drop_columns("ids").append_column("decoded", decoded)
+        yield batch.append_column("decoded", decoded)

@@ -37,14 +37,14 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def bpe_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode `docs`: each one's n_tokens, and the SHA-256 of its ids and of its decoded text."""
     tokenizer = bpe.load_tokenizer(_tokenizer_path(tokenizer_dir, BPE_FILE))
-    encoded = bpe.encode(docs, tokenizer).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-        }
+    return bpe.encode(docs, tokenizer, and_decode=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_chunks",
+        "n_shared_chunks",
     )
-    decoded = bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("decoded", 256))
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_chunks", "n_shared_chunks")
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -21,13 +21,14 @@ FRAGMENTS = [
 
 
 @pytest.mark.parametrize("name", [BPE_FILE, "byte_bpe_50k.json"])
-def test_ids_and_decoded_texts_equal_the_tokenizers_however_texts_are_cut(spark, name):
+def test_ids_and_decoded_texts_equal_the_tokenizers_however_texts_are_cut(spark, name, monkeypatch):
+    monkeypatch.setattr(bpe, "_SLICE_SIZE", 3_000)
     rng = random.Random(2)
     tricky = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 400))) for _ in range(150)]
     rows = odd_documents() + [document(1000 + n, tricky[n % 150] + tricky[n % 7]) for n in range(300)]
     tokenizer = bpe.load_tokenizer(tokenizer_path(name))
     encoded = bpe.encode(cluttered(spark, DOCUMENTS, rows), tokenizer, chunk_chars=12)
-    result = bpe.decode(encoded.selectExpr("doc_id", "ids AS copy", "ids", "1 AS decoded"), tokenizer)
+    result = bpe.decode(encoded.selectExpr("doc_id", "ids", "1 AS decoded"), tokenizer)
 
     whole = [(row[0], tokenizer.encode(row[1] or "", add_special_tokens=False).ids) for row in rows]
     expected = [(doc_id, ids, tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in whole]
