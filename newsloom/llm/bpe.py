@@ -93,8 +93,8 @@ def encode(
     to_ids = partial(_encode_documents, **settings)
     if not and_decode:
         return documents.mapInArrow(to_ids, _ENCODED_SCHEMA)
-    to_text = _decoding(docs.sparkSession, tokenizer)
-    return documents.mapInArrow(lambda batches: to_text(to_ids(batches)), f"{_ENCODED_SCHEMA}, decoded string")
+    to_text, schema = _decoding(docs.sparkSession, tokenizer), f"{_ENCODED_SCHEMA}, decoded string"
+    return documents.mapInArrow(lambda batches: to_text(to_ids(batches)), schema)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -50,7 +50,9 @@ class Quantised(NamedTuple):
         return cls(codes.flatten().to_numpy().reshape(len(codes), -1), scales.to_numpy(), errors.to_numpy())
 
 
-def group_vectors(vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def group_vectors(
+    vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """For each row (vec_id, embedding): vec_id, `n_links`, `component_id` and `kept`.
 
     Rows link if their cosine is at least `threshold`. `n_links` counts a row's direct links,

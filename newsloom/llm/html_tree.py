@@ -90,7 +90,8 @@ class _Tree:
         elif tag == "br":
             self.pieces.append(" ")
         if tag not in _VOID_TAGS and not f" {attributes}".endswith((" /", '"/', "'/")):
-            self._push(tag, {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(attributes)})
+            found = _ATTRIBUTE.findall(attributes)
+            self._push(tag, {name.lower(): value.strip("\"'") for name, value in found})
 
     def end(self, tag: str) -> None:
         if depth := self._depth(tag):

@@ -104,6 +104,7 @@ def _places(docs: DataFrame, mixture: Mixture) -> DataFrame:
     weights = _checked_weights(sizes, mixture)
     period = sum(weights.values())
     total = sum(sizes.values()) if mixture.total_chars is None else mixture.total_chars
+    shares = {source: -(-total * weight // period) for source, weight in weights.items()}
 
     per_source = _small_table(
         spark,
@@ -111,7 +112,7 @@ def _places(docs: DataFrame, mixture: Mixture) -> DataFrame:
         number=range(len(weights)),
         weight=list(weights.values()),
         source_size=[sizes[source] for source in weights],
-        quota=[min(-(-total * weights[name] // period), mixture.max_epochs * sizes[name]) for name in weights],
+        quota=[min(shares[source], mixture.max_epochs * sizes[source]) for source in weights],
     )
     served = pfair_period(list(weights.values()))
     turns = _small_table(

@@ -140,7 +140,8 @@ def _postings(batch: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray, np
     terms, rows, counts, first_row = [], [], [], 0
     for part in slices([batch], "text", _SLICE_BYTES):
         words = split_words(pc.utf8_lower(part["text"]), trim=string.punctuation)
-        entries, repeats = np.unique(words.codes.astype(np.int64) * len(part) + words.rows, return_counts=True)
+        uses = words.codes.astype(np.int64) * len(part) + words.rows
+        entries, repeats = np.unique(uses, return_counts=True)
         terms.append(pa.DictionaryArray.from_arrays((entries // len(part)).astype(np.int32), words.distinct))
         rows.append((first_row + entries % len(part)).astype(np.int32))
         counts.append(repeats.astype(np.int32))

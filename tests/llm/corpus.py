@@ -27,7 +27,9 @@ def prose(rng: random.Random, n_words: int, lang: str = "aa") -> str:
     return "".join(sentence + rng.choice("   \n") for sentence in sentences).strip()
 
 
-def document(doc_id: int | None, text: str | None, lang: str | None = "aa", source: str | None = "web") -> tuple:
+def document(
+    doc_id: int | None, text: str | None, lang: str | None = "aa", source: str | None = "web"
+) -> tuple:
     return doc_id, text, lang, source, None if text is None else len(text)
 
 
@@ -37,7 +39,8 @@ def odd_documents(seed: int = 1) -> list[tuple]:
     langs = [rng.choice(["aa", "bb"]) for _ in range(60)]
     texts = [prose(rng, rng.randint(1, 300), lang) for lang in langs]
     passage, story = prose(rng, 120), prose(rng, 900)
-    rows = [document(n, text, langs[n], ["web", "web", "books", "wire"][n % 4]) for n, text in enumerate(texts)]
+    sources = ["web", "web", "books", "wire"]
+    rows = [document(n, text, langs[n], sources[n % 4]) for n, text in enumerate(texts)]
     rows += [document(100 + n, texts[0]) for n in range(12)]
     rows += [document(200 + n, f"{story} extra{n}") for n in range(12)]
     rows += [document(300 + n, f"{texts[n]}\n{passage} {texts[n + 1]}") for n in range(5)]

@@ -26,7 +26,7 @@ def tokens_of(text: str | None) -> list[str | None]:
 
 def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
     rng = np.random.default_rng(11)
-    model = Hmm(rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(4), 3).T.copy())
+    model = Hmm(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T.copy())
     counts, likelihoods = Hmm(*map(np.zeros_like, model)), []
     for symbols in SEQUENCES:
         paths = {

@@ -37,7 +37,7 @@ def test_no_source_is_ever_a_whole_block_from_its_share():
 
 def test_blocks_get_the_slots_of_earliest_deadline_first_over_many_periods(spark):
     sources = ["hot"] * 300 + ["mid"] * 80 + ["rare"] * 20 + ["unwanted"] * 5
-    docs = frame(spark, DOCUMENTS, [document(n, "123456789", source=source) for n, source in enumerate(sources)])
+    docs = frame(spark, DOCUMENTS, [document(n, "123456789", source=name) for n, name in enumerate(sources)])
     weights = {"hot": 5, "mid": 3, "rare": 2}
     uses = schedule(docs, Mixture({**weights, "absent": 9}, total_chars=3000, block_chars=30)).collect()
 

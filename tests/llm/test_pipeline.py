@@ -12,7 +12,7 @@ import corpus_pipeline
 from newsloom.llm import queries
 from newsloom.llm.columns import DOCUMENT_COLUMNS
 from newsloom.workspace import as_table
-from tests.llm.corpus import DOCUMENTS, LABELS, cluttered, document, odd_documents
+from tests.llm.corpus import DOCUMENTS, LABELS, PAGES, cluttered, document, odd_documents
 from tests.support import data_dir, frame, rows_of, side_by_side
 
 COLUMNS = {
@@ -74,7 +74,7 @@ def test_the_main_text_of_the_sample_pages_is_their_article(spark):
 
 def test_revisits_report_the_length_and_digest_of_the_full_payload(spark, tmp_path):
     rows = [(1, "https://a.example/", "é" * 500), (2, "https://b.example/", "é" * 500), (3, None, None)]
-    frame(spark, "page_id bigint, url string, html string", rows).write.parquet(str(tmp_path / "pages.parquet"))
+    frame(spark, PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
     digest = sha1("é".encode() * 500).hexdigest()
     assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == [
         (1, 1000, digest, "revisit", 2),

@@ -40,7 +40,8 @@ def exhaustive_top(rows: list[tuple], query: str, k: int) -> list[tuple]:
 def test_hits_equal_exhaustive_scoring_however_the_work_is_cut(spark, shard_bytes, block_terms, monkeypatch):
     monkeypatch.setattr(search, "_SLICE_BYTES", 10_000)
     rows = odd_documents()
-    queries = {n: row[1] for n, row in enumerate(rows) if n % 4 == 0} | {900: "KA, unheard", 901: None, 902: "?"}
+    queries = {n: row[1] for n, row in enumerate(rows) if n % 4 == 0}
+    queries |= {900: "KA, unheard", 901: None, 902: "?"}
     index = SearchIndex.build(cluttered(spark, DOCUMENTS, rows), shard_bytes)
     asked = cluttered(spark, QUERIES, [*queries.items(), (900, "ka")])
     hits = index.search(asked, k=7, block_terms=block_terms).orderBy("rank").collect()

@@ -33,7 +33,7 @@ def expected_groups() -> list[tuple]:
     prints = {bits for _, bits in rows}
     groups = groups_of(prints, close_pairs(prints, 4))
     assert max(map(len, groups.values())) > 1
-    return [(doc_id, bits, smallest(n for n, other in rows if other in groups[bits])) for doc_id, bits in rows]
+    return [(own, bits, smallest(n for n, other in rows if other in groups[bits])) for own, bits in rows]
 
 
 def test_fingerprints_and_groups_equal_brute_force(spark, expected_groups):
@@ -49,7 +49,9 @@ def test_one_whole_row_of_each_group_stays(spark, expected_groups):
     assert_same_rows([row[:5] for row in rows_of(kept)], firsts)
 
 
-@pytest.mark.parametrize("max_distance, bucket_bytes, tile_rows", [(4, 2, 8), (4, 3, 256), (3, 1, 30), (7, 2, 99)])
+@pytest.mark.parametrize(
+    "max_distance, bucket_bytes, tile_rows", [(4, 2, 8), (4, 3, 256), (3, 1, 30), (7, 2, 99)]
+)
 def test_no_link_is_lost_to_buckets_or_tiles(spark, max_distance, bucket_bytes, tile_rows):
     rng = random.Random(6)
     prints = set()
