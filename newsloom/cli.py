@@ -130,7 +130,8 @@ def _add_stream_options(command: argparse.ArgumentParser, kind: str, files: int
     command.add_argument(
         "--max-per-trigger",
         type=int,
-        help=f"limit on files (default: {files or FILES_PER_TRIGGER}) or on Kafka offsets (default: {offsets})",
+        help=f"limit on files (default: {files or FILES_PER_TRIGGER}) "
+        f"or on Kafka offsets (default: {offsets or 'none'})",
     )
 
 

@@ -90,4 +90,5 @@ def retire(change: Transaction, headlines: DataFrame) -> None:
     """Keep only the accounts of the `_id`s that are among `headlines`."""
     for table, key in ((SCORES, "_id"), (TOTALS, "headline_key"), (ASSIGNED, "headline_key")):
         if change.has(table):
-            change.replace(table, lookup(change.read(table), headlines.select("_id").toDF(key), [key], "semi"))
+            stored = headlines.select(F.col("_id").alias(key))
+            change.replace(table, lookup(change.read(table), stored, [key], "semi"))

@@ -109,7 +109,8 @@ def _first_topics(entries: DataFrame, topics: int) -> DataFrame:
     terms = entries.groupBy("term").count().select("term", F.struct(fit, "term").alias("fit"))
     vectors = lookup(entries, terms, ["term"]).groupBy("vector", "copies")
     vectors, stats = materialize_measured(vectors.agg(F.max("fit")["term"].alias("term")), rows=F.count("*"))
-    groups = with_preceding(vectors.groupBy("term").count(), [], ["count", "term"], smaller=running_sum("count"))
+    sizes = vectors.groupBy("term").count()
+    groups = with_preceding(sizes, [], ["count", "term"], smaller=running_sum("count"))
     topic = F.expr(f"int((smaller + count div 2) * {topics} div {max(stats['rows'], 1)}) AS topic")
     return lookup(vectors, groups.select("term", topic), ["term"]).drop("term")
 

@@ -77,14 +77,18 @@ class PostMatches:
 
     @classmethod
     def of_trigger(cls, posts: DataFrame, headlines: DataFrame, cleaner: TextCleaner) -> "PostMatches":
-        """Like `find` for `assigned`, given `stored_bags`. Headlines without a term of `posts` stay put."""
+        """Like `find` for a few posts, given `stored_bags`; the result serves only `assigned`.
+
+        Headlines that share no term with `posts` are dropped before anything is shuffled.
+        """
         pieces, size = materialize_measured(
             post_pieces(posts, cleaner),
             rows=sum_or_zero(F.size(tokens("bag"))),
             text_bytes=sum_or_zero(F.octet_length("bag")),
         )
         term = F.explode(tokens("bag")).alias("term")
-        touched = headlines.select("*", term).join(sized(pieces.select(term).distinct(), **size), "term", "semi")
+        used = sized(pieces.select(term).distinct(), **size)
+        touched = headlines.select("*", term).join(used, "term", "semi")
         return cls._between(pieces, touched.drop("term"), threshold=POST_THRESHOLD)
 
     @classmethod

@@ -100,7 +100,10 @@ class Matches:
 
     def support(self) -> DataFrame:
         """The headlines with their matches, publishers, score and best_match_id."""
-        tallies = self._crowded_tallies() if self._is_crowded() else self.partners().select(*WORDING, *_tally())
+        if self._is_crowded():
+            tallies = self._crowded_tallies()
+        else:
+            tallies = self.partners().select(*WORDING, *_tally())
         per_source = _summed(tallies, *WORDING)
         per_wording = per_source.groupBy(*WORDING).agg(
             sum_or_zero("matches").alias("matches"),

@@ -91,7 +91,7 @@ class SimilarityJoin:
         )
 
     def is_light(self) -> bool:
-        """Whether the join is exact, and a side to broadcast meets the other too rarely for pruning to pay."""
+        """Whether the join is exact, and a small side meets the other too rarely for pruning to pay."""
         budget = max(MEETINGS_PER_ENTRY * self._entries, MEETINGS_PER_TASK * self._tasks)
         is_small = self._usage["meetings"] <= budget and fits_broadcast(*min(self._sizes.values()))
         return is_small and self._min_bound <= self.threshold
@@ -114,10 +114,10 @@ class SimilarityJoin:
         return self._pairs_among(self._postings.where("NOT is_common")).drop("bound")
 
     def split_vectors(self) -> DataFrame:
-        """The rows of `left` with their `norm`, sorted `common` entries, and the weights of the `rare` rest."""
+        """The rows of `left` with their `norm`, sorted `common` entries, and `rare` weights."""
         is_common = F.col("is_mixed") & (F.col("meetings") > pruning.COMMON_TERM_MEETINGS)
         common = self._vocabulary.where(is_common).selectExpr("term AS hashed", "true AS is_common")
-        entries = self._vectors.where("is_left").select("uid", "a", "norm", *self._scope, explode_terms("terms"))
+        entries = self._vectors.where("is_left").select("*", explode_terms("terms")).drop("terms")
         entries = entries.withColumn("hashed", F.xxhash64(*self._scope, "term"))
         marked = lookup(entries, sized(common, self._usage["mixed_terms"]), ["hashed"], "left")
         split = marked.groupBy("uid", "a", "norm").agg(

@@ -125,10 +125,11 @@ def frequent_terms(pieces: DataFrame, share: float = 0.001) -> DataFrame:
     reported, tracked = int(2 / share), int(16 / share)
     # Sketches are merged in two levels, so that no task gets one from every partition.
     groups = terms.withColumn("merge", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).groupBy("merge")
-    merged = groups.agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+    sketch = F.expr(f"approx_top_k_accumulate(term, {tracked})")
+    merged = groups.agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
     sketched = merged.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
-        F.sum("n").alias("tokens"),
+        F.sum("tokens").alias("tokens"),
     )
     counts = sketched.select("tokens", F.inline("top").alias("term", "occurrences"))
     return counts.where(F.col("occurrences") >= F.col("tokens") * (0.75 * share)).drop("tokens")

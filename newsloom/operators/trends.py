@@ -98,7 +98,8 @@ def daily_reach_sketches(results: DataFrame) -> DataFrame:
     register = F.pmod(F.xxhash64("id"), F.lit(_REGISTERS)).cast("smallint").alias("register")
     ranks = ids.where("id IS NOT NULL").groupBy("trend", "day", "kind", register)
     ranks = ranks.agg(F.max(F.bit_count(rest.bitwiseXOR(rest - 1))).cast("tinyint").alias("rank"))
-    return ranks.groupBy("trend", "day").agg(F.expr("collect_list(struct(kind, register, rank)) AS registers"))
+    registers = F.collect_list(F.struct("kind", "register", "rank"))
+    return ranks.groupBy("trend", "day").agg(registers.alias("registers"))
 
 
 def total_reach(sketches: DataFrame) -> DataFrame:

@@ -60,8 +60,8 @@ class _Job:
         messages, parts = self.inputs.read(name), _LIVE_DELIVERIES + 1
         newest = messages.select("msg_offset").orderBy(F.desc("msg_offset")).take(parts * _DELIVERY_MESSAGES)
         offsets = sorted(offset for (offset,) in newest) or [0]
-        starts = [offsets[len(offsets) * number // parts] for number in range(1, parts)]
-        spans = [F.col("msg_offset").between(low, high - 1) for low, high in pairwise([*starts, offsets[-1] + 1])]
+        starts = [offsets[len(offsets) * number // parts] for number in range(1, parts)] + [offsets[-1] + 1]
+        spans = [F.col("msg_offset").between(low, high - 1) for low, high in pairwise(starts)]
         backlog = messages.where(F.col("msg_offset") < starts[0])
         return [backlog, *[messages.where(span).repartition(1) for span in spans]]
 

@@ -153,8 +153,8 @@ class Transaction(Snapshot):
         folder = f"{table.name}/{'part=' if table.slots else ''}{uuid.uuid4().hex}"
         number = F.lit(write).cast("bigint").alias("_write")
         rows = changes.select(*table.fields.names, "_deleted", number)
-        writer = rows.withColumn("slot", table.slot()).write.partitionBy("slot") if table.slots else rows.write
-        writer.parquet(f"{self._root.path}/{folder}")
+        partitions = {"slot": table.slot()} if table.slots else {}
+        rows.withColumns(partitions).write.partitionBy(*partitions).parquet(f"{self._root.path}/{folder}")
         return _Part(folder, write, merges)
 
     def _merged(self, table: Table, parts: list[_Part]) -> list[_Part]:

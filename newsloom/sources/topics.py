@@ -78,7 +78,7 @@ class FolderTopic:
     def _joined_after(self, checkpoint: str) -> int:
         """The number of deliveries when the stream with this `checkpoint` first started."""
         if not checkpoint:
-            raise ValueError(f"A stream that starts at {LATEST} needs a checkpoint to remember where that was")
+            raise ValueError(f"A stream that starts at {LATEST} needs a checkpoint to note that place")
         notes = NumberedFolders(Location(self._location.spark, checkpoint), "joined")
         if not notes.last():
             files = Location(self._location.spark, f"{self._location.path}/*.parquet")

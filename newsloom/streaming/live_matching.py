@@ -85,7 +85,7 @@ def start_headline_post_join(
 def _record_headlines(
     change: Transaction, messages: DataFrame, cleaner: TextCleaner
 ) -> tuple[DataFrame, DataFrame]:
-    """Save and return the headlines that are new or were sent earlier than known, and the rows they vacate."""
+    """Save the headlines that are new or earlier than known; return them and the rows they vacate."""
     identity = ["_id", "source", "text"]
     firsts = decode_headlines(messages).groupBy(*identity)
     key = digest(to_document(*identity))

@@ -64,7 +64,8 @@ def test_the_labels_of_test_rows_do_not_reach_the_classifier(spark, awkward_dir,
         headline_archive=tables.execute(f"SELECT * REPLACE ({relabelled}) FROM headline_archive").fetchall(),
         stop_words=tables.execute("FROM stop_words").fetchall(),
     )
-    before, after = (rows_of(learning.classify_headline_category(spark, each)) for each in (awkward_dir, changed))
+    before = rows_of(learning.classify_headline_category(spark, awkward_dir))
+    after = rows_of(learning.classify_headline_category(spark, changed))
     assert before == after and any(role == "test" for _, role, _ in after)
 
 
@@ -73,7 +74,8 @@ def test_later_counts_of_test_posts_do_not_reach_the_predictor(spark, tmp_path):
     is_later = "id % 5 = 0 AND polled_at > min(polled_at) OVER (PARTITION BY id)"
     inflated = f"SELECT * REPLACE (if({is_later}, 777777, retweet_count) AS retweet_count) FROM post_results"
     changed = write_tables(tmp_path, post_results=connect(folder).execute(inflated).fetchall())
-    before, after = (sorted(learning.predict_post_engagement(spark, each).collect()) for each in (folder, changed))
+    before = sorted(learning.predict_post_engagement(spark, folder).collect())
+    after = sorted(learning.predict_post_engagement(spark, changed).collect())
     assert [row.last_score for row in before] != [row.last_score for row in after]
     assert [row.predicted for row in before] == pytest.approx([row.predicted for row in after])
 

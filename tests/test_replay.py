@@ -6,7 +6,17 @@ import pytest
 
 from newsloom.functions.numbers import MAX_BIGINT, MIN_BIGINT
 from newsloom.plans.store.queries import replay_topics_in_time_order
-from tests.support import assert_same_rows, at, connect, cosine_of, data_dir, message, rows_of, sql_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    connect,
+    cosine_of,
+    data_dir,
+    message,
+    rows_of,
+    sql_rows,
+    write_tables,
+)
 
 
 def terms_of(text: str | None) -> Counter:

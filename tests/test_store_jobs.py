@@ -87,7 +87,8 @@ def test_a_headline_keeps_its_posts_when_a_later_trigger_completes_its_batch(spa
         main([job, "--source", send(topic, *messages), "--store", store_dir, "--trigger=available-now"])
         return scores(spark, store_dir)["1"]
 
-    assert run("headline-job", "headlines", message(0, _id="1", text="team wins final", source="cards")) == 1000
+    first = message(0, _id="1", text="team wins final", source="cards")
+    assert run("headline-job", "headlines", first) == 1000
     assert run("post-job", "posts", post(0, "a", "team wins", 500)) == 1500
     assert run("headline-job", "headlines", message(1, _id="2", text="team wins cup", source="wire")) == 2500
 
@@ -181,7 +182,8 @@ def test_side_by_side_neither_job_loses_an_update(spark, tmp_path):
             post(9, "e", "final", 70, seconds=60),
         ],
     )
-    rows = rows_of(concurrent_streams_one_store(spark, folder).select("_id", "score", "posts", "replaced_posts"))
+    result = concurrent_streams_one_store(spark, folder)
+    rows = rows_of(result.select("_id", "score", "posts", "replaced_posts"))
     assert rows[:2] == [("1", 2570, 2, 0), (OLD[0], 1005, 1, 0)]
     # The post about the bank races with the batch that rewords its headline, and counts either way.
     assert rows[2:] in ([(NEW[0], 1000, 0, 1)], [(NEW[0], 1003, 1, 0)])

@@ -46,8 +46,8 @@ def test_a_plain_table_cannot_be_joined_at_its_latest_offset(spark, awkward_dir,
 def test_a_pattern_matches_exactly_the_later_folders(spark, tmp_path, number):
     folders = NumberedFolders(Location(spark, str(tmp_path)), "delivery")
     folders[number].make_folder()
-    after = [0, number - 1, number, number + 1]
-    assert [Location(spark, folders.pattern_after(n)).matches_any() for n in after] == [True, True, False, False]
+    patterns = [folders.pattern_after(n) for n in (0, number - 1, number, number + 1)]
+    assert [Location(spark, pattern).matches_any() for pattern in patterns] == [True, True, False, False]
 
 
 @pytest.mark.parametrize(
