@@ -67,7 +67,8 @@ def site_templates(
     """
     subtrees = F.arrow_udf(_subtrees, "array<struct<digest bigint, in_article boolean>>")("html")
     hashed = pages.where("host IS NOT NULL").select("host", subtrees.alias("subtrees"))
-    distinct = materialize(hashed.distinct().where("size(subtrees) > 0"))
+    # Before the checkpoint, Spark would push this filter down and parse every page twice.
+    distinct = materialize(hashed.distinct()).where("size(subtrees) > 0")
     totals = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
     counts = distinct.withColumn("subtree", F.explode("subtrees")).groupBy("host", "subtree").count()
     repeated = lookup(counts.where(F.col("count") >= min(around.pages, inside.pages)), totals, ["host"])
