@@ -6,10 +6,12 @@ tallied, pairs that reach the minimum are kept, and their distance is verified.
 
 The index has only 2048 lists, far too few to spread a corpus over. But a pair with enough shared
 bytes has its first two among the first d + 2 positions. Fingerprints are therefore shuffled to one
-bucket per two of those positions, and each bucket tallies the later positions. Crowded buckets are
-cut into tiles, and a tile passes on a spanning forest instead of its pairs. No link is lost.
+bucket per two of those positions, and each bucket tallies the later positions. A corpus that would
+crowd all these buckets gets keys of three positions. Buckets that are still crowded are cut into
+tiles, and a tile passes on a spanning forest instead of its pairs. No link is lost.
 """
 
+import math
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -86,8 +88,8 @@ def spanning_links(
 ) -> DataFrame:
     """Edges (a, b) that connect the distinct values of `fingerprint` just as all close pairs would.
 
-    The other parameters change only the cost. `bucket_bytes` positions make a bucket's key; three
-    pay off from about a hundred million fingerprints. Tiles have about `tile_rows` rows per side.
+    The other parameters change only the cost. `bucket_bytes` positions make a bucket's key; see
+    `cheapest_bucket_bytes`. Tiles have about `tile_rows` rows per side.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"max_distance must leave one of {_BYTES} bytes untouched, but is {max_distance}")
@@ -120,10 +122,24 @@ def spanning_links(
     return tiles.where("size(members) > 1").select(route, "members").mapInArrow(link, "a bigint, b bigint")
 
 
+def cheapest_bucket_bytes(n_prints: int, max_distance: int = MAX_DISTANCE) -> int:
+    """The length of bucket keys with which `n_prints` evenly spread fingerprints are shuffled least often.
+
+    A longer key sends each fingerprint to more buckets, but cuts each bucket into fewer tiles.
+    """
+
+    def copies(length: int) -> int:
+        return math.comb(max_distance + length, length) * math.ceil(n_prints / (256**length * TILE_ROWS))
+
+    return min(range(2, _BYTES - max_distance), key=copies, default=2)
+
+
 def _classes(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
     """Each distinct `fingerprint` with its `first` document in `order` and its `component`."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
-    components = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
+    firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    distinct, size = materialize_measured(firsts, rows=F.count("*"))
+    links = spanning_links(distinct, max_distance, cheapest_bucket_bytes(size["rows"], max_distance))
+    components = connected_components(links).toDF("fingerprint", "component")
     linked = distinct.join(components, "fingerprint", "left")
     return linked.withColumn("component", F.coalesce("component", "fingerprint"))
 

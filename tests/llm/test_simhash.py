@@ -50,7 +50,7 @@ def test_one_whole_row_of_each_group_stays(spark, expected_groups):
 
 
 @pytest.mark.parametrize(
-    "max_distance, bucket_bytes, tile_rows", [(4, 2, 8), (4, 3, 256), (3, 1, 30), (7, 2, 99)]
+    "max_distance, bucket_bytes, tile_rows", [(4, 2, 8), (4, 3, 256), (3, 1, 30), (3, 4, 16), (7, 2, 99)]
 )
 def test_no_link_is_lost_to_buckets_or_tiles(spark, max_distance, bucket_bytes, tile_rows):
     rng = random.Random(6)
@@ -69,5 +69,11 @@ def test_no_link_is_lost_to_buckets_or_tiles(spark, max_distance, bucket_bytes,
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, max_distance))
 
 
+def test_bucket_keys_lengthen_before_a_corpus_crowds_every_bucket():
+    sizes = [0, 10**3, 10**7, 10**8, 10**11]
+    assert [simhash.cheapest_bucket_bytes(size) for size in sizes] == [2, 2, 2, 3, 3]
+    assert [simhash.cheapest_bucket_bytes(size, max_distance=3) for size in sizes] == [2, 2, 2, 3, 4]
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.group_documents(frame(spark, DOCUMENTS, [])).collect() == []
