@@ -10,6 +10,7 @@ is worked out in advance, and Spark places any number of blocks by joining to it
 """
 
 import heapq
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,7 +35,8 @@ class Mixture:
     `weights` are whole numbers, by default `tempered_weights`. Sources without one are left out, and
     weights without a source are ignored. The mixture has `total_chars`, by default as many as the
     input. A source with more than its share gives a random part of its documents. One with less
-    repeats them, and after `max_epochs` leaves its remaining slots empty.
+    repeats them, and after `max_epochs` leaves its remaining slots empty. The default weights are
+    lowered so that this does not happen, unless a source is too small for even one unit of weight.
     """
 
     weights: Mapping[str | None, int] | None = None
@@ -44,10 +46,22 @@ class Mixture:
     seed: int = 0
 
 
-def tempered_weights(sizes: Mapping[str | None, int], exponent: float = 0.5) -> dict[str | None, int]:
-    """Weights that follow the sources' `sizes` to the power `exponent`, which favours small sources."""
-    total = sum(size**exponent for size in sorted(sizes.values()))
-    return {name: max(1, round(_WEIGHT_RESOLUTION * size**exponent / total)) for name, size in sizes.items()}
+def tempered_weights(
+    sizes: Mapping[str | None, int], exponent: float = 0.5, max_boost: float = math.inf
+) -> dict[str | None, int]:
+    """Weights that follow the sources' `sizes` to the power `exponent`, which favours small sources.
+
+    No source gets more than `max_boost` times its share of the sizes, though each gets one unit of
+    weight. What a small source cannot take goes to the larger ones.
+    """
+    names = sorted(sizes, key=lambda name: (sizes[name], name is None, name))
+    total, claims = sum(sizes.values()), sum(sizes[name] ** exponent for name in names)
+    weights, left = {}, _WEIGHT_RESOLUTION
+    for name in names:
+        claim, most = sizes[name] ** exponent, _WEIGHT_RESOLUTION * max_boost * sizes[name] / total
+        weights[name] = max(1, math.floor(min(round(left * claim / claims), most)))
+        left, claims = left - weights[name], claims - claim
+    return weights
 
 
 def pfair_period(weights: Sequence[int]) -> list[tuple[int, int]]:
@@ -101,9 +115,9 @@ def _places(docs: DataFrame, mixture: Mixture) -> DataFrame:
     distinct = materialize(docs.groupBy("source", document_key(), size).agg(F.count("*").alias("copies")))
     extent = F.col("size") * F.col("copies")
     sizes = dict(distinct.groupBy("source").agg(F.sum(extent)).limit(MAX_PERIOD + 1).collect())
-    weights = _checked_weights(sizes, mixture)
-    period = sum(weights.values())
     total = sum(sizes.values()) if mixture.total_chars is None else mixture.total_chars
+    weights = _checked_weights(sizes, mixture, total)
+    period = sum(weights.values())
     shares = {source: -(-total * weight // period) for source, weight in weights.items()}
 
     per_source = _small_table(
@@ -132,9 +146,10 @@ def _places(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return lookup(uses, turns, ["number", "turn"]).withColumns(_timing(period))
 
 
-def _checked_weights(sizes: Mapping[str | None, int], mixture: Mixture) -> dict[str | None, int]:
+def _checked_weights(sizes: Mapping[str | None, int], mixture: Mixture, total: int) -> dict[str | None, int]:
     """The positive weights of the sources that are present, in the order of their names."""
-    wanted = tempered_weights(sizes) if mixture.weights is None else mixture.weights
+    max_boost = max(1.0, mixture.max_epochs * sum(sizes.values()) / max(total, 1))
+    wanted = tempered_weights(sizes, max_boost=max_boost) if mixture.weights is None else mixture.weights
     names = sorted(filter(wanted.get, sizes), key=lambda name: (name is None, name))
     if not all(isinstance(wanted[name], int) and wanted[name] > 0 for name in names):
         raise ValueError("Weights must be whole numbers and not negative")

@@ -52,6 +52,17 @@ def test_blocks_get_the_slots_of_earliest_deadline_first_over_many_periods(spark
     assert len({(use.doc_id, use.epoch) for use in uses}) == 300
 
 
+def test_default_weights_ask_no_source_for_more_than_its_epochs_can_fill(spark):
+    sources = ["hot"] * 990 + ["rare"] * 10
+    docs = frame(spark, DOCUMENTS, [document(n, "123456789", source=name) for n, name in enumerate(sources)])
+    uses = schedule(docs, Mixture(block_chars=10)).orderBy("slot").collect()
+
+    assert {(use.source, use.target_share) for use in uses} == {("hot", 0.96), ("rare", 0.04)}
+    assert [use.slot for use in uses] == list(range(1000))
+    given = accumulate(use.source == "rare" for use in uses)
+    assert all(abs(blocks - Fraction(slots, 25)) < 1 for slots, blocks in enumerate(given, 1))
+
+
 def test_odd_rows_lie_end_to_end_and_are_mixed_in_the_scheduled_order(spark):
     rows = odd_documents()
     docs, mixture = cluttered(spark, DOCUMENTS, rows), Mixture(block_chars=2000)
