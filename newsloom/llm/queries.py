@@ -6,6 +6,7 @@ The tables are documents (doc_id, text, lang, source, n_chars), labels (doc_id,
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(Tables(spark, sf_dir).path(name))
 
 
+def sql_for(name: str) -> str:
+    """The statement for DuckDB in the file `<name>.sql`, which gives that query's rows by brute force."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def bpe_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode `docs`: each one's n_tokens, and the SHA-256 of its ids and of its decoded text."""
     tokenizer = bpe.load_tokenizer(_tokenizer_path(tokenizer_dir, BPE_FILE))
