@@ -9,11 +9,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.joins import lookup, sized
 from newsloom.operators.ordered import running_sum, with_preceding
 from newsloom.operators.posts import followed_posts
 from newsloom.sources.captures import extract_headlines, extract_trends
 from newsloom.sources.messages import headline_value, post_value
-from newsloom.sources.table_set import Table, TableSet
+from newsloom.sources.table_set import Table, TableSet, Transaction
 from newsloom.sources.tables import MESSAGE_SCHEMA
 from newsloom.sources.topics import FolderTopic
 from newsloom.workspace import materialize_measured
@@ -21,6 +22,7 @@ from newsloom.workspace import materialize_measured
 PUBLISHED_HEADLINES = f"{MESSAGE_SCHEMA}, poll_id bigint, fetch_id bigint, publisher string"
 POLL_REPORT = Table("polls", "poll_id bigint, messages bigint, from_search bigint", key=("poll_id",))
 
+_FETCH = ["poll_id", "source", "fetch_id"]
 _log = logging.getLogger(__name__)
 
 
@@ -37,13 +39,15 @@ def publish_headlines(pages: DataFrame, responses: DataFrame, topic: FolderTopic
             ),
             messages=F.count("*"),
             from_search=F.count_if(F.col("source") == "search"),
+            fetches=F.count_if(F.col("position") == 1),
         )
         _log.info("Publishing %(messages)s headlines, %(from_search)s of them from search", stats)
 
         first_offset = published.agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
-        order = ["poll_id", "source", "fetch_id", "position"]
-        return with_preceding(headlines, [], order, earlier=running_sum(F.lit(1))).select(
-            (F.col("earlier") + first_offset).alias("msg_offset"),
+        # A fetch numbers its own headlines, so only the fetches need sorting and not their texts.
+        fetches = with_preceding(headlines.groupBy(*_FETCH).count(), [], _FETCH, earlier=running_sum("count"))
+        return lookup(headlines, sized(fetches, stats["fetches"]), _FETCH).select(
+            (F.col("earlier") + F.col("position") + (first_offset - 1)).alias("msg_offset"),
             F.col("fetched_at").alias("sent_at"),
             headline_value().alias("value"),
             "poll_id",
@@ -55,11 +59,25 @@ def publish_headlines(pages: DataFrame, responses: DataFrame, topic: FolderTopic
 
 
 def report_polls(topic: FolderTopic, tables: TableSet) -> None:
-    """Write `POLL_REPORT`: each poll's headline `messages`, and how many came `from_search`."""
-    from_search = F.count_if(F.col("publisher") == "search").alias("from_search")
-    polls = topic.read(PUBLISHED_HEADLINES).groupBy("poll_id")
-    report = polls.agg(F.count("*").alias("messages"), from_search)
-    tables.commit(lambda change: change.replace(POLL_REPORT, report))
+    """Update `POLL_REPORT`: each poll's headline `messages`, and how many came `from_search`.
+
+    Only the deliveries that the report lacks are read, and each of them is counted exactly once.
+    """
+    last = topic.deliveries()
+
+    def add_deliveries(change: Transaction) -> None:
+        counted = tables.last_step(POLL_REPORT.name) or 0
+        entries = topic.read(PUBLISHED_HEADLINES, range(counted + 1, last + 1)).selectExpr(
+            "poll_id", "1L AS messages", "bigint(publisher = 'search') AS from_search"
+        )
+        totals = [F.sum(name).alias(name) for name in ("messages", "from_search")]
+        if counted:
+            entries = entries.unionByName(change.read(POLL_REPORT, among=entries.select("poll_id")))
+        write = change.upsert if counted else change.replace
+        write(POLL_REPORT, entries.groupBy("poll_id").agg(*totals))
+
+    if last:
+        tables.commit(add_deliveries, writer=POLL_REPORT.name, step=last)
 
 
 def publish_posts(trend_responses: DataFrame, results: DataFrame, topic: FolderTopic) -> None:

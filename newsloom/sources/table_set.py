@@ -190,6 +190,11 @@ class TableSet:
         """The current rows of one table."""
         return self.snapshot().read(table)
 
+    def last_step(self, writer: str) -> int | None:
+        """The last step that `writer` has committed, if any."""
+        _, progress = self._load(self.version())
+        return progress.get(writer)
+
     def commit(
         self, change: Callable[[Transaction], object], writer: str | None = None, step: int = 0
     ) -> bool:

@@ -28,10 +28,11 @@ class FolderTopic:
         """The number of deliveries so far."""
         return self._deliveries.last()
 
-    def read(self, schema: str = MESSAGE_SCHEMA) -> DataFrame:
-        """All messages; `schema` may ask for further columns that their publisher wrote."""
+    def read(self, schema: str = MESSAGE_SCHEMA, deliveries: range | None = None) -> DataFrame:
+        """The messages of `deliveries`, by default all; `schema` may ask for their publisher's columns."""
         reader = self._location.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._location.path)
+        folders = [self._location] if deliveries is None else [self._deliveries[each] for each in deliveries]
+        return reader.parquet(*[folder.path for folder in folders])
 
     def stream(
         self, start_offset: int | str | None = None, max_per_trigger: int | None = None, checkpoint: str = ""

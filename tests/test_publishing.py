@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 
 from newsloom.functions.html_cards import page_cards
-from newsloom.jobs.publishing import POLL_REPORT
+from newsloom.jobs.publishing import POLL_REPORT, publish_headlines, report_polls
 from newsloom.plans.ingest import queries as ingest
 from newsloom.sources.table_set import TableSet
-from newsloom.sources.tables import MESSAGE_SCHEMA
+from newsloom.sources.tables import MESSAGE_SCHEMA, SCHEMAS
 from newsloom.sources.topics import FolderTopic, from_kafka_records
 from tests.support import (
     START,
@@ -87,6 +87,26 @@ def test_a_second_run_publishes_only_the_new_fetches(spark, tmp_path):
     assert rows_of(TableSet(spark, f"{work_dir}/report").read(POLL_REPORT)) == [(1, 2, 0), (2, 2, 2)]
 
 
+def test_the_report_catches_up_on_missed_deliveries_and_counts_each_once(spark, tmp_path):
+    topic, report = FolderTopic(spark, str(tmp_path / "topic")), TableSet(spark, str(tmp_path / "report"))
+
+    def publish(*responses: tuple) -> None:
+        no_pages = frame(spark, SCHEMAS["category_pages"], [])
+        publish_headlines(no_pages, frame(spark, SCHEMAS["api_responses"], responses), topic)
+
+    publish(search_response(1, 2, {"id": "c"}), search_response(2, 1, {"id": "a"}, {"id": "b"}))
+    report_polls(topic, report)
+    publish(search_response(3, 2, {"id": "d"}))
+    publish()
+    publish(search_response(4, 3, {"id": "e"}))
+    report_polls(topic, report)
+    report_polls(topic, report)
+
+    assert rows_of(report.read(POLL_REPORT)) == [(1, 2, 2), (2, 2, 2), (3, 1, 1)]
+    published = [(offset, json.loads(value)["_id"]) for offset, _, value in rows_of(topic.read())]
+    assert published == list(enumerate("abcde"))
+
+
 def test_followed_posts_are_published_once(spark, awkward_dir, tmp_path):
     ingest.publish_post_messages(spark, awkward_dir, str(tmp_path))
     published = rows_of(ingest.publish_post_messages(spark, awkward_dir, str(tmp_path)))
