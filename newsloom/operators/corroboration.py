@@ -76,6 +76,7 @@ class Corroboration:
             live = links.where(is_earlier & (F.col("partner.source") == publisher))
             if count > 1:
                 # Rows that an earlier merge has dropped no longer match anything.
+                merged = materialize(merged)
                 live = lookup(live, merged.select(*_WORDING).distinct(), _WORDING)
             merged = self._merge(merged, publisher, live)
         return merged.groupBy(*_ROW, "score").agg(F.sum("copies").alias("copies"))
@@ -93,12 +94,11 @@ class Corroboration:
         ends = F.array(F.struct("source", "vector", "partner.copies"), F.col("partner"))
         hits = links.select("batch", F.inline(ends)).groupBy(*_WORDING)
         rows = lookup(rows, hits.agg(F.sum("copies").alias("matches")), _WORDING, "left")
-        rows = materialize(rows.withColumn("side", side))
 
         matched = F.col("matches").isNotNull()
-        side_and_id = ["batch", "side", "_id"]
-        taken = rows.where(matched).select(*side_and_id, F.lit(True).alias("taken")).distinct()
-        kept = lookup(rows, taken, side_and_id, "left").where(F.isnull("taken") | (matched & ~is_new))
+        # A batch has a fixed number of offsets, so even a hot `_id` makes no large window.
+        taken = F.bool_or(matched).over(Window.partitionBy("batch", "_id", side))
+        kept = rows.withColumn("taken", taken).where(~F.col("taken") | (matched & ~is_new))
         repeats = F.least(F.coalesce("matches", F.lit(1)), F.lit(self.cap))
         return kept.select(
             *_ROW,
