@@ -36,6 +36,7 @@ MIN_REVISIT_BYTES = 1000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+_BASE32_SHA1 = re.compile(r"sha1:[A-Z2-7]{32}")
 _GZIP_LEVEL, _GZIP_FORMAT = 3, 31
 _SLICE_BYTES = 2**22
 _RECORD = pa.schema(
@@ -92,7 +93,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: record_id, record_type, page_id, url, date, declared_digest, refers_to_record and the
     HTTP body `payload`, which is null for revisits. Files are streamed, so they may have any size.
-    A damaged or cut-off file is an error.
+    A damaged or cut-off file is an error, and so is a record that fails its base-32 SHA-1 block digest.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     return files.select("_metadata.file_path").mapInArrow(_read_files, from_arrow_schema(_RECORD))
@@ -226,12 +227,24 @@ def _records(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
         for version in filter(bytes.strip, file):
             if not version.startswith(b"WARC/"):
                 raise ValueError(f"{uri} has {version[:40]!r} where a record should begin")
-            headers = {}
-            while line := file.readline().rstrip(b"\r\n"):
-                name, _, value = line.decode(errors="replace").partition(":")
-                headers[name.lower()] = value.strip(" \t")
+            headers = _headers(file)
             length = int(headers.get("content-length", -1))
             block = file.read(max(length, 0))
             if len(block) != length:
                 raise ValueError(f"{uri} ends inside a record")
+            declared = headers.get("warc-block-digest", "")
+            if _BASE32_SHA1.fullmatch(declared) and declared != _labelled(sha1(block).digest()):
+                raise ValueError(f"Record {headers.get('warc-record-id')} of {uri} does not match its digest")
             yield headers, block
+
+
+def _headers(file: io.BufferedReader) -> dict[str, str]:
+    """The fields up to the next blank line. A line that begins with white space continues the last one."""
+    headers, name = {}, None
+    while line := file.readline().rstrip(b"\r\n").decode(errors="replace"):
+        if name and line[0] in " \t":
+            line = f"{name}:{headers[name]} {line.lstrip()}"
+        spelt, _, value = line.partition(":")
+        name = spelt.lower()
+        headers[name] = value.strip(" \t")
+    return headers

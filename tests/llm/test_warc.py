@@ -7,7 +7,9 @@ from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -86,6 +88,43 @@ def test_a_cut_off_archive_is_an_error(spark, archives, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_changed_byte_is_an_error_also_without_compression(spark, archives, tmp_path):
+    # Deliberately corrupted for the test.
+    changed = gzip.decompress(next(archives.iterdir()).read_bytes()).replace(b"200 OK", b"201 OK")
+    (tmp_path / "changed.warc").write_bytes(changed)
+    with pytest.raises(PythonException, match="does not match its digest"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_folded_headers_of_other_writers_are_read(spark, tmp_path):
+    headers = "warc-type: response\r\nWARC-Target-URI:\r\n\thttps://e.example/\r\nContent-Length:\r\n 2"
+    (tmp_path / "other.warc").write_bytes(f"WARC/1.0\r\n{headers}\r\n\r\nka\r\n\r\n".encode())
+    records = warc.read_archives(spark, str(tmp_path)).selectExpr("page_id", "url", "string(payload)")
+    assert rows_of(records) == [(None, "https://e.example/", "ka")]
+
+
+def test_a_task_that_is_lost_midway_and_then_runs_twice_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    capture = {"url": None, "payload": b"ka", "digest": sha1(b"ka").digest(), "original": None}
+
+    def attempt(is_lost: bool) -> None:
+        def batches():
+            yield pa.RecordBatch.from_pylist([{"page_id": 1, **capture}])
+            if is_lost:
+                raise ConnectionError
+            yield pa.RecordBatch.from_pylist([{"page_id": 2, **capture}])
+
+        with monkeypatch.context() as patch:
+            patch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+            list(warc._write_file(batches(), tmp_path.as_uri(), "2025-03-03T12:00:00Z"))
+
+    with pytest.raises(ConnectionError):
+        attempt(is_lost=True)
+    assert warc.read_archives(spark, str(tmp_path)).collect() == []
+    attempt(is_lost=False)
+    attempt(is_lost=False)
+    assert rows_of(warc.read_archives(spark, str(tmp_path)).select("page_id")) == [(1,), (2,)]
+
+
 def test_no_pages_give_no_records_and_a_folder_is_never_overwritten(spark, tmp_path):
     folder = str(tmp_path / "empty")
     assert warc.write_archives(frame(spark, PAGES, []), folder).collect() == []
