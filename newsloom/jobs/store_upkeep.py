@@ -21,6 +21,7 @@ from newsloom.sources.headline_store import (
 from newsloom.sources.messages import decode_headlines, decode_posts
 from newsloom.sources.table_set import Table, Transaction
 from newsloom.sources.tables import STORED_SCHEMA
+from newsloom.streaming.headline_job import retire_writes
 
 EXPIRED = Table("expired", f"{STORED_SCHEMA}, revision bigint", key=("_id", "revision"))
 
@@ -58,7 +59,7 @@ def add_backlog(
 def expire(store: HeadlineStore, days: int = 30) -> None:
     """Move the headlines published more than `days` before the newest to the table `EXPIRED`.
 
-    They take their final score along, and the accounts of their posts are closed.
+    They take their final score along, and the accounts of their writes and their posts are closed.
     """
     published = to_micros(publication_time(F.col("_id"), F.col("source")))
 
@@ -70,6 +71,7 @@ def expire(store: HeadlineStore, days: int = 30) -> None:
         is_old = F.coalesce(published < newest - days * DAY, F.lit(False))
         change.upsert(EXPIRED, store.with_engagement(headlines.where(is_old)))
         change.replace(HEADLINES, headlines.where(~is_old))
+        retire_writes(change)
 
     store.content.commit(move)
     store.engagement.commit(lambda change: retire(change, store.content.read(HEADLINES)))

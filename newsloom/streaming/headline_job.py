@@ -3,7 +3,8 @@
 A batch is a fixed run of offsets, while a trigger delivers whatever has arrived: part of a batch,
 or an old batch after a newer one. So the job remembers each batch's messages and writes. When a
 batch gains messages it is corroborated again, and every `_id` that it writes or used to write is
-set to the write of the highest batch that still has one.
+set to the write of the highest batch that still has one. The writes of expired headlines are set
+aside, so the history that a trigger looks through is no older than the store.
 """
 
 from functools import partial
@@ -37,6 +38,7 @@ _MESSAGES = Table(
     slots=_BATCH_GROUPS,
 )
 _WRITES = Table("writes", f"batch bigint, {HEADLINES.schema}", key=("batch", "_id"), slots=_BATCH_GROUPS)
+_RETIRED = Table("retired_writes", "batch bigint, _id string", key=_WRITES.key, slots=_BATCH_GROUPS)
 
 # The row that the job found in the store is kept as the write of a batch before all others.
 _FOUND = MIN_BIGINT
@@ -59,7 +61,8 @@ def apply_messages(rules: Corroboration, change: Transaction, messages: DataFram
         return tables.within(groups).read(table, among=batches)
 
     headlines = of_batches(change, _MESSAGES).where(F.isnull("reason"))
-    writes = materialize(with_revision(rules.writes(headlines), "batch"))
+    live = rules.writes(headlines).join(of_batches(change, _RETIRED), list(_RETIRED.key), "left_anti")
+    writes = materialize(with_revision(live, "batch"))
     old_writes = of_batches(change.before, _WRITES)
     moves = materialize(_moves(change.before, batches, writes, old_writes))
 
@@ -79,6 +82,17 @@ def apply_messages(rules: Corroboration, change: Transaction, messages: DataFram
     _post_to_ledger(change, entries)
 
 
+def retire_writes(change: Transaction) -> None:
+    """Set aside the writes of the `_id`s that have left the store.
+
+    A late message for one of their batches does not bring them back; only another batch can.
+    """
+    if change.has(_WRITES):
+        writes, stored = change.read(_WRITES), change.read(HEADLINES).select("_id")
+        change.upsert(_RETIRED, lookup(writes, stored, ["_id"], "anti"))
+        change.replace(_WRITES, lookup(writes, stored, ["_id"], "semi"))
+
+
 def _record_messages(change: Transaction, messages: DataFrame) -> tuple[DataFrame, list[int]]:
     """Save and return the checked messages, and the groups of batches that they belong to."""
     checked = with_batch(check_headlines(messages.select("msg_offset", "value").distinct()))
