@@ -1,12 +1,17 @@
 """One story in 90,000 wordings, whose pairs could never be listed."""
 
 import math
+from unittest.mock import patch
 
 import pytest
 
+from newsloom.functions.text import TextCleaner
+from newsloom.models import concepts
+from newsloom.operators.terms import headline_bags
 from newsloom.plans.matching.queries import corroborate_stories, related_headlines
 from newsloom.plans.stories.queries import story_clusters
-from tests.support import START, assert_same_rows, rows_of, write_tables
+from newsloom.sources.tables import SCHEMAS
+from tests.support import START, assert_same_rows, frame, rows_of, write_tables
 
 SOURCES = ("cards", "wire", "search")
 
@@ -40,3 +45,18 @@ def test_all_partners_count_and_a_shared_serial_makes_the_best_one(spark, story)
 def test_all_wordings_make_one_story(spark, story):
     stories = story_clusters(spark, story[0]).groupBy("story_id", "story_size").count()
     assert rows_of(stories) == [(0, 90_000, 90_000)]
+
+
+def test_a_crowd_is_matched_by_meaning_with_its_rewording_and_not_with_itself(spark):
+    synonyms = [("mayor", "burgess"), ("opens", "unveils"), ("tunnel", "underpass")]
+    meanings = [(word, dict.fromkeys(words, 100.0)) for words in synonyms for word in words]
+    model = concepts.Meanings(frame(spark, "word string, meaning map<string, double>", meanings))
+    texts = [*(f"mayor opens tunnel {n}" for n in range(1500)), "burgess unveils underpass"]
+    archive = [(n, "k", text, SOURCES[n % 3], None, START) for n, text in enumerate(texts)]
+    bags = headline_bags(frame(spark, SCHEMAS["headline_archive"], archive), TextCleaner())
+
+    with patch.object(concepts, "crowd_members", wraps=concepts.crowd_members) as find_crowds:
+        pairs = model.reworded_matches(bags).pairs().select("id_a", "id_b", "similarity")
+
+    assert find_crowds.called
+    assert_same_rows(rows_of(pairs), [(n, 1500, math.sqrt(6 / 7)) for n in range(1500)])
