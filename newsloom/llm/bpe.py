@@ -27,6 +27,7 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 from newsloom.llm.batches import Batches, as_lists, sizes, slices
 from newsloom.llm.columns import whole_text
 from newsloom.operators.joins import lookup
+from newsloom.workspace import as_table
 
 CHUNK_CHARS = 1024
 
@@ -76,6 +77,8 @@ def encode(
     texts = docs.select(row, F.col("doc_id").cast("bigint"), whole_text())
 
     uses = texts.mapInArrow(partial(_chunk_digests, chunk_chars=chunk_chars), "row bigint, digest binary")
+    # The digests are needed twice, and keeping them costs far less than cutting the texts again.
+    uses = as_table(uses, "chunk-digests")
     shared = uses.groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("uses"))
     duties = shared.where("uses > 1").groupBy("row").agg(F.collect_list("digest").alias("digests"))
 
