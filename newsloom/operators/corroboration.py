@@ -16,11 +16,12 @@ from newsloom.functions.text import TextCleaner, tokens
 from newsloom.operators.joins import lookup
 from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.ranking import first_per_group, top_per_group
+from newsloom.operators.scoped_pairs import ScopedJoin
 from newsloom.operators.similarity import SimilarityJoin, both_ways
 from newsloom.operators.terms import clean_pieces, distinct_vectors, with_bag
 from newsloom.sources.messages import PUBLISHER_SCORE
 from newsloom.sources.topics import BATCH_OFFSETS
-from newsloom.workspace import materialize
+from newsloom.workspace import materialize, shuffle_partitions
 
 HEADLINE_THRESHOLD = 0.3
 PUBLISHERS = ("cards", "wire", "search")
@@ -66,7 +67,10 @@ class Corroboration:
         pieces = clean_pieces(headlines.where(F.col("source").isin(*self.publishers)), self.cleaner)
         pieces = with_bag(pieces, tokens("text")).groupBy(*_ROW, "vector", "bag")
         pieces = materialize(pieces.agg(F.count("*").alias("copies")))
-        join, (pieces,) = fold_if_crowded(self._join_of, pieces)
+        wordings = _wordings(pieces.repartition(shuffle_partitions(pieces.sparkSession), "batch"))
+        join = ScopedJoin(wordings, threshold=self.threshold, party="source", scope="batch")
+        if join.is_crowded():
+            join, (pieces,) = fold_if_crowded(self._join_of, pieces)
         links = both_ways(materialize(join.pairs()))
         links = links.select("batch", "a.source", "a.vector", F.col("b").alias("partner"))
 
@@ -82,9 +86,8 @@ class Corroboration:
         return merged.groupBy(*_ROW, "score").agg(F.sum("copies").alias("copies"))
 
     def _join_of(self, pieces: DataFrame) -> SimilarityJoin:
-        """The join of each batch's wordings, which know the number of `copies` behind them."""
-        wordings = distinct_vectors(pieces, ["batch", "source"], copies=F.sum("copies"))
-        return SimilarityJoin(wordings, threshold=self.threshold, party="source", scope=["batch"])
+        """The join for batches that are crowded with near copies."""
+        return SimilarityJoin(_wordings(pieces), threshold=self.threshold, party="source", scope=["batch"])
 
     def _merge(self, rows: DataFrame, publisher: str, links: DataFrame) -> DataFrame:
         """Merge the `rows` of `publisher` into those of the publishers before it, along `links`."""
@@ -114,3 +117,8 @@ class Corroboration:
         so_far = F.sum("copies").over(Window.partitionBy("batch").orderBy("rank"))
         placed = leaders.withColumn("position", so_far - F.col("copies") + 1)
         return placed.where(F.col("position") <= self.cap)
+
+
+def _wordings(pieces: DataFrame) -> DataFrame:
+    """Each batch's wordings by publisher, which know the number of `copies` behind them."""
+    return distinct_vectors(pieces, ["batch", "source"], copies=F.sum("copies"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from newsloom.operators import joins, pruning, similarity
+from newsloom.operators import joins, pruning, scoped_pairs, similarity
 from newsloom.plans import catalog
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, side_by_side, write_tables
@@ -33,6 +33,7 @@ def comparisons_without_shortcuts(request, spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         for limit in ("MEETINGS_PER_ENTRY", "MEETINGS_PER_TASK", "CROWDED_MEETINGS_PER_ENTRY"):
             patch.setattr(similarity, limit, 0)
+        patch.setattr(scoped_pairs, "MEETINGS_PER_HOLDER", 0)
         patch.setattr(pruning, "COMMON_TERM_MEETINGS", 20)
         patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         with side_by_side(request, compare) as outcomes:
