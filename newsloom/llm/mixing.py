@@ -7,25 +7,32 @@ deadline, which keeps each source less than one block away from its share at all
 
 With whole-numbered weights this schedule repeats after as many slots as their sum. One such period
 is worked out in advance, and Spark places any number of blocks by joining to it.
+
+`excerpts` and `pack` cut documents at the edges of blocks, so that the bound holds for the characters
+read. `schedule` and `mix` keep documents whole, which puts a source ahead by up to one document more.
 """
 
 import heapq
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.columns import document_key
+from newsloom.llm.columns import document_key, whole_text
 from newsloom.operators.joins import lookup, sized
 from newsloom.operators.ordered import running_sum, with_preceding
+from newsloom.operators.ranking import first_per_group
 from newsloom.workspace import materialize
 
 MAX_PERIOD = 500_000
 
 _WEIGHT_RESOLUTION = 10_000
+_USE = ("key.doc_id", "source", "target_share", "epoch", "size", "position")
+_TIMING = ("block", "release", "deadline", "slot")
 
 
 @dataclass(frozen=True)
@@ -94,24 +101,90 @@ def schedule(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     like any other. Repeated rows all count and share one place. The order does not depend on that
     of the input. No rows give no rows. More sources or weight than `MAX_PERIOD` are a ValueError.
     """
-    uses = _places(docs, mixture).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    timing = ("position", "block", "release", "deadline", "slot")
-    return uses.select("key.doc_id", "source", "target_share", "epoch", "size", *timing)
+    layout = _lay_out(docs, mixture)
+    uses = layout.timed(layout.uses).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return uses.select(*_USE, *_TIMING)
 
 
 def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The whole rows of `docs`, as often and in the order that `schedule` gives them."""
+    layout = _lay_out(docs, mixture)
     places = F.collect_list(F.struct("slot", "position")).alias("places")
-    uses = _places(docs, mixture).groupBy("source", "key").agg(places)
+    uses = layout.timed(layout.uses).groupBy("source", "key").agg(places)
     rows = docs.select("source", document_key(), F.struct("*").alias("row"))
     placed = lookup(rows, uses.hint("merge"), ["source", "key"]).select("row", F.inline("places"))
     return placed.orderBy("slot", "position").select("row.*")
 
 
-def _places(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """One row per distinct document (source, key) and epoch. No text is shuffled for it."""
+def excerpts(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """Like `schedule`, with a row for each block that a document reaches into.
+
+    That block holds `chars` of the document's characters, from `start` on, counted from 0. Repeated
+    rows follow each other. Every block is full but for a source's last, and as no document is left
+    unfinished, the last one of a source may take slots beyond the mixture's length.
+    """
+    layout, width = _lay_out(docs, mixture), mixture.block_chars
+    blocks = F.expr(f"explode(sequence(block, (position + size - 1) div {width}))")
+    cut = (
+        _one_after_another(layout.uses, width)
+        .withColumn("block", blocks)
+        .withColumn("start", F.expr(f"greatest(block * {width} - position, 0)"))
+        .withColumn("chars", F.expr(f"least((block + 1) * {width} - position, size) - start"))
+    )
+    return layout.timed(cut).select(*_USE, *_TIMING, "start", "chars")
+
+
+def pack(docs: DataFrame, mixture: Mixture = Mixture(), separator: str = "\n") -> DataFrame:
+    """The blocks that `excerpts` describes, one row each: slot, source, block, `doc_ids` and `text`.
+
+    Every document, also a null or empty one, ends with the one character `separator`.
+    """
+    if len(separator) != 1:
+        raise ValueError(f"The separator must be one character, not {separator!r}")
+    layout, width = _lay_out(docs, mixture), mixture.block_chars
+    texts = docs.select("source", document_key(), F.concat(whole_text(), F.lit(separator)).alias("text"))
+    texts = first_per_group(texts, ["source", "key"], ["key"])
+    uses = lookup(_one_after_another(layout.uses, width), texts.hint("merge"), ["source", "key"])
+    # One pass of a pattern cuts a long text, where a substring per block would count from its start.
+    room = f"int({width} - position % {width})"
+    later = f"regexp_extract_all(substring(text, {room} + 1), '(?s).{{1,{width}}}+', 0)"
+    cut = uses.selectExpr("*", f"posexplode(array_prepend({later}, left(text, {room}))) AS (step, excerpt)")
+    parts = F.sort_array(F.collect_list(F.struct("position", "key.doc_id", "excerpt"))).alias("parts")
+    blocks = cut.groupBy("source", "number", "weight", F.expr("block + step AS block")).agg(parts)
+    return layout.timed(blocks).selectExpr(
+        "slot", "source", "block", "parts.doc_id AS doc_ids", "array_join(parts.excerpt, '') AS text"
+    )
+
+
+class _Layout(NamedTuple):
+    """The `uses` of documents in their sources' streams, and the `turns` of one `period` of slots."""
+
+    uses: DataFrame
+    turns: DataFrame
+    period: int
+
+    def timed(self, blocks: DataFrame) -> DataFrame:
+        """Add the share and the timing to rows with a source's `number` and `weight`, and a `block`."""
+        placed = lookup(blocks.withColumn("turn", F.expr("block % weight")), self.turns, ["number", "turn"])
+        return placed.selectExpr(
+            "*",
+            f"weight / {self.period} AS target_share",
+            f"block * {self.period} div weight AS release",
+            f"((block + 1) * {self.period} + weight - 1) div weight AS deadline",
+            f"block div weight * {self.period} + turn_slot AS slot",
+        )
+
+
+def _one_after_another(uses: DataFrame, block_chars: int) -> DataFrame:
+    """One row per copy of a repeated row, each with its own `position` and first `block`."""
+    positions = F.expr("explode(sequence(position, position + (copies - 1) * size, size))")
+    return uses.withColumn("position", positions).withColumn("block", F.expr(f"position div {block_chars}"))
+
+
+def _lay_out(docs: DataFrame, mixture: Mixture) -> _Layout:
+    """One use per distinct document (source, key) and epoch. No text is shuffled for it."""
     spark = docs.sparkSession
-    size = (F.zeroifnull(F.length("text")) + 1).cast("bigint").alias("size")
+    size = (F.length(whole_text()) + 1).cast("bigint").alias("size")
     distinct = materialize(docs.groupBy("source", document_key(), size).agg(F.count("*").alias("copies")))
     extent = F.col("size") * F.col("copies")
     sizes = dict(distinct.groupBy("source").agg(F.sum(extent)).limit(MAX_PERIOD + 1).collect())
@@ -141,9 +214,8 @@ def _places(docs: DataFrame, mixture: Mixture) -> DataFrame:
         .withColumn("epoch", F.expr("explode(sequence(0L, (quota - offset - 1) div source_size))"))
         .withColumn("position", F.expr("epoch * source_size + offset"))
         .withColumn("block", F.expr(f"position div {mixture.block_chars}"))
-        .withColumn("turn", F.expr("block % weight"))
     )
-    return lookup(uses, turns, ["number", "turn"]).withColumns(_timing(period))
+    return _Layout(uses, turns, period)
 
 
 def _checked_weights(sizes: Mapping[str | None, int], mixture: Mixture, total: int) -> dict[str | None, int]:
@@ -158,15 +230,6 @@ def _checked_weights(sizes: Mapping[str | None, int], mixture: Mixture, total: i
     return {name: wanted[name] for name in names}
 
 
-def _timing(period: int) -> dict[str, Column]:
-    return {
-        "target_share": F.expr(f"weight / {period}"),
-        "release": F.expr(f"block * {period} div weight"),
-        "deadline": F.expr(f"((block + 1) * {period} + weight - 1) div weight"),
-        "slot": F.expr(f"block div weight * {period} + turn_slot"),
-    }
-
-
 def _small_table(spark: SparkSession, **columns: Sequence[int] | pa.Array) -> DataFrame:
     """A table of `columns`, marked for a join by its size. Plain sequences become bigints."""
     arrays = [each if isinstance(each, pa.Array) else pa.array(each, pa.int64()) for each in columns.values()]

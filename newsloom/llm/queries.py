@@ -116,8 +116,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A reading order as long as the corpus, in which sources weigh by the square root of their size."""
-    return mixing.schedule(read_corpus_table(spark, sf_dir, "documents"))
+    """What to read in each slot of a mixture in which sources weigh by the square root of their size."""
+    return mixing.excerpts(read_corpus_table(spark, sf_dir, "documents"))
 
 
 def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:

@@ -8,7 +8,7 @@ from math import ceil, floor
 
 import pytest
 
-from newsloom.llm.mixing import Mixture, mix, pfair_period, schedule
+from newsloom.llm.mixing import Mixture, excerpts, mix, pack, pfair_period, schedule
 from tests.llm.corpus import DOCUMENTS, cluttered, document, odd_documents
 from tests.support import frame, rows_of
 
@@ -83,6 +83,39 @@ def test_odd_rows_lie_end_to_end_and_are_mixed_in_the_scheduled_order(spark):
     assert set(in_order) <= set(rows)
 
 
+def test_characters_read_stay_within_a_block_of_their_share_however_long_the_documents(spark):
+    rng, weights, width, n_slots = random.Random(15), {"hot": 6, "mid": 3, None: 1}, 50, 400
+    lengths = [rng.choice([0, 3, 49, 50, 99, 1500]) for _ in range(120)]
+    rows = [document(n, "x" * length, source=list(weights)[n % 3]) for n, length in enumerate(lengths)]
+    parts = excerpts(frame(spark, DOCUMENTS, rows), Mixture(weights, width * n_slots, width)).collect()
+
+    read, of_use = Counter(), Counter()
+    for slot in range(n_slots):
+        for part in parts:
+            read[part.source] += part.chars * (part.slot == slot)
+        assert read.total() == (slot + 1) * width
+        assert all(abs(read[name] - read.total() * weight / 10) < width for name, weight in weights.items())
+    for part in parts:
+        of_use[part.doc_id, part.epoch] += part.chars
+    assert all(chars == lengths[doc_id] + 1 for (doc_id, _), chars in of_use.items())
+
+
+def test_packed_blocks_hold_the_text_of_their_excerpts(spark):
+    rows = [row for row in odd_documents() if row[0] not in (None, 7)] + [document(None, "a🙂" * 20_000)]
+    docs, mixture = cluttered(spark, DOCUMENTS, rows), Mixture({"web": 1, "books": 1, None: 1}, 10**6, 9000)
+    texts, expected = {row[0]: (row[1] or "") + "¶" for row in rows}, {}
+    for part in excerpts(docs, mixture).orderBy("slot", "position").collect():
+        doc_ids, text = expected.get(block := (part.slot, part.source, part.block), ([], ""))
+        expected[block] = [*doc_ids, part.doc_id], text + texts[part.doc_id][part.start :][: part.chars]
+
+    packed = pack(docs, mixture, separator="¶").orderBy("slot").collect()
+
+    assert [(row[:3], row[3:]) for row in packed] == list(expected.items())
+    assert {None, 400, 401, 404} <= {doc_id for row in packed for doc_id in row.doc_ids}
+    assert pack(frame(spark, DOCUMENTS, [])).collect() == []
+    assert excerpts(frame(spark, DOCUMENTS, [])).collect() == []
+
+
 def test_one_source_is_only_reordered_and_no_rows_give_none(spark):
     rows = [document(n, "x" * n) for n in range(30)] + [document(3, "xxx")]
     assert rows_of(mix(frame(spark, DOCUMENTS, rows))) == rows_of(frame(spark, DOCUMENTS, rows))
