@@ -25,7 +25,7 @@ from tokenizers.decoders import Decoder
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from newsloom.llm.batches import Batches, as_lists, sizes, slices
-from newsloom.llm.columns import whole_text
+from newsloom.llm.columns import row_hash, whole_text
 from newsloom.operators.joins import lookup
 from newsloom.workspace import as_table
 
@@ -37,7 +37,7 @@ _FIRST_REACH = 8
 _SLICE_SIZE = 2**19
 _REMEMBERED_WORDS = 2**19
 _LONGEST_REMEMBERED_WORD = 64
-_ENCODED_SCHEMA = "doc_id bigint, ids array<int>, n_chunks bigint, n_shared_chunks bigint"
+_ENCODED_SCHEMA = "doc_id bigint, ids array<int>, n_chunks bigint, n_shared_chunks bigint, row_hash bigint"
 
 # A word ends where a space or line feed follows anything but white space. No token crosses that place.
 _WORD = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s++")
@@ -65,7 +65,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 def encode(
     docs: DataFrame, tokenizer: Tokenizer, chunk_chars: int = CHUNK_CHARS, and_decode: bool = False
 ) -> DataFrame:
-    """For each row (doc_id, text): doc_id, `ids`, `n_chunks` and `n_shared_chunks`.
+    """For each row (doc_id, text): doc_id, `ids`, `n_chunks`, `n_shared_chunks` and its `row_hash`.
 
     The ids are those that `tokenizer` gives the whole text, however long, without adding special
     tokens. Chunks have about `chunk_chars` characters, which changes only the cost. Null and empty
@@ -73,8 +73,7 @@ def encode(
     `and_decode` adds the column that `decode` would, without a second Python worker in every task.
     """
     settings = {"tokenizer": docs.sparkSession.sparkContext.broadcast(tokenizer), "chunk_chars": chunk_chars}
-    row = F.xxhash64("doc_id", "text").alias("row")
-    texts = docs.select(row, F.col("doc_id").cast("bigint"), whole_text())
+    texts = docs.select(row_hash().alias("row"), F.col("doc_id").cast("bigint"), whole_text())
 
     uses = texts.mapInArrow(partial(_chunk_digests, chunk_chars=chunk_chars), "row bigint, digest binary")
     # The digests are needed twice, and keeping them costs far less than cutting the texts again.
@@ -246,6 +245,7 @@ def _encode_documents(batches: Batches, tokenizer: Broadcast, chunk_chars: int)
                 "ids": as_lists(np.concatenate(encoded).astype(np.int32), [len(ids) for ids in encoded]),
                 "n_chunks": [len(own) for own in chunks],
                 "n_shared_chunks": [len(own) - own.count(None) for own in reused],
+                "row_hash": batch["row"],
             }
         )
 

@@ -14,3 +14,8 @@ def whole_text(column: str = "text") -> Column:
 def document_key() -> Column:
     """A short `key` that tells documents apart even if their doc_id is null or used twice."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def row_hash() -> Column:
+    """A hash of doc_id and text, which together with the doc_id leads from a result back to its row."""
+    return F.xxhash64("doc_id", "text").alias("row_hash")

@@ -50,12 +50,13 @@ def bpe_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "n_chunks",
         "n_shared_chunks",
+        "row_hash",
     )
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's BPE ids and of the text that they decode to."""
-    return bpe_digests(read_corpus_table(spark, sf_dir, "documents"), tokenizer_dir)
+    return bpe_digests(read_corpus_table(spark, sf_dir, "documents"), tokenizer_dir).drop("row_hash")
 
 
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
