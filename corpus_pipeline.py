@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.llm import mixing, quality, simhash
 from newsloom.llm.columns import DOCUMENT_COLUMNS
 from newsloom.llm.queries import bpe_digests, read_corpus_table
+from newsloom.llm.reading_order import with_reading_order
 from newsloom.workspace import as_table
 
 
@@ -30,8 +31,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row, its number of BPE tokens and the digests of its ids and of their decoded text."""
-    return bpe_digests(docs)
+    """For each row: its BPE token count, the digests of its ids and decoded text, and its `reading_order`."""
+    return with_reading_order(bpe_digests(docs), docs)
 
 
 STAGES = [
