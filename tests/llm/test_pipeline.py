@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from newsloom.llm import queries
+from newsloom.llm import mixing, queries
 from newsloom.llm.columns import DOCUMENT_COLUMNS
 from newsloom.workspace import as_table
 from tests.llm.corpus import DOCUMENTS, LABELS, PAGES, cluttered, document, odd_documents
@@ -57,6 +57,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert encoded == mixed
 
 
+def test_encoded_documents_keep_the_order_of_the_mixture(spark):
+    docs = frame(spark, DOCUMENTS, odd_documents())
+    mixed = as_table(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    encoded = corpus_pipeline.encode_and_decode(spark, mixed, "").orderBy("reading_order")
+    scheduled = mixing.schedule(docs).orderBy("slot", "position")
+    assert encoded.select("doc_id").collect() == scheduled.select("doc_id").collect()
+
+
 def test_the_pipeline_runs_without_documents(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
