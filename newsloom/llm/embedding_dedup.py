@@ -31,6 +31,8 @@ BLOCK_ROWS = 8192
 
 _STRIP_ROWS = 128
 _RECOMPUTED_AT_ONCE = 2**20
+# Candidates that fill this share of their rows and columns are recomputed by one matrix product.
+_DENSE_SHARE = 0.25
 # Covers the rounding of the bound itself, which is evaluated in single precision.
 _SLACK = 1e-5
 # Up to this many dimensions, sums of int8 products are whole numbers that float32 holds exactly.
@@ -117,6 +119,26 @@ def possible_pairs(left: Quantised, right: Quantised, threshold: float) -> Itera
         yield start + rows[hit_rows], hit_columns
 
 
+def reach_threshold(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Whether each pair of `left[rows]` and `right[columns]` reaches `threshold` in double precision.
+
+    A crowd of near copies is multiplied as one matrix. That rounds differently, so the cosines
+    within rounding of the threshold are computed pair by pair, and no link depends on its tile.
+    """
+    (own_rows, row_places), (own_columns, column_places) = _renumbered(rows), _renumbered(columns)
+    dimension, cosines, undecided = left.shape[1], np.empty(len(rows)), np.arange(len(rows))
+    if len(rows) > max(_STRIP_ROWS, _DENSE_SHARE * len(own_rows) * len(own_columns)):
+        cosines = (_units(left[own_rows]) @ _units(right[own_columns]).T)[row_places, column_places]
+        undecided = np.flatnonzero(np.abs(cosines - threshold) <= 4 * (dimension + 4) * np.finfo(float).eps)
+    pairs_at_once = _RECOMPUTED_AT_ONCE // dimension + 1
+    for start in range(0, len(undecided), pairs_at_once):
+        some = undecided[start : start + pairs_at_once]
+        cosines[some] = _cosines(left[rows[some]], right[columns[some]])
+    return cosines >= threshold
+
+
 def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda number: F.abs(number) < float("inf"))
     return F.coalesce(is_finite & F.exists(vector, lambda number: number != 0), F.lit(False))
@@ -183,20 +205,28 @@ def _compare(left: _Block, right: _Block, threshold: float) -> pa.RecordBatch:
     nodes, numbers = np.unique(np.concatenate([left.nodes, right.nodes]), return_inverse=True)
     left_numbers, right_numbers = np.split(numbers, [len(left.nodes)])
     linked, leaders = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    pairs_at_once = _RECOMPUTED_AT_ONCE // left.vectors.shape[1] + 1
     for rows, columns in possible_pairs(left.quantised, right.quantised, threshold):
         if left is right:
             rows, columns = rows[rows < columns], columns[rows < columns]
-        for start in range(0, len(rows), pairs_at_once):
-            ours, theirs = rows[start : start + pairs_at_once], columns[start : start + pairs_at_once]
-            is_link = _cosines(left.vectors[ours], right.vectors[theirs]) >= threshold
-            ours, theirs = ours[is_link], theirs[is_link]
-            np.add.at(linked, left_numbers[ours], right.copies[theirs])
-            np.add.at(linked, right_numbers[theirs], left.copies[ours])
-            merge_groups(leaders, left_numbers[ours], right_numbers[theirs])
+        is_link = reach_threshold(left.vectors, right.vectors, rows, columns, threshold)
+        ours, theirs = rows[is_link], columns[is_link]
+        np.add.at(linked, left_numbers[ours], right.copies[theirs])
+        np.add.at(linked, right_numbers[theirs], left.copies[ours])
+        merge_groups(leaders, left_numbers[ours], right_numbers[theirs])
     return pa.record_batch({"node": nodes, "linked": linked, "leader": nodes[leaders]}).filter(linked > 0)
 
 
+def _renumbered(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among small `numbers`, and each number's place among them, without a sort."""
+    is_used = np.bincount(numbers) > 0
+    return np.flatnonzero(is_used), (is_used.cumsum() - 1)[numbers]
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    doubles = _as_doubles(vectors)
+    return doubles / np.sqrt(np.vecdot(doubles, doubles))[:, None]
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left, right = _as_doubles(left), _as_doubles(right)
     return np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))

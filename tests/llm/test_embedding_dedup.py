@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.llm.embedding_dedup import Quantised, group_vectors, possible_pairs, quantise
+from newsloom.llm.embedding_dedup import Quantised, group_vectors, possible_pairs, quantise, reach_threshold
 from tests.llm.corpus import cluttered, groups_of, smallest
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -69,5 +69,26 @@ def test_a_cosine_of_exactly_the_threshold_links(spark):
     assert rows_of(group_vectors(vectors)) == [(1, 1, 1, True), (2, 1, 1, False)]
 
 
+def test_a_crowd_multiplied_as_a_matrix_links_just_as_pair_by_pair():
+    rng = np.random.default_rng(11)
+    centre = rng.normal(size=48)
+    left = centre * rng.uniform(0.1, 10, (20, 1))
+    right = np.array([at_cosine(rng, centre, 0.9 + gap) for gap in (-1e-9, 0, 1e-9) * 20])
+    rows, columns = np.indices((len(left), len(right))).reshape(2, -1)
+
+    together = reach_threshold(left, right, rows, columns, 0.9)
+
+    alone = [reach_threshold(left, right, rows[[n]], columns[[n]], 0.9)[0] for n in range(len(rows))]
+    assert together.tolist() == alone
+    assert not together[0::3].any() and 0 < together[1::3].mean() < 1 and together[2::3].all()
+
+
+def test_every_link_of_a_crowd_of_near_copies_is_counted(spark):
+    rng, n_vectors = np.random.default_rng(12), 4000
+    crowd = rng.normal(size=64) + rng.normal(scale=0.01, size=(n_vectors, 64))
+    groups = group_vectors(frame(spark, VECTORS, enumerate(crowd.tolist())), block_rows=1500)
+    assert rows_of(groups.groupBy("n_links", "component_id").count()) == [(n_vectors - 1, 0, n_vectors)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert group_vectors(frame(spark, VECTORS, [])).collect() == []
