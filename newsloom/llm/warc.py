@@ -2,7 +2,8 @@
 
 Only headers are shuffled by payload digest to elect each payload's original. The other pages with
 that payload are joined to it and written as revisit records, with headers of their own that name
-the original. Reading resolves revisits by the same kind of join.
+the original. That join moves no payload while the originals fit a broadcast, and otherwise shuffles
+the pages once. Reading resolves revisits by the same kind of join.
 """
 
 import io
