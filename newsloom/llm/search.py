@@ -3,7 +3,8 @@
 Every shard is searched on its own, but with the document frequencies and the mean length of the
 whole corpus, so its scores are final and Spark merges the hits by a plain top-k. Shards are searched
 in waves of growing size. The k-th best score of the waves so far is the threshold that the next one
-starts from, which keeps the hits shuffled per query logarithmic in the number of shards.
+starts from, which keeps the hits shuffled per query logarithmic in the number of shards. Queries with
+the same terms are searched once, so a text that fills both the corpus and the queries meets itself once.
 """
 
 import string
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import sum_or_zero
+from newsloom.functions.vectors import digest
 from newsloom.llm.batches import Batches, as_lists, offsets, owners, ranges, sizes, slices, split_words
 from newsloom.llm.columns import whole_text
 from newsloom.llm.task_files import parquet_files
 from newsloom.llm.wand import BlockMaxWand
 from newsloom.operators.joins import lookup
-from newsloom.operators.ranking import top_per_group
+from newsloom.operators.ranking import first_per_group, top_per_group
 from newsloom.sources.files import Location
 from newsloom.workspace import as_table, materialize, materialize_measured, scratch_folder
 
@@ -98,19 +100,30 @@ class SearchIndex:
         empty query, like an empty index, gives no rows. The queries may be as many as the
         documents: tasks read them from shared storage in blocks of about `block_terms` terms.
         """
-        spark = queries.sparkSession
         totals = self.shards.agg(F.count("*"), sum_or_zero("n_docs"), sum_or_zero("n_words"))
         n_shards, n_docs, n_words = totals.first()
         scoring = Bm25(k1, b, n_docs, n_words / max(n_docs, 1))
-        n_terms = sum_or_zero(F.size("terms"))
-        asked, size = materialize_measured(self._with_frequencies(queries), terms=n_terms)
-
+        wording = digest(F.array_join("terms.term", " "))
+        worded = materialize(self._with_frequencies(queries).withColumn("wording", wording))
+        asked, size = materialize_measured(
+            first_per_group(worded, ["wording"], ["query_id"]), terms=sum_or_zero(F.size("terms"))
+        )
+        best = self._best(asked.drop("wording"), size["terms"] // block_terms + 1, n_shards, scoring, k)
+
+        hit = F.struct("rank", "doc_id", "score")
+        answers = best.groupBy("query_id").agg(F.collect_list(hit).alias("hits"))
+        answers = lookup(answers, asked.hint("merge"), ["query_id"]).select("wording", "hits")
+        return lookup(worded, answers.hint("merge"), ["wording"]).select("query_id", F.inline("hits"))
+
+    def _best(self, asked: DataFrame, n_blocks: int, n_shards: int, scoring: Bm25, k: int) -> DataFrame:
+        """The `k` best hits (query_id, rank, doc_id, score) of the queries `asked` (query_id, terms)."""
+        spark = asked.sparkSession
         best = spark.range(0).selectExpr("id AS query_id", "id AS doc_id", "0D AS units", "0 AS rank")
         for low, high in _waves(n_shards):
             thresholds = best.where(F.col("rank") == k).select("query_id", F.col("units").alias("threshold"))
             blocks = Location(spark, scratch_folder(spark, "search-queries"))
             open_queries = lookup(asked, thresholds, ["query_id"], "left").fillna(0.0, "threshold")
-            open_queries.repartition(size["terms"] // block_terms + 1).write.parquet(blocks.path)
+            open_queries.repartition(n_blocks).write.parquet(blocks.path)
             hits = self.shards.where((F.col("draw") >= low) & (F.col("draw") < high)).mapInArrow(
                 partial(_search_shards, blocks_uri=blocks.uri(), scoring=scoring, k=k),
                 "query_id bigint, doc_id bigint, units double",
@@ -123,7 +136,8 @@ class SearchIndex:
         texts = queries.select(F.col("query_id").cast("bigint"), whole_text())
         terms = texts.mapInArrow(_query_terms, "query_id bigint, term string")
         known = lookup(terms, self.document_frequencies().hint("merge"), ["term"])
-        return known.groupBy("query_id").agg(F.collect_set(F.struct("term", "frequency")).alias("terms"))
+        own_terms = F.sort_array(F.collect_set(F.struct("term", "frequency")))
+        return known.groupBy("query_id").agg(own_terms.alias("terms"))
 
 
 def _waves(n_shards: int) -> Iterator[tuple[float, float]]:

@@ -13,7 +13,7 @@ from newsloom.llm import search
 from newsloom.llm.search import SearchIndex
 from newsloom.llm.wand import BlockMaxWand
 from tests.llm.corpus import DOCUMENTS, cluttered, document, odd_documents
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 QUERIES = "query_id bigint, text string"
 
@@ -52,6 +52,25 @@ def test_hits_equal_exhaustive_scoring_however_the_work_is_cut(spark, shard_byte
         assert [hit.score for hit in own] == pytest.approx([hit[1] for hit in expected], rel=1e-6, abs=1e-6)
 
 
+def test_queries_with_the_same_terms_are_searched_once_and_all_answered(spark, monkeypatch):
+    searched, best = [], SearchIndex._best
+
+    def counting(index, asked, *settings):
+        searched.append(asked.count())
+        return best(index, asked, *settings)
+
+    monkeypatch.setattr(SearchIndex, "_best", counting)
+    rows = [document(n, "ka lo mi") for n in range(300)] + [document(300, "ne su")]
+    queries = [(n, "Lo, ka ka unheard" if n % 2 else "ka lo") for n in range(100)] + [(None, "lo ka")]
+    index = SearchIndex.build(frame(spark, DOCUMENTS, rows), shard_bytes=500)
+
+    hits = index.search(frame(spark, QUERIES, [*queries, (100, "su")]), k=2).drop("score")
+
+    expected = [(query_id, rank, rank - 1) for query_id, _ in queries for rank in (1, 2)]
+    assert_same_rows(rows_of(hits), [*expected, (100, 1, 300)])
+    assert searched == [2]
+
+
 @pytest.mark.parametrize("rows", [[], [document(1, None), document(2, "...")]])
 def test_an_index_without_terms_finds_nothing(spark, rows):
     index = SearchIndex.build(frame(spark, DOCUMENTS, rows))
