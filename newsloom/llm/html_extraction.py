@@ -10,31 +10,51 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from newsloom.functions.numbers import sum_or_zero
 from newsloom.llm.columns import whole_text
 from newsloom.llm.html_page import Page
 from newsloom.operators.joins import lookup, sized
-from newsloom.workspace import materialize, materialize_measured
+from newsloom.workspace import as_table, materialize_measured
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _BYTES_PER_SUBTREE = 32
+_SUBTREE = pa.struct({"digest": pa.int64(), "in_article": pa.bool_()})
+_PASSAGE = pa.struct({"subtree": _SUBTREE, "alone": pa.bool_(), "start": pa.int64(), "stop": pa.int64()})
+_OUTLINE = pa.struct({"subtrees": pa.list_(_SUBTREE), "passages": pa.list_(_PASSAGE)})
+# Passages nest, so each adds only the characters beyond the reach of those before it.
+_COVERED_CHARS = """aggregate(
+    sort_array(found), named_struct('chars', 0L, 'reach', 0L),
+    (seen, next) -> named_struct(
+        'chars', seen.chars + greatest(next.stop - greatest(next.start, seen.reach), 0L),
+        'reach', greatest(next.stop, seen.reach))).chars"""
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if it is on at least `pages` of a host's pages, and on over `share` of them."""
+    """A subtree is template if it is on at least `pages` of a host's pages, and on over `share` of them.
+
+    A host may have any number of layouts, so a subtree that accompanies `articles` different articles
+    need only exceed `least_share`. It is then deleted except where it is part of a sentence.
+    """
 
     pages: int
     share: float
+    articles: int
+    least_share: float = 0.0
 
     def holds(self, pages: Column, host_pages: Column) -> Column:
         return (pages >= self.pages) & (pages > self.share * host_pages)
 
+    def enough_articles(self, host_pages: Column) -> Column:
+        return F.greatest(F.lit(self.articles), F.floor(self.least_share * host_pages) + 1)
 
-AROUND_ARTICLE = Recurrence(pages=3, share=0.5)
+
+AROUND_ARTICLE = Recurrence(pages=3, share=0.5, articles=8)
 # Articles share quotations and stock lines that belong to them, so more evidence is needed there.
-INSIDE_ARTICLE = Recurrence(pages=8, share=0.9)
+# Their number grows with the host, so only a share tells them from a template.
+INSIDE_ARTICLE = Recurrence(pages=8, share=0.9, articles=50, least_share=0.5)
 
 
 def extract_main_text(
@@ -48,47 +68,94 @@ def extract_main_text(
     template. Every input row gives one row, also if it is repeated or its page_id is null.
     """
     hosted = pages.select("page_id", "url", _host(F.col("url")).alias("host"), whole_text("html"))
+    hosted = hosted.withColumn("page", F.xxhash64("html"))
+    n_subtrees = F.size("template") + F.size("blocks")
     templates, size = materialize_measured(
-        site_templates(hosted, around, inside),
+        page_templates(hosted, around, inside),
         rows=F.count("*"),
-        text_bytes=sum_or_zero(F.octet_length("host") + F.size("template") * _BYTES_PER_SUBTREE),
+        text_bytes=sum_or_zero(F.octet_length("host") + n_subtrees * _BYTES_PER_SUBTREE),
     )
-    text = F.arrow_udf(_main_texts, "string")("html", "template").alias("text")
-    return lookup(hosted, sized(templates, **size), ["host"], "left").select("page_id", "url", text)
+    text = F.arrow_udf(_main_texts, "string")("html", "template", "blocks").alias("text")
+    return lookup(hosted, sized(templates, **size), ["host", "page"], "left").select("page_id", "url", text)
 
 
-def site_templates(
+def page_templates(
     pages: DataFrame, around: Recurrence = AROUND_ARTICLE, inside: Recurrence = INSIDE_ARTICLE
 ) -> DataFrame:
-    """For rows (host, html), each `host` that has a `template`, a list of (digest, in_article).
+    """For rows (host, page, html), each `host` and `page` with something to delete that its markup keeps.
 
-    As a subtree must be on a fixed share of the pages, a template is no longer than a few of the
-    host's average pages, however many pages the host has.
+    `template` lists the (digest, in_article) that recur by their share, and `blocks` those that do by
+    their number. Both hold only the page's own subtrees, so no row grows with the size of a host.
     """
-    subtrees = F.arrow_udf(_subtrees, "array<struct<digest bigint, in_article boolean>>")("html")
-    hashed = pages.where("host IS NOT NULL").select("host", subtrees.alias("subtrees"))
-    # Before the checkpoint, Spark would push this filter down and parse every page twice.
-    distinct = materialize(hashed.distinct()).where("size(subtrees) > 0")
+    outline = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))("html").alias("outline")
+    hashed = pages.where("host IS NOT NULL").select("host", "page", outline)
+    # Before the table is written, Spark would push this filter down and parse every page twice.
+    outlines = as_table(hashed.select("host", "page", "outline.*"), "outlines").where("size(subtrees) > 0")
+    recurring, size = materialize_measured(
+        _recurring(outlines, around, inside),
+        rows=F.count("*"),
+        text_bytes=sum_or_zero(F.octet_length("host")),
+    )
+    passages = outlines.select(
+        "host",
+        "page",
+        F.xxhash64("subtrees").alias("content"),
+        F.array_max("passages.stop").alias("page_chars"),
+        "passages",
+    ).select("host", "page", "content", "page_chars", F.inline("passages"))
+    found = lookup(passages, sized(recurring, **size), ["host", "subtree"]).where("by_share OR alone")
+    found = as_table(found, "recurring-passages")
+    judged = lookup(found, _republished(found).hint("merge"), ["host", "subtree"], "left")
+    articles = F.col("count") - F.zeroifnull("republished")
+    deleted = judged.where(F.col("by_share") | (articles >= F.col("enough")))
+    return deleted.groupBy("host", "page").agg(
+        F.collect_set(F.when(F.col("by_share"), F.col("subtree"))).alias("template"),
+        F.collect_set(F.when(~F.col("by_share"), F.col("subtree"))).alias("blocks"),
+    )
+
+
+def _recurring(outlines: DataFrame, around: Recurrence, inside: Recurrence) -> DataFrame:
+    """Each (host, subtree) whose `count` of distinct pages makes it template `by_share`, or is `enough`."""
+    distinct = outlines.select("host", "subtrees").distinct()
     totals = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
     counts = distinct.withColumn("subtree", F.explode("subtrees")).groupBy("host", "subtree").count()
-    repeated = lookup(counts.where(F.col("count") >= min(around.pages, inside.pages)), totals, ["host"])
-    tally = F.col("count"), F.col("host_pages")
-    recurs = F.when(F.col("subtree.in_article"), inside.holds(*tally)).otherwise(around.holds(*tally))
-    return repeated.where(recurs).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    fewest = min(around.pages, around.articles, inside.pages, inside.articles)
+    repeated = lookup(counts.where(F.col("count") >= fewest), totals, ["host"])
+    count, total, in_article = F.col("count"), F.col("host_pages"), F.col("subtree.in_article")
+    by_share = F.when(in_article, inside.holds(count, total)).otherwise(around.holds(count, total))
+    enough = F.when(in_article, inside.enough_articles(total)).otherwise(around.enough_articles(total))
+    judged = repeated.select("host", "subtree", "count", by_share.alias("by_share"), enough.alias("enough"))
+    return judged.where("by_share OR count >= enough")
+
+
+def _republished(found: DataFrame) -> DataFrame:
+    """For each (host, subtree), how many of its distinct pages recur almost whole.
+
+    Those were `republished` with small changes, so they are no evidence of a template.
+    """
+    passages = F.collect_set(F.struct("start", "stop", "subtree")).alias("found")
+    pages = found.groupBy("host", "content", "page_chars").agg(passages)
+    copies = pages.where(f"4 * (page_chars - {_COVERED_CHARS}) < page_chars")
+    subtrees = copies.select("host", F.explode(F.array_distinct("found.subtree")).alias("subtree"))
+    return subtrees.groupBy("host", "subtree").agg(F.count("*").alias("republished"))
 
 
 def _host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.trim(url), _HOST, 1)), F.lit(""))
 
 
-def _subtrees(pages: pa.Array) -> pa.Array:
-    subtree = pa.struct({"digest": pa.int64(), "in_article": pa.bool_()})
-    return pa.array([sorted(set(Page(html.as_py()).subtrees())) for html in pages], pa.list_(subtree))
+def _outlines(pages: pa.Array) -> pa.Array:
+    parsed = (Page(html.as_py()) for html in pages)
+    return pa.array([(sorted(set(page.subtrees())), page.passages()) for page in parsed], _OUTLINE)
 
 
-def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
+def _main_texts(pages: pa.Array, templates: pa.Array, blocks: pa.Array) -> pa.Array:
     texts = [
-        Page(html.as_py()).main_text({tuple(subtree.values()) for subtree in template.as_py() or ()})
-        for html, template in zip(pages, templates)
+        Page(html.as_py()).main_text(_as_set(template), _as_set(own_blocks))
+        for html, template, own_blocks in zip(pages, templates, blocks)
     ]
     return pa.array(texts, pa.string())
+
+
+def _as_set(subtrees: pa.ListScalar) -> set[tuple[int, bool]]:
+    return {tuple(subtree.values()) for subtree in subtrees.as_py() or ()}

@@ -1,6 +1,7 @@
 """Tell a page's article from what surrounds it, by its markup and by a given site template."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator
 from itertools import compress
 
@@ -45,10 +46,28 @@ class Page:
         digests = (element.digest for element in self._elements)
         return list(zip(digests, (self._chars(self._article) > 0).tolist()))
 
-    def main_text(self, template: Collection[tuple[int, bool]]) -> str:
-        """The text of the article, less the `subtrees` that are in `template`."""
-        subtrees = self.subtrees() if template else []
+    def passages(self) -> list[tuple[tuple[int, bool], bool, int, int]]:
+        """The `subtrees` with text that only a template can delete.
+
+        Each comes with whether it stands alone, and its start and stop among the characters of such text.
+        """
+        exposed = self._content & self._article if self._article.any() else self._content
+        running = self._running(exposed)
+        return [
+            (subtree, alone, running[element.start], running[element.stop])
+            for element, subtree, alone in zip(self._elements, self.subtrees(), self._stand_alone())
+            if running[element.start] < running[element.stop]
+        ]
+
+    def main_text(
+        self, template: Collection[tuple[int, bool]], blocks: Collection[tuple[int, bool]] = ()
+    ) -> str:
+        """The article's text, less the `subtrees` in `template` and, where they stand alone, in `blocks`."""
+        subtrees = self.subtrees() if template or blocks else []
         recurring = self._within(compress(self._elements, (subtree in template for subtree in subtrees)))
+        if blocks:
+            listed = (alone and subtree in blocks for subtree, alone in zip(subtrees, self._stand_alone()))
+            recurring |= self._within(compress(self._elements, listed))
         if self._article.any():
             article = self._content & self._article
             kept = article & ~recurring
@@ -60,6 +79,15 @@ class Page:
             kept &= ~self._within(self._link_lists(kept))
         return " ".join("".join(compress(self._pieces, kept | (self._lengths == 0))).split())
 
+    def _stand_alone(self) -> Iterator[bool]:
+        """Whether each element makes up whole blocks of text, unlike a link or a bold word in a sentence."""
+        blocks = (element for element in self._elements if element.tag in BLOCK_TAGS)
+        edges = sorted({0, len(self._pieces)}.union(*((block.start, block.stop) for block in blocks)))
+        running = self._running(self._content)
+        for each in self._elements:
+            before, after = edges[bisect_right(edges, each.start) - 1], edges[bisect_left(edges, each.stop)]
+            yield running[before] == running[each.start] and running[after] == running[each.stop]
+
     def _furniture(self, shown: np.ndarray, headline: np.ndarray) -> Iterator[Element]:
         """Elements marked as furniture, but for wrappers: those hold `main`, or a headline and most text."""
         main = self._within(filter(_is_main, self._elements))
@@ -97,9 +125,13 @@ class Page:
 
     def _chars(self, selection: np.ndarray) -> np.ndarray:
         """The number of selected characters in each element."""
-        running = [0, *(self._lengths * selection).cumsum().tolist()]
+        running = self._running(selection)
         return np.array([running[each.stop] - running[each.start] for each in self._elements], np.int64)
 
+    def _running(self, selection: np.ndarray) -> list[int]:
+        """The number of selected characters before each piece, and after the last."""
+        return [0, *(self._lengths * selection).cumsum().tolist()]
+
 
 def _is_unshown(element: Element) -> bool:
     if element.tag in _UNSHOWN_TAGS or "hidden" in element.attributes:

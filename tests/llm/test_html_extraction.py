@@ -43,6 +43,39 @@ def test_subtrees_are_deleted_only_where_they_recur_across_a_hosts_pages(spark):
     assert_same_rows(rows_of(extract_main_text(cluttered(spark, PAGES, pages))), expected)
 
 
+def assert_texts_of_one_host(spark, cases: list[tuple[str, str]]) -> None:
+    pages = [(n, f"https://hot.example/{n}", html) for n, (html, _) in enumerate(cases)]
+    texts = extract_main_text(frame(spark, PAGES, pages)).select("page_id", "text").collect()
+    assert sorted(map(tuple, texts)) == [(n, text) for n, (_, text) in enumerate(cases)]
+
+
+def test_every_layout_of_a_hot_host_is_deleted_but_no_word_of_an_article(spark):
+    rng, cases = random.Random(16), []
+    layouts = (
+        "<div>We use biscuits.</div>{}<p>Imprint</p>",
+        "<div><div>Sports</div><div>Biscuits are in use.</div></div>{}",
+        "{}<span>Mind the biscuits.</span>",
+    )
+    for layout, n_pages in zip(layouts, (45, 45, 8)):
+        for _ in range(n_pages):
+            text = " ".join(prose(rng, 40).split())
+            name = "<b>Ann</b>" if len(cases) % 4 == 0 else "Ann"
+            cases.append((layout.format(f"<p>{name} said {text}</p>"), f"Ann said {text}"))
+        cases += [(layout.format(""), ""), (layout.format("<p>Hi</p>"), "Hi")]
+    copied = " ".join(prose(rng, 40).split())
+    cases += [(layouts[2].format(f"<p>{copied}</p><p>v{n}</p>"), f"{copied} v{n}") for n in range(12)]
+    assert_texts_of_one_host(spark, cases)
+
+
+def test_a_plug_in_most_articles_of_a_large_host_is_deleted_but_no_stock_line(spark):
+    cases = []
+    for n in range(400):
+        text, quoted = f"This is the whole story of day {n}.", " A line that many quote." * (n % 4 == 0)
+        plug = "<div>Tell your friends!</div>" * (n % 100 < 89)
+        cases.append((f"<article><p>{text}</p><p>{quoted}</p>{plug}</article>", text + quoted))
+    assert_texts_of_one_host(spark, cases)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 
