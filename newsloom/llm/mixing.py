@@ -16,6 +16,7 @@ import heapq
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,7 +31,9 @@ from newsloom.workspace import materialize
 
 MAX_PERIOD = 500_000
 
-_WEIGHT_RESOLUTION = 10_000
+_MIN_RESOLUTION = 10_000
+_UNITS_PER_SOURCE = 100
+_MAX_MISPLACED_SHARE = 0.05
 _USE = ("key.doc_id", "source", "target_share", "epoch", "size", "position")
 _TIMING = ("block", "release", "deadline", "slot")
 
@@ -42,8 +45,9 @@ class Mixture:
     `weights` are whole numbers, by default `tempered_weights`. Sources without one are left out, and
     weights without a source are ignored. The mixture has `total_chars`, by default as many as the
     input. A source with more than its share gives a random part of its documents. One with less
-    repeats them, and after `max_epochs` leaves its remaining slots empty. The default weights are
-    lowered so that this does not happen, unless a source is too small for even one unit of weight.
+    repeats them, up to `max_epochs`. Its later slots are then skipped and the other sources go on for
+    longer, so the mixture falls short only if all are exhausted. The default weights are lowered so
+    that no source is exhausted early, unless it is too small for even one unit of weight.
     """
 
     weights: Mapping[str | None, int] | None = None
@@ -60,14 +64,22 @@ def tempered_weights(
 
     No source gets more than `max_boost` times its share of the sizes, though each gets one unit of
     weight. What a small source cannot take goes to the larger ones.
+
+    The units grow with the number of sources. If even `MAX_PERIOD` of them are so coarse that over a
+    twentieth of the slots would go to the wrong source, that is a ValueError.
     """
     names = sorted(sizes, key=lambda name: (sizes[name], name is None, name))
     total, claims = sum(sizes.values()), sum(sizes[name] ** exponent for name in names)
-    weights, left = {}, _WEIGHT_RESOLUTION
+    resolution = min(max(_MIN_RESOLUTION, _UNITS_PER_SOURCE * len(names)), MAX_PERIOD)
+    weights, left, shares, share_left = {}, resolution, {}, 1.0
     for name in names:
-        claim, most = sizes[name] ** exponent, _WEIGHT_RESOLUTION * max_boost * sizes[name] / total
+        claim, most = sizes[name] ** exponent, resolution * max_boost * sizes[name] / total
         weights[name] = max(1, math.floor(min(round(left * claim / claims), most)))
-        left, claims = left - weights[name], claims - claim
+        shares[name] = min(share_left * claim / claims, most / resolution)
+        left, share_left, claims = left - weights[name], share_left - shares[name], claims - claim
+    period = sum(weights.values())
+    if sum(max(weights[name] / period - shares[name], 0) for name in names) > _MAX_MISPLACED_SHARE:
+        raise ValueError(f"{resolution} units of weight cannot represent the shares of {len(names)} sources")
     return weights
 
 
@@ -99,7 +111,8 @@ def schedule(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
     A document's size is its characters and one separator, also if the text is null. Null is a source
     like any other. Repeated rows all count and share one place. The order does not depend on that
-    of the input. No rows give no rows. More sources or weight than `MAX_PERIOD` are a ValueError.
+    of the input. No rows give no rows. More sources or weight than `MAX_PERIOD` are a ValueError, and
+    so are default weights that `tempered_weights` cannot represent.
     """
     layout = _lay_out(docs, mixture)
     uses = layout.timed(layout.uses).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -191,7 +204,7 @@ def _lay_out(docs: DataFrame, mixture: Mixture) -> _Layout:
     total = sum(sizes.values()) if mixture.total_chars is None else mixture.total_chars
     weights = _checked_weights(sizes, mixture, total)
     period = sum(weights.values())
-    shares = {source: -(-total * weight // period) for source, weight in weights.items()}
+    quotas = _quotas(weights, {source: mixture.max_epochs * sizes[source] for source in weights}, total)
 
     per_source = _small_table(
         spark,
@@ -199,7 +212,7 @@ def _lay_out(docs: DataFrame, mixture: Mixture) -> _Layout:
         number=range(len(weights)),
         weight=list(weights.values()),
         source_size=[sizes[source] for source in weights],
-        quota=[min(shares[source], mixture.max_epochs * sizes[source]) for source in weights],
+        quota=[quotas[source] for source in weights],
     )
     served = pfair_period(list(weights.values()))
     turns = _small_table(
@@ -230,6 +243,18 @@ def _checked_weights(sizes: Mapping[str | None, int], mixture: Mixture, total: i
     return {name: wanted[name] for name in names}
 
 
+def _quotas(
+    weights: Mapping[str | None, int], supplies: Mapping[str | None, int], total: int
+) -> dict[str | None, int]:
+    """Divide `total` characters by `weights`. What exceeds a source's supply goes to the others."""
+    quotas, units = {}, sum(weights.values())
+    for source in sorted(weights, key=lambda name: Fraction(supplies[name], weights[name])):
+        quotas[source] = min(-(-total * weights[source] // units), supplies[source])
+        if supplies[source] * units < total * weights[source]:
+            total, units = total - supplies[source], units - weights[source]
+    return quotas
+
+
 def _small_table(spark: SparkSession, **columns: Sequence[int] | pa.Array) -> DataFrame:
     """A table of `columns`, marked for a join by its size. Plain sequences become bigints."""
     arrays = [each if isinstance(each, pa.Array) else pa.array(each, pa.int64()) for each in columns.values()]

@@ -8,7 +8,7 @@ from math import ceil, floor
 
 import pytest
 
-from newsloom.llm.mixing import Mixture, excerpts, mix, pack, pfair_period, schedule
+from newsloom.llm.mixing import Mixture, excerpts, mix, pack, pfair_period, schedule, tempered_weights
 from tests.llm.corpus import DOCUMENTS, cluttered, document, odd_documents
 from tests.support import frame, rows_of
 
@@ -63,6 +63,37 @@ def test_default_weights_ask_no_source_for_more_than_its_epochs_can_fill(spark):
     assert all(abs(blocks - Fraction(slots, 25)) < 1 for slots, blocks in enumerate(given, 1))
 
 
+def test_a_hot_source_keeps_its_share_among_thousands_of_others(spark):
+    rows = [document(n, "x" * (99 + n % 50), source=f"site{n}") for n in range(12_000)]
+    rows += [document(12_000 + n, "x" * 99, source="hot") for n in range(7_500)]
+    sizes, given = Counter(), Counter()
+    for _, text, _, source, _ in rows:
+        sizes[source] += len(text) + 1
+    uses = schedule(frame(spark, DOCUMENTS, rows)).collect()
+    for use in uses:
+        given[use.source] += use.size
+
+    share = sizes["hot"] ** 0.5 / sum(size**0.5 for size in sizes.values())
+    assert next(use.target_share for use in uses if use.source == "hot") == pytest.approx(share, rel=0.02)
+    assert given["hot"] == pytest.approx(share * sizes.total(), rel=0.02)
+    assert given.keys() == sizes.keys() and given.total() >= sizes.total()
+    assert all(use.release <= use.slot < use.deadline for use in uses)
+
+
+def test_the_other_sources_make_up_for_an_exhausted_one(spark):
+    sources = ["hot"] * 300 + ["mid"] * 95 + ["rare"] * 5
+    docs = frame(spark, DOCUMENTS, [document(n, "123456789", source=name) for n, name in enumerate(sources)])
+    weights = {"hot": 3, "mid": 1, "rare": 4}
+    for total_chars, expected in ((None, (285, 95, 20)), (10**6, (1200, 380, 20))):
+        uses = schedule(docs, Mixture(weights, total_chars, block_chars=10)).collect()
+        assert Counter(use.source for use in uses) == dict(zip(weights, expected))
+
+
+def test_default_weights_that_cannot_be_represented_are_refused():
+    with pytest.raises(ValueError, match="cannot represent"):
+        tempered_weights({f"site{n}": 10**9 // n for n in range(1, 400_000)})
+
+
 def test_odd_rows_lie_end_to_end_and_are_mixed_in_the_scheduled_order(spark):
     rows = odd_documents()
     docs, mixture = cluttered(spark, DOCUMENTS, rows), Mixture(block_chars=2000)
