@@ -4,38 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsloom.sources.table_set import Table, TableSet, Transaction
+from newsloom.operators.ranking import first_per_group
+from newsloom.sources.files import Location, NumberedFolders
 from newsloom.sources.tables import MESSAGE_SCHEMA
 from newsloom.streaming.runner import StreamRun
 
-_MESSAGES = Table("messages", f"{MESSAGE_SCHEMA}, trigger_no bigint", key=("msg_offset",))
+_BATCH = "_batch"
 
 
 class TopicArchive:
     """Every message of one topic, unchanged and whether valid or not, in the folder `path`.
 
-    The stream and the backfill each have tables of their own, so they can run at the same time.
+    Each trigger and the backfill write a plain Parquet folder of their own, so they can run at the
+    same time. A folder appears whole or not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._streamed = TableSet(spark, f"{path}/streamed")
-        self._backfilled = TableSet(spark, f"{path}/backfilled")
+        self._root = Location(spark, path)
+        if any((self._root / f"{name}/versions").exists() for name in ("streamed", "backfilled")):
+            raise ValueError(f"{path} holds an archive of versioned tables, not of plain Parquet folders")
+        self._streamed = NumberedFolders(self._root / "streamed", "trigger")
+        self._backfilled = NumberedFolders(self._root / "backfilled", "backfill")
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Archive the stream `messages`. Its non-empty triggers are numbered from 1, across restarts."""
-
-        def add(change: Transaction, arrived: DataFrame) -> None:
-            if not arrived.isEmpty():
-                number = F.lit(change.writes(_MESSAGES) + 1)
-                change.upsert(_MESSAGES, arrived.withColumn("trigger_no", number))
-
-        return run.start_commits(messages, self._streamed, add)
+        return run.start(messages.writeStream.foreachBatch(self._add))
 
     def backfill(self, skipped: DataFrame) -> bool:
         """Add the messages that the stream `skipped` at its start; False if that was done before."""
-        rows = skipped.withColumn("trigger_no", F.lit(None))
-        return self._backfilled.commit(lambda change: change.upsert(_MESSAGES, rows), writer="backfill")
+        if self._backfilled.last():
+            return False
+        return self._backfilled.claim(1, lambda draft: _write(skipped, None, draft))
 
     def read(self) -> DataFrame:
         """All messages with their `trigger_no`, which is null for the backfilled ones."""
-        return self._backfilled.read(_MESSAGES).unionByName(self._streamed.read(_MESSAGES))
+        # A stream that starts over with a new checkpoint delivers its messages again.
+        streamed = first_per_group(self._scan(self._streamed), ["msg_offset"], [F.desc("trigger_no")])
+        return self._scan(self._backfilled).unionByName(streamed)
+
+    def _add(self, arrived: DataFrame, number: int) -> None:
+        stream_id = arrived.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch, last = f"{stream_id} {number}", self._streamed.last()
+        is_replay = last and (self._streamed[last] / _BATCH).read_text() == batch
+        if is_replay or arrived.isEmpty():
+            return
+
+        def fill(draft: Location) -> None:
+            _write(arrived, last + 1, draft)
+            (draft / _BATCH).create_text(batch)
+
+        if not self._streamed.claim(last + 1, fill):
+            raise RuntimeError(f"Another stream is writing to {self._root.path}")
+
+    def _scan(self, folders: NumberedFolders) -> DataFrame:
+        paths = [folders.pattern_after(0)] if folders.last() else []
+        return self._root.spark.read.schema(f"{MESSAGE_SCHEMA}, trigger_no bigint").parquet(*paths)
+
+
+def _write(messages: DataFrame, trigger_no: int | None, folder: Location) -> None:
+    typed = [F.col(name).cast(kind) for name, kind in map(str.split, MESSAGE_SCHEMA.split(","))]
+    messages.select(*typed, F.lit(trigger_no).cast("bigint").alias("trigger_no")).write.parquet(folder.path)

@@ -10,6 +10,7 @@ from newsloom.sources.files import Location, NumberedFolders
 from newsloom.sources.tables import MESSAGE_SCHEMA
 from newsloom.sources.topics import LATEST, FolderTopic, KafkaTopic
 from newsloom.streaming.archive import TopicArchive
+from newsloom.streaming.runner import StreamRun, await_all
 from tests.support import START, connect, data_dir, frame, rows_of
 
 
@@ -37,6 +38,20 @@ def test_a_restart_goes_on_from_its_progress_and_not_from_the_new_latest_offset(
     assert rows_of(archived) == [(1, None), (2, None), (3, 1), (4, 2)]
 
 
+def test_each_trigger_is_one_plain_parquet_folder_also_after_a_replay(spark, tmp_path):
+    topic, archive = FolderTopic(spark, str(tmp_path / "topic")), TopicArchive(spark, str(tmp_path / "raw"))
+    run = StreamRun(str(tmp_path / "progress"))
+    topic.append(frame(spark, MESSAGE_SCHEMA, [(1, START, None)]))
+    await_all(archive.start(topic.stream(), run))
+    # Without its commit, Spark replays the micro-batch as it would after a crash.
+    for commit in (tmp_path / "progress" / "commits").iterdir():
+        commit.unlink()
+    await_all(archive.start(topic.stream(), run))
+
+    plain = spark.read.parquet(str(tmp_path / "raw" / "streamed" / "trigger-*"))
+    assert rows_of(plain) == rows_of(archive.read()) == [(1, START, None, 1)]
+
+
 def test_a_plain_table_cannot_be_joined_at_its_latest_offset(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="plain table"):
         FolderTopic(spark, f"{awkward_dir}/post_messages.parquet").stream(LATEST, checkpoint=str(tmp_path))
