@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.models import concepts
-from newsloom.operators import pruning
+from newsloom.operators import matches, pruning
 from newsloom.operators.similarity import SimilarityJoin
-from tests.support import assert_same_rows, frame, rows_of
+from newsloom.plans.matching.queries import hashed_similarity_pairs
+from tests.support import START, assert_same_rows, frame, rows_of, write_tables
 from tests.test_similarity import brute_force
 
 _VECTORS = "id int, source string, batch int, terms map<string, double>"
@@ -62,3 +63,30 @@ def test_associations_count_every_pair_in_the_window(spark, monkeypatch, uses_pe
     given = frame(spark, "words array<string>", [(None,), *[(list(text),) for text in texts]])
 
     assert_same_rows(rows_of(concepts.associations(given, 3)), [pair for pair in pairs if pair[2] >= 0.3])
+
+
+def test_only_links_with_copies_are_joined_back_to_their_headlines(spark, tmp_path, monkeypatch):
+    expansions = record_calls(monkeypatch, matches, "tiled_join")
+    texts = [("mayor opens tunnel", "wire"), ("mayor opens bridge", "cards"), ("storm hits coast", "wire")]
+    texts += [("storm hits harbour", "cards")] * 2
+    archive = [(number, "k", text, source, None, START) for number, (text, source) in enumerate(texts)]
+
+    pairs = hashed_similarity_pairs(spark, write_tables(tmp_path, headline_archive=archive))
+
+    assert_same_rows(rows_of(pairs), [(0, 1, 2 / 3), (2, 3, 2 / 3), (2, 4, 2 / 3)])
+    assert expansions[0][0].count() == 1
+
+
+@pytest.mark.parametrize("long_texts, are_fetched", [(4, False), (30, True)], ids=["a few", "many"])
+def test_long_texts_are_scored_in_place_while_they_are_few(spark, monkeypatch, long_texts, are_fetched):
+    searches = record_calls(monkeypatch, pruning.Search, "candidates")
+    chance, terms = random.Random(7), [f"t{number}" for number in range(500)]
+    lengths = [150] * long_texts + [8] * 150
+    rows = [(number, "x", 0, Counter(chance.choices(terms, k=k))) for number, k in enumerate(lengths)]
+    rows.append((900, "x", 0, rows[0][3] + rows[-1][3]))
+
+    pairs = SimilarityJoin(frame(spark, _VECTORS, rows), threshold=0.3).pruned_pairs()
+
+    found = rows_of(pairs.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"), "similarity"))
+    assert_same_rows(found, brute_force(combinations(rows, 2), "0.3"))
+    assert searches[0][-1].where(F.col("dot") == pruning.UNSETTLED).isEmpty() != are_fetched
