@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.models import concepts
-from newsloom.operators import matches, pruning
+from newsloom.operators import joins, matches, pruning, similarity
 from newsloom.operators.similarity import SimilarityJoin
 from newsloom.plans.matching.queries import hashed_similarity_pairs
 from tests.support import START, assert_same_rows, frame, rows_of, write_tables
@@ -90,3 +90,19 @@ def test_long_texts_are_scored_in_place_while_they_are_few(spark, monkeypatch, l
     found = rows_of(pairs.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"), "similarity"))
     assert_same_rows(found, brute_force(combinations(rows, 2), "0.3"))
     assert searches[0][-1].where(F.col("dot") == pruning.UNSETTLED).isEmpty() != are_fetched
+
+
+def test_unshared_terms_are_dropped_before_they_are_shuffled_to_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    lookups = record_calls(monkeypatch, similarity, "lookup")
+    posts, headlines = (
+        [(n, side, n % 2, {f"story{n}": 3.0, f"{side}{n}": 1.0, side: 1.0}) for n in range(100)]
+        for side in ("post", "headline")
+    )
+    sides = [frame(spark, _VECTORS, rows) for rows in (posts, headlines)]
+
+    pairs = SimilarityJoin(*sides, threshold=0.25, scope=["batch"]).pairs()
+
+    found = rows_of(pairs.select("a.id", "b.id", "similarity"))
+    assert_same_rows(found, [(n, n, 9 / 11) for n in range(100)])
+    assert lookups[0][0].count() == 200
