@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import sum_or_zero
 from newsloom.functions.text import TextCleaner, tokens
-from newsloom.operators.joins import lookup, sized, tiled_join
+from newsloom.operators.joins import fits_broadcast, lookup, tiled_join
 from newsloom.operators.near_copies import fold_if_crowded
 from newsloom.operators.ranking import first_per_group
 from newsloom.operators.similarity import SimilarityJoin
@@ -77,19 +77,21 @@ class PostMatches:
 
     @classmethod
     def of_trigger(cls, posts: DataFrame, headlines: DataFrame, cleaner: TextCleaner) -> "PostMatches":
-        """Like `find` for a few posts, given `stored_bags`; the result serves only `assigned`.
+        """Like `find` for a trigger's posts, given `stored_bags`; the result serves only `assigned`.
 
-        Headlines that share no term with `posts` are dropped before anything is shuffled.
+        If the posts are few, headlines that share no term with them are dropped before anything is
+        shuffled. For a backlog that would shuffle each headline once per term, so the join sorts them out.
         """
         pieces, size = materialize_measured(
             post_pieces(posts, cleaner),
             rows=sum_or_zero(F.size(tokens("bag"))),
             text_bytes=sum_or_zero(F.octet_length("bag")),
         )
-        term = F.explode(tokens("bag")).alias("term")
-        used = sized(pieces.select(term).distinct(), **size)
-        touched = headlines.select("*", term).join(used, "term", "semi")
-        return cls._between(pieces, touched.drop("term"), threshold=POST_THRESHOLD)
+        if fits_broadcast(**size):
+            term = F.explode(tokens("bag")).alias("term")
+            used = F.broadcast(pieces.select(term).distinct())
+            headlines = headlines.select("*", term).join(used, "term", "semi").drop("term")
+        return cls._between(pieces, headlines, threshold=POST_THRESHOLD)
 
     @classmethod
     def _between(cls, pieces: DataFrame, headlines: DataFrame, **limits: float) -> "PostMatches":

@@ -8,8 +8,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import TextCleaner
 from newsloom.models import concepts
-from newsloom.operators import joins, matches, pruning, similarity
+from newsloom.operators import assignment, joins, matches, pruning, similarity
 from newsloom.operators.similarity import SimilarityJoin
 from newsloom.plans.matching.queries import hashed_similarity_pairs
 from tests.support import START, assert_same_rows, frame, rows_of, write_tables
@@ -106,3 +107,16 @@ def test_unshared_terms_are_dropped_before_they_are_shuffled_to_the_vocabulary(s
     found = rows_of(pairs.select("a.id", "b.id", "similarity"))
     assert_same_rows(found, [(n, n, 9 / 11) for n in range(100)])
     assert lookups[0][0].count() == 200
+
+
+def test_a_backlog_of_posts_does_not_multiply_the_stored_headlines(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    foldings = record_calls(monkeypatch, assignment, "stored_vectors")
+    texts = [("1", "mayor opens tunnel"), ("2", "storm hits coast")]
+    stored = frame(spark, "_id string, text string", texts)
+    posts = stored.withColumn("msg_offset", F.lit(0))
+
+    found = assignment.PostMatches.of_trigger(posts, assignment.stored_bags(stored), TextCleaner())
+
+    assert rows_of(found.assigned().select("post_id", "headline_key")) == [("1", "1"), ("2", "2")]
+    assert foldings[0][0].count() == len(texts)
